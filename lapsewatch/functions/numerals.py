@@ -43,8 +43,9 @@ def whole_number(text: Column) -> Column:
 
 def is_fraction(text: Column) -> Column:
     """Whether text is a numeral that is not whole. False for null and for other text."""
-    candidate = ~text.rlike(_PLAIN_INTEGER) & is_numeral(text)
-    return F.when(candidate, ~(_is_zero(text) | _ends_before_the_point(text))).otherwise(False)
+    worth_parsing = (text.contains(".") & ~text.endswith(".0")) | text.contains("-")
+    is_whole = _is_zero(text) | _ends_before_the_point(text)
+    return F.when(worth_parsing & is_numeral(text), ~is_whole).otherwise(False)
 
 
 def decimal_number(text: Column) -> Column:

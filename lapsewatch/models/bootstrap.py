@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
-from lapsewatch.operators.evaluation import LIFT_CAPACITIES, by_scorer
-from lapsewatch.operators.ordering import top_k, with_capacities
+from lapsewatch.operators.evaluation import LIFT_CAPACITIES, leaders_by_scorer
+from lapsewatch.operators.ordering import with_capacities
 from lapsewatch.operators.sampling import SEED
-from lapsewatch.operators.scoring import highest_first
 from lapsewatch.schemas import LABEL
 from lapsewatch.scratch import materialize
 
@@ -81,11 +80,11 @@ def gain_interval(
     if n_replicates < 2 or not 0 < confidence < 1:
         raise ValueError("need at least two replicates and a confidence between 0 and 1")
     n_customers, n_churned = scores.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
-    long = by_scorer(scores, {name: F.col(name) for name in ("model", "rule")})
+    scorers = {name: F.col(name) for name in ("model", "rule")}
 
     depth = max(ks) + 5 * math.isqrt(max(ks)) + 10
     while True:
-        leaders = materialize(top_k(long, highest_first("score"), depth, ["scorer"]))
+        leaders = materialize(leaders_by_scorer(scores, scorers, depth))
         precision = materialize(_list_precision(_resample(leaders, n_replicates, seed), ks))
         if depth >= n_customers or precision.where("filled < k").isEmpty():
             break

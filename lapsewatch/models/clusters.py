@@ -1,92 +1,129 @@
-"""Behavioural segments: k-means on standardised recency, log frequency and log spend."""
+"""Behavioural segments: k-means on standardised recency, log frequency and log spend.
+
+Several starts with dozens of iterations each would read the customers hundreds of times. They
+are summed into the cells of a fine grid instead, and MLlib clusters the weighted cells. The best
+centres are then refined on the customers themselves, which usually takes two passes.
+"""
 
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.bounded import local_table
 from lapsewatch.concurrency import concurrently
 from lapsewatch.operators.sampling import SEED
 from lapsewatch.scratch import materialize
 
+Centres = Sequence[Sequence[float]]
+
+# Spend comes first, so that sorting centres orders them by spend.
 _AXES = {
     "_spend": "log1p(monetary_180d)",
     "_frequency": "log1p(frequency_180d)",
     "_recency": "double(recency_days)",
 }
+_CELLS_PER_DEVIATION = 8
+_MIN_CELLS_PER_CLUSTER = 25
 _MAX_ITERATIONS = 100
-# Centres that move less than this many deviations leave well under 1% of customers misplaced.
-_TOLERANCE = 2e-3
+_MISPLACED_SHARE = 0.005
 # Random starts always find k distinct points, which the spread-out start can miss on small data.
 _STARTS = ("k-means||", "random")
-
-
-class _Grouping(NamedTuple):
-    model: KMeansModel
-    centres: Sequence[Row]
-
-    def merit(self) -> tuple[int, float]:
-        """More clusters first; then more variance between them, which is less within them."""
-        between = sum(row.n * sum(row[axis] ** 2 for axis in _AXES) for row in self.centres)
-        return len(self.centres), float(f"{between:.9g}")
+# Sums differ in their last bits with the order of the rows. Rounding keeps results repeatable.
+_DECIMALS = 10
 
 
 def _with_axes(customers: DataFrame) -> DataFrame:
-    """Standardise. Rounding the moments hides the noise that the order of summation leaves."""
     moments = customers.selectExpr(
         *(f"array(avg({formula}), stddev_pop({formula}))" for formula in _AXES.values())
     ).first()
     axes = []
     for (axis, formula), pair in zip(_AXES.items(), moments):
-        mean, deviation = (round(moment or 0.0, 10) for moment in pair)
+        mean, deviation = (round(moment or 0.0, _DECIMALS) for moment in pair)
         axes.append(f"({formula} - ({mean}D)) / {deviation or 1.0}D AS {axis}")
-    return customers.selectExpr("*", *axes)
+    return customers.selectExpr("customer_id", *axes)
+
+
+def _means() -> list[Column]:
+    return [F.expr(f"bround(avg({axis}), {_DECIMALS}) AS {axis}") for axis in _AXES]
+
+
+def _weighted_cells(points: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The mean and size of each occupied cell; of each distinct point if cells are too few."""
+    for position in (f"rint({{}} * {_CELLS_PER_DEVIATION})", "{}"):
+        keys = (F.expr(f"{position.format(axis)} AS cell{axis}") for axis in _AXES)
+        summed = points.groupBy(*keys).agg(*_means(), F.count("*").alias("n"))
+        cells = materialize(summed.select(*_AXES, "n").sortWithinPartitions(*_AXES))
+        n_cells = cells.count()
+        if n_cells >= _MIN_CELLS_PER_CLUSTER * k:
+            break
+    return cells, n_cells
+
+
+def _cluster_cells(cells: DataFrame, k: int, start: str, seed: int) -> tuple[int, float, Centres]:
+    """Empty clusters, total squared distance and centres: the least of these tuples is the best."""
+    learner = KMeans(k=k, weightCol="n", initMode=start, seed=seed, maxIter=_MAX_ITERATIONS, tol=5e-3)
+    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*_AXES))))
+    sized = zip(model.clusterCenters(), model.summary.clusterSizes)
+    centres = sorted(centre.round(_DECIMALS).tolist() for centre, size in sized if size)
+    return k - len(centres), float(f"{model.summary.trainingCost:.9g}"), centres
 
 
-def _with_vector(points: DataFrame) -> DataFrame:
-    return points.withColumn("features", array_to_vector(F.array(*_AXES)))
+def _starting_centres(points: DataFrame, k: int, n_starts: int, seed: int) -> Centres:
+    cells, n_cells = _weighted_cells(points, k)
+    if n_cells <= k:
+        return sorted(cells.select(*_AXES).collect())
+    attempts = {
+        attempt: partial(_cluster_cells, cells, k, _STARTS[attempt % len(_STARTS)], seed + attempt)
+        for attempt in range(n_starts)
+    }
+    return min(concurrently(points.sparkSession, attempts).values())[-1]
 
 
-def _group(points: DataFrame, k: int, start: str, seed: int) -> _Grouping:
-    learner = KMeans(
-        k=k, weightCol="n", initMode=start, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+def _squared_distances(centres: Centres) -> str:
+    sums = (
+        " + ".join(f"({axis} - ({at}D)) * ({axis} - ({at}D))" for axis, at in zip(_AXES, centre))
+        for centre in centres
     )
-    model = learner.fit(points)
-    means = (F.expr(f"sum(n * {axis}) / sum(n) AS {axis}") for axis in _AXES)
-    centres = model.transform(points).groupBy("prediction").agg(*means, F.expr("sum(n) AS n"))
-    return _Grouping(model, sorted(centres.collect(), key=lambda row: row[1:]))
+    return f"array({', '.join(sums)})"
+
+
+def _with_nearest(points: DataFrame, centres: Centres, name: str) -> DataFrame:
+    nearest = f"int(array_position({name}_distances, array_min({name}_distances))) - 1 AS {name}"
+    return points.selectExpr("*", f"{_squared_distances(centres)} AS {name}_distances", nearest)
+
+
+def _cluster_means(points: DataFrame, centres: Centres, before: Centres) -> tuple[Centres, float]:
+    """The mean of the points nearest each centre, and the share that changed cluster."""
+    assigned = _with_nearest(_with_nearest(points, centres, "cluster"), before, "former")
+    counts = (F.expr("count(*) AS n"), F.expr("count_if(cluster != former) AS moved"))
+    rows = {row.cluster: row for row in assigned.groupBy("cluster").agg(*_means(), *counts).collect()}
+    means = [
+        [rows[cluster][axis] for axis in _AXES] if cluster in rows else centre
+        for cluster, centre in enumerate(centres)
+    ]
+    return means, sum(row.moved for row in rows.values()) / sum(row.n for row in rows.values())
 
 
 def cluster_customers(
-    customers: DataFrame, k: int = 4, n_starts: int = 4, seed: int = SEED
+    customers: DataFrame, k: int = 4, n_starts: int = 6, seed: int = SEED
 ) -> DataFrame:
-    """Each customer's `cluster_id`, from 0 by ascending spend, and `distance` to its mean.
-
-    Customers with equal features are one weighted point. The best of several starts is kept,
-    since any single one can settle in a poor local minimum.
-    """
-    spark = customers.sparkSession
-    placed = _with_axes(customers)
-    distinct = placed.groupBy(*_AXES).agg(F.count("*").alias("n"))
-    points = _with_vector(materialize(distinct.sortWithinPartitions(*_AXES)))
-    if points.isEmpty():
+    """Each customer's `cluster_id`, from 0 by ascending spend, and `distance` to its mean."""
+    points = _with_axes(customers)
+    centres = _starting_centres(points, k, n_starts, seed)
+    if not centres:
         return customers.selectExpr("customer_id", "0 AS cluster_id", "0D AS distance")
 
-    attempts = {
-        attempt: partial(_group, points, k, _STARTS[attempt % len(_STARTS)], seed + attempt)
-        for attempt in range(n_starts)
-    }
-    model, centres = max(concurrently(spark, attempts).values(), key=_Grouping.merit)
-    lookup = local_table(
-        spark,
-        [(number, *row[:-1]) for number, row in enumerate(centres)],
-        {"cluster_id": "int", "prediction": "int", **{f"{axis}_mean": "double" for axis in _AXES}},
+    means, _ = _cluster_means(points, centres, centres)
+    for _ in range(_MAX_ITERATIONS):
+        next_means, misplaced = _cluster_means(points, means, centres)
+        if misplaced <= _MISPLACED_SHARE:
+            break
+        centres, means = means, next_means
+
+    means, centres = zip(*sorted(zip(means, map(list, centres))))
+    return _with_nearest(points, centres, "cluster_id").selectExpr(
+        "customer_id", "cluster_id", f"sqrt({_squared_distances(means)}[cluster_id]) AS distance"
     )
-    squares = " + ".join(f"pow({axis} - {axis}_mean, 2)" for axis in _AXES)
-    assigned = model.transform(_with_vector(placed)).join(F.broadcast(lookup), "prediction", "left")
-    return assigned.selectExpr("customer_id", "cluster_id", f"sqrt({squares}) AS distance")

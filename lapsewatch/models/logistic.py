@@ -7,7 +7,7 @@ models, such as all folds of a cross-validation, where MLlib takes dozens of pas
 """
 
 import logging
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -39,7 +39,7 @@ _MODEL_TABLE = {
 
 def log_loss(margin: str) -> str:
     """SQL for one customer's loss, in a form that neither overflows nor takes the log of 0."""
-    return f"greatest({margin}, 0D) - {LABEL} * {margin} + log1p(exp(-abs({margin})))"
+    return f"greatest({margin}, 0D) - {LABEL} * {margin} + ln(1 + exp(-abs({margin})))"
 
 
 @dataclass(frozen=True)
@@ -122,10 +122,18 @@ class _Search:
         self.trial = self.trial - step
         self.converged = bool(np.abs(step).max() < _FINAL_STEP)
 
-    def model(self) -> ChurnModel:
-        *weights, intercept = (self.trial if self.converged else self.best).tolist()
+    def model(self, coefficients: np.ndarray) -> ChurnModel:
+        *weights, intercept = coefficients.tolist()
         return ChurnModel(self.scaling, tuple(weights), intercept, self.n_train, self.converged)
 
+    def result(self) -> ChurnModel:
+        return self.model(self.trial if self.converged else self.best)
+
+
+def as_cells(customers: DataFrame, cell: Column) -> DataFrame:
+    """Each customer's label and terms under the number of their `cell`."""
+    return customers.select(cell.cast("int").alias("cell"), LABEL, *term_columns())
+
 
 def _with_models(cells: DataFrame, rows: Sequence[tuple], parameters: Sequence[str]) -> DataFrame:
     """Pair each customer with the models that they train. `rows` has one per model and cell."""
@@ -145,23 +153,35 @@ def _start_searches(cells: DataFrame, plans: Sequence[TrainingPlan]) -> dict[int
     }
 
 
-def _loss_derivatives(cells: DataFrame, searches: Mapping[int, _Search]) -> list[Row]:
-    """One pass: each model's loss, gradient and upper Hessian at its trial coefficients."""
+def with_margins(cells: DataFrame, scorers: Iterable[tuple[int, int, ChurnModel]]) -> DataFrame:
+    """Apply many models at once. Each scorer is a number, the cell it applies to, and a model.
+
+    Coefficients come from a join, so the generated code stays the same however many there are.
+    """
     terms = range(len(TERMS))
-    names = [*(f"mean{i}" for i in terms), *(f"scale{i}" for i in terms)]
-    names += [f"w{i}" for i in range(_SIZE)]
+    names = [f"{part}{i}" for part in ("mean", "scale", "w") for i in terms]
     rows = [
-        (model, cell, *search.scaling.means, *search.scaling.scales, *search.trial.tolist())
-        for model, search in searches.items()
-        for cell in search.plan.cells
+        (number, cell, *model.scaling.means, *model.scaling.scales, *model.weights, model.intercept)
+        for number, cell, model in scorers
     ]
-    evaluated = _with_models(cells, rows, names).selectExpr(
+    return _with_models(cells, rows, [*names, "intercept"]).selectExpr(
         "model",
+        "cell",
         LABEL,
         *(f"({term} - mean{i}) / scale{i} AS z{i}" for i, term in enumerate(TERMS)),
-        f"1D AS z{len(TERMS)}",
-        f"{' + '.join(f'w{i} * z{i}' for i in range(_SIZE))} AS margin",
-        "1 / (1 + exp(-margin)) AS p",
+        f"intercept + {' + '.join(f'w{i} * z{i}' for i in terms)} AS margin",
+    )
+
+
+def _loss_derivatives(cells: DataFrame, searches: Mapping[int, _Search]) -> list[Row]:
+    """One pass: each model's loss, gradient and upper Hessian at its trial coefficients."""
+    trials = (
+        (number, cell, search.model(search.trial))
+        for number, search in searches.items()
+        for cell in search.plan.cells
+    )
+    evaluated = with_margins(cells, trials).selectExpr(
+        "*", f"1D AS z{len(TERMS)}", "1 / (1 + exp(-margin)) AS p"
     )
     gradient = (f"sum((p - {LABEL}) * z{i})" for i in range(_SIZE))
     hessian = (f"sum(p * (1 - p) * z{i} * z{j})" for i, j in zip(*_UPPER))
@@ -182,7 +202,7 @@ def fit_models(
     """Fit several models in shared passes. One whose customers lack a class is left out."""
     if any(plan.penalty <= 0 for plan in plans.values()):
         raise ValueError("the penalty must be above 0 for the minimum to be unique")
-    cells = customers.select(cell.cast("int").alias("cell"), LABEL, *term_columns()).persist()
+    cells = as_cells(customers, cell).persist()
     try:
         searches = _start_searches(cells, list(plans.values()))
         for _ in range(max_iterations):
@@ -193,7 +213,7 @@ def fit_models(
                 running[sums.model].advance(sums)
     finally:
         cells.unpersist()
-    models = {key: searches[index].model() for index, key in enumerate(plans) if index in searches}
+    models = {key: searches[index].result() for index, key in enumerate(plans) if index in searches}
     for key, model in models.items():
         if not model.converged:
             log.warning("model %s did not converge in %d iterations", key, max_iterations)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.bounded import local_table
 from lapsewatch.errors import DataError
 from lapsewatch.models.features import split_by_order_value
-from lapsewatch.models.logistic import TrainingPlan, fit_models, log_loss
+from lapsewatch.models.logistic import TrainingPlan, as_cells, fit_models, log_loss, with_margins
 from lapsewatch.operators.evaluation import roc_auc
 from lapsewatch.operators.sampling import SEED, with_fold
 from lapsewatch.operators.scoring import RULE_FEATURES, with_risk_score
@@ -39,19 +39,16 @@ def cross_validate(
     folded = with_fold(customers, n_folds, seed)
     folds = range(n_folds)
     plans = {
-        (penalty, held_out): TrainingPlan([fold for fold in folds if fold != held_out], penalty)
-        for penalty, held_out in product(penalties, folds)
+        (penalty, fold): TrainingPlan([other for other in folds if other != fold], penalty)
+        for penalty, fold in product(penalties, folds)
     }
     models = fit_models(folded, F.col("fold"), plans)
     if models.keys() != plans.keys():
         raise DataError("training lacks a class once one of the folds is held out")
 
-    margins = []
-    for penalty in penalties:
-        by_fold = F.array(*(models[penalty, fold].margin() for fold in folds))
-        margins += [F.lit(penalty), F.get(by_fold, F.col("fold"))]
-    scored = folded.select(
-        "fold", LABEL, F.stack(F.lit(len(penalties)), *margins).alias("penalty", "margin")
+    held_out = ((penalty, fold, model) for (penalty, fold), model in models.items())
+    scored = with_margins(as_cells(folded, F.col("fold")), held_out).selectExpr(
+        "model AS penalty", "cell AS fold", LABEL, "margin"
     )
     keys = {"penalty": "int", "fold": "int"}
     losses = scored.groupBy(*keys).agg(

@@ -36,16 +36,6 @@ def has_fractional_customer(lines: DataFrame) -> Column:
     return is_fraction(as_text(lines, "customer_id"))
 
 
-def customer_status(lines: DataFrame) -> Column:
-    """Why a line has a customer number or not: 'ok', 'missing', 'fraction' or 'junk'."""
-    return (
-        F.when(as_text(lines, "customer_id").isNull(), "missing")
-        .when(customer_number(lines).isNotNull(), "ok")
-        .when(has_fractional_customer(lines), "fraction")
-        .otherwise("junk")
-    )
-
-
 def normalize(lines: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Give raw lines their declared types. No line is dropped and extra columns pass through.
 
@@ -61,9 +51,16 @@ def normalize(lines: DataFrame, date_pattern: str | None = None) -> DataFrame:
 
 
 def normalize_with_status(lines: DataFrame) -> DataFrame:
-    """`normalize`, with a `customer_status` that explains each missing customer number."""
+    """`normalize`, with a `customer_status` of 'ok', 'missing', 'fraction' or 'junk'."""
     require_columns(lines, INVOICE_LINE, "raw lines")
-    return normalize(lines.withColumn("customer_status", customer_status(lines)))
+    typed = normalize(lines.withColumn("_spelling", as_text(lines, "customer_id")))
+    status = (
+        F.when(F.expr("customer_id IS NOT NULL"), "ok")
+        .when(F.expr("_spelling IS NULL"), "missing")
+        .when(is_fraction(F.col("_spelling")), "fraction")
+        .otherwise("junk")
+    )
+    return typed.withColumn("customer_status", status).drop("_spelling")
 
 
 def validity_tests(lines: DataFrame) -> dict[str, Column]:

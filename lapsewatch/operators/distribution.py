@@ -104,14 +104,16 @@ def with_slot(frame: DataFrame, column: str, cuts: Cuts, name: str) -> DataFrame
     return searched.selectExpr("*", slot).drop(value, passed)
 
 
-def _slot_counts(frame: DataFrame, cuts: Mapping[str, Cuts], by: Sequence[str]) -> DataFrame:
+def _slot_counts(
+    frame: DataFrame, cuts: Mapping[str, Cuts], by: Sequence[str], weight: str
+) -> DataFrame:
     """Rows per group, column and slot, for all columns in one pass."""
     entries = []
     for index, (column, column_cuts) in enumerate(cuts.items()):
         frame = with_slot(frame, column, column_cuts, f"_slot{index}")
         entries.append(f"named_struct('_column', {index}, '_slot', _slot{index})")
-    long = frame.select(*by, F.expr(f"inline(array({', '.join(entries)}))"))
-    return long.groupBy(*by, "_column", "_slot").count()
+    long = frame.selectExpr(*by, f"{weight} AS _weight", f"inline(array({', '.join(entries)}))")
+    return long.groupBy(*by, "_column", "_slot").agg(F.expr("sum(_weight) AS count"))
 
 
 def _assemble(column: str, cuts: Cuts, by: Sequence[str], counts: Sequence[Row]) -> Distribution:
@@ -125,21 +127,28 @@ def _assemble(column: str, cuts: Cuts, by: Sequence[str], counts: Sequence[Row])
 
 
 def measure(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), slices: int | None = None
+    frame: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    slices: int | None = None,
+    weight: str = "1",
 ) -> dict[str, Distribution]:
     """Measure numeric columns in two narrow passes that shuffle nothing but counts.
 
     `by` is for a short list of populations that the caller made, such as reference dates.
+    `weight` is SQL for how many rows each row stands for, where values are already tallied.
     Integer columns that turn out to have too many values to list are cut like the others.
     """
     slices = slices or slice_count(frame.sparkSession)
     integers = [name for name in columns if isinstance(frame.schema[name].dataType, IntegralType)]
     others = [name for name in columns if name not in integers]
     cuts = dict.fromkeys(columns) | find_cuts(frame, others, slices)
-    counts = collect_at_most(_slot_counts(frame, cuts, by), MAX_LISTED_VALUES) if integers else None
+    counts = None
+    if integers:
+        counts = collect_at_most(_slot_counts(frame, cuts, by, weight), MAX_LISTED_VALUES)
     if counts is None:
         cuts |= find_cuts(frame, integers, slices)
-        counts = _slot_counts(frame, cuts, by).collect()
+        counts = _slot_counts(frame, cuts, by, weight).collect()
     return {
         name: _assemble(name, cuts[name], by, [row for row in counts if row["_column"] == index])
         for index, name in enumerate(cuts)

@@ -2,16 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.bounded import local_table
-from lapsewatch.functions.bins import bin_index
 from lapsewatch.operators.distribution import find_cuts, slice_count, with_slot
 from lapsewatch.operators.ordering import order_rows, top_k, with_capacities, within_capacities
 from lapsewatch.operators.scoring import (
-    RANK_SPANS,
+    RANK_POINTS,
     RuleWeights,
     highest_first,
     in_risk_order,
@@ -19,6 +18,7 @@ from lapsewatch.operators.scoring import (
     rule_score,
     with_feature_ranks,
 )
+from lapsewatch.operators.segments import churn_by_bin
 from lapsewatch.schemas import LABEL
 from lapsewatch.scratch import materialize
 
@@ -41,11 +41,33 @@ def label_balance(customers: DataFrame) -> DataFrame:
     )
 
 
-def by_scorer(customers: DataFrame, scores: Mapping[str, Column]) -> DataFrame:
-    """One row per customer and `scorer`, so that several scores are judged in the same job."""
-    pairs = (part for name, score in scores.items() for part in (F.lit(name), score.cast("double")))
-    stacked = F.stack(F.lit(len(scores)), *pairs).alias("scorer", "score")
-    return customers.select("customer_id", LABEL, stacked)
+def leaders_by_scorer(customers: DataFrame, scores: Mapping[str, Column], k: int) -> DataFrame:
+    """The `k` highest customers under each `scorer`, with their `position` and label.
+
+    A scan with a heap per scorer is far cheaper than sorting one table of all their scores.
+    """
+    lists = (
+        top_k(customers.select("customer_id", LABEL, score.alias("score")), highest_first("score"), k)
+        .drop("score")
+        .withColumn("scorer", F.lit(name))
+        for name, score in scores.items()
+    )
+    return reduce(DataFrame.union, lists)
+
+
+def _lift(leaders: DataFrame, rates: DataFrame, ks: Sequence[int], by: Sequence[str]) -> DataFrame:
+    targeted = within_capacities(leaders, ks, "position")
+    hits = targeted.groupBy(*by, "k").agg(F.expr(f"sum({LABEL}) AS hits"))
+    joined = with_capacities(rates, ks).join(hits, [*by, "k"], "left")
+    return joined.selectExpr(
+        *(name for name in rates.columns if name != "base_rate"),
+        "k",
+        "least(k, n_customers) AS n_targeted",
+        "coalesce(hits, 0) AS n_churned",
+        "try_divide(n_churned, n_targeted) AS precision_at_k",
+        "base_rate",
+        "try_divide(precision_at_k, base_rate) AS lift",
+    )
 
 
 def lift_at_k(
@@ -59,19 +81,7 @@ def lift_at_k(
     The list is taken once, at the largest `k`. Lift is null where nobody churned.
     """
     narrow = scored.select(*by, "customer_id", score, LABEL)
-    targeted = within_capacities(top_k(narrow, highest_first(score), max(ks), by), ks, "position")
-    hits = targeted.groupBy(*by, "k").agg(F.expr(f"sum({LABEL}) AS hits"))
-    joined = with_capacities(base_rate(narrow, by), ks).join(hits, [*by, "k"], "left")
-    return joined.selectExpr(
-        *by,
-        "k",
-        "n_customers",
-        "least(k, n_customers) AS n_targeted",
-        "coalesce(hits, 0) AS n_churned",
-        "try_divide(n_churned, n_targeted) AS precision_at_k",
-        "base_rate",
-        "try_divide(precision_at_k, base_rate) AS lift",
-    )
+    return _lift(top_k(narrow, highest_first(score), max(ks), by), base_rate(narrow, by), ks, by)
 
 
 def _class_counts() -> list[Column]:
@@ -97,19 +107,19 @@ def roc_auc(
 
     def merge(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
         """Add up rows, crediting each churner with the retained customers of earlier rows."""
-        through = F.sum("stayed").over(Window.partitionBy(*group).orderBy(order))
-        across = "2 * cast(churned AS decimal(19, 0)) * (through - stayed)"
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         sums = (F.expr(f"sum({name}) AS {name}") for name in ("churned", "stayed"))
-        merged = counts.withColumn("through", through).groupBy(*group)
-        return merged.agg(*sums, F.expr(f"sum(half_wins + {across}) AS half_wins"))
+        merged = counts.withColumn("through", F.sum("stayed").over(earlier)).groupBy(*group)
+        return merged.agg(*sums, F.expr("sum(wins + double(churned) * (through - stayed)) AS wins"))
 
-    ties = per_score.selectExpr("*", "cast(churned AS decimal(19, 0)) * stayed AS half_wins")
+    # Pairs are counted in doubles, because there can be more of them than fit in 64 bits.
+    ties = per_score.selectExpr("*", "0.5D * churned * stayed AS wins")
     per_slot = merge(with_slot(ties, "score", cuts, "slot"), ["slot", *by], "score")
     return merge(per_slot, by, "slot").selectExpr(
         *by,
         "coalesce(churned, 0) AS n_churned",
         "coalesce(stayed, 0) AS n_retained",
-        "try_divide(double(half_wins), 2D * churned * stayed) AS auc",
+        "try_divide(wins, double(churned) * stayed) AS auc",
     )
 
 
@@ -119,9 +129,14 @@ def rule_score_cuts(spark: SparkSession) -> list[float]:
     return [step / slices for step in range(slices)]
 
 
-def auc_by_scorer(customers: DataFrame, scores: Mapping[str, Column]) -> DataFrame:
-    """`roc_auc` of several scores, for each of which higher means riskier."""
-    return roc_auc(by_scorer(customers, scores), "score", ["scorer"])
+def auc_by_scorer(
+    customers: DataFrame, scores: Mapping[str, Column], cuts: Sequence[float] | None = None
+) -> DataFrame:
+    """`roc_auc` of several scores in one job. For each of them, higher must mean riskier."""
+    listed = F.array(*(score.cast("double") for score in scores.values()))
+    long = customers.select(LABEL, F.posexplode(listed).alias("index", "score"))
+    name = F.get(F.lit(list(scores)), F.col("index")).alias("scorer")
+    return roc_auc(long, "score", ["index"], cuts).select(name, "n_churned", "n_retained", "auc")
 
 
 def compare_scorers(
@@ -130,10 +145,14 @@ def compare_scorers(
     ks: Sequence[int] = LIFT_CAPACITIES,
     cuts: Sequence[float] | None = None,
 ) -> DataFrame:
-    """`lift_at_k` and `auc` of several scores on the same customers."""
-    long = by_scorer(customers, scores)
-    areas = roc_auc(long, "score", ["scorer"], cuts).select("scorer", "auc")
-    return lift_at_k(long, "score", ks, ["scorer"]).join(F.broadcast(areas), "scorer")
+    """`lift_at_k` and `auc` of several scores that every customer has."""
+    rates = auc_by_scorer(customers, scores, cuts).selectExpr(
+        "scorer",
+        "auc",
+        "n_churned + n_retained AS n_customers",
+        "try_divide(n_churned, n_customers) AS base_rate",
+    )
+    return _lift(leaders_by_scorer(customers, scores, max(ks)), rates, ks, ["scorer"])
 
 
 def weight_grid(step: int = 25) -> list[RuleWeights]:
@@ -148,7 +167,7 @@ def weight_grid(step: int = 25) -> list[RuleWeights]:
 def search_weights(customers: DataFrame, grid: Sequence[RuleWeights], k: int = 1000) -> DataFrame:
     """AUC, precision and lift of the rule under each set of weights. Features are ranked once."""
     ranked = with_feature_ranks(customers, measure_features(customers))
-    ranked = materialize(ranked.select("customer_id", LABEL, *RANK_SPANS))
+    ranked = materialize(ranked.select("customer_id", LABEL, *RANK_POINTS))
     scores = {"/".join(map(str, astuple(weights))): rule_score(weights) for weights in grid}
     quality = compare_scorers(ranked, scores, [k], rule_score_cuts(customers.sparkSession))
     return quality.selectExpr(
@@ -204,12 +223,11 @@ def gains_table(scored: DataFrame, step_percent: int = 1) -> DataFrame:
 
 def reliability(scored: DataFrame, score: str = "risk_score", n_bands: int = 10) -> DataFrame:
     """Mean score against observed churn in equal bands of the score, empty bands included."""
-    band = bin_index(F.col(score), [step / n_bands for step in range(n_bands + 1)])
-    found = scored.groupBy(band.alias("score_band")).agg(
-        F.expr("count(*) AS n"),
+    bands = churn_by_bin(
+        scored,
+        score,
+        [step / n_bands for step in range(n_bands + 1)],
         F.expr(f"avg(`{score}`) AS mean_score"),
-        F.expr(f"avg({LABEL}) AS churn_rate"),
-        F.expr(f"avg(pow(`{score}` - {LABEL}, 2)) AS brier"),
+        F.expr(f"avg((`{score}` - {LABEL}) * (`{score}` - {LABEL})) AS brier"),
     )
-    bands = local_table(scored.sparkSession, zip(range(n_bands)), {"score_band": "int"})
-    return bands.join(F.broadcast(found), "score_band", "left").fillna({"n": 0})
+    return bands.selectExpr("bin_index AS score_band", "n", "mean_score", "churn_rate", "brier")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lapsewatch.bounded import collect_at_most
 from lapsewatch.errors import DataError
 from lapsewatch.operators.scoring import (
-    RANK_SPANS,
+    RANK_POINTS,
+    SPEND_RANK,
     RuleWeights,
     measure_features,
     rule_score,
@@ -17,8 +18,8 @@ from lapsewatch.operators.scoring import (
 )
 from lapsewatch.operators.segments import SEGMENTS, SPEND, require_distinct_edges, segment_from_rank
 
-# Up to this many offers are compared inside each row. More are joined to the customers instead.
-MAX_INLINE_OFFERS = 150
+# Up to this many offers are sent to every executor.
+MAX_INLINE_OFFERS = 10_000
 
 
 class Terms(NamedTuple):
@@ -56,7 +57,8 @@ def score_and_segment(
     if distinct_edges:
         require_distinct_edges(distributions[SPEND])
     added = {"risk_score": rule_score(weights), "value_segment": segment_from_rank()}
-    return with_feature_ranks(customers, distributions).withColumns(added).drop(*RANK_SPANS)
+    ranked = with_feature_ranks(customers, distributions)
+    return ranked.withColumns(added).drop(*RANK_POINTS, *SPEND_RANK)
 
 
 def require_complete(policies: Policies) -> None:
@@ -115,37 +117,27 @@ def complete_policies(terms: DataFrame) -> DataFrame:
     return terms.join(incomplete_policies(terms), "policy_name", "left_anti")
 
 
-def _offer(name: str, unit_cost: str, uplift: str) -> str:
-    """SQL for a struct that sorts the most valuable offer first, and equal ones by name."""
-    loss = f"-(risk_score * {uplift} * {SPEND} - {unit_cost})"
-    return f"named_struct('loss', {loss}, 'name', {name}, 'cost', {unit_cost})"
-
-
 def best_offers(segmented: DataFrame, terms: DataFrame) -> DataFrame:
-    """The most valuable offer for each customer's segment; none if no offer is worth above 0."""
-    columns = ("policy_name", "value_segment", "unit_cost", "uplift")
-    offers = collect_at_most(terms.select(*columns), MAX_INLINE_OFFERS)
-    if offers is None:
-        best = F.expr(f"min({_offer('policy_name', 'unit_cost', 'uplift')}) AS best")
-        candidates = segmented.join(terms, "value_segment", "left")
+    """The most valuable offer for each customer's segment; none if no offer is worth above 0.
+
+    Equal offers go to the first policy name. A short table of terms is searched inside each row,
+    which takes no shuffle; a long one is joined to the customers.
+    """
+    offers = terms.selectExpr("value_segment", "struct(policy_name, unit_cost, uplift) AS offer")
+    loss = f"offer.unit_cost - risk_score * offer.uplift * {SPEND}"
+    choice = f"struct({loss} AS loss, offer.policy_name, offer.unit_cost)"
+    if collect_at_most(offers, MAX_INLINE_OFFERS) is None:
+        candidates = segmented.join(offers, "value_segment", "left")
+        best = F.expr(f"min({choice}) AS best")
         chosen = candidates.groupBy("customer_id", "value_segment").agg(best)
-        name = F.col("best.name")
     else:
-        names = sorted({offer.policy_name for offer in offers})
-        cases = []
-        for segment in SEGMENTS:
-            listed = [_offer("-1", "0D", "0D")] + [
-                _offer(str(names.index(policy)), f"{unit_cost}D", f"{uplift}D")
-                for policy, offered_to, unit_cost, uplift in offers
-                if offered_to == segment
-            ]
-            cases.append(f"WHEN '{segment}' THEN array_min(array({', '.join(listed)}))")
-        chosen = segmented.selectExpr("*", f"CASE value_segment {' '.join(cases)} END AS best")
-        name = F.get(F.lit(names).cast("array<string>"), F.col("best.name"))
-    return chosen.select(
+        menus = offers.groupBy("value_segment").agg(F.collect_list("offer").alias("menu"))
+        best = f"array_min(transform(menu, offer -> {choice})) AS best"
+        chosen = segmented.join(F.broadcast(menus), "value_segment", "left").selectExpr("*", best)
+    return chosen.selectExpr(
         "customer_id",
         "value_segment",
-        F.when(F.col("best.loss") < 0, name).alias("policy_name"),
-        F.expr("if(best.loss < 0, best.cost, 0D) AS unit_cost"),
-        F.expr("if(best.loss < 0, -best.loss, 0D) AS expected_value"),
+        "if(best.loss < 0, best.policy_name, NULL) AS policy_name",
+        "if(best.loss < 0, best.unit_cost, 0D) AS unit_cost",
+        "if(best.loss < 0, -best.loss, 0D) AS expected_value",
     )

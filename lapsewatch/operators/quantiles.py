@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 from lapsewatch.bounded import local_table
 from lapsewatch.operators.distribution import Distribution, measure, with_slot
 
+Distributions = Mapping[str, Distribution]
 _TARGET = {"name": "string", "_slot": "bigint", "position": "bigint", "offset": "bigint"}
 
 
 def _search_gaps(
-    frame: DataFrame, distributions: Mapping[str, Distribution], targets: Sequence[tuple]
+    frame: DataFrame, distributions: Distributions, targets: Sequence[tuple], weight: str
 ) -> dict[tuple[str, int], float]:
     """Look up sorted positions that lie between two cuts."""
-    candidates = [
-        with_slot(frame.select(name), name, distributions[name].cuts, "_slot")
-        .where(F.col("_slot").isin({slot for column, slot, *_ in targets if column == name}))
-        .select(F.lit(name).alias("name"), "_slot", F.col(name).cast("double").alias("value"))
-        for name in sorted({name for name, *_ in targets})
-    ]
-    tallies = reduce(DataFrame.union, candidates).groupBy("name", "_slot", "value").count()
+    candidates = []
+    for name in sorted({name for name, *_ in targets}):
+        slots = ", ".join({str(slot) for column, slot, *_ in targets if column == name})
+        in_gaps = with_slot(frame, name, distributions[name].cuts, "_slot").where(f"_slot IN ({slots})")
+        columns = (f"'{name}' AS name", "_slot", f"double(`{name}`) AS value", f"{weight} AS weight")
+        candidates.append(in_gaps.selectExpr(*columns))
+    values = reduce(DataFrame.union, candidates).groupBy("name", "_slot", "value")
+    tallies = values.agg(F.expr("sum(weight) AS count"))
     running = "sum(count) OVER (PARTITION BY name, _slot ORDER BY value) AS through"
     wanted = F.broadcast(local_table(frame.sparkSession, targets, _TARGET))
     found = tallies.selectExpr("*", running).join(wanted, ["name", "_slot"])
@@ -37,7 +39,7 @@ def _search_gaps(
 
 
 def _values_at(
-    frame: DataFrame, distributions: Mapping[str, Distribution], wanted: set[tuple[str, int]]
+    frame: DataFrame, distributions: Distributions, wanted: set[tuple[str, int]], weight: str
 ) -> dict[tuple[str, int], float]:
     """The values at zero-based sorted positions, by column and position."""
     values, targets = {}, []
@@ -46,7 +48,7 @@ def _values_at(
         values[name, position] = distributions[name].only_value(slot)
         if values[name, position] is None:
             targets.append((name, slot.number, position, position - slot.rows_before))
-    return values | _search_gaps(frame, distributions, targets) if targets else values
+    return values | _search_gaps(frame, distributions, targets, weight) if targets else values
 
 
 def _interpolate(lower: float, upper: float, share: Fraction) -> float:
@@ -57,14 +59,14 @@ def _interpolate(lower: float, upper: float, share: Fraction) -> float:
 
 
 def quantiles(
-    frame: DataFrame, columns: Sequence[str], levels: Sequence[Fraction]
+    frame: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], weight: str = "1"
 ) -> dict[str, list[float]]:
     """Each column's values at sorted positions `level * (n - 1)`; none if it has no values.
 
     Levels are fractions because 0.7 * (n - 1) in floating point can fall just short of a whole
     position and miss the value that is there.
     """
-    distributions = measure(frame, columns)
+    distributions = measure(frame, columns, weight=weight)
     positions = {
         name: [level * (found.n_values - 1) for level in levels] if found.n_values else []
         for name, found in distributions.items()
@@ -75,7 +77,7 @@ def quantiles(
         for position in positions[name]
         for side in (math.floor, math.ceil)
     }
-    values = _values_at(frame, distributions, neighbours)
+    values = _values_at(frame, distributions, neighbours, weight)
     return {
         name: [
             _interpolate(values[name, math.floor(at)], values[name, math.ceil(at)], at % 1)

@@ -63,8 +63,7 @@ def with_rank_span(
     )
 
 
-def rank_span_columns(column: str) -> list[str]:
-    """Names of the columns that `with_rank_span` adds."""
+def _span_columns(column: str) -> list[str]:
     return [f"{column}_first", f"{column}_last", f"{column}_count"]
 
 
@@ -80,7 +79,7 @@ def with_percentile_rank(frame: DataFrame, column: str, key: str) -> DataFrame:
     ranked = with_rank_span(frame, measure(frame, [column])[column], key)
     rank = _percentile_rank(column)
     ranked = ranked.withColumns({"pct_rank": rank, "inverse_pct_rank": 1 - rank})
-    return ranked.drop(*rank_span_columns(column))
+    return ranked.drop(*_span_columns(column))
 
 
 def rank_both_ways(frame: DataFrame, column: str, key: str) -> DataFrame:
@@ -89,7 +88,7 @@ def rank_both_ways(frame: DataFrame, column: str, key: str) -> DataFrame:
     Ties keep their order in both directions, so the descending position follows from the
     ascending one and the table is sorted once.
     """
-    first, last, count = (F.col(name) for name in rank_span_columns(column))
+    first, last, count = (F.col(name) for name in _span_columns(column))
     ascending = order_rows(frame, [F.asc_nulls_last(column), F.asc(key)], "position_asc").rows
     ranked = with_rank_span(ascending, measure(frame, [column])[column], key)
     position, rank = F.col("position_asc"), _percentile_rank(column)

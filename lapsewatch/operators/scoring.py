@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from lapsewatch.errors import DataError
 from lapsewatch.operators.distribution import Distribution, measure
 from lapsewatch.operators.ordering import OrderedRows, order_rows, top_k
-from lapsewatch.operators.ranking import rank_span_columns, with_rank_span
+from lapsewatch.operators.ranking import with_rank_span
 
 RULE_FEATURES = ("monetary_180d", "frequency_180d", "recency_days")
-RANK_SPANS = [name for feature in RULE_FEATURES for name in rank_span_columns(feature)]
 
-# Twice the average rank is an integer. Weighting these integers and dividing once makes scores
-# that are mathematically equal come out as the same double, so that ties are real ties.
-_SCALE = "(2 * recency_days_count)"
+# A feature's points are its percentile rank times `rank_scale`, twice the number of customers.
+# They are whole numbers. Weighting them and dividing once makes scores that are mathematically
+# equal come out as the same double, so that ties are real ties.
 _POINTS = {
-    "recency_rank": "(recency_days_first + recency_days_last)",
-    "frequency_rank": f"({_SCALE} - frequency_180d_first - frequency_180d_last)",
-    "monetary_rank": f"({_SCALE} - monetary_180d_first - monetary_180d_last)",
+    "recency_points": "recency_days_first + recency_days_last",
+    "frequency_points": "2 * frequency_180d_count - frequency_180d_first - frequency_180d_last",
+    "monetary_points": "2 * monetary_180d_count - monetary_180d_first - monetary_180d_last",
 }
+RANK_POINTS = (*_POINTS, "rank_scale")
+SPEND_RANK = ("monetary_180d_first", "monetary_180d_count")
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,8 @@ class RuleWeights:
 
 def rule_score(weights: RuleWeights = RuleWeights()) -> Column:
     """The score of a row of `with_feature_ranks`."""
-    terms = (f"{share} * {points}" for share, points in zip(astuple(weights), _POINTS.values()))
-    return F.expr(f"({' + '.join(terms)}) / (100 * {_SCALE})")
+    terms = (f"{share}D * {points}" for share, points in zip(astuple(weights), _POINTS))
+    return F.expr(f"({' + '.join(terms)}) / (100D * rank_scale)")
 
 
 def measure_features(
@@ -61,11 +62,19 @@ def measure_features(
 def with_feature_ranks(
     customers: DataFrame, distributions: Mapping[str, Distribution], exact: bool = True
 ) -> DataFrame:
-    """Add each feature's rank span. Only spend takes a shuffle, and it goes first, while the
-    rows are narrowest."""
+    """Add the `RANK_POINTS` that scores come from, and the `SPEND_RANK` that segments come from.
+
+    Only spend takes a shuffle, and it goes first, while the rows are narrowest.
+    """
+    ranked = customers
     for feature in RULE_FEATURES:
-        customers = with_rank_span(customers, distributions[feature], "customer_id", exact)
-    return customers
+        ranked = with_rank_span(ranked, distributions[feature], "customer_id", exact)
+    return ranked.selectExpr(
+        *(f"`{name}`" for name in customers.columns),
+        *(f"double({formula}) AS {name}" for name, formula in _POINTS.items()),
+        "2D * recency_days_count AS rank_scale",
+        *SPEND_RANK,
+    )
 
 
 def with_risk_score(
@@ -76,8 +85,9 @@ def with_risk_score(
     With `by`, such as the reference date, each population is ranked on its own.
     """
     ranked = with_feature_ranks(customers, measure_features(customers, by))
-    ranks = {name: F.expr(f"{points} / {_SCALE}") for name, points in _POINTS.items()}
-    return ranked.withColumns({**ranks, "risk_score": rule_score(weights)}).drop(*RANK_SPANS)
+    ranks = {name.replace("points", "rank"): F.expr(f"{name} / rank_scale") for name in _POINTS}
+    scored = ranked.withColumns({**ranks, "risk_score": rule_score(weights)})
+    return scored.drop(*RANK_POINTS, *SPEND_RANK)
 
 
 def _rank_uncertainty(distribution: Distribution) -> float:
@@ -108,7 +118,7 @@ def with_risk_estimate(
         error = sum(shares[name] * _rank_uncertainty(distributions[name]) for name in shares)
         slices *= 4
     ranked = with_feature_ranks(customers, distributions, exact=False)
-    return ranked.withColumn("risk_estimate", rule_score(weights)).drop(*RANK_SPANS)
+    return ranked.withColumn("risk_estimate", rule_score(weights)).drop(*RANK_POINTS, *SPEND_RANK)
 
 
 def highest_first(score: str = "risk_score") -> list[Column]:

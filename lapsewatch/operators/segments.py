@@ -20,7 +20,6 @@ from lapsewatch.schemas import LABEL
 SPEND = "monetary_180d"
 # Names of the spend terciles, from the lowest.
 SEGMENTS = ("low", "mid", "high")
-_BIN = {"bin_index": "int", "bin_lower": "double", "bin_upper": "double"}
 
 
 def _coinciding_edges(value: float) -> DataError:
@@ -96,16 +95,24 @@ def with_spend_bin(customers: DataFrame, edges: Sequence[float]) -> DataFrame:
 
 
 def _size_and_churn() -> list[Column]:
-    return [F.expr("count(*) AS n"), F.expr(f"avg({LABEL}) AS churn_rate")]
+    return [F.expr(f"count({LABEL}) AS n"), F.expr(f"avg({LABEL}) AS churn_rate")]
 
 
-def churn_by_bin(customers: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
-    """Size and churn rate of each bin. An empty bin is listed with `n` 0 and no rate."""
-    listed = [(index, float(low), float(high)) for index, (low, high) in enumerate(pairwise(edges))]
-    found = customers.groupBy(bin_index(F.col(column), edges).alias("bin_index"))
-    bins = local_table(customers.sparkSession, listed, _BIN)
-    joined = bins.join(F.broadcast(found.agg(*_size_and_churn())), "bin_index", "left")
-    return joined.fillna({"n": 0})
+def churn_by_bin(
+    customers: DataFrame, column: str, edges: Sequence[float], *further: Column
+) -> DataFrame:
+    """Size, churn rate and any `further` aggregates of each bin.
+
+    One blank row per bin goes into the aggregation, so an empty bin is listed with `n` 0.
+    """
+    binned = customers.select(bin_index(F.col(column), edges).alias("bin_index"), column, LABEL)
+    n_bins = max(len(edges) - 1, 0)
+    blanks = local_table(customers.sparkSession, zip(range(n_bins)), {"bin_index": "int"})
+    bins = binned.unionByName(blanks, allowMissingColumns=True).groupBy("bin_index")
+    found = bins.agg(*_size_and_churn(), *further, F.expr("count(bin_index) > 0 AS within_edges"))
+    lower, upper = bin_bounds(F.col("bin_index"), edges)
+    bounds = (lower.alias("bin_lower"), upper.alias("bin_upper"))
+    return found.where("within_edges").select("bin_index", *bounds, *found.columns[1:-1])
 
 
 def churn_by_value(customers: DataFrame, column: str, n_lowest: int = 20) -> DataFrame:

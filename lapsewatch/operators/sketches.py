@@ -108,15 +108,14 @@ def lookback_sizes(lines: DataFrame, windows: Windows = Windows()) -> DataFrame:
     )
     calendar = lines.sparkSession.range(n_days).selectExpr("int(id) AS day", "0L AS n_lines")
     days = sketches.unionByName(calendar, allowMissingColumns=True).groupBy("day").agg(*merged())
-    in_block = f"OVER (PARTITION BY day DIV {length} ORDER BY day"
-    parts = days.select(
+    runs = days.selectExpr("*", "explode(array(1, -1)) AS direction").select(
         "day",
-        F.struct("day", *merged(f"{in_block})")).alias("block_start"),
-        F.struct(F.expr(f"day + {length - 1} AS day"), *merged(f"{in_block} DESC)")).alias("rest"),
+        "direction",
+        *merged(f"OVER (PARTITION BY day DIV {length}, direction ORDER BY day * direction)"),
     )
-    whole_block = f"day % {length} = 0"
-    both = parts.selectExpr(
-        f"inline(if({whole_block}, array(block_start), array(block_start, rest)))"
+    # A run back to a block's first day is the whole block, which the forward run already gives.
+    both = runs.where(f"direction = 1 OR day % {length} != 0").withColumn(
+        "day", F.expr(f"if(direction = 1, day, day + {length - 1})")
     )
     lookbacks = both.where(F.col("day") < n_days).groupBy("day").agg(*merged())
     return lookbacks.select(

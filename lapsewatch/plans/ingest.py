@@ -22,19 +22,23 @@ def _counts(frame: DataFrame, column: str) -> dict[str, int]:
     return dict(sorted(frame.groupBy(column).count().collect()))
 
 
+def _parse_once(files: DataFrame) -> DataFrame:
+    return materialize(workbooks.parse(workbooks.decode(files)))
+
+
 def ingest_workbooks(spark: SparkSession, folder: str) -> JobResult:
     """Load every workbook under `folder` into one typed table of invoice lines.
 
     Side tables hold the files set aside, the cells whose date or number cannot be read, and the
     lines together with the cells of their extra columns.
     """
-    sheet_rows = materialize(workbooks.decode(workbooks.read_workbook_files(spark, folder)))
-    with_extras = workbooks.invoice_lines(sheet_rows)
-    lines, unreadable = with_extras.drop("extra_cells"), workbooks.unreadable_cells(sheet_rows)
+    parsed = _parse_once(workbooks.read_workbook_files(spark, folder))
+    with_extras = workbooks.invoice_lines(parsed)
+    lines, unreadable = with_extras.drop("extra_cells"), workbooks.unreadable_cells(parsed)
     report = concurrently(
         spark,
         {
-            "files": lambda: _counts(workbooks.audit(sheet_rows), "status"),
+            "files": lambda: _counts(workbooks.audit(parsed), "status"),
             "n_rows": lines.count,
             "unreadable_cells": lambda: _counts(unreadable, "column_name"),
             "preview": lambda: records(preview(lines)),
@@ -44,7 +48,7 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> JobResult:
         "ingest",
         lines,
         {**report, "column_types": dict(lines.dtypes)},
-        rejected_files=workbooks.rejected_files(sheet_rows),
+        rejected_files=workbooks.rejected_files(parsed),
         unreadable_cells=unreadable,
         lines_with_extra_cells=with_extras,
     )
@@ -65,15 +69,15 @@ def process_workbooks(
         raise DataError(f"{zones.workbooks.path} has no folder for {', '.join(absent)}")
 
     files = workbooks.read_workbook_files(spark, root, [*map(zones.workbooks.folder, dates)])
-    sheet_rows = materialize(workbooks.decode(files))
-    raw = workbooks.invoice_lines(sheet_rows).selectExpr(*RAW_LINES)
+    parsed = _parse_once(files)
+    raw = workbooks.invoice_lines(parsed).selectExpr(*RAW_LINES)
     set_aside = zones.quarantine("workbooks")
     done = concurrently(
         spark,
         {
             "lines": lambda: publish_valid_lines(raw, root, dates),
-            "rejected": lambda: set_aside.publish(workbooks.rejected_files(sheet_rows), dates),
-            "files": lambda: _counts(workbooks.audit(sheet_rows), "status"),
+            "rejected": lambda: set_aside.publish(workbooks.rejected_files(parsed), dates),
+            "files": lambda: _counts(workbooks.audit(parsed), "status"),
         },
     )
     published = done["lines"]

@@ -163,7 +163,8 @@ PREVIEW_ROWS_SQL = "SELECT * FROM customer_features ORDER BY ALL LIMIT 5"
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments and exact quartiles of every number and time in the processed lines."""
-    return profiling.describe(inputs.processed_lines(spark, data_dir).drop("customer_id"))
+    lines = inputs.processed_lines(spark, data_dir).drop("customer_id")
+    return profiling.describe(lines, repetitive=True)
 
 
 DESCRIBE_NUMERIC_SQL = _described_sql(

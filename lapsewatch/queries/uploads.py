@@ -24,7 +24,7 @@ def cell_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines of all complete workbooks, with the cells of extra columns as JSON."""
-    lines = workbooks.invoice_lines(_sheet_rows(spark, data_dir))
+    lines = workbooks.invoice_lines(workbooks.parse(_sheet_rows(spark, data_dir)))
     return lines.selectExpr("* EXCEPT (extra_cells)", "to_json(extra_cells) AS extra_cells")
 
 

@@ -35,6 +35,12 @@ class Files:
         names = (entry.getPath().getName() for entry in system.listStatus(location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def any_file(self, folder: str) -> str | None:
+        """The path of one entry of a folder, without fetching the names of all the others."""
+        system, location = self._resolve(folder)
+        entries = system.listStatusIterator(location)
+        return entries.next().getPath().toString() if entries.hasNext() else None
+
     def make_temporary_folder(self, path: str) -> str:
         """Create a folder that goes at exit. An existing one is refused, so it is never lost."""
         system, location = self._resolve(path)

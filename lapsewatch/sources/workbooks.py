@@ -1,8 +1,8 @@
 """Invoice workbooks as tables.
 
-`read_workbook_files` lists and loads files, `decode` unpacks them on the executors, and the other
-functions are views of the decoded sheet rows. Decoding is the costly step, so a job that needs
-several views stores the decoded rows first.
+`read_workbook_files` lists and loads files, `decode` unpacks them on the executors, and `parse`
+types their cells. The other functions are views of those rows. Decoding is the costly step, so a
+job that needs several views stores the parsed rows first.
 """
 
 from collections.abc import Collection, Sequence
@@ -31,6 +31,7 @@ MISSING_MARKERS = frozenset(
 LINE_ORIGIN = ("file_path", "sheet_row", "dt")
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _REQUIRED = f"array({', '.join(map(repr, HEADERS))})"
+_IS_LINE = " AND ".join(["sheet_row > 1", *(f"array_contains(headers, '{h}')" for h in HEADERS)])
 _TYPED_COLUMNS = ("quantity", "invoice_date", "unit_price")
 
 
@@ -112,21 +113,20 @@ def cell_type_census(sheet_rows: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n") / in_column)
 
 
-def invoice_cells(sheet_rows: DataFrame) -> DataFrame:
-    """Lines of the complete files with each invoice column as text, beside its `<column>_kind`.
-
-    Other columns are in the map `extra_cells`. Of repeated headers the leftmost counts.
-    """
+def _with_invoice_cells(sheet_rows: DataFrame) -> DataFrame:
     picked = []
     for header, name in HEADERS.items():
         index = f"int(array_position(headers, '{header}')) - 1"
         picked += [f"get(texts, {index}) AS {name}", f"get(kinds, {index}) AS {name}_kind"]
-    extra = f"""map_from_entries(filter(arrays_zip(headers, texts), (cell, index) ->
-        NOT array_contains({_REQUIRED}, cell.headers)
-        AND array_position(headers, cell.headers) = index + 1)) AS extra_cells"""
-    complete = " AND ".join(f"array_contains(headers, '{header}')" for header in HEADERS)
-    lines = sheet_rows.where(f"sheet_row > 1 AND {complete}")
-    return lines.selectExpr(*LINE_ORIGIN, *picked, extra, "from_1904")
+    return sheet_rows.selectExpr("*", *picked)
+
+
+def invoice_cells(sheet_rows: DataFrame) -> DataFrame:
+    """Lines of the complete files with each invoice column as text, beside its `<column>_kind`.
+
+    Of repeated headers the leftmost counts.
+    """
+    return _with_invoice_cells(sheet_rows.where(_IS_LINE))
 
 
 def typed_values() -> dict[str, Column]:
@@ -141,15 +141,33 @@ def typed_values() -> dict[str, Column]:
     return dict(zip(_TYPED_COLUMNS, values))
 
 
-def invoice_lines(sheet_rows: DataFrame) -> DataFrame:
-    """Typed raw lines, with where each came from and its `extra_cells`."""
-    typed = invoice_cells(sheet_rows).withColumns(typed_values())
-    return typed.selectExpr(*LINE_ORIGIN, *HEADERS.values(), "extra_cells")
+def parse(sheet_rows: DataFrame) -> DataFrame:
+    """Replace the cells of every line by typed columns, and keep the row of each file.
+
+    This is the form to store: `audit`, `invoice_lines` and `unreadable_cells` all read from it.
+    """
+    cells = _with_invoice_cells(sheet_rows.where(f"sheet_row = 1 OR {_IS_LINE}"))
+    texts = {f"{name}_text": F.col(name) for name in _TYPED_COLUMNS}
+    extra = f"""map_from_entries(filter(arrays_zip(headers, texts), (cell, index) ->
+        NOT array_contains({_REQUIRED}, cell.headers)
+        AND array_position(headers, cell.headers) = index + 1))"""
+    return cells.withColumns({**typed_values(), **texts}).selectExpr(
+        *LINE_ORIGIN,
+        *("error", "n_sheets", "n_rows", "if(sheet_row = 1, headers, NULL) AS headers"),
+        *HEADERS.values(),
+        f"if(size(headers) > {len(HEADERS)}, {extra}, map()) AS extra_cells",
+        *(f"if({name} IS NULL, {name}_text, NULL) AS unreadable_{name}" for name in _TYPED_COLUMNS),
+    )
+
+
+def invoice_lines(parsed: DataFrame) -> DataFrame:
+    """Typed raw lines, with where each came from and the map `extra_cells` of other columns."""
+    return parsed.where("sheet_row > 1").selectExpr(*LINE_ORIGIN, *HEADERS.values(), "extra_cells")
 
 
-def unreadable_cells(sheet_rows: DataFrame) -> DataFrame:
-    """The cells that `invoice_lines` makes null because they hold no usable date or number."""
-    lost = [F.when(v.isNull(), F.col(name)).alias(name) for name, v in typed_values().items()]
-    cells = invoice_cells(sheet_rows).select(*LINE_ORIGIN, *lost)
+def unreadable_cells(parsed: DataFrame) -> DataFrame:
+    """The cells that are null in `invoice_lines` because they hold no usable date or number."""
+    lost = (f"unreadable_{name} AS {name}" for name in _TYPED_COLUMNS)
+    cells = parsed.selectExpr(*LINE_ORIGIN, *lost)
     long = cells.unpivot(list(LINE_ORIGIN), list(_TYPED_COLUMNS), "column_name", "cell_text")
     return long.where("cell_text IS NOT NULL")

@@ -68,13 +68,10 @@ def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[
 
 def _string(item: ElementTree.Element) -> str:
     """Plain or rich text, without its phonetic hints."""
-    pieces = [
-        text.text or ""
-        for child in item
-        for text in (child if child.tag.endswith("}r") else (child,))
-        if text.tag.endswith("}t")
-    ]
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), "".join(pieces))
+    space = item.tag.rpartition("}")[0] + "}"
+    runs = (run.findtext(f"{space}t", "") for run in item.findall(f"{space}r"))
+    text = item.findtext(f"{space}t", "") + "".join(runs)
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _date_styles(archive: zipfile.ZipFile, part: str | None) -> set[str]:
@@ -90,36 +87,36 @@ def _date_styles(archive: zipfile.ZipFile, part: str | None) -> set[str]:
     return {str(index) for index, style in formats if is_date.get(style.get("numFmtId"))}
 
 
-def _number(stored: str) -> tuple[str, str]:
+def _number(stored: str, is_date: bool) -> tuple[str, str]:
     """A whole number as plain digits, any other as its shortest plain decimal."""
-    if stored.isdigit() or (stored[0] == "-" and stored[1:].isdigit()):
-        return "integer", str(int(stored))
-    value = float(stored)
-    if value.is_integer():
-        return "integer", str(int(value))
-    return ("float", format(Decimal(repr(value)), "f")) if math.isfinite(value) else ("error", stored)
-
-
-def _cell(cell: ElementTree.Element, strings: list[str], date_styles: set[str]):
+    if stored.isdigit() and stored[0] != "0" and not is_date:
+        return "integer", stored
+    value = int(stored) if stored.lstrip("-").isdigit() else float(stored)
+    if isinstance(value, int) or value.is_integer():
+        kind, text = "integer", str(int(value))
+    elif math.isfinite(value):
+        kind, text = "float", format(Decimal(repr(value)), "f")
+    else:
+        return "error", stored
+    return "datetime" if is_date else kind, text
+
+
+def _cell(cell: ElementTree.Element, space: str, strings: list[str], date_styles: set[str]):
     """The kind and text of the value that a cell stores, or None if it stores none."""
-    code, stored = cell.get("t", "n"), None
-    for child in cell:
-        if child.tag.endswith("}v"):
-            stored = child.text or ""
-        elif child.tag.endswith("}is"):
-            return "text", _string(child)
-    if code in ("str", "inlineStr") and stored is not None:
-        return "text", stored
-    if not stored:
-        return None
+    code, stored = cell.get("t", "n"), cell.findtext(space + "v")
     if code == "n":
-        kind, text = _number(stored)
-        return ("datetime" if kind != "error" and cell.get("s", "0") in date_styles else kind), text
+        return _number(stored, cell.get("s", "0") in date_styles) if stored else None
     if code == "s":
-        return "text", strings[int(stored)]
+        return ("text", strings[int(stored)]) if stored else None
+    if code in ("str", "inlineStr"):
+        inline = cell.find(space + "is")
+        text = stored if inline is None else _string(inline)
+        return None if text is None else ("text", text)
+    if not stored:
+        return None
     if code == "b":
         return "boolean", str(stored in ("1", "true"))
-    return ("datetime" if code == "d" else "error"), stored
+    return "datetime" if code == "d" else "error", stored
 
 
 def _column_number(letters: str) -> int:
@@ -134,12 +131,13 @@ def _rows(sheet: Iterable[ElementTree.Element], strings: list[str], date_styles:
     number, columns = 0, {}
     for row in sheet:
         number, column, cells = int(row.get("r", number + 1)), 0, {}
+        space = row.tag.removesuffix("row")
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
             if letters not in columns:
                 columns[letters] = _column_number(letters)
             column = columns[letters] or column + 1
-            if value := _cell(cell, strings, date_styles):
+            if value := _cell(cell, space, strings, date_styles):
                 cells[column] = value
         if cells:
             yield number, cells

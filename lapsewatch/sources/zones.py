@@ -4,8 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapsewatch.sources.files import Files
@@ -51,13 +50,13 @@ class Dataset:
         such a date is then replaced by an empty table. Rows are written where they are, without a
         shuffle by date that would send a large delivery through one task.
         """
-        replaced = set(dates) & set(self.dates()) if dates else set()
-        written = Observation()
-        rows = frame.observe(written, F.collect_set(self.column).alias("days")) if replaced else frame
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        files = Files(self.spark)
+        earlier = {day: files.any_file(self.folder(day)) for day in set(dates or ()) & {*self.dates()}}
+        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.column).parquet(self.path)
-        for day in replaced and replaced - set(written.get["days"]):
-            write_table(frame.drop(self.column).limit(0), self.folder(day))
+        for day, old_file in earlier.items():
+            if old_file and files.exists(old_file):
+                write_table(frame.drop(self.column).limit(0), self.folder(day))
         return self.read(dates, frame.schema)
 
 

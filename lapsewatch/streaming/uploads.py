@@ -46,19 +46,20 @@ class WorkbookStream(FolderStream):
         log = self._log()
         if log.notes.get("batch_id", -1) >= batch_id:
             return
-        sheet_rows = workbooks.decode(files.union(self._failed_uploads(log))).persist()
+        arrived = files.union(self._failed_uploads(log))
+        parsed = workbooks.parse(workbooks.decode(arrived)).persist()
         try:
-            valid = cleaning.clean(workbooks.invoice_lines(sheet_rows))
+            valid = cleaning.clean(workbooks.invoice_lines(parsed))
             lines = valid.withColumn("batch", F.lit(batch_id)).selectExpr(*_STORED_LINES)
             writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("dt", "batch").parquet(self._lines_path)
-            entries = workbooks.audit(sheet_rows).select(*_FILE_LOG)
+            entries = workbooks.audit(parsed).select(*_FILE_LOG)
             if len(log.parts) < self.BATCHES_PER_FOLD:
                 log.replace_parts(entries, F.lit(batch_id), batch_id=batch_id)
             else:
                 log.replace(log.read().union(entries), batch_id=batch_id)
         finally:
-            sheet_rows.unpersist()
+            parsed.unpersist()
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         reader = self._reader().format("binaryFile").schema(workbooks.BINARY_FILE)
