@@ -4,9 +4,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.schemas import Columns
 
+MAX_BROADCAST_ROWS = 100_000
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "int": pa.int32(),
@@ -28,3 +30,11 @@ def collect_at_most(frame: DataFrame, limit: int) -> list[Row] | None:
     """Every row of `frame`, or None if it has more than `limit` and must stay distributed."""
     rows = frame.take(limit + 1)
     return rows if len(rows) <= limit else None
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """A narrow join side, marked for broadcast if it proves small. A larger one is shuffled."""
+    first_rows = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if first_rows.num_rows > MAX_BROADCAST_ROWS:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(first_rows, frame.schema))

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from lapsewatch.errors import InputError
@@ -141,8 +142,9 @@ def _snapshot(spark, args):
 @_command("history", "root", *_WINDOWS, "--references", "--source")
 def _history(spark, args):
     """Build and publish snapshots of past reference dates."""
-    windows = _windows(args)
-    return snapshots.publish_snapshot_history(spark, args.root, windows, args.references, args.source)
+    return snapshots.publish_snapshot_history(
+        spark, args.root, _windows(args), args.references, args.source
+    )
 
 
 @_command("merge-days", "lines", "root", "--dates")
@@ -261,7 +263,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job, _ = _COMMANDS[args.command]
     try:
         result = job(spark, args)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"lapsewatch {args.command}: {error}", file=sys.stderr)
         return 1
     table = result.table

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 V = TypeVar("V")
 
+# Each running model fit caches its own copy of the training rows, so their number is limited.
+_MAX_RUNNING = 8
+
 
 def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
-    """Submit all actions at once, so that the tail of one job does not leave the cluster idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    """Submit actions together, so that the tail of one job does not leave the cluster idle."""
+    with ThreadPoolExecutor(_MAX_RUNNING) as pool:
         running = {
             key: pool.submit(inheritable_thread_target(spark)(action))
             for key, action in actions.items()

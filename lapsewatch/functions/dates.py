@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86_400
+
 _ISO_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_SECONDS_PER_DAY = 86_400
 # Seconds from the epoch to the first and last instants of the years 1 to 9999.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 # The serial number of 1970-01-01 in each of the two spreadsheet date systems.
@@ -32,7 +33,7 @@ def serial_timestamp(serial: Column, from_1904: Column) -> Column:
         .when((serial > 0) & (serial < _PHANTOM_LEAP_DAY), _EPOCH_SERIAL_1900 - 1)
         .otherwise(_EPOCH_SERIAL_1900)
     )
-    seconds = F.rint(serial * _SECONDS_PER_DAY) - epoch_serial * float(_SECONDS_PER_DAY)
+    seconds = F.rint(serial * SECONDS_PER_DAY) - epoch_serial * float(SECONDS_PER_DAY)
     return F.when(
         seconds.between(*_CALENDAR_SECONDS),
         F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * seconds.cast("bigint"),

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_PLAIN_INTEGER = r"\A[0-9]{1,18}+(?:\.0)?\z"
 
 
 def is_numeral(text: Column) -> Column:
@@ -33,12 +32,17 @@ def _ends_before_the_point(numeral: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """The 64-bit integer that text spells ('17', ' 017 ', '17.0', '1.7e1'), else null."""
+    """The 64-bit integer that text spells ('17', ' 017 ', '17.0', '1.7e1'), else null.
+
+    Nearly all texts are just how their number prints, and never reach a regular expression.
+    """
     unusual = F.when(_is_zero(text), 0).when(
         _ends_before_the_point(text), text.try_cast("decimal(20,0)").try_cast("bigint")
     )
     plain = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(text.rlike(_PLAIN_INTEGER), plain).when(is_numeral(text), unusual)
+    printed = plain.cast("string")
+    is_plain = text.isin(printed, F.concat(printed, F.lit(".0")))
+    return F.when(is_plain, plain).when(is_numeral(text), unusual)
 
 
 def is_fraction(text: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
@@ -28,27 +28,25 @@ _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in
 _OTHERS = {"replicate": "int", "other_churned": "bigint", "other_stayed": "bigint"}
 
 
-def _times_drawn(seed: int) -> Column:
-    lot = f"shiftrightunsigned(xxhash64({int(seed)}L, replicate, customer_id), 11)"
-    steps = (f"int({lot} >= {int(share * 2**53)}L)" for share in _POISSON_CDF)
-    return F.expr(f"if(replicate = {_OBSERVED}, 1, {' + '.join(steps)})")
-
-
 def _resample(customers: DataFrame, n_replicates: int, seed: int) -> DataFrame:
+    """Each customer once per `replicate`, with the number of `times` that they count in it."""
     spread = customers.repartition(customers.sparkSession.sparkContext.defaultParallelism)
     copies = spread.selectExpr("*", f"explode(sequence(0, {n_replicates})) AS replicate")
-    return copies.withColumn("times", _times_drawn(seed))
+    lot = F.expr(f"shiftrightunsigned(xxhash64({int(seed)}L, replicate, customer_id), 11)")
+    steps = (f"int(lot >= {int(share * 2**53)}L)" for share in _POISSON_CDF)
+    times = F.expr(f"if(replicate = {_OBSERVED}, 1, {' + '.join(steps)})")
+    return copies.withColumn("lot", lot).withColumn("times", times).drop("lot")
 
 
 def _list_precision(resampled: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Fill `k` places from the top of each resampled ranking, splitting the last customer."""
     order = "PARTITION BY replicate, scorer ORDER BY position"
-    queued = resampled.where("times > 0").selectExpr("*", f"sum(times) OVER ({order}) AS through")
+    queued = resampled.selectExpr("*", f"sum(times) OVER ({order}) AS through")
     places = "greatest(least(times, k - through + times), 0)"
     lists = with_capacities(queued, ks).groupBy("replicate", "scorer", "k")
     return lists.agg(
         F.expr(f"sum({places}) AS filled"),
-        F.expr(f"sum({places} * {LABEL}) / sum({places}) AS precision_at_k"),
+        F.expr(f"try_divide(sum({places} * {LABEL}), sum({places})) AS precision_at_k"),
     )
 
 

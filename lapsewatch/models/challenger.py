@@ -1,24 +1,14 @@
-"""A random forest as challenger: it can learn the bends and interactions that the baseline cannot."""
+"""A random forest as challenger: it can learn bends and interactions that the baseline cannot."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.models.features import TERMS
+from lapsewatch.models.features import TERMS, feature_vector, label_column
 from lapsewatch.operators.sampling import SEED
-from lapsewatch.schemas import LABEL
-
-# Telling MLlib these sizes up front saves it the passes that would look for them.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_VECTOR_SIZE = {"ml_attr": {"num_attrs": len(TERMS)}}
-
-
-def _with_vector(customers: DataFrame) -> DataFrame:
-    vector = array_to_vector(F.expr(f"array({', '.join(TERMS.values())})"))
-    return customers.select("*", vector.alias("features", metadata=_VECTOR_SIZE))
 
 
 @dataclass(frozen=True)
@@ -27,7 +17,7 @@ class ForestModel:
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add `churn_probability`, the mean churn rate of the customer's leaf in each tree."""
-        voted = self.forest.transform(_with_vector(customers))
+        voted = self.forest.transform(customers.select("*", feature_vector(TERMS.values())))
         chance = vector_to_array(F.col("probability"))[1].alias("churn_probability")
         return voted.select(*customers.columns, chance)
 
@@ -44,5 +34,4 @@ def fit_forest(
         predictionCol="",
         rawPredictionCol="",
     )
-    label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-    return ForestModel(learner.fit(_with_vector(training).select("features", label)))
+    return ForestModel(learner.fit(training.select(feature_vector(TERMS.values()), label_column())))

@@ -64,7 +64,9 @@ def _weighted_cells(points: DataFrame, k: int) -> tuple[DataFrame, int]:
 
 def _cluster_cells(cells: DataFrame, k: int, start: str, seed: int) -> tuple[int, float, Centres]:
     """Empty clusters, total squared distance and centres: the least of these tuples is the best."""
-    learner = KMeans(k=k, weightCol="n", initMode=start, seed=seed, maxIter=_MAX_ITERATIONS, tol=5e-3)
+    learner = KMeans(
+        k=k, weightCol="n", initMode=start, seed=seed, maxIter=_MAX_ITERATIONS, tol=5e-3
+    )
     model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*_AXES))))
     sized = zip(model.clusterCenters(), model.summary.clusterSizes)
     centres = sorted(centre.round(_DECIMALS).tolist() for centre, size in sized if size)
@@ -99,7 +101,8 @@ def _cluster_means(points: DataFrame, centres: Centres, before: Centres) -> tupl
     """The mean of the points nearest each centre, and the share that changed cluster."""
     assigned = _with_nearest(_with_nearest(points, centres, "cluster"), before, "former")
     counts = (F.expr("count(*) AS n"), F.expr("count_if(cluster != former) AS moved"))
-    rows = {row.cluster: row for row in assigned.groupBy("cluster").agg(*_means(), *counts).collect()}
+    clusters = assigned.groupBy("cluster").agg(*_means(), *counts)
+    rows = {row.cluster: row for row in clusters.collect()}
     means = [
         [rows[cluster][axis] for axis in _AXES] if cluster in rows else centre
         for cluster, centre in enumerate(centres)

@@ -1,10 +1,14 @@
 """The inputs of the churn model and their scaling."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lapsewatch.schemas import LABEL
+
 # Each term of the model, in order, and how it derives from a snapshot row.
 TERMS = {
     "recency_days": "double(recency_days)",
@@ -25,6 +29,18 @@ def term_columns() -> list[Column]:
     return [F.expr(f"{formula} AS {name}") for name, formula in TERMS.items()]
 
 
+def feature_vector(formulas: Collection[str]) -> Column:
+    """MLlib's `features`. Stating their number saves it the pass that would look for it."""
+    vector = array_to_vector(F.expr(f"array({', '.join(formulas)})"))
+    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(formulas)}})
+
+
+def label_column() -> Column:
+    """MLlib's `label`, declared as having two classes."""
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return F.expr(f"double({LABEL})").alias("label", metadata=two_classes)
+
+
 @dataclass(frozen=True)
 class Scaling:
     """The mean and population deviation of each term; the divisor is 1 for a constant term."""

@@ -1,32 +1,27 @@
 """The baseline churn model: L2-penalised logistic regression on standardised terms.
 
 It minimises the summed log loss plus `penalty` times half the squared weights, with a free
-intercept. With five coefficients the whole Hessian fits in one aggregation, so Newton's method
-reaches the minimum in about seven passes over the data. The same passes serve any number of
-models, such as all folds of a cross-validation, where MLlib takes dozens of passes for each.
+intercept. MLlib finds the minimum. The fitted model is a plain column expression, so scoring
+needs neither vectors nor a shuffle.
 """
 
 import logging
-from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
 from lapsewatch.errors import DataError
-from lapsewatch.models.features import TERMS, Scaling, term_columns
+from lapsewatch.models.features import TERMS, Scaling, feature_vector, label_column, term_columns
 from lapsewatch.schemas import LABEL, ddl
 
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
-# Newton's error is about the square of its last step, so stopping here leaves about 1e-9.
-_FINAL_STEP = 3e-5
-_SIZE = len(TERMS) + 1
-_UPPER = np.triu_indices(_SIZE)
+# This leaves the weights within about 1e-7 of the exact minimum.
+TOLERANCE = 1e-10
 _MODEL_TABLE = {
     "term": "string",
     "coefficient": "double",
@@ -78,9 +73,10 @@ class ChurnModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
-        stored = spark.read.schema(ddl(_MODEL_TABLE)).parquet(path).take(_SIZE + 1)
+        expected = {*TERMS, "intercept"}
+        stored = spark.read.schema(ddl(_MODEL_TABLE)).parquet(path).take(len(expected) + 1)
         rows = {row.term: row for row in stored}
-        if len(stored) != _SIZE or rows.keys() != {*TERMS, "intercept"}:
+        if len(stored) != len(expected) or rows.keys() != expected:
             raise DataError(f"{path} does not hold a churn model")
         terms, intercept = [rows[term] for term in TERMS], rows["intercept"]
         scaling = Scaling(
@@ -90,142 +86,51 @@ class ChurnModel:
         return cls(scaling, weights, intercept.coefficient, intercept.n_train, intercept.converged)
 
 
-class TrainingPlan(NamedTuple):
-    """The numbered cells of customers, such as folds, that train one model, and its penalty."""
+@dataclass(frozen=True)
+class TrainingSet:
+    """Customers who all have an order value, with the scaling that they alone determine."""
 
-    cells: Sequence[int]
-    penalty: float = 1.0
+    customers: DataFrame
+    scaling: Scaling
+    n_customers: int
+    n_churned: int
 
+    @classmethod
+    def of(cls, customers: DataFrame) -> "TrainingSet":
+        sizes = (F.expr("count(*) AS n"), F.expr(f"count_if({LABEL} = 1) AS churned"))
+        found = customers.select(LABEL, *term_columns()).agg(*sizes, *Scaling.aggregates()).first()
+        return cls(customers, Scaling.from_row(found), found.n, found.churned)
+
+    @property
+    def has_both_classes(self) -> bool:
+        return 0 < self.n_churned < self.n_customers
+
+    def fit(
+        self,
+        penalty: float = 1.0,
+        max_iterations: int = MAX_ITERATIONS,
+        tolerance: float = TOLERANCE,
+    ) -> ChurnModel:
+        if penalty <= 0:
+            raise ValueError("the penalty must be above 0 for the minimum to be unique")
+        if not self.has_both_classes:
+            raise DataError("training lacks a class: it needs both churned and retained customers")
+        # MLlib penalises the mean loss, and its own scaling would use the sample deviation.
+        learner = LogisticRegression(
+            regParam=penalty / self.n_customers,
+            standardization=False,
+            maxIter=max_iterations,
+            tol=tolerance,
+        )
+        inputs = self.customers.select(feature_vector(self.scaling.formulas()), label_column())
+        fitted = learner.fit(inputs)
+        converged = fitted.summary.totalIterations < max_iterations
+        if not converged:
+            log.warning("the churn model did not converge in %d iterations", max_iterations)
+        weights = tuple(fitted.coefficients.toArray().tolist())
+        return ChurnModel(self.scaling, weights, fitted.intercept, self.n_customers, converged)
 
-@dataclass
-class _Search:
-    """Newton's method for one model. A step that raises the objective is halved."""
 
-    plan: TrainingPlan
-    scaling: Scaling
-    n_train: int
-    trial: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE))
-    best: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE))
-    best_objective: float = np.inf
-    converged: bool = False
-
-    def advance(self, sums: Row) -> None:
-        ridge = self.plan.penalty * np.array([1.0] * len(TERMS) + [0.0])
-        objective = sums.loss + ridge @ self.trial**2 / 2
-        if objective > self.best_objective * (1 + 1e-10):
-            self.trial = (self.trial + self.best) / 2
-            return
-        hessian = np.zeros((_SIZE, _SIZE))
-        hessian[_UPPER] = hessian.T[_UPPER] = sums.hessian
-        step = np.linalg.solve(hessian + np.diag(ridge), sums.gradient + ridge * self.trial)
-        self.best, self.best_objective = self.trial, objective
-        self.trial = self.trial - step
-        self.converged = bool(np.abs(step).max() < _FINAL_STEP)
-
-    def model(self, coefficients: np.ndarray) -> ChurnModel:
-        *weights, intercept = coefficients.tolist()
-        return ChurnModel(self.scaling, tuple(weights), intercept, self.n_train, self.converged)
-
-    def result(self) -> ChurnModel:
-        return self.model(self.trial if self.converged else self.best)
-
-
-def as_cells(customers: DataFrame, cell: Column) -> DataFrame:
-    """Each customer's label and terms under the number of their `cell`."""
-    return customers.select(cell.cast("int").alias("cell"), LABEL, *term_columns())
-
-
-def _with_models(cells: DataFrame, rows: Sequence[tuple], parameters: Sequence[str]) -> DataFrame:
-    """Pair each customer with the models that they train. `rows` has one per model and cell."""
-    columns = {"model": "int", "cell": "int", **dict.fromkeys(parameters, "double")}
-    return cells.join(F.broadcast(local_table(cells.sparkSession, rows, columns)), "cell")
-
-
-def _start_searches(cells: DataFrame, plans: Sequence[TrainingPlan]) -> dict[int, _Search]:
-    """Learn each model's scaling from its own customers. A model needs both classes."""
-    members = [(model, cell) for model, plan in enumerate(plans) for cell in plan.cells]
-    sizes = (F.expr("count(*) AS n"), F.expr(f"sum({LABEL}) AS churned"))
-    found = _with_models(cells, members, ()).groupBy("model").agg(*sizes, *Scaling.aggregates())
-    return {
-        row.model: _Search(plans[row.model], Scaling.from_row(row), row.n)
-        for row in found.collect()
-        if 0 < row.churned < row.n
-    }
-
-
-def with_margins(cells: DataFrame, scorers: Iterable[tuple[int, int, ChurnModel]]) -> DataFrame:
-    """Apply many models at once. Each scorer is a number, the cell it applies to, and a model.
-
-    Coefficients come from a join, so the generated code stays the same however many there are.
-    """
-    terms = range(len(TERMS))
-    names = [f"{part}{i}" for part in ("mean", "scale", "w") for i in terms]
-    rows = [
-        (number, cell, *model.scaling.means, *model.scaling.scales, *model.weights, model.intercept)
-        for number, cell, model in scorers
-    ]
-    return _with_models(cells, rows, [*names, "intercept"]).selectExpr(
-        "model",
-        "cell",
-        LABEL,
-        *(f"({term} - mean{i}) / scale{i} AS z{i}" for i, term in enumerate(TERMS)),
-        f"intercept + {' + '.join(f'w{i} * z{i}' for i in terms)} AS margin",
-    )
-
-
-def _loss_derivatives(cells: DataFrame, searches: Mapping[int, _Search]) -> list[Row]:
-    """One pass: each model's loss, gradient and upper Hessian at its trial coefficients."""
-    trials = (
-        (number, cell, search.model(search.trial))
-        for number, search in searches.items()
-        for cell in search.plan.cells
-    )
-    evaluated = with_margins(cells, trials).selectExpr(
-        "*", f"1D AS z{len(TERMS)}", "1 / (1 + exp(-margin)) AS p"
-    )
-    gradient = (f"sum((p - {LABEL}) * z{i})" for i in range(_SIZE))
-    hessian = (f"sum(p * (1 - p) * z{i} * z{j})" for i, j in zip(*_UPPER))
-    sums = evaluated.groupBy("model").agg(
-        F.expr(f"sum({log_loss('margin')}) AS loss"),
-        F.expr(f"array({', '.join(gradient)}) AS gradient"),
-        F.expr(f"array({', '.join(hessian)}) AS hessian"),
-    )
-    return sums.collect()
-
-
-def fit_models(
-    customers: DataFrame,
-    cell: Column,
-    plans: Mapping[Hashable, TrainingPlan],
-    max_iterations: int = MAX_ITERATIONS,
-) -> dict[Hashable, ChurnModel]:
-    """Fit several models in shared passes. One whose customers lack a class is left out."""
-    if any(plan.penalty <= 0 for plan in plans.values()):
-        raise ValueError("the penalty must be above 0 for the minimum to be unique")
-    cells = as_cells(customers, cell).persist()
-    try:
-        searches = _start_searches(cells, list(plans.values()))
-        for _ in range(max_iterations):
-            running = {model: search for model, search in searches.items() if not search.converged}
-            if not running:
-                break
-            for sums in _loss_derivatives(cells, running):
-                running[sums.model].advance(sums)
-    finally:
-        cells.unpersist()
-    models = {key: searches[index].result() for index, key in enumerate(plans) if index in searches}
-    for key, model in models.items():
-        if not model.converged:
-            log.warning("model %s did not converge in %d iterations", key, max_iterations)
-    return models
-
-
-def fit_churn_model(
-    training: DataFrame, penalty: float = 1.0, max_iterations: int = MAX_ITERATIONS
-) -> ChurnModel:
+def fit_churn_model(training: DataFrame) -> ChurnModel:
     """Learn scaling and weights from these customers, who must all have an order value."""
-    plans = {"baseline": TrainingPlan([0], penalty)}
-    models = fit_models(training, F.lit(0), plans, max_iterations)
-    if not models:
-        raise DataError("training lacks a class: it needs both churned and retained customers")
-    return models["baseline"]
+    return TrainingSet.of(training).fit()

@@ -1,22 +1,27 @@
 """Whether the baseline model holds up: against the rule, across folds and across segments."""
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
-from lapsewatch.errors import DataError
+from lapsewatch.concurrency import concurrently
 from lapsewatch.models.features import split_by_order_value
-from lapsewatch.models.logistic import TrainingPlan, as_cells, fit_models, log_loss, with_margins
+from lapsewatch.models.logistic import ChurnModel, TrainingSet, log_loss
 from lapsewatch.operators.evaluation import roc_auc
 from lapsewatch.operators.sampling import SEED, with_fold
 from lapsewatch.operators.scoring import RULE_FEATURES, with_risk_score
 from lapsewatch.operators.segments import SEGMENTS, with_value_segment
 from lapsewatch.schemas import LABEL
+from lapsewatch.scratch import materialize
 
 PENALTIES = (1, 100, 10_000)
+# Folds differ from each other far more than a tighter fit would change any of them.
+_FOLD_TOLERANCE = 1e-6
+_MODEL_INPUTS = ("customer_id", LABEL, *RULE_FEATURES, "aov_180d")
 _SEGMENT_TERMS = {
     "value_segment": "string",
     "term": "string",
@@ -28,34 +33,46 @@ _SEGMENT_TERMS = {
 def with_rule_among(held_out: DataFrame) -> DataFrame:
     """The model's inputs with the `rule` score, ranked within these customers only, so that the
     rule knows no more about them than the model does."""
-    inputs = ("customer_id", LABEL, *RULE_FEATURES, "aov_180d")
-    return with_risk_score(held_out.select(*inputs)).selectExpr(*inputs, "risk_score AS rule")
+    scored = with_risk_score(held_out.select(*_MODEL_INPUTS))
+    return scored.selectExpr(*_MODEL_INPUTS, "risk_score AS rule")
+
+
+def _held_out_margins(
+    folded: DataFrame, penalties: Sequence[int], models: Mapping[tuple[int, int], ChurnModel]
+) -> DataFrame:
+    """Each customer's `margin` per penalty, from the model that has not seen their fold."""
+    entries = []
+    for penalty in penalties:
+        own_fold = (
+            F.when(F.expr(f"fold = {fold}"), model.margin())
+            for (strength, fold), model in models.items()
+            if strength == penalty
+        )
+        margin = F.coalesce(*own_fold).alias("margin")
+        entries.append(F.struct(F.lit(penalty).alias("penalty"), margin))
+    return folded.select("fold", LABEL, F.inline(F.array(*entries)))
 
 
 def cross_validate(
     customers: DataFrame, penalties: Sequence[int] = PENALTIES, n_folds: int = 5, seed: int = SEED
 ) -> DataFrame:
     """AUC and log loss of each fold under a model that the other folds scaled and trained."""
-    folded = with_fold(customers, n_folds, seed)
-    folds = range(n_folds)
-    plans = {
-        (penalty, fold): TrainingPlan([other for other in folds if other != fold], penalty)
-        for penalty, fold in product(penalties, folds)
+    spark, penalties = customers.sparkSession, sorted(set(penalties))
+    folded = materialize(with_fold(customers.select(*_MODEL_INPUTS), n_folds, seed))
+    others = {fold: folded.where(f"fold != {fold}") for fold in range(n_folds)}
+    training = concurrently(spark, {fold: partial(TrainingSet.of, others[fold]) for fold in others})
+    fits = {
+        (penalty, fold): partial(training[fold].fit, penalty, tolerance=_FOLD_TOLERANCE)
+        for penalty in penalties
+        for fold in training
     }
-    models = fit_models(folded, F.col("fold"), plans)
-    if models.keys() != plans.keys():
-        raise DataError("training lacks a class once one of the folds is held out")
-
-    held_out = ((penalty, fold, model) for (penalty, fold), model in models.items())
-    scored = with_margins(as_cells(folded, F.col("fold")), held_out).selectExpr(
-        "model AS penalty", "cell AS fold", LABEL, "margin"
-    )
+    scored = _held_out_margins(folded, penalties, concurrently(spark, fits))
     keys = {"penalty": "int", "fold": "int"}
     losses = scored.groupBy(*keys).agg(
         F.expr("count(*) AS n_validation"), F.expr(f"avg({log_loss('margin')}) AS log_loss")
     )
     measured = losses.join(roc_auc(scored, "margin", list(keys)), list(keys))
-    every_fold = local_table(customers.sparkSession, plans, keys).join(measured, list(keys), "left")
+    every_fold = local_table(spark, fits, keys).join(measured, list(keys), "left")
     return every_fold.fillna({"n_validation": 0}).select(*keys, "n_validation", "auc", "log_loss")
 
 
@@ -67,14 +84,15 @@ def penalties_by_loss(folds: DataFrame) -> DataFrame:
     return means.orderBy("mean_log_loss", "penalty")
 
 
+def _segment_rows(segmented: DataFrame, segment: str) -> list[tuple]:
+    training = TrainingSet.of(segmented.where(F.col("value_segment") == segment))
+    terms = training.fit().term_rows() if training.has_both_classes else []
+    return [(segment, term, coefficient, training.n_customers) for term, coefficient, *_ in terms]
+
+
 def segment_coefficients(snapshot: DataFrame) -> DataFrame:
     """The coefficients of one model per spend segment. A segment with one class has none."""
+    spark = snapshot.sparkSession
     usable, _ = split_by_order_value(with_value_segment(snapshot))
-    cell = F.array_position(F.lit(list(SEGMENTS)), F.col("value_segment"))
-    plans = {segment: TrainingPlan([number]) for number, segment in enumerate(SEGMENTS, start=1)}
-    rows = [
-        (segment, term, coefficient, model.n_train)
-        for segment, model in fit_models(usable, cell, plans).items()
-        for term, coefficient, *_ in model.term_rows()
-    ]
-    return local_table(snapshot.sparkSession, rows, _SEGMENT_TERMS)
+    fits = {segment: partial(_segment_rows, usable, segment) for segment in SEGMENTS}
+    return local_table(spark, chain(*concurrently(spark, fits).values()), _SEGMENT_TERMS)

@@ -138,8 +138,8 @@ def risk_against_value_order(
         )
         for name, value in zip(policies, values)
     ]
-    by_value = reduce(DataFrame.union, curves)
-    return by_risk.withColumnRenamed("cum_ev", "cum_ev_by_risk").join(by_value, ["policy_name", "k"])
+    both = by_risk.join(reduce(DataFrame.union, curves), ["policy_name", "k"])
+    return both.withColumnRenamed("cum_ev", "cum_ev_by_risk")
 
 
 def segment_mix(priced: DataFrame, policies: Policies = STANDARD_POLICIES) -> DataFrame:
@@ -182,3 +182,21 @@ def savings_by_chance(
     curve = totals_at_capacities(scored.withColumns(savings), {name: name for name in chances}, ks)
     total_cost = (F.col("k") * float(terms.unit_cost)).alias("total_cost")
     return curve.select("k", total_cost, *chances)
+
+
+def break_even_terms(
+    scored: DataFrame, terms: Terms = UNIFORM_TERMS, ks: Sequence[int] = CAPACITIES
+) -> DataFrame:
+    """How wrong an offer's assumed terms may be before a campaign of each capacity stops paying.
+
+    `min_uplift` is what it needs at the assumed cost, and `max_unit_cost` is what it can afford at
+    the assumed uplift.
+    """
+    at_risk = scored.withColumn("at_risk", saved_spend(uplift=1.0))
+    spend, k = F.col("spend_at_risk"), F.col("k")
+    return totals_at_capacities(at_risk, {"spend_at_risk": "at_risk"}, ks).withColumns(
+        {
+            "min_uplift": F.try_divide(k * terms.unit_cost, spend),
+            "max_unit_cost": spend * terms.uplift / k,
+        }
+    )

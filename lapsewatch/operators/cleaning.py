@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType
 
@@ -113,22 +113,26 @@ def fractional_customer_lines(lines: DataFrame) -> DataFrame:
     return lines.where(has_fractional_customer(lines))
 
 
-def funnel(lines: DataFrame) -> DataFrame:
-    """Lines per delivery and outcome, with their share of the delivery."""
-    counts = with_outcome(lines).groupBy("dt", "outcome").agg(F.count("*").alias("n_lines"))
-    delivered = F.sum("n_lines").over(Window.partitionBy("dt"))
-    return counts.withColumn("share", F.col("n_lines") / delivered)
+def funnel(deliveries: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Lines per delivery and outcome, with their share of the delivery.
+
+    `deliveries` has the `n_lines` of each `dt`. What is not among its `rejected_lines` is kept, so
+    no line is tested a second time.
+    """
+    failed = rejected.groupBy("dt", "outcome").agg(F.expr("count(*) AS n_lines"))
+    moved = failed.selectExpr("dt", f"stack(2, outcome, n_lines, '{KEPT}', -n_lines)")
+    entries = deliveries.selectExpr("dt", f"'{KEPT}' AS outcome", "n_lines").union(moved)
+    counts = entries.groupBy("dt", "outcome").agg(F.expr("sum(n_lines) AS n_lines"))
+    share = F.expr("n_lines / sum(n_lines) OVER (PARTITION BY dt)")
+    return counts.where("n_lines > 0").withColumn("share", share)
 
 
 def delivery_counts(lines: DataFrame) -> DataFrame:
     """Per delivery: `rows_in`, the valid `rows_out`, and `rows_quarantined`."""
-    flags = lines.select(
-        "dt", is_valid(lines).alias("valid"), has_fractional_customer(lines).alias("fractional")
-    )
-    return flags.groupBy("dt").agg(
-        F.expr("count(*) AS rows_in"),
-        F.expr("count_if(valid) AS rows_out"),
-        F.expr("count_if(fractional) AS rows_quarantined"),
+    return lines.groupBy("dt").agg(
+        F.count("*").alias("rows_in"),
+        F.sum(is_valid(lines).cast("int")).alias("rows_out"),
+        F.sum(has_fractional_customer(lines).cast("int")).alias("rows_quarantined"),
     )
 
 

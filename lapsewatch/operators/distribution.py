@@ -1,12 +1,9 @@
-"""Exact counts of a numeric column over ordered slots: the base of ranks and quantiles.
+"""Exact counts of a column over ordered slots: the base of ranks and quantiles.
 
-A window over a whole table runs in one task. Here the number line is cut at approximate
-quantiles instead. Each cut value has a slot of its own (odd numbers) and so has each gap between
-two cuts (even numbers). A value held by many rows is always chosen as a cut, so a slot either
-holds one value, and needs no sorting at all, or holds a small share of the rows. The cuts decide
-only how work is divided; the counts, and everything derived from them, are exact.
-
-Integer columns such as recency and frequency have few values, and then each is its own slot.
+A window over a whole table runs in one task. Here one pass counts the rows in each slot of the
+number line instead, which tells how many rows come before any slot. A slot of one value needs no
+sorting, however many rows share it. Any other slot is sorted by itself, so the counts are also
+used to check that it is small; if one is not, the column is divided anew at its own quantiles.
 """
 
 import math
@@ -14,26 +11,41 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from lapsewatch.bounded import collect_at_most
-
-Cuts = Sequence[float] | None
+from lapsewatch.operators.slots import (
+    Slotting,
+    as_number,
+    cuts_at_quantiles,
+    slice_count,
+    slotting_for_type,
+)
 
 MAX_LISTED_VALUES = 250_000
-_SLICES_PER_PARTITION = 8
-_MIN_SLICES, _MAX_SLICES = 64, 16_384
+_SLICES_PER_CROWD = 4
+# So few rows are sorted faster than another pass could divide them.
+_MIN_CROWD = 5_000
 
 
 class Slot(NamedTuple):
+    """`entries` is what a task would have to sort: fewer than `rows` where values are tallied."""
+
     number: int
     rows_before: int
     rows: int
+    entries: int
+    lowest: float
+    highest: float
+
+    @property
+    def only_value(self) -> float | None:
+        """The value that all rows of the slot share, if they do."""
+        return self.lowest if self.lowest == self.highest else None
 
 
 @dataclass(frozen=True)
@@ -41,7 +53,7 @@ class Distribution:
     """The non-empty slots of one column in ascending order, for each group of rows."""
 
     column: str
-    cuts: Cuts
+    slotting: Slotting
     by: tuple[str, ...]
     groups: Mapping[tuple, Sequence[Slot]]
     n_missing: int
@@ -55,101 +67,89 @@ class Distribution:
         slots = self.groups[()]
         return slots[bisect_right(slots, position, key=lambda slot: slot.rows_before) - 1]
 
-    def only_value(self, slot: Slot) -> float | None:
-        """The value shared by all rows of a slot, or None for a gap between two cuts."""
-        if self.cuts is None:
-            return float(slot.number)
-        return self.cuts[slot.number // 2] if slot.number % 2 else None
-
-
-def slice_count(spark: SparkSession) -> int:
-    """Into how many slices ordered work is divided.
-
-    Several per shuffle partition even out the load. The ceiling bounds every per-slice table
-    that is collected or broadcast, whatever the size of the data.
-    """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    width = max(partitions, spark.sparkContext.defaultParallelism)
-    return min(max(_SLICES_PER_PARTITION * width, _MIN_SLICES), _MAX_SLICES)
-
+    def mixed_slots(self) -> set[int]:
+        """The slots that need sorting, because they hold several values in some group."""
+        return {slot.number for slot in chain(*self.groups.values()) if slot.only_value is None}
 
-def _as_double(column: str) -> str:
-    """SQL for the value as a double, with NaN as null and -0.0 as 0.0."""
-    return f"nanvl(double(`{column}`), NULL) + 0D"
+    def largest_sort(self) -> int:
+        """The most entries that one group has in one of the `mixed_slots`."""
+        mixed = self.mixed_slots()
+        sizes = (slot.entries for slot in chain(*self.groups.values()) if slot.number in mixed)
+        return max(sizes, default=0)
 
+    def common_value_slots(self, min_rows: float) -> set[int]:
+        """The slots that need no sorting and hold more than `min_rows` rows of one group."""
+        large = {slot.number for slot in chain(*self.groups.values()) if slot.rows > min_rows}
+        return large - self.mixed_slots()
 
-def find_cuts(frame: DataFrame, columns: Sequence[str], slices: int) -> dict[str, list[float]]:
-    """Distinct cut values that leave under 2 / `slices` of a column's rows in any one gap."""
-    if not columns:
-        return {}
-    values = frame.selectExpr(*(f"{_as_double(column)} AS `{column}`" for column in columns))
-    levels = [step / slices for step in range(slices + 1)]
-    estimates = values.approxQuantile(list(columns), levels, 0.25 / slices)
-    return {
-        column: sorted({cut for cut in cuts if math.isfinite(2 * cut)}) or [0.0]
-        for column, cuts in zip(columns, estimates)
-    }
 
-
-def with_slot(frame: DataFrame, column: str, cuts: Cuts, name: str) -> DataFrame:
-    """Add the slot number of each value; null for a missing one."""
-    if cuts is None:
-        return frame.selectExpr("*", f"bigint(`{column}`) AS `{name}`")
-    value, passed = f"{name}_value", f"{name}_cuts_passed"
-    search = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol=passed)
-    searched = search.transform(frame.selectExpr("*", f"{_as_double(column)} AS `{value}`"))
-    listed = ", ".join(f"{cut!r}D" for cut in cuts)
-    on_cut = f"`{value}` <=> get(array({listed}), int(`{passed}`) - 1)"
-    slot = f"2 * bigint(`{passed}`) - if({on_cut}, 1, 0) AS `{name}`"
-    return searched.selectExpr("*", slot).drop(value, passed)
+def slotted_values(
+    frame: DataFrame, slottings: Mapping[str, Slotting], by: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
+    """One row per row and column: the `_column` number, `_slot`, `_value` and `_weight`."""
+    numbers = (as_number(frame, name).alias(f"_value{i}") for i, name in enumerate(slottings))
+    wide = frame.select(*by, F.expr(f"{weight} AS _weight"), *numbers)
+    for i, slotting in enumerate(slottings.values()):
+        wide = slotting.assign(wide, f"_value{i}", f"_slot{i}")
+    entries = (
+        f"struct({i} AS _column, _slot{i} AS _slot, _value{i} AS _value)"
+        for i in range(len(slottings))
+    )
+    return wide.selectExpr(*by, f"inline(array({', '.join(entries)}))", "_weight")
 
 
 def _slot_counts(
-    frame: DataFrame, cuts: Mapping[str, Cuts], by: Sequence[str], weight: str
+    frame: DataFrame, slottings: Mapping[str, Slotting], by: Sequence[str], weight: str
 ) -> DataFrame:
-    """Rows per group, column and slot, for all columns in one pass."""
-    entries = []
-    for index, (column, column_cuts) in enumerate(cuts.items()):
-        frame = with_slot(frame, column, column_cuts, f"_slot{index}")
-        entries.append(f"named_struct('_column', {index}, '_slot', _slot{index})")
-    long = frame.selectExpr(*by, f"{weight} AS _weight", f"inline(array({', '.join(entries)}))")
-    return long.groupBy(*by, "_column", "_slot").agg(F.expr("sum(_weight) AS count"))
+    slots = slotted_values(frame, slottings, by, weight).groupBy(*by, "_column", "_slot")
+    return slots.agg(*map(F.expr, ("sum(_weight)", "count(*)", "min(_value)", "max(_value)")))
 
 
-def _assemble(column: str, cuts: Cuts, by: Sequence[str], counts: Sequence[Row]) -> Distribution:
-    groups = defaultdict(list)
-    present = (row for row in counts if row["_slot"] is not None)
-    for *group, _, number, rows in sorted(present, key=lambda row: row["_slot"]):
-        slots = groups[tuple(group)]
-        slots.append(Slot(number, slots[-1].rows_before + slots[-1].rows if slots else 0, rows))
-    n_missing = sum(row["count"] for row in counts if row["_slot"] is None)
-    return Distribution(column, cuts, tuple(by), dict(groups), n_missing)
+def _distributions(
+    slottings: Mapping[str, Slotting], by: Sequence[str], counts: Sequence[Row]
+) -> dict[str, Distribution]:
+    groups, n_missing = [defaultdict(list) for _ in slottings], [0] * len(slottings)
+    ascending = sorted(counts, key=lambda count: count["_slot"] or 0)
+    for *group, column, number, rows, entries, lowest, highest in ascending:
+        if number is None:
+            n_missing[column] += rows
+            continue
+        slots = groups[column][tuple(group)]
+        rows_before = slots[-1].rows_before + slots[-1].rows if slots else 0
+        slots.append(Slot(number, rows_before, rows, entries, lowest, highest))
+    return {
+        name: Distribution(name, slotting, tuple(by), dict(groups[column]), n_missing[column])
+        for column, (name, slotting) in enumerate(slottings.items())
+    }
 
 
 def measure(
     frame: DataFrame,
     columns: Sequence[str],
     by: Sequence[str] = (),
-    slices: int | None = None,
+    max_share: float | None = None,
     weight: str = "1",
 ) -> dict[str, Distribution]:
-    """Measure numeric columns in two narrow passes that shuffle nothing but counts.
+    """Measure numbers or times, usually in one narrow pass that shuffles nothing but counts.
 
     `by` is for a short list of populations that the caller made, such as reference dates.
-    `weight` is SQL for how many rows each row stands for, where values are already tallied.
-    Integer columns that turn out to have too many values to list are cut like the others.
+    `max_share` is the share of rows that a slot of several values may hold; by default it is
+    small enough to spread the sorting over all tasks. `weight` is SQL for how many rows each row
+    stands for, where values are already tallied.
     """
-    slices = slices or slice_count(frame.sparkSession)
-    integers = [name for name in columns if isinstance(frame.schema[name].dataType, IntegralType)]
-    others = [name for name in columns if name not in integers]
-    cuts = dict.fromkeys(columns) | find_cuts(frame, others, slices)
-    counts = None
-    if integers:
-        counts = collect_at_most(_slot_counts(frame, cuts, by, weight), MAX_LISTED_VALUES)
-    if counts is None:
-        cuts |= find_cuts(frame, integers, slices)
-        counts = _slot_counts(frame, cuts, by, weight).collect()
-    return {
-        name: _assemble(name, cuts[name], by, [row for row in counts if row["_column"] == index])
-        for index, name in enumerate(cuts)
+    if max_share:
+        slices, min_crowd = math.ceil(_SLICES_PER_CROWD / max_share), 0
+    else:
+        slices, min_crowd = slice_count(frame.sparkSession), _MIN_CROWD
+    slottings = {name: slotting_for_type(frame, name, slices) for name in columns}
+    counts = collect_at_most(_slot_counts(frame, slottings, by, weight), MAX_LISTED_VALUES)
+    tried = {} if counts is None else _distributions(slottings, by, counts)
+    found = {
+        name: result
+        for name, result in tried.items()
+        if result.largest_sort() <= max(result.n_values * _SLICES_PER_CROWD / slices, min_crowd)
     }
+    if uneven := [name for name in columns if name not in found]:
+        cuts = cuts_at_quantiles(frame, uneven, slices)
+        found |= _distributions(cuts, by, _slot_counts(frame, cuts, by, weight).collect())
+    return {name: found[name] for name in columns}

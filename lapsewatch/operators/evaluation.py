@@ -7,18 +7,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.distribution import find_cuts, slice_count, with_slot
+from lapsewatch.operators.distribution import measure
 from lapsewatch.operators.ordering import order_rows, top_k, with_capacities, within_capacities
 from lapsewatch.operators.scoring import (
     RANK_POINTS,
+    RULE_FEATURES,
     RuleWeights,
     highest_first,
     in_risk_order,
     measure_features,
     rule_score,
     with_feature_ranks,
+    with_risk_score,
 )
 from lapsewatch.operators.segments import churn_by_bin
+from lapsewatch.operators.slots import Slotting, Steps, as_number, slice_count
+from lapsewatch.operators.snapshot import Windows, build_snapshots, coverage
 from lapsewatch.schemas import LABEL
 from lapsewatch.scratch import materialize
 
@@ -46,12 +50,11 @@ def leaders_by_scorer(customers: DataFrame, scores: Mapping[str, Column], k: int
 
     A scan with a heap per scorer is far cheaper than sorting one table of all their scores.
     """
-    lists = (
-        top_k(customers.select("customer_id", LABEL, score.alias("score")), highest_first("score"), k)
-        .drop("score")
-        .withColumn("scorer", F.lit(name))
-        for name, score in scores.items()
-    )
+    lists = []
+    for name, score in scores.items():
+        narrow = customers.select("customer_id", LABEL, score.alias("score"))
+        leaders = top_k(narrow, highest_first("score"), k)
+        lists.append(leaders.select("customer_id", LABEL, "position", F.lit(name).alias("scorer")))
     return reduce(DataFrame.union, lists)
 
 
@@ -84,6 +87,19 @@ def lift_at_k(
     return _lift(top_k(narrow, highest_first(score), max(ks), by), base_rate(narrow, by), ks, by)
 
 
+def backtest_rule(
+    lines: DataFrame,
+    windows: Windows = Windows(),
+    weights: RuleWeights = RuleWeights(),
+    ks: Sequence[int] = LIFT_CAPACITIES,
+) -> DataFrame:
+    """`lift_at_k` per past `reference_date`, each scored from what was sold up to that day."""
+    history = build_snapshots(lines, coverage(lines).past_reference_dates(windows), windows)
+    by = ["reference_date"]
+    stored = materialize(history.select(*by, "customer_id", *RULE_FEATURES, LABEL))
+    return lift_at_k(with_risk_score(stored, weights, by), ks=ks, by=by)
+
+
 def _class_counts() -> list[Column]:
     return [F.expr(f"count_if({LABEL} = 1) AS churned"), F.expr(f"count_if({LABEL} = 0) AS stayed")]
 
@@ -92,29 +108,30 @@ def roc_auc(
     scored: DataFrame,
     score: str = "risk_score",
     by: Sequence[str] = (),
-    cuts: Sequence[float] | None = None,
+    slotting: Slotting | None = None,
 ) -> DataFrame:
     """The exact share of churned/retained pairs in which the churner scores higher; ties half.
 
     No pair is ever formed. Customers are counted per distinct score, pairs within a slot of
     scores come from a running count, and pairs across slots from the slots' totals. Customers
-    without a score are left out. Passing `cuts` saves the pass that looks for them.
+    without a score are left out. Passing a `slotting` saves the pass that looks for one.
     """
-    narrow = scored.select(*by, F.col(score).alias("score"), LABEL)
-    cuts = cuts or find_cuts(narrow, ["score"], slice_count(scored.sparkSession))["score"]
-    present = F.expr(f"if(score IS NULL OR isnan(score), NULL, {LABEL})")
+    narrow = scored.select(*by, as_number(scored, score).alias("score"), LABEL)
+    slotting = slotting or measure(narrow, ["score"])["score"].slotting
+    present = F.expr(f"if(score IS NULL, NULL, {LABEL})")
     per_score = narrow.withColumn(LABEL, present).groupBy(*by, "score").agg(*_class_counts())
 
     def merge(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
         """Add up rows, crediting each churner with the retained customers of earlier rows."""
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        ascending = Window.partitionBy(*group).orderBy(order)
+        earlier = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = (F.expr(f"sum({name}) AS {name}") for name in ("churned", "stayed"))
         merged = counts.withColumn("through", F.sum("stayed").over(earlier)).groupBy(*group)
         return merged.agg(*sums, F.expr("sum(wins + double(churned) * (through - stayed)) AS wins"))
 
     # Pairs are counted in doubles, because there can be more of them than fit in 64 bits.
     ties = per_score.selectExpr("*", "0.5D * churned * stayed AS wins")
-    per_slot = merge(with_slot(ties, "score", cuts, "slot"), ["slot", *by], "score")
+    per_slot = merge(slotting.assign(ties, "score", "slot"), ["slot", *by], "score")
     return merge(per_slot, by, "slot").selectExpr(
         *by,
         "coalesce(churned, 0) AS n_churned",
@@ -123,30 +140,30 @@ def roc_auc(
     )
 
 
-def rule_score_cuts(spark: SparkSession) -> list[float]:
-    """Rule scores lie on a lattice between 0 and 1, so even cuts bound the distinct ones per slot."""
-    slices = slice_count(spark)
-    return [step / slices for step in range(slices)]
+def rule_score_slots(spark: SparkSession) -> Steps:
+    """Rule scores lie on a lattice from 0 to 1, so even steps bound the distinct ones per slot."""
+    return Steps(1 / slice_count(spark))
 
 
 def auc_by_scorer(
-    customers: DataFrame, scores: Mapping[str, Column], cuts: Sequence[float] | None = None
+    customers: DataFrame, scores: Mapping[str, Column], slotting: Slotting | None = None
 ) -> DataFrame:
     """`roc_auc` of several scores in one job. For each of them, higher must mean riskier."""
     listed = F.array(*(score.cast("double") for score in scores.values()))
     long = customers.select(LABEL, F.posexplode(listed).alias("index", "score"))
     name = F.get(F.lit(list(scores)), F.col("index")).alias("scorer")
-    return roc_auc(long, "score", ["index"], cuts).select(name, "n_churned", "n_retained", "auc")
+    areas = roc_auc(long, "score", ["index"], slotting)
+    return areas.select(name, "n_churned", "n_retained", "auc")
 
 
 def compare_scorers(
     customers: DataFrame,
     scores: Mapping[str, Column],
     ks: Sequence[int] = LIFT_CAPACITIES,
-    cuts: Sequence[float] | None = None,
+    slotting: Slotting | None = None,
 ) -> DataFrame:
     """`lift_at_k` and `auc` of several scores that every customer has."""
-    rates = auc_by_scorer(customers, scores, cuts).selectExpr(
+    rates = auc_by_scorer(customers, scores, slotting).selectExpr(
         "scorer",
         "auc",
         "n_churned + n_retained AS n_customers",
@@ -169,7 +186,7 @@ def search_weights(customers: DataFrame, grid: Sequence[RuleWeights], k: int = 1
     ranked = with_feature_ranks(customers, measure_features(customers))
     ranked = materialize(ranked.select("customer_id", LABEL, *RANK_POINTS))
     scores = {"/".join(map(str, astuple(weights))): rule_score(weights) for weights in grid}
-    quality = compare_scorers(ranked, scores, [k], rule_score_cuts(customers.sparkSession))
+    quality = compare_scorers(ranked, scores, [k], rule_score_slots(customers.sparkSession))
     return quality.selectExpr(
         "int(split_part(scorer, '/', 1)) AS recency_weight",
         "int(split_part(scorer, '/', 2)) AS frequency_weight",

@@ -11,13 +11,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.bounded import local_table
-from lapsewatch.operators.distribution import slice_count
+from lapsewatch.bounded import broadcast_if_small, local_table
+from lapsewatch.operators.slots import slice_count
 from lapsewatch.scratch import materialize
+from lapsewatch.session import task_width
 
 # Up to this many rows, a top-k list is merged from one heap per partition instead of sorted.
 MAX_HEAP_ROWS = 10_000
-_SHORTLISTS_PER_GROUP = 32
+_MAX_SHORTLISTS_PER_GROUP = 1_024
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ def with_position_in_group(
     numbered = order_rows(frame, [*map(F.col, by), *order], "_overall").rows
     starts = numbered.groupBy(*by).agg(F.min("_overall").alias("_start"))
     in_group = F.expr("_overall - _start + 1").alias(position)
-    return numbered.join(starts, list(by)).select(*frame.columns, in_group)
+    return numbered.join(broadcast_if_small(starts), list(by)).select(*frame.columns, in_group)
 
 
 def top_k(
@@ -116,7 +117,8 @@ def top_k(
 def _shortlists(frame: DataFrame, order: Sequence[Column], k: int, by: Sequence[str]) -> DataFrame:
     """Split each group by hash and keep the first `k` of every part, so no task sees a whole
     group. The group's own first `k` are always among them."""
-    part = F.pmod(F.hash(*frame.columns), F.lit(_SHORTLISTS_PER_GROUP))
+    n_parts = min(task_width(frame.sparkSession), _MAX_SHORTLISTS_PER_GROUP)
+    part = F.expr(f"pmod(hash(*), {n_parts})")
     number = F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*order))
     numbered = frame.withColumn("_part", part).withColumn("_number", number)
     return numbered.where(F.col("_number") <= k).drop("_part", "_number")

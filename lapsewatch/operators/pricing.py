@@ -55,7 +55,7 @@ def score_and_segment(
     """Add `risk_score` and `value_segment`, both from the one ranking of spend."""
     distributions = measure_features(customers)
     if distinct_edges:
-        require_distinct_edges(distributions[SPEND])
+        require_distinct_edges(customers, distributions[SPEND])
     added = {"risk_score": rule_score(weights), "value_segment": segment_from_rank()}
     ranked = with_feature_ranks(customers, distributions)
     return ranked.withColumns(added).drop(*RANK_POINTS, *SPEND_RANK)

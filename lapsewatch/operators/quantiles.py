@@ -7,48 +7,49 @@ slots hold the wanted positions, and only those few are sorted.
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
-from lapsewatch.operators.distribution import Distribution, measure, with_slot
+from lapsewatch.operators.distribution import Distribution, measure, slotted_values
 
 Distributions = Mapping[str, Distribution]
-_TARGET = {"name": "string", "_slot": "bigint", "position": "bigint", "offset": "bigint"}
-
-
-def _search_gaps(
-    frame: DataFrame, distributions: Distributions, targets: Sequence[tuple], weight: str
-) -> dict[tuple[str, int], float]:
-    """Look up sorted positions that lie between two cuts."""
-    candidates = []
-    for name in sorted({name for name, *_ in targets}):
-        slots = ", ".join({str(slot) for column, slot, *_ in targets if column == name})
-        in_gaps = with_slot(frame, name, distributions[name].cuts, "_slot").where(f"_slot IN ({slots})")
-        columns = (f"'{name}' AS name", "_slot", f"double(`{name}`) AS value", f"{weight} AS weight")
-        candidates.append(in_gaps.selectExpr(*columns))
-    values = reduce(DataFrame.union, candidates).groupBy("name", "_slot", "value")
-    tallies = values.agg(F.expr("sum(weight) AS count"))
-    running = "sum(count) OVER (PARTITION BY name, _slot ORDER BY value) AS through"
-    wanted = F.broadcast(local_table(frame.sparkSession, targets, _TARGET))
-    found = tallies.selectExpr("*", running).join(wanted, ["name", "_slot"])
-    found = found.where("offset BETWEEN through - count AND through - 1")
-    return {(row.name, row.position): row.value for row in found.collect()}
+# A column and a zero-based position among its sorted values.
+Place = tuple[str, int]
+_TARGET = {"_column": "int", "_slot": "bigint", "position": "bigint", "offset": "bigint"}
+
+
+def _search_slots(
+    frame: DataFrame, distributions: Distributions, places: Sequence[Place], weight: str
+) -> dict[Place, float]:
+    """Sort just the slots that hold the places, each by itself, and read the values off."""
+    names = sorted({name for name, _ in places})
+    targets = []
+    for name, position in places:
+        slot = distributions[name].slot_at(position)
+        targets.append((names.index(name), slot.number, position, position - slot.rows_before))
+    slottings = {name: distributions[name].slotting for name in names}
+    wanted = sorted({str(slot * len(names) + column) for column, slot, *_ in targets})
+    candidates = slotted_values(frame, slottings, weight=weight).where(
+        f"_slot * {len(names)} + _column IN ({', '.join(wanted)})"
+    )
+    in_slot = "PARTITION BY _column, _slot ORDER BY _value ROWS UNBOUNDED PRECEDING"
+    counted = candidates.withColumn("through", F.expr(f"sum(_weight) OVER ({in_slot})"))
+    offsets = F.broadcast(local_table(frame.sparkSession, targets, _TARGET))
+    found = counted.join(offsets, ["_column", "_slot"]).where(
+        "offset BETWEEN through - _weight AND through - 1"
+    )
+    return {(names[row["_column"]], row.position): row["_value"] for row in found.collect()}
 
 
 def _values_at(
-    frame: DataFrame, distributions: Distributions, wanted: set[tuple[str, int]], weight: str
-) -> dict[tuple[str, int], float]:
-    """The values at zero-based sorted positions, by column and position."""
-    values, targets = {}, []
-    for name, position in sorted(wanted):
-        slot = distributions[name].slot_at(position)
-        values[name, position] = distributions[name].only_value(slot)
-        if values[name, position] is None:
-            targets.append((name, slot.number, position, position - slot.rows_before))
-    return values | _search_gaps(frame, distributions, targets, weight) if targets else values
+    frame: DataFrame, distributions: Distributions, places: set[Place], weight: str
+) -> dict[Place, float]:
+    values = {(name, at): distributions[name].slot_at(at).only_value for name, at in places}
+    if unknown := [place for place, value in values.items() if value is None]:
+        values |= _search_slots(frame, distributions, unknown, weight)
+    return values
 
 
 def _interpolate(lower: float, upper: float, share: Fraction) -> float:

@@ -1,11 +1,12 @@
 """Ranks over a whole table, with ties sharing their average rank."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
-from lapsewatch.operators.distribution import Distribution, measure, slice_count, with_slot
+from lapsewatch.operators.distribution import Distribution, measure
 from lapsewatch.operators.ordering import order_rows
+from lapsewatch.operators.slots import as_number, slice_count
 
 
 def _slot_table(frame: DataFrame, distribution: Distribution) -> DataFrame:
@@ -14,27 +15,29 @@ def _slot_table(frame: DataFrame, distribution: Distribution) -> DataFrame:
     columns = {name: stored[name] for name in distribution.by}
     columns |= dict.fromkeys(("_slot", "_rows_before", "_rows", "_group_rows"), "bigint")
     rows = [
-        (*group, *slot, slots[-1].rows_before + slots[-1].rows)
+        (*group, slot.number, slot.rows_before, slot.rows, slots[-1].rows_before + slots[-1].rows)
         for group, slots in distribution.groups.items()
         for slot in slots
     ]
     return F.broadcast(local_table(frame.sparkSession, rows, columns))
 
 
-def _with_ranks_in_gaps(slotted: DataFrame, distribution: Distribution, key: str) -> DataFrame:
-    """Rank the rows of each gap between two cuts among themselves.
+def _with_ranks_in_slots(slotted: DataFrame, distribution: Distribution, key: str) -> DataFrame:
+    """Rank the rows of each slot among themselves.
 
-    All other rows share a cut value or are missing, and may be most of the table. They need no
-    order, so they are scattered by their key and pass through the window unranked.
+    Rows that are missing or share a common value may be most of the table. They need no order,
+    so they are scattered by their key and pass through the window unranked.
     """
-    in_gap = F.expr("_slot % 2 = 0")
-    scatter = F.expr(f"pmod(hash(`{key}`), {slice_count(slotted.sparkSession)})")
-    window = Window.partitionBy("_slot", F.when(in_gap, 0).otherwise(scatter), *distribution.by)
-    window = window.orderBy(distribution.column)
+    slices = slice_count(slotted.sparkSession)
+    common = distribution.common_value_slots(min_rows=distribution.n_values / slices)
+    listed = ", ".join(f"{number}L" for number in sorted(common)) or "NULL"
+    unsorted = f"_slot IS NULL OR _slot IN ({listed})"
+    parts = ("_slot", f"if({unsorted}, pmod(hash(`{key}`), {slices}), 0)", *distribution.by)
+    window = f"PARTITION BY {', '.join(parts)} ORDER BY `{distribution.column}`"
     return slotted.withColumns(
         {
-            "_first": F.when(in_gap, F.rank().over(window)),
-            "_last": F.when(in_gap, F.count("*").over(window)),
+            "_first": F.expr(f"if({unsorted}, NULL, rank() OVER ({window}))"),
+            "_last": F.expr(f"if({unsorted}, NULL, count(*) OVER ({window}))"),
         }
     )
 
@@ -49,10 +52,11 @@ def with_rank_span(
     whole slot, which takes no shuffle.
     """
     column = distribution.column
-    slotted = with_slot(frame, column, distribution.cuts, "_slot")
+    valued = frame.withColumn("_value", as_number(frame, column))
+    slotted = distribution.slotting.assign(valued, "_value", "_slot")
     first, last = "1", "_rows"
-    if exact and distribution.cuts is not None:
-        slotted = _with_ranks_in_gaps(slotted, distribution, key)
+    if exact and distribution.mixed_slots():
+        slotted = _with_ranks_in_slots(slotted, distribution, key)
         first, last = "coalesce(_first, 1)", "coalesce(_last, _rows)"
     joined = slotted.join(_slot_table(frame, distribution), [*distribution.by, "_slot"], "left")
     return joined.selectExpr(

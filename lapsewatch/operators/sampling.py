@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
 from lapsewatch.errors import DataError
-from lapsewatch.operators.distribution import slice_count
 from lapsewatch.operators.ordering import top_k
+from lapsewatch.operators.slots import slice_count
 from lapsewatch.schemas import LABEL
 
 # The share of customers held out for validation, and the seed of every random choice.

@@ -49,10 +49,10 @@ def rule_score(weights: RuleWeights = RuleWeights()) -> Column:
 
 
 def measure_features(
-    customers: DataFrame, by: Sequence[str] = (), slices: int | None = None
+    customers: DataFrame, by: Sequence[str] = (), max_share: float | None = None
 ) -> dict[str, Distribution]:
     """The distributions that customers are ranked against."""
-    distributions = measure(customers, RULE_FEATURES, by, slices)
+    distributions = measure(customers, RULE_FEATURES, by, max_share)
     incomplete = [name for name, found in distributions.items() if found.n_missing]
     if incomplete:
         raise DataError(f"the rule cannot score customers without {', '.join(incomplete)}")
@@ -92,9 +92,7 @@ def with_risk_score(
 
 def _rank_uncertainty(distribution: Distribution) -> float:
     """How far a percentile rank can lie from the middle of its slot."""
-    slots = distribution.groups.get((), ())
-    widest = max((slot.rows for slot in slots if distribution.only_value(slot) is None), default=1)
-    return (widest - 1) / (2 * max(distribution.n_values, 1))
+    return distribution.largest_sort() / (2 * max(distribution.n_values, 1))
 
 
 def with_risk_estimate(
@@ -112,11 +110,12 @@ def with_risk_estimate(
         "frequency_180d": weights.frequency / 100,
         "monetary_180d": weights.monetary / 100,
     }
-    slices, error = int(shares["monetary_180d"] / max_error) + 1, float("inf")
+    # Recency and frequency are usually exact, which leaves all of the error to spend.
+    max_share, error = 2 * max_error / max(shares["monetary_180d"], max_error), float("inf")
     while error > max_error:
-        distributions = measure_features(customers, slices=slices)
+        distributions = measure_features(customers, max_share=max_share)
         error = sum(shares[name] * _rank_uncertainty(distributions[name]) for name in shares)
-        slices *= 4
+        max_share /= 4
     ranked = with_feature_ranks(customers, distributions, exact=False)
     return ranked.withColumn("risk_estimate", rule_score(weights)).drop(*RANK_POINTS, *SPEND_RANK)
 

@@ -22,11 +22,16 @@ SPEND = "monetary_180d"
 SEGMENTS = ("low", "mid", "high")
 
 
-def _coinciding_edges(value: float) -> DataError:
-    return DataError(
-        f"segment edges coincide at a spend of {value}: too many customers share that value"
-        f" to form {len(SEGMENTS)} segments"
-    )
+def segment_edges(customers: DataFrame, distinct: bool = False) -> list[float]:
+    """The four exact edges of the spend terciles. With `distinct`, equal edges are an error."""
+    edges = quantile_edges(customers, SPEND, len(SEGMENTS))
+    repeated = [lower for lower, upper in pairwise(edges) if lower == upper]
+    if distinct and repeated:
+        raise DataError(
+            f"segment edges coincide at a spend of {repeated[0]}: too many customers share that"
+            f" value to form {len(SEGMENTS)} segments"
+        )
+    return edges
 
 
 def with_value_segment(customers: DataFrame, distinct_edges: bool = False) -> DataFrame:
@@ -35,10 +40,7 @@ def with_value_segment(customers: DataFrame, distinct_edges: bool = False) -> Da
     Equal spend shares a segment. When so many customers tie that two edges coincide, a segment
     can be empty; `distinct_edges` makes that an error.
     """
-    edges = quantile_edges(customers, SPEND, len(SEGMENTS))
-    repeated = [lower for lower, upper in pairwise(edges) if lower == upper]
-    if distinct_edges and repeated:
-        raise _coinciding_edges(repeated[0])
+    edges = segment_edges(customers, distinct_edges)
     index = bin_index(F.col(SPEND), edges)
     lower, upper = bin_bounds(index, edges)
     name = F.get(F.lit(list(SEGMENTS)), index)
@@ -59,19 +61,14 @@ def segment_from_rank() -> Column:
     return F.expr(f"CASE {' '.join(reached)} END")
 
 
-def require_distinct_edges(spend: Distribution) -> None:
-    """Fail if one spend value reaches from one segment edge to the next.
-
-    A value that common always has a slot of its own, so no rows need to be read.
-    """
+def require_distinct_edges(customers: DataFrame, spend: Distribution) -> None:
+    """Fail if two segment edges coincide. Rows are read only if two edges lie in one slot."""
     if not spend.n_values:
         return
     step = Fraction(spend.n_values - 1, len(SEGMENTS))
-    for edge in range(len(SEGMENTS)):
-        slot = spend.slot_at(math.floor(edge * step))
-        shared = spend.only_value(slot)
-        if shared is not None and slot == spend.slot_at(math.ceil((edge + 1) * step)):
-            raise _coinciding_edges(shared)
+    slots = {spend.slot_at(math.floor(edge * step)) for edge in range(len(SEGMENTS) + 1)}
+    if len(slots) <= len(SEGMENTS):
+        segment_edges(customers, distinct=True)
 
 
 def spend_bin_edges(customers: DataFrame, n_bins: int = 10) -> list[float]:
@@ -79,14 +76,6 @@ def spend_bin_edges(customers: DataFrame, n_bins: int = 10) -> list[float]:
     return sorted(set(quantile_edges(customers, SPEND, n_bins)))
 
 
-def approximate_spend_edges(
-    customers: DataFrame, n_bins: int = 10, rank_error: float = 0.0002
-) -> list[float]:
-    """Bin edges from one pass. The outer two are exact, and equal edges are kept."""
-    levels = [step / n_bins for step in range(n_bins + 1)]
-    return customers.approxQuantile(SPEND, levels, rank_error)
-
-
 def with_spend_bin(customers: DataFrame, edges: Sequence[float]) -> DataFrame:
     """Add `spend_bin` with its `spend_lower` and `spend_upper` edges."""
     lower, upper = bin_bounds(F.col("spend_bin"), edges)

@@ -5,12 +5,13 @@ therefore merged in two steps, first within a lane of tasks and then across the
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.profiling import as_column_values
+from lapsewatch.operators.slots import as_number
 from lapsewatch.operators.snapshot import Windows, coverage
 
 _LANES = 64
@@ -26,21 +27,45 @@ def _with_lane(frame: DataFrame) -> DataFrame:
     return frame.withColumn("lane", F.spark_partition_id() % _LANES)
 
 
+def _quantile_sketch(value: str) -> Column:
+    return F.expr(f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS sketch")
+
+
+def _merged_quantile_sketch() -> Column:
+    return F.expr(f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch")
+
+
+def _quantile_estimates(levels: Iterable[float]) -> Column:
+    listed = ", ".join(f"{level}D" for level in levels)
+    return F.expr(f"kll_sketch_get_quantile_double(sketch, array({listed}))")
+
+
+def approximate_edges(frame: DataFrame, column: str, n_bins: int = 10) -> list[float]:
+    """Edges of about equally populated bins. The outer two are exact, and equal edges are kept."""
+    values = _with_lane(frame.select(as_number(frame, column).alias("value")).dropna())
+    lanes = values.groupBy("lane").agg(
+        _quantile_sketch("value"), F.min("value").alias("lowest"), F.max("value").alias("highest")
+    )
+    merged = lanes.agg(
+        _merged_quantile_sketch(),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+    )
+    estimates = _quantile_estimates(step / n_bins for step in range(n_bins)).alias("estimates")
+    found = merged.where("lowest IS NOT NULL").select("lowest", estimates, "highest").first()
+    return [found.lowest, *found.estimates[1:], found.highest] if found else []
+
+
 def percentiles_by_delivery(
     lines: DataFrame, columns: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
     """Estimated percentiles of numeric columns for each delivery and, merged, for 'all'."""
     numbers = lines.selectExpr("dt", *(f"double(`{name}`) AS `{name}`" for name in columns))
     values = _with_lane(as_column_values(numbers, columns, "dt"))
-    lanes = values.groupBy("dt", "column_name", "lane").agg(
-        F.expr(f"kll_sketch_agg_double(column_value, {_QUANTILE_SKETCH_SIZE}) AS sketch")
-    )
+    lanes = values.groupBy("dt", "column_name", "lane").agg(_quantile_sketch("column_value"))
     scoped = lanes.selectExpr("explode(array(string(dt), 'all')) AS delivery", "*")
-    merged = scoped.groupBy("delivery", "column_name").agg(
-        F.expr(f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch")
-    )
-    levels = ", ".join(f"{percent / 100}D" for percent in percentiles)
-    estimates = F.expr(f"kll_sketch_get_quantile_double(sketch, array({levels}))")
+    merged = scoped.groupBy("delivery", "column_name").agg(_merged_quantile_sketch())
+    estimates = _quantile_estimates(percent / 100 for percent in percentiles)
     by_level = F.map_from_arrays(F.lit(list(percentiles)), estimates)
     estimated = merged.select("*", F.explode(by_level).alias("percent_level", "estimate"))
     return estimated.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.concurrency import concurrently
 from lapsewatch.errors import DataError
 from lapsewatch.operators.ordering import preview
-from lapsewatch.plans.processing import publish_valid_lines
+from lapsewatch.plans.processing import count_deliveries, publish_valid_lines
 from lapsewatch.plans.result import JobResult, finished, records
 from lapsewatch.schemas import RAW_LINES
 from lapsewatch.scratch import materialize
@@ -75,7 +75,7 @@ def process_workbooks(
     done = concurrently(
         spark,
         {
-            "lines": lambda: publish_valid_lines(raw, root, dates),
+            "lines": lambda: publish_valid_lines(raw, root, count_deliveries(raw, dates)),
             "rejected": lambda: set_aside.publish(workbooks.rejected_files(parsed), dates),
             "files": lambda: _counts(workbooks.audit(parsed), "status"),
         },

@@ -11,7 +11,7 @@ from lapsewatch.plans.processing import delivery_dates
 from lapsewatch.plans.result import JobResult, finished
 from lapsewatch.schemas import PROCESSED_LINES, SNAPSHOT, conform
 from lapsewatch.sources.versioned import VersionedTable
-from lapsewatch.sources.zones import Zones
+from lapsewatch.sources.zones import Zones, is_delivered_on
 
 CUSTOMER_DAYS = {
     "customer_id": "bigint",
@@ -34,7 +34,8 @@ CUSTOMERS = {**SNAPSHOT, "merge_action": "string"}
 
 def customer_days(spark: SparkSession, root: str) -> VersionedTable:
     """Daily activity per customer, in one part per month of sale."""
-    return VersionedTable(spark, Zones(spark, root).path("features", "customer_days"), CUSTOMER_DAYS)
+    path = Zones(spark, root).path("features", "customer_days")
+    return VersionedTable(spark, path, CUSTOMER_DAYS)
 
 
 def customers(spark: SparkSession, root: str) -> VersionedTable:
@@ -62,6 +63,18 @@ def _day_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _ledger_entries(lines: DataFrame) -> DataFrame:
+    dated = lines.withColumn("order_date", F.to_date("invoice_date")).dropna(subset="order_date")
+    return dated.groupBy(*INVOICE_DAY, "dt").agg(
+        F.expr("count(*) AS n_lines"), F.expr("sum(line_amount) AS amount")
+    )
+
+
+def _added_up(days: DataFrame) -> DataFrame:
+    sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_lines", "n_invoices", "amount"))
+    return days.groupBy("customer_id", "order_date").agg(*sums, F.expr("max(last_dt) AS last_dt"))
+
+
 def merge_deliveries(lines: DataFrame, root: str, dates: Sequence[date] | None = None) -> JobResult:
     """Merge the deliveries of `dates`, by default all, into the daily activity table, once each.
 
@@ -74,26 +87,21 @@ def merge_deliveries(lines: DataFrame, root: str, dates: Sequence[date] | None =
     table = customer_days(spark, root)
     merged = table.notes.get("deliveries", [])
     offered = delivery_dates(lines) if dates is None else sorted(set(dates))
-    new = [str(day) for day in offered if str(day) not in merged]
-    if not new:
+    unmerged = [day for day in offered if str(day) not in merged]
+    if not unmerged:
         return finished("merge days", table.read(), {"merged_now": [], "months_rewritten": []})
 
     ledger_path = Zones(spark, root).path("features", "customer_day_invoices")
     ledger = VersionedTable(spark, ledger_path, _INVOICE_LEDGER)
-    dated = lines.where(F.col("dt").isin([date.fromisoformat(day) for day in new]))
-    dated = dated.withColumn("order_date", F.to_date("invoice_date")).dropna(subset="order_date")
-    entries = dated.groupBy(*INVOICE_DAY, "dt").agg(
-        F.expr("count(*) AS n_lines"), F.expr("sum(line_amount) AS amount")
-    )
-    ledger.replace_parts(entries, F.col("dt"))
+    ledger.replace_parts(_ledger_entries(lines.where(is_delivered_on(unmerged))), F.col("dt"))
+    # A date that brought nothing is not marked as merged, in case its lines are still to come.
+    new = [str(day) for day in unmerged if str(day) in ledger.parts]
 
     arrived = ledger.read(new)
     months = sorted(row[0] for row in arrived.select(_month()).distinct().collect())
     earliest = F.to_date(F.lit(min(months, default=None)))
     known = ledger.read(merged).where((F.col("order_date") >= earliest) & _month().isin(months))
-    days = table.read(months).union(_day_changes(arrived, known)).groupBy("customer_id", "order_date")
-    sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_lines", "n_invoices", "amount"))
-    updated = days.agg(*sums, F.expr("max(last_dt) AS last_dt"))
+    updated = _added_up(table.read(months).union(_day_changes(arrived, known)))
     table.replace_parts(updated, _month(), deliveries=sorted(merged + new))
     return finished("merge days", table.read(), {"merged_now": new, "months_rewritten": months})
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from lapsewatch.plans.result import JobResult, finished
 from lapsewatch.schemas import PROCESSED_LINES, RAW_LINES, require_columns
 from lapsewatch.sources.nanosecond import read_nanosecond_parquet
 from lapsewatch.sources.progress import Progress
-from lapsewatch.sources.zones import Zones
+from lapsewatch.sources.zones import Zones, is_delivered_on
 
 _COUNTS = ("rows_in", "rows_out", "rows_quarantined")
 DeliveryCounts = dict[date, dict[str, int]]
@@ -25,58 +26,72 @@ def _totals(deliveries: Iterable[Mapping[str, int]]) -> dict[str, int]:
     return {name: sum(counts[name] for counts in counted) for name in _COUNTS}
 
 
-def _count_and_quarantine(
-    raw: DataFrame, zones: Zones, dates: Sequence[date] | None
-) -> tuple[DeliveryCounts, DataFrame]:
-    """Count on four columns first; only deliveries with lines to set aside are then read whole."""
-    rows = cleaning.delivery_counts(raw).collect()
-    counts = {row.dt: {name: row[name] for name in _COUNTS} for row in rows}
-    if None in counts:
-        raise DataError(f"{counts[None]['rows_in']} raw lines have no ingest date in dt")
-    affected = F.col("dt").isin([row.dt for row in rows if row.rows_quarantined])
-    fractional = cleaning.fractional_customer_lines(raw.where(affected))
-    return counts, zones.quarantine("fractional_customers").publish(fractional, dates or [*counts])
+def _by_delivery(summary: DataFrame) -> dict[date, dict[str, int]]:
+    """Collect a table that has one row per ingest date, oldest first."""
+    rows = summary.collect()
+    if any(row.dt is None for row in rows):
+        raise DataError("some lines have no ingest date in dt")
+    return {day: dict(zip(summary.columns[1:], counts)) for day, *counts in sorted(rows)}
 
 
-def screen_lines(raw: DataFrame, root: str) -> JobResult:
-    """Quarantine lines with a fractional customer number, and return the valid lines unpublished."""
-    require_columns(raw, RAW_LINES, "raw lines")
-    counts, quarantined = _count_and_quarantine(raw, Zones(raw.sparkSession, root), None)
-    return finished("screen", cleaning.clean(raw), _totals(counts.values()), quarantined=quarantined)
+def delivery_dates(lines: DataFrame) -> list[date]:
+    """The ingest dates that occur in a table, ascending."""
+    return list(_by_delivery(lines.select("dt").distinct()))
+
 
+def count_deliveries(raw: DataFrame, expected: Sequence[date] = ()) -> DeliveryCounts:
+    """What cleaning will do to each delivery, from a pass over five narrow columns.
 
-def publish_valid_lines(raw: DataFrame, root: str, dates: Sequence[date]) -> JobResult:
-    """Clean the deliveries of `dates` and replace their folders in the processed zone."""
+    `expected` dates are listed even if they have no lines.
+    """
     require_columns(raw, RAW_LINES, "raw lines")
-    zones = Zones(raw.sparkSession, root)
-    delivered = raw.where(F.col("dt").isin(list(dates)))
-    done = concurrently(
+    nothing = {day: dict.fromkeys(_COUNTS, 0) for day in expected}
+    return nothing | _by_delivery(cleaning.delivery_counts(raw))
+
+
+def _quarantine_fractions(raw: DataFrame, zones: Zones, deliveries: DeliveryCounts) -> DataFrame:
+    """Only the deliveries that have lines to set aside are read again."""
+    affected = [day for day, counts in deliveries.items() if counts["rows_quarantined"]]
+    fractional = cleaning.fractional_customer_lines(raw.where(is_delivered_on(affected)))
+    return zones.quarantine("fractional_customers").publish(fractional, list(deliveries))
+
+
+def screen_lines(raw: DataFrame, root: str) -> JobResult:
+    """Quarantine lines with a fractional customer number; return the valid lines unpublished."""
+    deliveries = count_deliveries(raw)
+    quarantined = _quarantine_fractions(raw, Zones(raw.sparkSession, root), deliveries)
+    report = _totals(deliveries.values())
+    return finished("screen", cleaning.clean(raw), report, quarantined=quarantined)
+
+
+def publish_valid_lines(raw: DataFrame, root: str, deliveries: DeliveryCounts) -> JobResult:
+    """Clean some counted deliveries of `raw` and replace their folders in the processed zone."""
+    zones, dates = Zones(raw.sparkSession, root), list(deliveries)
+    valid = cleaning.clean(raw.where(is_delivered_on(dates)))
+    stored = concurrently(
         zones.spark,
         {
-            "valid": lambda: zones.transactions.publish(cleaning.clean(delivered), dates),
-            "others": lambda: _count_and_quarantine(delivered, zones, dates),
+            "valid": lambda: zones.transactions.publish(valid, dates),
+            "quarantined": lambda: _quarantine_fractions(raw, zones, deliveries),
         },
     )
-    counts, quarantined = done["others"]
-    deliveries = {str(day): counts.get(day, dict.fromkeys(_COUNTS, 0)) for day in dates}
-    report = {**_totals(deliveries.values()), "deliveries": deliveries}
-    return finished("publish lines", done["valid"], report, quarantined=quarantined)
+    report = {
+        **_totals(deliveries.values()),
+        "deliveries": {str(day): counts for day, counts in deliveries.items()},
+    }
+    return finished("publish lines", stored["valid"], report, quarantined=stored["quarantined"])
 
 
 def account_for_lines(raw: DataFrame, root: str) -> JobResult:
     """Count each delivery's lines by outcome, and quarantine the rejected ones unchanged."""
+    spark = raw.sparkSession
     require_columns(raw, RAW_LINES, "raw lines")
-    quarantine = Zones(raw.sparkSession, root).quarantine("rejected_lines")
-    rejected = quarantine.publish(cleaning.rejected_lines(raw), delivery_dates(raw))
-    return finished("funnel", cleaning.funnel(raw), {"quarantine": quarantine.path}, rejected=rejected)
-
-
-def delivery_dates(lines: DataFrame) -> list[date]:
-    """The ingest dates that occur in a table, ascending."""
-    dates = [row.dt for row in lines.select("dt").distinct().collect()]
-    if None in dates:
-        raise DataError("some lines have no ingest date in dt")
-    return sorted(dates)
+    sizes = {day: found["count"] for day, found in _by_delivery(raw.groupBy("dt").count()).items()}
+    quarantine = Zones(spark, root).quarantine("rejected_lines")
+    rejected = quarantine.publish(cleaning.rejected_lines(raw), list(sizes))
+    deliveries = local_table(spark, sizes.items(), {"dt": "date", "n_lines": "bigint"})
+    report = {"rows_in": sum(sizes.values()), "quarantine": quarantine.path}
+    return finished("funnel", cleaning.funnel(deliveries, rejected), report, rejected=rejected)
 
 
 def backfill_deliveries(
@@ -92,26 +107,28 @@ def backfill_deliveries(
     require_columns(raw, RAW_LINES, "raw lines")
     zones = Zones(spark, root)
     progress = Progress(spark, zones.path("progress", "transactions"))
-    already_finished = set(progress.finished())
-    waiting = [day for day in delivery_dates(raw) if str(day) not in already_finished]
-    taken = waiting[:max_deliveries]
-    for start in range(0, len(taken), deliveries_per_step):
-        step = publish_valid_lines(raw, root, taken[start : start + deliveries_per_step])
-        for day, counts in step.report["deliveries"].items():
-            progress.finish(day, counts)
-
     recorded = {date.fromisoformat(day): progress.facts(day) for day in progress.finished()}
+    waiting = count_deliveries(raw.where(~is_delivered_on(recorded)))
+    taken = list(waiting)[:max_deliveries]
+    for dates in batched(taken, deliveries_per_step):
+        step = {day: waiting[day] for day in dates}
+        publish_valid_lines(raw, root, step)
+        for day, counts in step.items():
+            progress.finish(str(day), counts)
+        recorded = dict(sorted((recorded | step).items()))
+
     stored = zones.transactions.read(list(recorded), cleaning.clean(raw).schema)
-    received = [(day, counts["rows_in"]) for day, counts in recorded.items()]
+    sizes = [(day, counts["rows_in"]) for day, counts in recorded.items()]
+    received = local_table(spark, sizes, {"dt": "date", "rows_in": "bigint"})
     found = stored.groupBy("dt").agg(
         F.count("*").alias("rows_out"), F.sum("line_amount").alias("amount")
     )
-    table = local_table(spark, received, {"dt": "date", "rows_in": "bigint"}).join(found, "dt", "left")
+    table = received.join(found, "dt", "left")
     report = {
         **_totals(recorded.values()),
         "finished": list(recorded),
         "published_now": taken,
-        "still_waiting": waiting[len(taken) :],
+        "still_waiting": list(waiting)[len(taken) :],
     }
     return finished("backfill", table.fillna(0), report, published=stored)
 
@@ -124,4 +141,5 @@ def import_nanosecond_lines(spark: SparkSession, source: str, root: str) -> JobR
     lines = read_nanosecond_parquet(spark, source, PROCESSED_LINES)
     dates = delivery_dates(lines)
     imported = Zones(spark, root).transactions.publish(lines, dates)
-    return finished("import", imported, {"deliveries": dates, "column_types": dict(imported.dtypes)})
+    report = {"deliveries": dates, "column_types": dict(imported.dtypes)}
+    return finished("import", imported, report)

@@ -5,7 +5,7 @@ Each sets aside the customers without an order value: their number is in the rep
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from lapsewatch.models.features import STANDARD_SCORES, TERMS, Scaling, split_by
 from lapsewatch.models.logistic import ChurnModel, fit_churn_model
 from lapsewatch.operators.evaluation import LIFT_CAPACITIES, compare_scorers
 from lapsewatch.operators.sampling import SEED, VALIDATION_SHARE, with_split
+from lapsewatch.operators.snapshot import build_snapshot
 from lapsewatch.plans.result import JobResult, finished, records
 from lapsewatch.schemas import LABEL
 from lapsewatch.scratch import materialize
@@ -54,7 +55,8 @@ def standardize(spark: SparkSession, location: str) -> JobResult:
     population = _Population(read_snapshot(spark, location))
     scaling = Scaling.learn(population.usable)
     logs = (f"{formula} AS {term}" for term, formula in TERMS.items() if term.endswith("_log"))
-    table = scaling.apply(population.usable).selectExpr("customer_id", *logs, *STANDARD_SCORES, LABEL)
+    scaled = scaling.apply(population.usable)
+    table = scaled.selectExpr("customer_id", *logs, *STANDARD_SCORES, LABEL)
     return population.finish("standardize", table, scaling=asdict(scaling))
 
 
@@ -75,6 +77,23 @@ def apply_model(snapshot: DataFrame, model_path: str) -> JobResult:
     return population.finish("apply model", model.score(population.usable), n_train=model.n_train)
 
 
+def score_out_of_time(lines: DataFrame, location: str, model_path: str) -> JobResult:
+    """Train on the snapshot at `location`, and apply the saved model to a later one from `lines`.
+
+    `seen_in_training` lets the model's quality on new customers be told from that on known ones.
+    """
+    spark = lines.sparkSession
+    steps = {
+        "model": lambda: fit_model(spark, location, model_path),
+        "later": lambda: materialize(build_snapshot(lines)),
+    }
+    applied = apply_model(concurrently(spark, steps)["later"], model_path)
+    known = _Population(read_snapshot(spark, location)).usable
+    seen = known.selectExpr("customer_id", "true AS seen_in_training")
+    flagged = applied.table.join(seen, "customer_id", "left").fillna({"seen_in_training": False})
+    return replace(applied, table=flagged)
+
+
 def predict_with_hold_out(
     spark: SparkSession, location: str, hold_out: HoldOut = HoldOut()
 ) -> JobResult:
@@ -143,13 +162,14 @@ def cross_validate(
     )
 
 
-def train_challenger(spark: SparkSession, location: str, hold_out: HoldOut = HoldOut()) -> JobResult:
+def train_challenger(
+    spark: SparkSession, location: str, hold_out: HoldOut = HoldOut()
+) -> JobResult:
     """Churn probabilities from the forest. The report sets its quality beside the baseline's."""
     population = _Population(read_snapshot(spark, location))
     everyone, training, _ = population.split(hold_out)
-    models = concurrently(
-        spark, {"baseline": lambda: fit_churn_model(training), "forest": lambda: fit_forest(training)}
-    )
+    fits = {"baseline": lambda: fit_churn_model(training), "forest": lambda: fit_forest(training)}
+    models = concurrently(spark, fits)
     baseline = models["baseline"].probability().alias("baseline")
     scored = materialize(models["forest"].score(everyone).select(*_PREDICTION, baseline))
     rivals = {"challenger": F.col("churn_probability"), "baseline": F.col("baseline")}

@@ -165,7 +165,7 @@ GROUP BY b.policy_name, budget"""
 
 
 def value_ranked_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a campaign gains by targeting the highest expected values instead of the highest risks."""
+    """What a campaign gains by targeting the highest values instead of the highest risks."""
     return campaign.risk_against_value_order(_priced(spark, data_dir))
 
 
@@ -230,3 +230,15 @@ FROM segmented LEFT JOIN best USING (customer_id)"""
 def campaign_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Savings priced by the rule score, by the model's probability and by what happened."""
     return campaigns.backtest_pricing(spark, inputs.snapshot_location(data_dir)).table
+
+
+def break_even_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least uplift, and the highest contact cost, at which the uniform campaign still pays."""
+    return campaign.break_even_terms(with_risk_score(inputs.customer_features(spark, data_dir)))
+
+
+BREAK_EVEN_TERMS_SQL = f"""
+WITH {sql.scored()}
+SELECT k, sum(risk_score * monetary_180d) AS spend_at_risk, 5 * k / spend_at_risk AS min_uplift,
+    0.1 * spend_at_risk / k AS max_unit_cost
+FROM scored JOIN {sql.VALUE_CAPACITIES} ON k BETWEEN risk_position AND n_customers GROUP BY k"""

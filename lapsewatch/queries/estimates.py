@@ -27,7 +27,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact churn rates between decile edges that are within 0.1% of their true rank."""
     snapshot = inputs.customer_features(spark, data_dir)
-    edges = segments.approximate_spend_edges(snapshot)
+    edges = sketches.approximate_edges(snapshot, segments.SPEND)
     return segments.churn_by_bin(snapshot, segments.SPEND, edges)
 
 

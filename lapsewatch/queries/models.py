@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.concurrency import concurrently
 from lapsewatch.models.clusters import cluster_customers
 from lapsewatch.models.features import STANDARD_SCORES, Scaling, split_by_order_value, term_columns
 from lapsewatch.models.validation import segment_coefficients
 from lapsewatch.operators.sampling import with_split
-from lapsewatch.operators.snapshot import build_snapshot
 from lapsewatch.plans import training
 from lapsewatch.plans.reports import FEATURES
 from lapsewatch.queries import inputs
@@ -127,23 +125,10 @@ def interaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_time_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A later snapshot scored by a model that was trained on the stored one, saved and reloaded."""
-    model_path = f"{scratch_folder(spark, 'model')}/baseline"
-    later = concurrently(
-        spark,
-        {
-            "model": lambda: training.fit_model(spark, inputs.snapshot_location(data_dir), model_path),
-            "later": lambda: build_snapshot(inputs.processed_lines(spark, data_dir)),
-        },
-    )["later"]
-    trained_on, _ = split_by_order_value(inputs.customer_features(spark, data_dir))
-    seen = trained_on.selectExpr("customer_id", "true AS seen")
-    scored = training.apply_model(later, model_path).table.join(seen, "customer_id", "left")
-    return scored.selectExpr(
-        "customer_id",
-        "reference_date",
-        "seen IS NOT NULL AS seen_in_training",
-        LABEL,
-        "churn_probability",
+    lines, earlier = inputs.processed_lines(spark, data_dir), inputs.snapshot_location(data_dir)
+    result = training.score_out_of_time(lines, earlier, f"{scratch_folder(spark, 'model')}/saved")
+    return result.table.select(
+        "customer_id", "reference_date", "seen_in_training", LABEL, "churn_probability"
     )
 
 

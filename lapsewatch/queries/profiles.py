@@ -16,14 +16,21 @@ from lapsewatch.schemas import INVOICE_LINE, PROCESSED_LINES, RAW_LINES, SNAPSHO
 from lapsewatch.scratch import materialize
 from lapsewatch.sources.tables import with_row_identity
 
-_STAGES = {"raw_lines": RAW_LINES, "processed_lines": PROCESSED_LINES, "customer_features": SNAPSHOT}
+_STAGES = {
+    "raw_lines": RAW_LINES,
+    "processed_lines": PROCESSED_LINES,
+    "customer_features": SNAPSHOT,
+}
 _CLEANED_STAGES = ("processed_lines", "customer_features")
 _COUNTED = ("invoice_no", "stock_code", "customer_id", "country")
 _ALL_PERCENTILES = (25, 50, 75, 90, 95, 99)
 
 
 def _per_table(
-    spark: SparkSession, data_dir: str, names: Sequence[str], report: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """One report on each table exactly as it is stored, under its `table_name`."""
     stored = {name: spark.read.parquet(inputs.location(data_dir, name)) for name in names}

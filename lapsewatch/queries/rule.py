@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsewatch.models.calibration import with_calibrated_probability
 from lapsewatch.operators import evaluation, ranking, scoring, targeting
 from lapsewatch.operators.ordering import order_rows
-from lapsewatch.operators.snapshot import build_snapshots, coverage
+from lapsewatch.operators.snapshot import coverage
 from lapsewatch.queries import inputs
 from lapsewatch.queries import shared_sql as sql
 from lapsewatch.schemas import LABEL
@@ -120,7 +120,9 @@ FROM scored"""
 def top_k_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target lists for campaigns of capacity 100, 200, 500 and 1000."""
     lists = scoring.nested_target_lists(_scored(spark, data_dir), evaluation.LIFT_CAPACITIES)
-    return lists.select("customer_id", "risk_position", "smallest_k", "risk_score", *_FEATURES, LABEL)
+    return lists.select(
+        "customer_id", "risk_position", "smallest_k", "risk_score", *_FEATURES, LABEL
+    )
 
 
 TOP_K_CUSTOMERS_SQL = f"""
@@ -169,7 +171,7 @@ GROUP BY k"""
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of the rule score."""
-    return evaluation.roc_auc(_scored(spark, data_dir), cuts=evaluation.rule_score_cuts(spark))
+    return evaluation.roc_auc(_scored(spark, data_dir), slotting=evaluation.rule_score_slots(spark))
 
 
 ROC_AUC_SQL = f"WITH {sql.scored()} {_auc_sql('points')}"
@@ -270,12 +272,8 @@ def rule_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rule's precision and lift hold up over a series of past reference dates."""
-    lines = inputs.processed_lines(spark, data_dir)
-    history = build_snapshots(lines, coverage(lines).past_reference_dates())
-    stored = materialize(history.select("reference_date", "customer_id", *_FEATURES, LABEL))
-    by = ["reference_date"]
-    lifts = evaluation.lift_at_k(scoring.with_risk_score(stored, by=by), by=by)
-    return lifts.select(*by, "k", "n_customers", "base_rate", "precision_at_k", "lift")
+    lifts = evaluation.backtest_rule(inputs.processed_lines(spark, data_dir))
+    return lifts.select("reference_date", "k", "n_customers", "base_rate", "precision_at_k", "lift")
 
 
 RULE_BACKTEST_SQL = f"""

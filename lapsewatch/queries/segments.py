@@ -14,7 +14,7 @@ from lapsewatch.scratch import materialize
 _SPEND_BINS = f"""(
     SELECT (row_number() OVER (ORDER BY edge) - 1)::INT AS bin_index, edge AS bin_lower,
         lead(edge) OVER (ORDER BY edge) AS bin_upper
-    FROM (SELECT DISTINCT edge FROM {sql.spend_edges(10)}) QUALIFY bin_upper IS NOT NULL)"""
+    FROM (SELECT DISTINCT edge FROM {sql.quantile_edges(10)}) QUALIFY bin_upper IS NOT NULL)"""
 _RECENCY_BINS = """(
     SELECT unnest(range(7))::INT AS bin_index,
         unnest([0, 7, 14, 30, 60, 90, 120])::DOUBLE AS bin_lower,

@@ -82,14 +82,17 @@ scored AS (
     FROM ranked)"""
 
 
-def spend_edges(n_bins: int, customers: str = "customer_features") -> str:
-    """A subquery of `i` and `edge`: spend interpolated at position i * (N - 1) / n_bins."""
+def quantile_edges(
+    n_bins: int, column: str = "monetary_180d", customers: str = "customer_features"
+) -> str:
+    """A subquery of `i` and `edge`: a column interpolated at position i * (N - 1) / n_bins."""
     return f"""(
     SELECT i, low + (high - low) * (i * (n - 1) % {n_bins} / {n_bins}) AS edge
     FROM (
-        SELECT i, len(spends) AS n, spends[i * (n - 1) // {n_bins} + 1] AS low,
-            coalesce(spends[i * (n - 1) // {n_bins} + 2], low) AS high
-        FROM (SELECT list(monetary_180d ORDER BY monetary_180d) AS spends FROM {customers}),
+        SELECT i, len(sorted) AS n, sorted[i * (n - 1) // {n_bins} + 1] AS low,
+            coalesce(sorted[i * (n - 1) // {n_bins} + 2], low) AS high
+        FROM (SELECT list({column} ORDER BY {column}) AS sorted
+              FROM {customers} WHERE {column} IS NOT NULL),
             range({n_bins + 1}) steps(i)))"""
 
 
@@ -101,7 +104,8 @@ def segmented(customers: str = "customer_features", name: str = "segmented") ->
         ['low', 'mid', 'high'][tercile] AS value_segment,
         edges[tercile] AS segment_lower, edges[tercile + 1] AS segment_upper
     FROM (
-        SELECT *, (SELECT list(edge ORDER BY i) FROM {spend_edges(3, customers)}) AS edges
+        SELECT *,
+            (SELECT list(edge ORDER BY i) FROM {quantile_edges(3, customers=customers)}) AS edges
         FROM {customers}))"""
 
 

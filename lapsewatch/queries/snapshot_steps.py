@@ -75,7 +75,8 @@ def lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOOKBACK_WINDOW_SQL = f"""
-WITH {sql.dated()} SELECT * EXCLUDE (order_date) FROM dated WHERE {_DAYS_AFTER} BETWEEN -180 AND 0"""
+WITH {sql.dated()}
+SELECT * EXCLUDE (order_date) FROM dated WHERE {_DAYS_AFTER} BETWEEN -180 AND 0"""
 
 
 def horizon_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Most workbooks are a few kilobytes. At the default of 4 MB a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
     # The lapse stream keeps state for every customer, which must not live on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,3 +25,9 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width come from `spark-submit`."""
     settings = {**_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("lapsewatch").config(map=settings).getOrCreate()
+
+
+def task_width(spark: SparkSession) -> int:
+    """Over how many tasks a session spreads a stage."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

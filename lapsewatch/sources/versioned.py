@@ -41,9 +41,11 @@ class VersionedTable:
 
     def replace(self, frame: DataFrame, **notes: Any) -> None:
         """Make `frame` the whole table."""
-        folder = self._new_folder()
-        frame.select(*self._columns).write.parquet(f"{self._path}/data/{folder}")
-        self._commit({"all": folder}, notes)
+        self._commit({"all": self._write(frame)}, notes)
+
+    def add_part(self, name: str, frame: DataFrame, **notes: Any) -> None:
+        """Make `frame` one named part, and keep the others."""
+        self._commit(self.parts | {name: self._write(frame)}, notes)
 
     def replace_parts(self, frame: DataFrame, part: Column, **notes: Any) -> None:
         """Replace or add the parts that `frame` has rows for, and keep the others."""
@@ -66,7 +68,13 @@ class VersionedTable:
     def _new_folder(self) -> str:
         return f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
+    def _write(self, frame: DataFrame) -> str:
+        folder = self._new_folder()
+        frame.select(*self._columns).write.parquet(f"{self._path}/data/{folder}")
+        return folder
+
     def _commit(self, parts: dict[str, str], notes: dict[str, Any]) -> None:
         version, notes = self.version + 1, self.notes | notes
-        self._versions.finish(f"{version:010d}", {"version": version, "parts": parts, "notes": notes})
+        record = {"version": version, "parts": parts, "notes": notes}
+        self._versions.finish(f"{version:010d}", record)
         self.version, self.parts, self.notes = version, parts, notes

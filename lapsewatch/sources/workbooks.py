@@ -62,14 +62,14 @@ def empty_files(scan: DataFrame, base: str) -> DataFrame:
     depth = len(urlsplit(Files(spark).qualified(base)).path.rstrip("/").split("/"))
     paths = ([unquote(urlsplit(uri).path).split("/", depth)[-1]] for uri in scan.inputFiles())
     listed = local_table(spark, paths, {"file_path": "string"})
-    unseen = listed.join(as_workbook_files(scan, base).select("file_path"), "file_path", "left_anti")
-    return _named(unseen, F.col("file_path"), F.lit(b""))
+    loaded = as_workbook_files(scan, base).select("file_path")
+    return _named(listed.join(loaded, "file_path", "left_anti"), F.col("file_path"), F.lit(b""))
 
 
 def read_workbook_files(
     spark: SparkSession, base: str, folders: Sequence[str] | None = None
 ) -> DataFrame:
-    """`file_path`, `dt` and `file_bytes` of every file under `base`, or under some of its folders."""
+    """`file_path`, `dt` and `file_bytes` of every file under `base`, or in some of its folders."""
     scan = scan_files(spark, [base] if folders is None else folders)
     return as_workbook_files(scan, base).union(empty_files(scan, base))
 

@@ -10,9 +10,12 @@ import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from decimal import Decimal
+from functools import cache, lru_cache
+from itertools import batched, chain
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
@@ -38,7 +41,12 @@ _DATE_FORMAT_IDS = frozenset(str(number) for number in (*range(14, 23), 45, 46,
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 _MISSING = ("missing", None)
-_ROWS_PER_BATCH = 5_000
+_ROWS_PER_BATCH = 2_000
+_BYTES_PER_CHUNK = 16_384
+_REMEMBERED_NUMBERS = 4_096
+
+# The kind of a cell and its value as text.
+Value = tuple[str, str]
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -54,24 +62,33 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, s
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one tag, freeing each after use."""
-    if part is None:
-        return
-    ending = "}" + tag
+def _elements(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Element]:
+    """Stream the children of the element at the path `parent`, without holding them all."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
+        while chunk := stream.read(_BYTES_PER_CHUNK):
+            parser.feed(chunk)
+            if (container := document.find(parent)) is not None:
+                # The last child may continue in the next chunk.
+                yield from container[:-1]
+                del container[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent}/*")
 
 
-def _string(item: ElementTree.Element) -> str:
+def _string(item: Element) -> str:
     """Plain or rich text, without its phonetic hints."""
     space = item.tag.rpartition("}")[0] + "}"
-    runs = (run.findtext(f"{space}t", "") for run in item.findall(f"{space}r"))
-    text = item.findtext(f"{space}t", "") + "".join(runs)
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    text = item.findtext(f"{space}t", "")
+    for run in item.findall(f"{space}r"):
+        text += run.findtext(f"{space}t", "")
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+
+
+def _shared_strings(archive: zipfile.ZipFile, part: str | None) -> list[str]:
+    return [_string(item) for item in _elements(archive, part, "{*}sst")] if part else []
 
 
 def _date_styles(archive: zipfile.ZipFile, part: str | None) -> set[str]:
@@ -87,7 +104,7 @@ def _date_styles(archive: zipfile.ZipFile, part: str | None) -> set[str]:
     return {str(index) for index, style in formats if is_date.get(style.get("numFmtId"))}
 
 
-def _number(stored: str, is_date: bool) -> tuple[str, str]:
+def _number(stored: str, is_date: bool) -> Value:
     """A whole number as plain digits, any other as its shortest plain decimal."""
     if stored.isdigit() and stored[0] != "0" and not is_date:
         return "integer", stored
@@ -101,24 +118,6 @@ def _number(stored: str, is_date: bool) -> tuple[str, str]:
     return "datetime" if is_date else kind, text
 
 
-def _cell(cell: ElementTree.Element, space: str, strings: list[str], date_styles: set[str]):
-    """The kind and text of the value that a cell stores, or None if it stores none."""
-    code, stored = cell.get("t", "n"), cell.findtext(space + "v")
-    if code == "n":
-        return _number(stored, cell.get("s", "0") in date_styles) if stored else None
-    if code == "s":
-        return ("text", strings[int(stored)]) if stored else None
-    if code in ("str", "inlineStr"):
-        inline = cell.find(space + "is")
-        text = stored if inline is None else _string(inline)
-        return None if text is None else ("text", text)
-    if not stored:
-        return None
-    if code == "b":
-        return "boolean", str(stored in ("1", "true"))
-    return "datetime" if code == "d" else "error", stored
-
-
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters.upper():
@@ -126,21 +125,77 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _rows(sheet: Iterable[ElementTree.Element], strings: list[str], date_styles: set[str]):
-    """Each non-blank row as its number and its cells by column number."""
-    number, columns = 0, {}
-    for row in sheet:
-        number, column, cells = int(row.get("r", number + 1)), 0, {}
-        space = row.tag.removesuffix("row")
-        for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            if letters not in columns:
-                columns[letters] = _column_number(letters)
-            column = columns[letters] or column + 1
-            if value := _cell(cell, space, strings, date_styles):
-                cells[column] = value
-        if cells:
-            yield number, cells
+class _CellReader:
+    """Reads the rows of one file. Numbers and column letters repeat, so they are remembered."""
+
+    def __init__(self, strings: list[str], date_styles: set[str]):
+        self._strings, self._date_styles = strings, date_styles
+        self._number = lru_cache(_REMEMBERED_NUMBERS)(_number)
+        self._column_number = cache(_column_number)
+
+    def _value(self, cell: Element, space: str) -> Value | None:
+        """The kind and text of the value that a cell stores, or None if it stores none."""
+        code, stored = cell.get("t", "n"), cell.findtext(space + "v")
+        if code in ("str", "inlineStr"):
+            inline = cell.find(space + "is")
+            text = stored if inline is None else _string(inline)
+            return None if text is None else ("text", text)
+        if not stored:
+            return None
+        if code == "n":
+            return self._number(stored, cell.get("s", "0") in self._date_styles)
+        if code == "s":
+            return "text", self._strings[int(stored)]
+        if code == "b":
+            return "boolean", str(stored in ("1", "true"))
+        return "datetime" if code == "d" else "error", stored
+
+    def rows(self, sheet: Iterable[Element]) -> Iterator[tuple[int, dict[int, Value]]]:
+        """Each non-blank row as its number and its values by column number."""
+        number = 0
+        for row in sheet:
+            number, column, values = int(row.get("r", number + 1)), 0, {}
+            space = row.tag.removesuffix("row")
+            for cell in row:
+                column = self._column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+                if value := self._value(cell, space):
+                    values[column] = value
+            if values:
+                yield number, values
+
+
+def _batch(shared: dict, **columns: Sequence) -> pa.RecordBatch:
+    """`SHEET_ROWS` from per-row `columns` and the values that all rows share; the rest is null."""
+    size = len(columns["sheet_row"])
+    arrays = [
+        pa.array(columns[field.name], field.type)
+        if field.name in columns
+        else pa.repeat(pa.scalar(shared.get(field.name), field.type), size)
+        for field in SHEET_ROWS
+    ]
+    return pa.record_batch(arrays, schema=SHEET_ROWS)
+
+
+def _sheet_batches(
+    file: dict, rows: Iterator[tuple[int, dict[int, Value]]], missing_markers: Collection[str]
+) -> list[pa.RecordBatch]:
+    """Line the values of every row up under the headers of row 1."""
+    headers, batches = {}, []
+    for chunk in batched(rows, _ROWS_PER_BATCH):
+        numbers, kinds, texts = [], [], []
+        for number, values in chunk:
+            if number == 1:
+                headers = {column: text for column, (_, text) in sorted(values.items()) if text}
+                file = {**file, "headers": list(headers.values())}
+                continue
+            found = [values.get(column, _MISSING) for column in headers]
+            found = [_MISSING if v[0] == "error" or v[1] in missing_markers else v for v in found]
+            numbers.append(number)
+            kinds.append([kind for kind, _ in found])
+            texts.append([text for _, text in found])
+        if numbers:
+            batches.append(_batch(file, sheet_row=numbers, kinds=kinds, texts=texts))
+    return [*batches, _batch(file, sheet_row=[1], n_rows=[sum(map(len, batches))])]
 
 
 def _decode(file: dict, content: bytes, missing_markers: Collection[str]) -> list[pa.RecordBatch]:
@@ -155,27 +210,25 @@ def _decode(file: dict, content: bytes, missing_markers: Collection[str]) -> lis
     ]
     first_sheet = [part for kind, part in sheets if kind == "worksheet"][0]
     parts = {kind: part for kind, part in links.values() if part in archive.NameToInfo}
-    strings = [_string(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
-    date_styles = _date_styles(archive, parts.get("styles"))
+    strings = _shared_strings(archive, parts.get("sharedStrings"))
+    reader = _CellReader(strings, _date_styles(archive, parts.get("styles")))
     from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
+    rows = reader.rows(_elements(archive, first_sheet, "{*}worksheet/{*}sheetData"))
+    described = {**file, "n_sheets": len(sheets), "from_1904": from_1904, "headers": []}
+    return _sheet_batches(described, rows, missing_markers)
+
 
-    shared = {**file, "from_1904": from_1904, "headers": []}
-    columns, pending, batches = [], [], []
-    for number, cells in _rows(_elements(archive, first_sheet, "row"), strings, date_styles):
-        if number == 1:
-            columns = sorted(column for column, (_, text) in cells.items() if text)
-            shared["headers"] = [cells[column][1] for column in columns]
-            continue
-        found = [cells.get(column, _MISSING) for column in columns]
-        found = [_MISSING if c[0] == "error" or c[1] in missing_markers else c for c in found]
-        kinds, texts = zip(*found) if found else ((), ())
-        pending.append({**shared, "sheet_row": number, "kinds": kinds, "texts": texts})
-        if len(pending) == _ROWS_PER_BATCH:
-            batches.append(pa.RecordBatch.from_pylist(pending, SHEET_ROWS))
-            pending = []
-    n_rows = len(batches) * _ROWS_PER_BATCH + len(pending)
-    pending.append({**shared, "sheet_row": 1, "n_sheets": len(sheets), "n_rows": n_rows})
-    return [*batches, pa.RecordBatch.from_pylist(pending, SHEET_ROWS)]
+def _decode_or_report(
+    file: dict, content: bytes, missing_markers: Collection[str]
+) -> list[pa.RecordBatch]:
+    try:
+        return _decode(file, content, missing_markers)
+    except MemoryError:
+        # That is the executor's failure and not the file's, so the task must be tried again.
+        raise
+    except Exception as error:
+        # Damaged bytes can fail in the zip, inflate or XML layer, each in its own way.
+        return [_batch({**file, "error": f"{type(error).__name__}: {error}"}, sheet_row=[1])]
 
 
 def decode_files(
@@ -186,13 +239,14 @@ def decode_files(
     A file yields nothing until its sheet has been read to the end, so damage anywhere gives one
     error row instead of some of its lines. The format caps a sheet at about a million rows.
     """
-    for batch in batches:
-        for path, day, content in zip(*batch.columns):
-            file = {"file_path": path.as_py(), "dt": day.as_py()}
-            try:
-                decoded = _decode(file, content.as_py(), missing_markers)
-            except Exception as error:
-                # Damaged bytes can fail in the zip, inflate or XML layer, each in its own way.
-                failure = {**file, "sheet_row": 1, "error": f"{type(error).__name__}: {error}"}
-                decoded = [pa.RecordBatch.from_pylist([failure], SHEET_ROWS)]
-            yield from decoded
+    pending, n_pending = [], 0
+    for path, day, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        file = {"file_path": path.as_py(), "dt": day.as_py()}
+        for decoded in _decode_or_report(file, content.as_py(), missing_markers):
+            pending.append(decoded)
+            n_pending += len(decoded)
+            if n_pending >= _ROWS_PER_BATCH:
+                yield pa.concat_batches(pending)
+                pending, n_pending = [], 0
+    if pending:
+        yield pa.concat_batches(pending)

@@ -1,16 +1,23 @@
 """The storage layout: `<root>/<zone>/<dataset>/dt=<ingest date>/...`."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.sources.files import Files
 from lapsewatch.sources.tables import write_table
 
 
+def is_delivered_on(dates: Iterable[date]) -> Column:
+    """Whether a row's ingest date is among `dates`, in a form that lets a scan skip folders."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"dt IS NOT NULL AND dt IN ({listed})" if listed else "false")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A Parquet table with one folder per value of a date column."""
@@ -51,7 +58,8 @@ class Dataset:
         shuffle by date that would send a large delivery through one task.
         """
         files = Files(self.spark)
-        earlier = {day: files.any_file(self.folder(day)) for day in set(dates or ()) & {*self.dates()}}
+        republished = set(dates or ()) & set(self.dates())
+        earlier = {day: files.any_file(self.folder(day)) for day in republished}
         writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.column).parquet(self.path)
         for day, old_file in earlier.items():

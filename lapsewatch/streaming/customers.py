@@ -1,4 +1,7 @@
-"""Streams over arriving purchase lines that follow each customer."""
+"""Streams over arriving purchase lines that follow each customer.
+
+Their clock is the latest day of sale that they have seen, not the time of the machine.
+"""
 
 from datetime import date
 
@@ -9,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from lapsewatch.operators.activity import invoice_days, lapses, purchase_calendars
 from lapsewatch.operators.snapshot import Windows, as_purchases, features_as_of
 from lapsewatch.schemas import PROCESSED_LINES
-from lapsewatch.sources.versioned import VersionedTable
 from lapsewatch.streaming.base import FolderStream
+from lapsewatch.streaming.batch_log import BatchLog
 
 _RECENT_PURCHASES = {
     "customer_id": "bigint",
@@ -24,13 +27,12 @@ _LAPSES = {
     "last_purchase_date": "date",
     "lapsed_on": "date",
     "returned_on": "date",
+    "batch": "bigint",
 }
 
 
-def _latest_day(table: VersionedTable, seen_now: date | None = None) -> date | None:
-    """The stream's clock: the latest day of sale that it has seen."""
-    stored = table.notes.get("latest_day")
-    return max(filter(None, [stored and date.fromisoformat(stored), seen_now]), default=None)
+def _latest(rows: DataFrame, day: str) -> date | None:
+    return rows.agg(F.max(day)).first()[0]
 
 
 class _PurchaseStream(FolderStream):
@@ -46,30 +48,19 @@ class CustomerFeatureStream(_PurchaseStream):
 
     Each new day changes the features of everyone, including customers who bought nothing, so
     storing features would rewrite all of them per batch. The stream instead stores each batch
-    summed per customer, day and invoice, at a cost that follows the batch, and `read` totals the
-    lookback. Now and then the stored batches are folded into one, without the expired days.
+    summed per customer, day and invoice, and `read` totals the lookback.
     """
 
-    BATCHES_PER_FOLD = 48
-
-    def _table(self) -> VersionedTable:
+    def _log(self) -> BatchLog:
         path = self.zones.path("features", f"recent_purchases_{self.windows.lookback_days}d")
-        return VersionedTable(self.spark, path, _RECENT_PURCHASES)
+        return BatchLog(self.spark, path, _RECENT_PURCHASES, self._without_expired_days)
+
+    def _without_expired_days(self, purchases: DataFrame) -> DataFrame:
+        age = F.datediff(F.lit(_latest(purchases, "order_date")), "order_date")
+        return invoice_days(purchases.where(age <= self.windows.lookback_days))
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        if table.notes.get("batch_id", -1) >= batch_id:
-            return
-        today = _latest_day(table, lines.selectExpr("date(max(invoice_date))").first()[0])
-        if today is None:
-            return
-        unexpired = F.col("order_date") >= self.windows.first_day(today)
-        purchases = as_purchases(lines).select(*_RECENT_PURCHASES)
-        notes = {"batch_id": batch_id, "latest_day": str(today)}
-        if len(table.parts) < self.BATCHES_PER_FOLD:
-            table.replace_parts(invoice_days(purchases.where(unexpired)), F.lit(batch_id), **notes)
-        else:
-            table.replace(invoice_days(table.read().union(purchases).where(unexpired)), **notes)
+        self._log().append(invoice_days(as_purchases(lines)), batch_id)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         needed = ("customer_id", "invoice_date", "invoice_no", "line_amount")
@@ -77,39 +68,39 @@ class CustomerFeatureStream(_PurchaseStream):
         return {f"features_{self.windows.lookback_days}d": writer.foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
-        table = self._table()
-        return features_as_of(table.read(), _latest_day(table), self.windows)
+        purchases = self._log().read()
+        return features_as_of(purchases, _latest(purchases, "order_date"), self.windows)
+
+
+def _latest_revisions(silences: DataFrame) -> DataFrame:
+    """Each customer's rows from the last batch that touched them."""
+    last_batch = F.expr("max(batch) OVER (PARTITION BY customer_id)")
+    return silences.withColumn("last", last_batch).where("batch = last").drop("last")
 
 
 class LapseAlertStream(_PurchaseStream):
     """Flags customers who go a whole horizon without buying, and records when they come back.
 
     Spark's state store holds each customer's purchase days and emits the customers whom a batch
-    touched. Their rows in the stored table are replaced, which also withdraws alerts that a late
-    line disproves. Everyone's current silence is stored with the day on which it will become a
-    lapse, so an alert comes due through the clock alone.
+    touched. Their new rows supersede their old ones, which withdraws the alerts that a late line
+    disproves. Everyone's current silence is stored with the day on which it will become a lapse,
+    so an alert comes due through the clock alone.
     """
 
-    def _table(self) -> VersionedTable:
+    def _log(self) -> BatchLog:
         path = self.zones.path("alerts", f"lapses_{self.windows.horizon_days}d")
-        return VersionedTable(self.spark, path, _LAPSES)
+        return BatchLog(self.spark, path, _LAPSES, _latest_revisions)
 
     def _store(self, calendars: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        revised = lapses(calendars, self.windows).persist()
-        try:
-            today = _latest_day(table, revised.selectExpr("max(last_purchase_date)").first()[0])
-            touched = revised.where("returned_on IS NULL").select("customer_id")
-            untouched = table.read().join(touched, "customer_id", "left_anti")
-            notes = {"batch_id": batch_id, "latest_day": today and str(today)}
-            table.replace(untouched.union(revised), **notes)
-        finally:
-            revised.unpersist()
+        revised = lapses(calendars, self.windows).withColumn("batch", F.expr(f"{batch_id}L"))
+        self._log().append(revised, batch_id)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        writer = purchase_calendars(self._arriving(PROCESSED_LINES)).writeStream.outputMode("update")
-        return {f"lapses_{self.windows.horizon_days}d": writer.foreachBatch(self._store)}
+        calendars = purchase_calendars(self._arriving(PROCESSED_LINES))
+        writer = calendars.writeStream.outputMode("update").foreachBatch(self._store)
+        return {f"lapses_{self.windows.horizon_days}d": writer}
 
     def read(self) -> DataFrame:
-        table = self._table()
-        return table.read().where(F.col("lapsed_on") <= F.lit(_latest_day(table)))
+        stored = self._log().read()
+        today = F.lit(_latest(stored, "last_purchase_date"))
+        return _latest_revisions(stored).where(F.col("lapsed_on") <= today).drop("batch")

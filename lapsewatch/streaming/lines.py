@@ -61,7 +61,8 @@ class DailyQualityStream(FolderStream):
     """
 
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.zones.path("reports", "daily_quality"), _DAILY_QUALITY)
+        path = self.zones.path("reports", "daily_quality")
+        return VersionedTable(self.spark, path, _DAILY_QUALITY)
 
     def _store(self, days: DataFrame, batch_id: int) -> None:
         self._table().replace(days, batch_id=batch_id)

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from lapsewatch.operators import cleaning
 from lapsewatch.schemas import PROCESSED_LINES, ddl
 from lapsewatch.sources import workbooks
-from lapsewatch.sources.versioned import VersionedTable
 from lapsewatch.streaming.base import FolderStream
+from lapsewatch.streaming.batch_log import BatchLog
 
 _FILE_LOG = {
     "file_path": "string",
@@ -27,16 +27,14 @@ class WorkbookStream(FolderStream):
     up to the last logged batch, so one that stopped halfway stays unseen until it is redone.
     """
 
-    BATCHES_PER_FOLD = 200
-
     @property
     def _lines_path(self) -> str:
         return self.zones.path("processed", "uploaded_transactions")
 
-    def _log(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.zones.path("reports", "upload_log"), _FILE_LOG)
+    def _log(self) -> BatchLog:
+        return BatchLog(self.spark, self.zones.path("reports", "upload_log"), _FILE_LOG)
 
-    def _failed_uploads(self, log: VersionedTable) -> DataFrame:
+    def _failed_uploads(self, log: BatchLog) -> DataFrame:
         """Files of no bytes start a batch but bring no row into it, so they are looked up."""
         scan = workbooks.scan_files(self.spark, [self.landing])
         empty = workbooks.empty_files(scan, self.landing)
@@ -44,7 +42,7 @@ class WorkbookStream(FolderStream):
 
     def _store(self, files: DataFrame, batch_id: int) -> None:
         log = self._log()
-        if log.notes.get("batch_id", -1) >= batch_id:
+        if log.last_batch >= batch_id:
             return
         arrived = files.union(self._failed_uploads(log))
         parsed = workbooks.parse(workbooks.decode(arrived)).persist()
@@ -53,11 +51,7 @@ class WorkbookStream(FolderStream):
             lines = valid.withColumn("batch", F.lit(batch_id)).selectExpr(*_STORED_LINES)
             writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("dt", "batch").parquet(self._lines_path)
-            entries = workbooks.audit(parsed).select(*_FILE_LOG)
-            if len(log.parts) < self.BATCHES_PER_FOLD:
-                log.replace_parts(entries, F.lit(batch_id), batch_id=batch_id)
-            else:
-                log.replace(log.read().union(entries), batch_id=batch_id)
+            log.append(workbooks.audit(parsed), batch_id)
         finally:
             parsed.unpersist()
 
@@ -67,10 +61,10 @@ class WorkbookStream(FolderStream):
         files = workbooks.as_workbook_files(arriving, self.landing)
         return {"workbooks": files.writeStream.foreachBatch(self._store)}
 
-    def _logged_lines(self, log: VersionedTable) -> DataFrame:
-        paths = [self._lines_path] if log.version else []
+    def _logged_lines(self, log: BatchLog) -> DataFrame:
+        paths = [self._lines_path] if log.last_batch >= 0 else []
         stored = self.spark.read.schema(ddl(_STORED_LINES)).parquet(*paths)
-        return stored.where(F.col("batch") <= log.notes.get("batch_id", -1)).drop("batch")
+        return stored.where(F.col("batch") <= log.last_batch).drop("batch")
 
     def lines(self) -> DataFrame:
         """The valid lines of all logged files, with the file and row that each came from."""

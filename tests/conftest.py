@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 
 from tests.made_up_shop import write_shop
 
+# The tests are many short jobs, which never repay the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +16,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

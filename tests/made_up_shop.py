@@ -49,7 +49,8 @@ def purchases(chance, n_invoices=900):
         invoice = chance.choice([str(number)] * 12 + [None, "", "77", f"c{number}", f" C{number}"])
         for _ in range(chance.randrange(1, 4)):
             sent = moment + timedelta(31 + chance.choice([0] * 8 + [40, 130]))
-            quantity, price = chance.choice([1, 1, 2, 3, 5000]), chance.choice([0.004, 0.1, 0.2, 9.95])
+            quantity = chance.choice([1, 1, 2, 3, 5000])
+            price = chance.choice([0.004, 0.1, 0.2, 9.95])
             line = raw_line(
                 invoice_no=invoice,
                 stock_code=chance.choice(["007", "7", "12E2", "POST", None]),
@@ -76,7 +77,7 @@ def spoil(chance, line):
         "unit_price": [None, 0.0, -1.5, math.nan],
         "customer_id": _ODD_CUSTOMERS,
     }
-    found = {name: chance.choice(values) for name, values in faults.items() if chance.random() < 0.08}
+    found = {name: chance.choice(bad) for name, bad in faults.items() if chance.random() < 0.08}
     return line | {"customer_id": chance.choice(spellings)} | found
 
 
@@ -96,7 +97,7 @@ def customers(chance, n=400):
 
 
 def policy_terms():
-    complete = {"call": (4.0, 0.2), "Call": (4.0, 0.2), "it's free": (0.0, 0.0), "visit": (90.0, 0.5)}
+    complete = {"call": (4, 0.2), "Call": (4, 0.2), "it's free": (0, 0), "visit": (90, 0.5)}
     rows = [(name, s, *terms) for name, terms in complete.items() for s in ("low", "mid", "high")]
     rows += [("call", "trade", 1.0, 0.9), ("draft", "low", 0.5, 0.1), ("draft", "High", 0.1, 0.9)]
     return rows
@@ -105,7 +106,8 @@ def policy_terms():
 def write_shop(folder, seed=7):
     chance = random.Random(seed)
     content = workbook([HEADER_ROW, sale(), sale("C9")])
-    uploads = [(f"raw/invoices/dt=2024-01-03/{name}.xlsx", date(2024, 1, 3), content) for name in "ab"]
+    day = date(2024, 1, 3)
+    uploads = [(f"raw/invoices/dt={day}/{name}.xlsx", day, content) for name in "ab"]
     tables = {
         "raw_lines": ([spoil(chance, line) for line in purchases(chance)], RAW_LINES),
         "processed_lines": (purchases(chance), PROCESSED_LINES),

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from pathlib import Path
 from typing import NamedTuple
 from xml.sax.saxutils import escape
 
@@ -99,3 +100,11 @@ def workbook(rows, from_1904=False, edit_sheet=lambda xml: xml):
 def sale(invoice=1001, quantity=2, when=number(45292.5, 1), price=2.5, customer=17):
     """A sheet row that is valid unless told otherwise."""
     return [invoice, "A1", "Cork ladle", quantity, when, price, customer, "Veldoria"]
+
+
+def upload(root, day, files):
+    """Put files, given by name, into the raw zone's folder of an ingest date."""
+    folder = Path(root) / "raw" / "invoices" / f"dt={day}"
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)

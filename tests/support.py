@@ -1,7 +1,10 @@
 """Building small tables, and comparing results with independent calculations."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -9,6 +12,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from lapsewatch.sources.files import Files
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -61,6 +66,38 @@ def parquet_files(folder):
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def _stop_at_record(path_part, written):
+    write_record = Files.write_record
+
+    def write_or_stop(files, path, record):
+        if written or path_part not in path:
+            write_record(files, path, record)
+        if path_part in path:
+            raise Stopped(path)
+
+    return mock.patch.object(Files, "write_record", write_or_stop)
+
+
+def stop_before_recording(path_part):
+    """Stop a job when its rows are stored but the record that makes them count is not."""
+    return _stop_at_record(path_part, written=False)
+
+
+def stop_after_recording(path_part):
+    """Stop a stream when its output counts but Spark has not yet marked the batch as done."""
+    return _stop_at_record(path_part, written=True)
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
@@ -86,7 +123,7 @@ def assert_matches_sql(result, statement, data_dir):
 
 
 def rule_scores(customers):
-    """The rule score from pandas ranks, rounded so that mathematical ties are ties."""
+    """The rule score from pandas ranks, divided once so that mathematical ties are ties."""
     ranks = customers[["recency_days", "frequency_180d", "monetary_180d"]].rank()
     points = 2 * ranks.recency_days - ranks.frequency_180d - ranks.monetary_180d
     return (points / len(customers) + 2) / 4

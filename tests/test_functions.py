@@ -3,6 +3,7 @@ import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -34,7 +35,8 @@ WHOLE = {
 FRACTIONS = ["1.5", " -.5 ", "17e-1", "1e-999999999", "17." + "0" * 60 + "1", "9" * 30 + ".5"]
 # Deliberately broken customer numbers, made up for the test.
 JUNK = ["", " ", ".", "guest", "nan", "1,000", "17d", "0x1F", "５", "\t17", "17\n", "1e", "1e30"]
-JUNK += ["9223372036854775808", "K-5", None]
+JUNK += ["9223372036854775808", "K-5", "17.5.0", "17.0.0", None]
+NEAR_NUMERALS = st.from_regex(r" ?-?[019]{0,20}\.?[05]{0,4}(e-?[0-2]?[0-9])?", fullmatch=True)
 
 
 def read_number(text):
@@ -49,7 +51,7 @@ def test_customer_spellings(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.from_regex(r" ?-?[019]{0,20}\.?[05]{0,4}(e-?[0-2]?[0-9])?", fullmatch=True), min_size=30))
+@given(st.lists(NEAR_NUMERALS, min_size=30))
 def test_numerals_agree_with_exact_fractions(spark, texts):
     def exact(text):
         if not re.match(r" ?-?\.?[0-9]", text):
@@ -79,8 +81,8 @@ def test_iso_text_must_be_a_real_zoneless_time(spark):
 
 
 def test_strict_parsing_takes_a_pattern_and_rejects_junk(spark):
-    found = evaluate(spark, lambda text: dates.parse_timestamp(text, "M/d/yyyy H:mm"), ["12/1/2010 8:26"])
-    assert found == [datetime(2010, 12, 1, 8, 26)]
+    month_first = partial(dates.parse_timestamp, pattern="M/d/yyyy H:mm")
+    assert evaluate(spark, month_first, ["12/1/2010 8:26"]) == [datetime(2010, 12, 1, 8, 26)]
     with pytest.raises(DateTimeException):
         evaluate(spark, dates.parse_timestamp, ["soon"])
 
@@ -93,13 +95,14 @@ def test_strict_parsing_takes_a_pattern_and_rejects_junk(spark):
     ],
 )
 def test_date_serials(spark, from_1904, expected):
-    found = evaluate(spark, lambda s: dates.serial_timestamp(s, F.lit(from_1904)), expected, "double")
+    convert = partial(dates.serial_timestamp, from_1904=F.lit(from_1904))
+    found = evaluate(spark, convert, expected, "double")
     assert found == [text and datetime.fromisoformat(text) for text in expected.values()]
 
 
 def test_nanoseconds_round_down_on_both_sides_of_1970(spark):
-    found = evaluate(spark, dates.nanosecond_timestamp, [1_710_037_800_123_456_999, -1, None], "bigint")
-    assert found == [
+    nanoseconds = [1_710_037_800_123_456_999, -1, None]
+    assert evaluate(spark, dates.nanosecond_timestamp, nanoseconds, "bigint") == [
         datetime(2024, 3, 10, 2, 30, 0, 123_456),
         datetime(1969, 12, 31, 23, 59, 59, 999_999),
         None,

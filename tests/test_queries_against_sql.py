@@ -1,9 +1,11 @@
 """Every query that plain SQL can state gives the rows of its statement."""
 
+import re
+
 import pytest
 
 from lapsewatch.queries.catalog import all_queries, statement_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 JOBS = [name for name in STATED if name.endswith("_job")]
@@ -11,8 +13,9 @@ JOBS = [name for name in STATED if name.endswith("_job")]
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows(spark, awkward_shop, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, awkward_shop), statement_of(query), awkward_shop)
+    result = STATED[name](spark, awkward_shop)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, statement_of(STATED[name]), awkward_shop)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import distribution, ordering
 from lapsewatch.operators.quantiles import quantile_edges, quantiles
 from lapsewatch.operators.ranking import with_percentile_rank, with_rank_span
+from lapsewatch.operators.slots import Cuts, Magnitudes
 from tests.support import as_pandas, frame
 
 ODD_VALUES = [None, math.nan, 0.0, -0.0, 1.0, 1.0 + 2**-52, 5e-324, math.inf, -math.inf, 1.7e308]
@@ -49,18 +50,32 @@ def test_ranks_with_a_dominant_value(spark):
     assert_pandas_ranks(skewed(spark))
 
 
+@pytest.mark.parametrize("slotting", [Magnitudes(32), Cuts([-math.inf, 0.0, 1.0, math.inf])])
+def test_a_larger_value_never_gets_a_smaller_slot(spark, slotting):
+    values = sorted({sign * value for value in ODD_VALUES[2:] for sign in (1, -1)})
+    slots = as_pandas(slotting.assign(numbered(spark, values), "value", "slot")).slot.tolist()
+    assert slots == sorted(slots)
+    assert len(set(slots)) > len(values) / 2
+
+
+def test_values_crowded_into_a_narrow_range_are_divided_at_their_quantiles(spark):
+    table = spark.range(100_000).selectExpr("id", "1e9 + hash(id) % 50000 / 1e3 AS value")
+    assert distribution.measure(table, ["value"])["value"].largest_sort() < 100_000 / 16
+    assert_pandas_ranks(table)
+
+
 def test_integers_with_too_many_values_to_list_are_cut_instead(spark, monkeypatch):
     monkeypatch.setattr(distribution, "MAX_LISTED_VALUES", 50)
     table = spark.range(3000).selectExpr("id", "id * id % 1009 AS value")
-    assert distribution.measure(table, ["value"])["value"].cuts is not None
+    assert isinstance(distribution.measure(table, ["value"])["value"].slotting, Cuts)
     assert_pandas_ranks(table)
 
 
 def test_only_single_valued_slots_are_large(spark):
-    found = distribution.measure(skewed(spark), ["value"], slices=64)["value"]
+    found = distribution.measure(skewed(spark), ["value"], max_share=4 / 64)["value"]
     sizes = {slot: slot.rows / found.n_values for slot in found.groups[()]}
-    assert found.only_value(max(sizes, key=sizes.get)) == 0.25
-    assert all(share < 2 / 64 for slot, share in sizes.items() if found.only_value(slot) is None)
+    assert max(sizes, key=sizes.get).only_value == 0.25
+    assert all(share < 2 / 64 for slot, share in sizes.items() if slot.only_value is None)
 
 
 @pytest.fixture
@@ -106,7 +121,8 @@ def test_capacities_below_one_are_rejected(spark):
 
 
 def test_quantiles_interpolate_like_numpy(spark):
-    table, levels = skewed(spark), [Fraction(percent, 100) for percent in (0, 1, 25, 50, 90, 99, 100)]
+    table = skewed(spark)
+    levels = [Fraction(percent, 100) for percent in (0, 1, 25, 50, 90, 99, 100)]
     found = quantiles(table, ["value", "id"], levels)
     for name, values in as_pandas(table).items():
         np.testing.assert_allclose(found[name], np.nanquantile(values, [float(q) for q in levels]))

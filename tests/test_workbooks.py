@@ -1,7 +1,6 @@
 """Workbook ingest. All files, including the damaged ones, are made up for these tests."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
@@ -10,7 +9,7 @@ from lapsewatch.plans.ingest import ingest_workbooks, process_workbooks
 from lapsewatch.queries import uploads
 from lapsewatch.sources.zones import Zones
 from tests.made_up_shop import WORKBOOKS
-from tests.spreadsheets import HEADER_ROW, Cell, inline, number, sale, workbook
+from tests.spreadsheets import HEADER_ROW, Cell, inline, number, sale, upload, workbook
 from tests.support import bag, parquet_files, write_parquet
 
 JANUARY, FEBRUARY = date(2024, 1, 3), date(2024, 2, 3)
@@ -19,15 +18,16 @@ RICH = Cell('t="inlineStr"', "<is><r><t>Vel</t></r><r><t>doria</t></r><rPh><t>hi
 ERROR = Cell('t="e"', "<v>#VALUE!</v>")
 FORMULA = Cell("", "<f>2*3</f><v>6</v>")
 TEXT_FORMULA = Cell('t="str"', '<f>"x"</f><v>x</v>')
+CUSTOM_DATE, WORDY_PRICE = number(45292.5, style=2), number(2.5, style=3)
 EMPTY = Cell('s="3"', "")
 
 MIXED = workbook(
     [
         [*HEADER_ROW, "Till", "Country"],
-        [number("8.0E9"), "007", " a\tb_x000D_ ", FORMULA, number(45292.5, 2), number(2.5, 3), 17, RICH, 4],
+        [number("8.0E9"), "007", " a\tb_x000D_ ", FORMULA, CUSTOM_DATE, WORDY_PRICE, 17, RICH, 4],
         [EMPTY, EMPTY],
         [inline("C9"), number("1.5E-7"), True, "3.0", "2024-01-01T12:00:00", "1e1", " 17 ", "NA"],
-        [ERROR, None, TEXT_FORMULA, 1.5, "45292", "ask", number("17.5"), inline(""), None, "second"],
+        [ERROR, None, TEXT_FORMULA, 1.5, "45292", "ask", 17.5, inline(""), None, "second"],
     ]
 )
 MIXED_LINES = [
@@ -50,13 +50,6 @@ FILES = {
 }
 
 
-def upload(root, day, files):
-    folder = Path(root) / "raw" / "invoices" / f"dt={day}"
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, content in files.items():
-        (folder / name).write_bytes(content)
-
-
 @pytest.fixture(scope="module")
 def upload_table(tmp_path_factory):
     folder = tmp_path_factory.mktemp("uploads")
@@ -81,7 +74,8 @@ def test_ingest_types_every_kind_of_cell_and_accounts_for_every_file(spark, root
     reasons = {row.file_path.removeprefix(folder): row.reason for row in side["rejected_files"]}
     assert reasons.pop("misspelled.xlsx") == "lacks headers UnitPrice,Country"
     assert sorted(reasons) == ["broken late.xlsx", "cut off.xlsx", "empty é.xlsx", "note.xlsx"]
-    assert {(row.sheet_row, row.column_name, row.cell_text) for row in side["unreadable_cells"]} == {
+    unreadable = side["unreadable_cells"]
+    assert {(row.sheet_row, row.column_name, row.cell_text) for row in unreadable} == {
         (5, "quantity", "1.5"),
         (5, "invoice_date", "45292"),
         (5, "unit_price", "ask"),
@@ -90,8 +84,8 @@ def test_ingest_types_every_kind_of_cell_and_accounts_for_every_file(spark, root
 
 
 def test_audit(spark, upload_table):
-    found = {row.file_path: row[2:] for row in uploads.workbook_audit(spark, upload_table).collect()}
-    assert found == {
+    audit = uploads.workbook_audit(spark, upload_table).collect()
+    assert {row.file_path: row[2:] for row in audit} == {
         **dict.fromkeys(FILES, ("unreadable", None, None, None, None, None)),
         "mixed é+ [1] %20.xlsx": ("ok", 2, 10, 3, "", "Till"),
         "reordered.xlsx": ("ok", 2, 8, 1, "", ""),

@@ -86,7 +86,8 @@ def test_empty_recency_bins_are_listed(snapshot):
 
 
 def test_values_outside_the_edges_are_in_no_bin(snapshot):
-    assert column(segments.churn_by_bin(snapshot, "recency_days", [1, 7, 90]), "n", "bin_index") == [2, 1]
+    bins = segments.churn_by_bin(snapshot, "recency_days", [1, 7, 90])
+    assert column(bins, "n", "bin_index") == [2, 1]
 
 
 def test_campaign_value(snapshot):
