@@ -6,6 +6,7 @@ import json
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -13,7 +14,9 @@ from pyspark.sql import SparkSession
 
 from lapsewatch.errors import InputError
 from lapsewatch.operators.campaign import CAPACITIES
+from lapsewatch.operators.evaluation import backtest_rule
 from lapsewatch.operators.pricing import STANDARD_POLICIES, Policies, Terms
+from lapsewatch.operators.scoring import RuleWeights
 from lapsewatch.operators.snapshot import Windows
 from lapsewatch.plans import (
     campaigns,
@@ -48,6 +51,7 @@ _ARGUMENTS = {
     "folder": {"help": "folder of input files"},
     "lines": {"help": "Parquet table of invoice lines"},
     "snapshot": {"help": "location of a stored snapshot"},
+    "later": {"help": "location of a later snapshot"},
     "model": {"help": "location of a saved model"},
     "policies": {"help": "Parquet table of policy terms"},
     "stream": {"choices": list(_STREAMS)},
@@ -66,6 +70,15 @@ _ARGUMENTS = {
         "metavar": ("POLICY", "SEGMENT", "COST", "UPLIFT"),
         "help": "one segment's terms; repeat for each (default: the two standard policies)",
     },
+    "--weights": {
+        "nargs": 3,
+        "type": int,
+        "default": astuple(RuleWeights()),
+        "metavar": ("RECENCY", "FREQUENCY", "SPEND"),
+        "help": "the rule's weights, as whole percentages that add up to 100",
+    },
+    "--top": {"type": int, "default": 100, "metavar": "K", "help": "length of a target list"},
+    "--per-country": {"action": "store_true", "help": "give each country its own list"},
     "--every": {"help": "keep running, at an interval such as '1 minute'"},
 }
 _WINDOWS = ("--lookback", "--horizon")
@@ -166,6 +179,27 @@ def _explore(spark, args):
     return reports.explore_snapshot(spark, args.snapshot)
 
 
+@_command("drift", "snapshot", "later")
+def _drift(spark, args):
+    """Show how far each feature has shifted from one snapshot to a later one."""
+    return reports.compare_snapshots(spark, args.snapshot, args.later)
+
+
+@_command("targets", "lines", "--top", "--per-country", "--lookback", "--weights")
+def _targets(spark, args):
+    """List the customers most at risk today."""
+    rule = (Windows(args.lookback), RuleWeights(*args.weights))
+    return campaigns.list_targets(spark, args.lines, args.top, args.per_country, *rule)
+
+
+@_command("backtest", "lines", *_WINDOWS, "--weights")
+def _backtest(spark, args):
+    """Measure the rule's precision and lift at a series of past dates."""
+    lines = tables.read_processed_lines(spark, args.lines)
+    lifts = backtest_rule(lines, _windows(args), RuleWeights(*args.weights))
+    return JobResult(lifts, {"weights": args.weights})
+
+
 @_command("baseline", "snapshot", *_HOLD_OUT)
 def _baseline(spark, args):
     """Compare the baseline model with the rule on held-out customers."""
@@ -202,10 +236,11 @@ def _score(spark, args):
     return training.apply_model(tables.read_snapshot(spark, args.snapshot), args.model)
 
 
-@_command("price", "snapshot", *_PRICING)
+@_command("price", "snapshot", *_PRICING, "--weights")
 def _price(spark, args):
     """Price a campaign at each capacity."""
-    return campaigns.price_campaign(spark, args.snapshot, args.capacities, _policies(args))
+    terms = (args.capacities, _policies(args), RuleWeights(*args.weights))
+    return campaigns.price_campaign(spark, args.snapshot, *terms)
 
 
 @_command("scenarios", "snapshot", "policies")

@@ -25,6 +25,7 @@ from lapsewatch.scratch import materialize
 # Replicate 0 counts every customer once, and so gives the observed figures.
 _OBSERVED = 0
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(16)))
+_SCORERS = ("model", "rule")
 _OTHERS = {"replicate": "int", "other_churned": "bigint", "other_stayed": "bigint"}
 
 
@@ -38,32 +39,58 @@ def _resample(customers: DataFrame, n_replicates: int, seed: int) -> DataFrame:
     return copies.withColumn("lot", lot).withColumn("times", times).drop("lot")
 
 
-def _list_precision(resampled: DataFrame, ks: Sequence[int]) -> DataFrame:
-    """Fill `k` places from the top of each resampled ranking, splitting the last customer."""
-    order = "PARTITION BY replicate, scorer ORDER BY position"
+def _list_counts(
+    scores: DataFrame, depth: int, ks: Sequence[int], n_replicates: int, seed: int
+) -> DataFrame:
+    """Per replicate and `k`: each scorer's filled places and hits, and the leaders' own totals.
+
+    Places are filled from the top of each resampled ranking, splitting the last customer.
+    """
+    leaders = leaders_by_scorer(scores, {name: F.col(name) for name in _SCORERS}, depth)
+    once = "scorer = min(scorer) OVER (PARTITION BY customer_id) AS first_listing"
+    order = "PARTITION BY replicate, scorer ORDER BY position ROWS UNBOUNDED PRECEDING"
+    resampled = _resample(leaders.selectExpr("*", once), n_replicates, seed)
     queued = resampled.selectExpr("*", f"sum(times) OVER ({order}) AS through")
-    places = "greatest(least(times, k - through + times), 0)"
-    lists = with_capacities(queued, ks).groupBy("replicate", "scorer", "k")
+    sums = {"leaders": "if(first_listing, times, 0)"} | {
+        name: f"if(scorer = '{name}', greatest(least(times, k - through + times), 0), 0)"
+        for name in _SCORERS
+    }
+    lists = with_capacities(queued, ks).groupBy("replicate", "k")
     return lists.agg(
-        F.expr(f"sum({places}) AS filled"),
-        F.expr(f"try_divide(sum({places} * {LABEL}), sum({places})) AS precision_at_k"),
+        *(F.expr(f"sum({count}) AS n_{name}") for name, count in sums.items()),
+        *(F.expr(f"sum({count} * {LABEL}) AS churned_{name}") for name, count in sums.items()),
     )
 
 
-def _base_rates(
-    leaders: DataFrame, n_customers: int, n_churned: int, n_replicates: int, seed: int
+def _resampled_lifts(
+    scores: DataFrame, ks: Sequence[int], n_replicates: int, seed: int
 ) -> DataFrame:
-    distinct = leaders.select("customer_id", LABEL).distinct()
-    n_leading, leading_churned = distinct.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
-    churned = n_churned - leading_churned
-    sizes = (churned, n_customers - n_leading - churned)
+    """The lift of `model` and `rule` per replicate and `k`, beside `n_customers`."""
+    n_customers, n_churned = scores.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
+    depth = max(ks) + 5 * math.isqrt(max(ks)) + 10
+    while True:
+        lists = materialize(_list_counts(scores, depth, ks, n_replicates, seed))
+        n_unfilled, n_leaders, churned_leaders = lists.selectExpr(
+            "count_if(least(n_model, n_rule) < k)",
+            f"coalesce(max(n_leaders) FILTER (WHERE replicate = {_OBSERVED}), 0)",
+            f"coalesce(max(churned_leaders) FILTER (WHERE replicate = {_OBSERVED}), 0)",
+        ).first()
+        if not n_unfilled or depth >= n_customers:
+            break
+        depth *= 2
+
+    churned = n_churned - churned_leaders
+    sizes = (churned, n_customers - n_leaders - churned)
     draws = [sizes, *np.random.default_rng(seed).poisson(sizes, (n_replicates, 2)).tolist()]
-    others = [(replicate, *counts) for replicate, counts in enumerate(draws)]
-    resampled = _resample(distinct, n_replicates, seed).groupBy("replicate")
-    totals = resampled.agg(F.expr("sum(times) AS n"), F.expr(f"sum(times * {LABEL}) AS churned"))
-    rate = "try_divide(churned + other_churned, n + other_churned + other_stayed) AS base_rate"
-    everyone = totals.join(local_table(leaders.sparkSession, others, _OTHERS), "replicate")
-    return everyone.selectExpr("replicate", rate)
+    rows = [(replicate, *counts) for replicate, counts in enumerate(draws)]
+    others = F.broadcast(local_table(scores.sparkSession, rows, _OTHERS))
+    return lists.join(others, "replicate").selectExpr(
+        "replicate",
+        "k",
+        "n_leaders + other_churned + other_stayed AS n_customers",
+        "try_divide(churned_leaders + other_churned, n_customers) AS base_rate",
+        *(f"try_divide(churned_{name}, n_{name} * base_rate) AS {name}" for name in _SCORERS),
+    )
 
 
 def gain_interval(
@@ -77,27 +104,12 @@ def gain_interval(
     interval. `model_justified` says that the whole interval lies above 0."""
     if n_replicates < 2 or not 0 < confidence < 1:
         raise ValueError("need at least two replicates and a confidence between 0 and 1")
-    n_customers, n_churned = scores.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
-    scorers = {name: F.col(name) for name in ("model", "rule")}
-
-    depth = max(ks) + 5 * math.isqrt(max(ks)) + 10
-    while True:
-        leaders = materialize(leaders_by_scorer(scores, scorers, depth))
-        precision = materialize(_list_precision(_resample(leaders, n_replicates, seed), ks))
-        if depth >= n_customers or precision.where("filled < k").isEmpty():
-            break
-        depth *= 2
-
-    rates = _base_rates(leaders, n_customers, n_churned, n_replicates, seed)
-    lifts = precision.join(rates, "replicate").groupBy("k", "replicate")
-    paired = lifts.pivot("scorer", ["model", "rule"]).agg(
-        F.expr("max(try_divide(precision_at_k, base_rate))")
-    )
+    paired = _resampled_lifts(scores, ks, n_replicates, seed)
     observed = f"FILTER (WHERE replicate = {_OBSERVED})"
     resampled = f"FILTER (WHERE replicate != {_OBSERVED})"
     tail = (1 - confidence) / 2
     summary = paired.groupBy("k").agg(
-        F.expr(f"{n_customers}L AS n_validation"),
+        F.expr(f"max(n_customers) {observed} AS n_validation"),
         F.expr(f"max(model) {observed} AS model_lift"),
         F.expr(f"max(rule) {observed} AS rule_lift"),
         F.expr(f"max(model - rule) {observed} AS lift_gain"),

@@ -6,6 +6,7 @@ needs neither vectors nor a shuffle.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
 # This leaves the weights within about 1e-7 of the exact minimum.
-TOLERANCE = 1e-10
+_TOLERANCE = 1e-10
 _MODEL_TABLE = {
     "term": "string",
     "coefficient": "double",
@@ -58,6 +59,11 @@ class ChurnModel:
     def score(self, customers: DataFrame) -> DataFrame:
         return customers.withColumn("churn_probability", self.probability())
 
+    def unscaled_coefficients(self) -> list[float]:
+        """The weights that give the same margin on the terms as they are, then the intercept."""
+        weights = [weight / scale for weight, scale in zip(self.weights, self.scaling.scales)]
+        return [*weights, self.intercept - math.sumprod(weights, self.scaling.means)]
+
     def term_rows(self) -> list[tuple]:
         """Term, coefficient, mean and scale, with the intercept last."""
         terms = zip(TERMS, self.weights, self.scaling.means, self.scaling.scales)
@@ -105,22 +111,20 @@ class TrainingSet:
     def has_both_classes(self) -> bool:
         return 0 < self.n_churned < self.n_customers
 
-    def fit(
-        self,
-        penalty: float = 1.0,
-        max_iterations: int = MAX_ITERATIONS,
-        tolerance: float = TOLERANCE,
-    ) -> ChurnModel:
+    def require_unique_minimum(self, penalty: float) -> None:
         if penalty <= 0:
             raise ValueError("the penalty must be above 0 for the minimum to be unique")
         if not self.has_both_classes:
             raise DataError("training lacks a class: it needs both churned and retained customers")
+
+    def fit(self, penalty: float = 1.0, max_iterations: int = MAX_ITERATIONS) -> ChurnModel:
+        self.require_unique_minimum(penalty)
         # MLlib penalises the mean loss, and its own scaling would use the sample deviation.
         learner = LogisticRegression(
             regParam=penalty / self.n_customers,
             standardization=False,
             maxIter=max_iterations,
-            tol=tolerance,
+            tol=_TOLERANCE,
         )
         inputs = self.customers.select(feature_vector(self.scaling.formulas()), label_column())
         fitted = learner.fit(inputs)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
 from lapsewatch.concurrency import concurrently
-from lapsewatch.models.features import split_by_order_value
+from lapsewatch.models.features import TERMS, split_by_order_value, term_columns
+from lapsewatch.models.folds import fit_without_each_fold
 from lapsewatch.models.logistic import ChurnModel, TrainingSet, log_loss
 from lapsewatch.operators.evaluation import roc_auc
 from lapsewatch.operators.sampling import SEED, with_fold
@@ -19,8 +20,7 @@ from lapsewatch.schemas import LABEL
 from lapsewatch.scratch import materialize
 
 PENALTIES = (1, 100, 10_000)
-# Folds differ from each other far more than a tighter fit would change any of them.
-_FOLD_TOLERANCE = 1e-6
+_FIT = {"penalty": "int", "fold": "int"}
 _MODEL_INPUTS = ("customer_id", LABEL, *RULE_FEATURES, "aov_180d")
 _SEGMENT_TERMS = {
     "value_segment": "string",
@@ -37,43 +37,29 @@ def with_rule_among(held_out: DataFrame) -> DataFrame:
     return scored.selectExpr(*_MODEL_INPUTS, "risk_score AS rule")
 
 
-def _held_out_margins(
-    folded: DataFrame, penalties: Sequence[int], models: Mapping[tuple[int, int], ChurnModel]
-) -> DataFrame:
+def _held_out_margins(folded: DataFrame, models: Mapping[tuple[int, int], ChurnModel]) -> DataFrame:
     """Each customer's `margin` per penalty, from the model that has not seen their fold."""
-    entries = []
-    for penalty in penalties:
-        own_fold = (
-            F.when(F.expr(f"fold = {fold}"), model.margin())
-            for (strength, fold), model in models.items()
-            if strength == penalty
-        )
-        margin = F.coalesce(*own_fold).alias("margin")
-        entries.append(F.struct(F.lit(penalty).alias("penalty"), margin))
-    return folded.select("fold", LABEL, F.inline(F.array(*entries)))
+    rows = [(*key, *model.unscaled_coefficients()) for key, model in models.items()]
+    weights = {f"{term}_weight": "double" for term in TERMS}
+    table = local_table(folded.sparkSession, rows, {**_FIT, **weights, "intercept": "double"})
+    products = " + ".join(f"{term}_weight * {term}" for term in TERMS)
+    joined = folded.select("fold", LABEL, *term_columns()).join(F.broadcast(table), "fold")
+    return joined.selectExpr(*_FIT, LABEL, f"intercept + {products} AS margin")
 
 
 def cross_validate(
     customers: DataFrame, penalties: Sequence[int] = PENALTIES, n_folds: int = 5, seed: int = SEED
 ) -> DataFrame:
     """AUC and log loss of each fold under a model that the other folds scaled and trained."""
-    spark, penalties = customers.sparkSession, sorted(set(penalties))
     folded = materialize(with_fold(customers.select(*_MODEL_INPUTS), n_folds, seed))
-    others = {fold: folded.where(f"fold != {fold}") for fold in range(n_folds)}
-    training = concurrently(spark, {fold: partial(TrainingSet.of, others[fold]) for fold in others})
-    fits = {
-        (penalty, fold): partial(training[fold].fit, penalty, tolerance=_FOLD_TOLERANCE)
-        for penalty in penalties
-        for fold in training
-    }
-    scored = _held_out_margins(folded, penalties, concurrently(spark, fits))
-    keys = {"penalty": "int", "fold": "int"}
-    losses = scored.groupBy(*keys).agg(
+    models = fit_without_each_fold(folded, n_folds, penalties)
+    scored = _held_out_margins(folded, models)
+    losses = scored.groupBy(*_FIT).agg(
         F.expr("count(*) AS n_validation"), F.expr(f"avg({log_loss('margin')}) AS log_loss")
     )
-    measured = losses.join(roc_auc(scored, "margin", list(keys)), list(keys))
-    every_fold = local_table(spark, fits, keys).join(measured, list(keys), "left")
-    return every_fold.fillna({"n_validation": 0}).select(*keys, "n_validation", "auc", "log_loss")
+    measured = losses.join(roc_auc(scored, "margin", list(_FIT)), list(_FIT))
+    every_fold = local_table(folded.sparkSession, models, _FIT).join(measured, list(_FIT), "left")
+    return every_fold.fillna({"n_validation": 0}).select(*_FIT, "n_validation", "auc", "log_loss")
 
 
 def penalties_by_loss(folds: DataFrame) -> DataFrame:

@@ -152,7 +152,10 @@ def auc_by_scorer(
     listed = F.array(*(score.cast("double") for score in scores.values()))
     long = customers.select(LABEL, F.posexplode(listed).alias("index", "score"))
     name = F.get(F.lit(list(scores)), F.col("index")).alias("scorer")
-    areas = roc_auc(long, "score", ["index"], slotting)
+    # A blank row keeps a scorer listed even if there are no customers.
+    blanks = customers.sparkSession.range(len(scores), numPartitions=1).selectExpr("int(id) index")
+    padded = long.unionByName(blanks, allowMissingColumns=True)
+    areas = roc_auc(padded, "score", ["index"], slotting)
     return areas.select(name, "n_churned", "n_retained", "auc")
 
 

@@ -1,59 +1,144 @@
 """Whether the churn label can be trusted: under other windows, late lines and later purchases."""
 
-from collections.abc import Sequence
-from datetime import date
+import math
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.bounded import local_table
 from lapsewatch.functions.bins import recency_bin
-from lapsewatch.operators.snapshot import Coverage, View, Windows, compare_views, coverage
+from lapsewatch.functions.money import amount_from_parts
+from lapsewatch.operators.snapshot import Windows, as_purchases, sold_between
 from lapsewatch.schemas import LABEL
 
-_MEASURES = ("recency", "frequency", "monetary", "churn")
+_MAX_CANDIDATES = 63
+_SENSITIVITY = {
+    "lookback_days": "int",
+    "horizon_days": "int",
+    "reference_date": "date",
+    "n_customers": "bigint",
+    "n_churned": "bigint",
+    "churn_rate": "double",
+    "mean_frequency": "double",
+    "mean_spend": "double",
+}
+_MEASURES = {"recency": "bigint", "frequency": "bigint", "monetary": "double", "churn": "int"}
+_RESTATED = {"customer_id": "bigint"} | {
+    f"{view}_{measure}": data_type
+    for measure, data_type in _MEASURES.items()
+    for view in ("old", "new")
+}
 
+Period = tuple[date, date]
 
-def _reference_date(span: Coverage, windows: Windows) -> date:
-    """Where no line has a date any day will do: it only shapes a result that has no rows."""
-    return span.reference_date(windows) if span.last_day else date(2000, 1, 1)
 
+def _periods_touched(periods: Sequence[Period]) -> Column:
+    """An aggregate with one bit for each period in which a group has a line."""
+    bits = (
+        f"if(order_date BETWEEN DATE '{first}' AND DATE '{last}', {1 << bit}L, 0L)"
+        for bit, (first, last) in enumerate(periods)
+    )
+    return F.expr(f"bit_or({' | '.join(bits)})")
 
-def window_sensitivity(lines: DataFrame, candidates: Sequence[Windows]) -> DataFrame:
-    """Population, churn rate and mean features under each pair of windows, from one scan."""
-    span = coverage(lines)
-    views = {
-        f"v{index}": View(_reference_date(span, windows), windows)
-        for index, windows in enumerate(candidates)
-    }
-    summaries = (
-        f"""struct(
-            {windows.lookback_days} AS lookback_days,
-            {windows.horizon_days} AS horizon_days,
-            DATE '{reference}' AS reference_date,
-            count({name}_churn) AS n_customers,
-            count_if({name}_churn = 1) AS n_churned,
-            avg({name}_churn) AS churn_rate,
-            avg({name}_frequency) AS mean_frequency,
-            avg({name}_monetary) AS mean_spend)"""
-        for name, (reference, windows, _) in views.items()
+
+def _customer_periods(
+    lines: DataFrame, lookbacks: Sequence[Period], horizons: Sequence[Period]
+) -> DataFrame:
+    """Per customer, the bits of the `lookbacks` and `horizons` in which they bought, and their
+    number of `invoices` in each lookback."""
+    first, last = min(start for start, _ in lookbacks), max(end for _, end in horizons)
+    purchases = as_purchases(sold_between(lines, first, last))
+    by_invoice = purchases.groupBy("customer_id", "invoice_no").agg(
+        _periods_touched(lookbacks).alias("lookbacks"), _periods_touched(horizons).alias("horizons")
+    )
+    counts = (
+        f"sum(if(invoice_no IS NULL, 0, getbit(lookbacks, {bit})))" for bit in range(len(lookbacks))
+    )
+    return by_invoice.groupBy("customer_id").agg(
+        F.expr("bit_or(lookbacks) AS lookbacks"),
+        F.expr("bit_or(horizons) AS horizons"),
+        F.expr(f"array({', '.join(counts)}) AS invoices"),
     )
-    summary = compare_views(lines, views).selectExpr(f"inline(array({', '.join(summaries)}))")
-    return summary.where(F.lit(span.last_day is not None))
+
+
+def window_sensitivity(lines: DataFrame, candidates: Sequence[Windows]) -> DataFrame:
+    """Population, churn rate and mean features under each pair of windows.
+
+    Each pair is one bit, so all of them together shuffle no more than a single snapshot does. Mean
+    spend needs only the total of each day.
+    """
+    if not 0 < len(candidates) <= _MAX_CANDIDATES:
+        raise ValueError(f"need 1 to {_MAX_CANDIDATES} pairs of windows, got {len(candidates)}")
+    days = lines.where("invoice_date IS NOT NULL").groupBy(F.to_date("invoice_date"))
+    revenue = dict(days.sum("line_amount").collect())
+    if not revenue:
+        return local_table(lines.sparkSession, [], _SENSITIVITY)
+
+    references = [max(revenue) - timedelta(windows.horizon_days) for windows in candidates]
+    anchored = list(zip(candidates, references))
+    lookbacks = [(windows.first_day(day), day) for windows, day in anchored]
+    horizons = [(day + timedelta(1), windows.last_day(day)) for windows, day in anchored]
+    summaries = []
+    for bit, (windows, (first, reference)) in enumerate(zip(candidates, lookbacks)):
+        spend = math.fsum(amount for day, amount in revenue.items() if first <= day <= reference)
+        churned = f"if(getbit(lookbacks, {bit}) = 1, 1 - getbit(horizons, {bit}), NULL)"
+        summaries.append(
+            f"""struct(
+                {windows.lookback_days}, {windows.horizon_days}, DATE '{reference}',
+                count({churned}), coalesce(sum({churned}), 0), avg({churned}),
+                try_divide(sum(invoices[{bit}]), count({churned})),
+                try_divide(double('{spend}'), count({churned})))"""
+        )
+    customers = _customer_periods(lines, lookbacks, horizons)
+    return customers.selectExpr(f"inline(array({', '.join(summaries)}))").toDF(*_SENSITIVITY)
+
+
+def _snapshots_side_by_side(
+    lines: DataFrame, reference: date, windows: Windows, views: Mapping[str, str]
+) -> DataFrame:
+    """One snapshot per `view: condition on the lines that it sees`, from one scan.
+
+    Each customer gets `<view>_recency`, `_frequency`, `_monetary` and `_churn`, which are null
+    where that view's snapshot does not hold the customer.
+    """
+    age = f"datediff(DATE '{reference}', order_date)"
+    per_invoice, per_customer = [], []
+    for name, visible in views.items():
+        before = f"({visible}) AND {age} >= 0"
+        per_invoice += [
+            F.expr(f"min(if({before}, {age}, NULL)) AS {name}_age"),
+            F.expr(f"sum(if({before}, units, NULL)) AS {name}_units"),
+            F.expr(f"sum(if({before}, billionths, NULL)) AS {name}_billionths"),
+            F.expr(f"bool_or(({visible}) AND {age} < 0) AS {name}_returned"),
+        ]
+        active = f"min({name}_age) IS NOT NULL"
+        invoices = f"count_if({name}_age IS NOT NULL AND invoice_no IS NOT NULL)"
+        spend = amount_from_parts(F.sum(f"{name}_units"), F.sum(f"{name}_billionths"))
+        per_customer += [
+            F.expr(f"bigint(min({name}_age)) AS {name}_recency"),
+            F.expr(f"if({active}, {invoices}, NULL) AS {name}_frequency"),
+            spend.alias(f"{name}_monetary"),
+            F.expr(f"if({active}, int(NOT bool_or({name}_returned)), NULL) AS {name}_churn"),
+        ]
+    relevant = sold_between(lines, windows.first_day(reference), windows.last_day(reference))
+    by_invoice = as_purchases(relevant).groupBy("customer_id", "invoice_no").agg(*per_invoice)
+    return by_invoice.groupBy("customer_id").agg(*per_customer)
 
 
 def restated_customers(lines: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Customers whom the newest delivery adds to, or changes in, the snapshot taken before it."""
     deliveries = sorted(lines.groupBy("dt").agg(F.expr("date(max(invoice_date))")).collect())
     last_day = max((day for _, day in deliveries[:-1] if day), default=None)
-    reference = _reference_date(Coverage(0, None, last_day, None), windows)
-    earlier = f"dt < DATE '{deliveries[-1].dt}'" if last_day else "false"
-    views = {"old": View(reference, windows, earlier), "new": View(reference, windows)}
+    if last_day is None:
+        return local_table(lines.sparkSession, [], _RESTATED)
+
+    reference = last_day - timedelta(windows.horizon_days)
+    views = {"old": f"dt < DATE '{deliveries[-1].dt}'", "new": "true"}
     unchanged = " AND ".join(f"old_{measure} <=> new_{measure}" for measure in _MEASURES)
-    changed = compare_views(lines.where(F.lit(last_day is not None)), views).where(
-        f"NOT ({unchanged})"
-    )
-    columns = (f"{view}_{measure}" for measure in _MEASURES for view in views)
-    return changed.select("customer_id", *columns)
+    compared = _snapshots_side_by_side(lines, reference, windows, views)
+    return compared.where(f"NOT ({unchanged})").select(*_RESTATED)
 
 
 def return_rates(snapshot: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ Every `order` must end in a column that tells rows apart. A retried task then nu
 exactly as the lost one did.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.bounded import broadcast_if_small, local_table
+from lapsewatch.bounded import broadcast_if_small
 from lapsewatch.operators.slots import slice_count
 from lapsewatch.scratch import materialize
 from lapsewatch.session import task_width
@@ -44,22 +44,24 @@ class OrderedRows:
         """Add, for each `name: column`, the sum of that column up to and including each row.
 
         Positions are cut into equal blocks. A window sums within each block, and the totals of
-        earlier blocks are added from a table with one row per block.
+        earlier blocks are added from a list with one entry per block.
         """
-        spark = self.rows.sparkSession
-        block_size = self.size // slice_count(spark) + 1
-        blocks = self.rows.selectExpr("*", f"`{self.position}` DIV {block_size} AS _block")
-        sums = blocks.groupBy("_block").agg(
-            *(F.expr(f"coalesce(sum(`{totals[name]}`), 0) AS `_before_{name}`") for name in totals)
-        )
-        found = sorted(sums.collect())
-        earlier = [accumulate([row[name] for row in found], initial=0) for name in sums.columns[1:]]
-        offsets = local_table(spark, zip([row[0] for row in found], *earlier), dict(sums.dtypes))
+        block_size = self.size // slice_count(self.rows.sparkSession) + 1
+        block = f"(`{self.position}` - 1) DIV {block_size}"
+        sums = (F.expr(f"coalesce(sum(`{totals[name]}`), 0) AS `{name}`") for name in totals)
+        per_block = sorted(self.rows.groupBy(F.expr(block)).agg(*sums).collect())
         in_block = f"PARTITION BY _block ORDER BY `{self.position}` ROWS UNBOUNDED PRECEDING"
-        within = {name: F.expr(f"sum(`{totals[name]}`) OVER ({in_block})") for name in totals}
-        overall = {name: F.expr(f"`_before_{name}` + coalesce(`{name}`, 0)") for name in totals}
-        joined = blocks.withColumns(within).join(F.broadcast(offsets), "_block")
-        return joined.withColumns(overall).drop(*sums.columns)
+        running = {}
+        for name, column in totals.items():
+            earlier = _lookup(accumulate((row[name] for row in per_block), initial=0), "_block")
+            running[name] = F.expr(f"{earlier} + coalesce(sum(`{column}`) OVER ({in_block}), 0)")
+        return self.rows.selectExpr("*", f"{block} AS _block").withColumns(running).drop("_block")
+
+
+def _lookup(numbers: Iterable[int | float], index: str) -> str:
+    """SQL for one of a short list of numbers, by an index from 0."""
+    literals = (f"double('{n}')" if isinstance(n, float) else str(n) for n in numbers)
+    return f"get(array({', '.join(literals)}), int({index}))"
 
 
 def order_rows(
@@ -68,20 +70,19 @@ def order_rows(
     """Number all rows from 1, with one range shuffle.
 
     Spark samples range boundaries anew each time a plan runs, so the sorted ranges are stored
-    before their sizes are read. The offsets table has one row per shuffle partition.
+    before their sizes are read. One size per shuffle partition is collected.
     """
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     serials = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
     stored = materialize(ranges.selectExpr("*", *serials))
     extents = sorted(stored.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    shifts, size = [], 0
+    shifts, size = {0: 0}, 0
     for number, first_serial, rows in extents:
-        shifts.append((number, size + 1 - first_serial))
+        shifts[number] = size + 1 - first_serial
         size += rows
-    offsets = local_table(frame.sparkSession, shifts, {"_range": "int", "_shift": "bigint"})
-    numbered = stored.join(F.broadcast(offsets), "_range")
-    numbered = numbered.selectExpr("*", f"_serial + _shift AS `{position}`")
-    return OrderedRows(numbered.drop("_range", "_serial", "_shift"), position, size)
+    shift = _lookup((shifts.get(number, 0) for number in range(max(shifts) + 1)), "_range")
+    numbered = stored.selectExpr("* EXCEPT (_range, _serial)", f"_serial + {shift} AS `{position}`")
+    return OrderedRows(numbered, position, size)
 
 
 def with_position_in_group(

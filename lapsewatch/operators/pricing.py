@@ -17,9 +17,11 @@ from lapsewatch.operators.scoring import (
     with_feature_ranks,
 )
 from lapsewatch.operators.segments import SEGMENTS, SPEND, require_distinct_edges, segment_from_rank
+from lapsewatch.session import task_width
 
 # Up to this many offers are sent to every executor.
 MAX_INLINE_OFFERS = 10_000
+_OFFER_WORTH = f"risk_score * offer.uplift * {SPEND} - offer.unit_cost"
 
 
 class Terms(NamedTuple):
@@ -117,6 +119,26 @@ def complete_policies(terms: DataFrame) -> DataFrame:
     return terms.join(incomplete_policies(terms), "policy_name", "left_anti")
 
 
+def _best_of_menu(segmented: DataFrame, offers: DataFrame) -> DataFrame:
+    menus = offers.groupBy("value_segment").agg(F.expr("sort_array(collect_list(offer)) AS menu"))
+    priced = segmented.join(F.broadcast(menus), "value_segment", "left").withColumn(
+        "worths", F.expr(f"transform(menu, offer -> {_OFFER_WORTH})")
+    )
+    first_best = "get(menu, int(array_position(worths, worth)) - 1) AS offer"
+    return priced.selectExpr("*", "array_max(worths) AS worth", first_best)
+
+
+def _best_of_join(segmented: DataFrame, offers: DataFrame) -> DataFrame:
+    """There are only three segments, so the join is salted to spread it over all tasks."""
+    n_salts = task_width(segmented.sparkSession)
+    salted = segmented.withColumn("salt", F.expr(f"pmod(hash(customer_id), {n_salts})"))
+    copies = offers.withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
+    candidates = salted.join(copies, ["value_segment", "salt"], "left")
+    least_loss = F.expr(f"min(struct(-({_OFFER_WORTH}) AS loss, offer)) AS best")
+    chosen = candidates.groupBy("customer_id", "value_segment", "salt").agg(least_loss)
+    return chosen.selectExpr("*", "-best.loss AS worth", "best.offer")
+
+
 def best_offers(segmented: DataFrame, terms: DataFrame) -> DataFrame:
     """The most valuable offer for each customer's segment; none if no offer is worth above 0.
 
@@ -124,20 +146,12 @@ def best_offers(segmented: DataFrame, terms: DataFrame) -> DataFrame:
     which takes no shuffle; a long one is joined to the customers.
     """
     offers = terms.selectExpr("value_segment", "struct(policy_name, unit_cost, uplift) AS offer")
-    loss = f"offer.unit_cost - risk_score * offer.uplift * {SPEND}"
-    choice = f"struct({loss} AS loss, offer.policy_name, offer.unit_cost)"
-    if collect_at_most(offers, MAX_INLINE_OFFERS) is None:
-        candidates = segmented.join(offers, "value_segment", "left")
-        best = F.expr(f"min({choice}) AS best")
-        chosen = candidates.groupBy("customer_id", "value_segment").agg(best)
-    else:
-        menus = offers.groupBy("value_segment").agg(F.collect_list("offer").alias("menu"))
-        best = f"array_min(transform(menu, offer -> {choice})) AS best"
-        chosen = segmented.join(F.broadcast(menus), "value_segment", "left").selectExpr("*", best)
+    is_short = collect_at_most(offers, MAX_INLINE_OFFERS) is not None
+    chosen = _best_of_menu(segmented, offers) if is_short else _best_of_join(segmented, offers)
     return chosen.selectExpr(
         "customer_id",
         "value_segment",
-        "if(best.loss < 0, best.policy_name, NULL) AS policy_name",
-        "if(best.loss < 0, best.unit_cost, 0D) AS unit_cost",
-        "if(best.loss < 0, -best.loss, 0D) AS expected_value",
+        "if(worth > 0, offer.policy_name, NULL) AS policy_name",
+        "if(worth > 0, offer.unit_cost, 0D) AS unit_cost",
+        "if(worth > 0, worth, 0D) AS expected_value",
     )

@@ -33,11 +33,15 @@ def latest_country(lines: DataFrame) -> DataFrame:
 
 
 def country_lists(
-    lines: DataFrame, today: date | None, k: int = 100, windows: Windows = Windows()
+    lines: DataFrame,
+    today: date | None,
+    k: int = 100,
+    windows: Windows = Windows(),
+    weights: RuleWeights = RuleWeights(),
 ) -> DataFrame:
     """Each country's `k` riskiest customers, by scores taken over all countries together."""
     recent = lookback_lines(lines, today, windows) if today else lines
-    scores = score_as_of(lines, today, windows).select("customer_id", "risk_score")
+    scores = score_as_of(lines, today, windows, weights).select("customer_id", "risk_score")
     located = scores.join(latest_country(recent), "customer_id")
     return top_k(located, highest_first(), k, by=["country"]).selectExpr(
         "customer_id", "country", "int(position) AS country_position", "risk_score"

@@ -1,18 +1,20 @@
-"""Jobs that price retention campaigns on a stored snapshot."""
+"""Jobs that choose and price retention campaigns."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from lapsewatch.concurrency import concurrently
 from lapsewatch.models.features import split_by_order_value
 from lapsewatch.models.logistic import fit_churn_model
-from lapsewatch.operators import campaign, pricing
+from lapsewatch.operators import campaign, pricing, targeting
 from lapsewatch.operators.ordering import preview
-from lapsewatch.operators.scoring import RuleWeights, with_risk_score
+from lapsewatch.operators.scoring import RuleWeights, riskiest, with_risk_score
+from lapsewatch.operators.snapshot import Windows, coverage
 from lapsewatch.plans.result import JobResult, finished
 from lapsewatch.schemas import LABEL
-from lapsewatch.sources.tables import read_policy_terms, read_snapshot
+from lapsewatch.sources.tables import read_policy_terms, read_processed_lines, read_snapshot
 
 _REJECTIONS_SHOWN = 100
 
@@ -32,6 +34,24 @@ def price_campaign(
     return finished("price", campaign.value_curves(priced, policies, ks), report, priced=priced)
 
 
+def list_targets(
+    spark: SparkSession,
+    source: str,
+    k: int,
+    per_country: bool = False,
+    windows: Windows = Windows(),
+    weights: RuleWeights = RuleWeights(),
+) -> JobResult:
+    """The `k` customers most at risk on the last day of sale, overall or in each country."""
+    lines = read_processed_lines(spark, source)
+    today = coverage(lines).last_day
+    if per_country:
+        table = targeting.country_lists(lines, today, k, windows, weights)
+    else:
+        table = riskiest(targeting.score_as_of(lines, today, windows, weights), k)
+    return finished("targets", table, {"reference_date": today, "weights": asdict(weights)})
+
+
 def compare_policies(spark: SparkSession, location: str, terms_location: str) -> JobResult:
     """Curves for every complete policy in a table of terms. The others are the side table
     `rejected`, and the report names the first of them with the segments that they lack."""

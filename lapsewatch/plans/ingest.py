@@ -71,11 +71,11 @@ def process_workbooks(
     files = workbooks.read_workbook_files(spark, root, [*map(zones.workbooks.folder, dates)])
     parsed = _parse_once(files)
     raw = workbooks.invoice_lines(parsed).selectExpr(*RAW_LINES)
-    set_aside = zones.quarantine("workbooks")
+    deliveries, set_aside = count_deliveries(raw, dates), zones.quarantine("workbooks")
     done = concurrently(
         spark,
         {
-            "lines": lambda: publish_valid_lines(raw, root, count_deliveries(raw, dates)),
+            "lines": lambda: publish_valid_lines(raw, root, deliveries, regroup=True),
             "rejected": lambda: set_aside.publish(workbooks.rejected_files(parsed), dates),
             "files": lambda: _counts(workbooks.audit(parsed), "status"),
         },

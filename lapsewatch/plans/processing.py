@@ -15,7 +15,7 @@ from lapsewatch.plans.result import JobResult, finished
 from lapsewatch.schemas import PROCESSED_LINES, RAW_LINES, require_columns
 from lapsewatch.sources.nanosecond import read_nanosecond_parquet
 from lapsewatch.sources.progress import Progress
-from lapsewatch.sources.zones import Zones, is_delivered_on
+from lapsewatch.sources.zones import Zones, grouped_by_delivery, is_delivered_on
 
 _COUNTS = ("rows_in", "rows_out", "rows_quarantined")
 DeliveryCounts = dict[date, dict[str, int]]
@@ -64,10 +64,16 @@ def screen_lines(raw: DataFrame, root: str) -> JobResult:
     return finished("screen", cleaning.clean(raw), report, quarantined=quarantined)
 
 
-def publish_valid_lines(raw: DataFrame, root: str, deliveries: DeliveryCounts) -> JobResult:
-    """Clean some counted deliveries of `raw` and replace their folders in the processed zone."""
+def publish_valid_lines(
+    raw: DataFrame, root: str, deliveries: DeliveryCounts, regroup: bool = False
+) -> JobResult:
+    """Clean some counted deliveries of `raw` and replace their folders in the processed zone.
+
+    Say `regroup` if every task holds lines of every date, which would give many small files.
+    """
     zones, dates = Zones(raw.sparkSession, root), list(deliveries)
     valid = cleaning.clean(raw.where(is_delivered_on(dates)))
+    valid = grouped_by_delivery(valid) if regroup else valid
     stored = concurrently(
         zones.spark,
         {

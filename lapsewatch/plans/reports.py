@@ -1,9 +1,10 @@
-"""Read-only jobs that describe the raw lines and a stored snapshot."""
+"""Read-only jobs that describe the raw lines and stored snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.concurrency import concurrently
 from lapsewatch.operators import profiling
+from lapsewatch.operators.drift import feature_drift
 from lapsewatch.operators.evaluation import label_balance, lift_at_k
 from lapsewatch.operators.ordering import preview
 from lapsewatch.operators.sampling import SEED, sample_values
@@ -71,3 +72,11 @@ def explore_snapshot(spark: SparkSession, location: str) -> JobResult:
     )
     table = report.pop("table")
     return finished("explore", table, {"column_types": dict(snapshot.dtypes), **report})
+
+
+def compare_snapshots(spark: SparkSession, baseline: str, current: str) -> JobResult:
+    """How far each feature has shifted between two snapshots. The report names those that have."""
+    both = (read_snapshot(spark, location) for location in (baseline, current))
+    shifts = materialize(feature_drift(*both, FEATURES))
+    shifted = dict(shifts.where("shift != 'none'").select("feature", "shift").collect())
+    return finished("drift", shifts, {"shifted": shifted})

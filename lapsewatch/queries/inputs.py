@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.schemas import conform
+from lapsewatch.schemas import WORKBOOKS, conform
 from lapsewatch.sources import tables
 
-_WORKBOOKS = {"file_path": "string", "dt": "date", "file_bytes": "binary"}
-
 
 def location(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -19,7 +17,7 @@ def snapshot_location(data_dir: str) -> str:
 def workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded spreadsheet files, one row each."""
     path = location(data_dir, "workbooks")
-    return conform(spark.read.parquet(path), _WORKBOOKS, path)
+    return conform(spark.read.parquet(path), WORKBOOKS, path)
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.queries import inputs
-from lapsewatch.session import task_width
 from lapsewatch.sources import workbooks
 
 
 def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoding costs far more than moving the bytes, so files are spread evenly over the tasks."""
-    files = inputs.workbooks(spark, data_dir)
-    return workbooks.decode(files.repartition(task_width(spark), "file_path"))
+    return workbooks.decode(inputs.workbooks(spark, data_dir))
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:

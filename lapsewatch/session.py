@@ -8,8 +8,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Most workbooks are a few kilobytes. At the default of 4 MB a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "1m",
+    # A task that writes a few dated folders keeps their files open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     # The lapse stream keeps state for every customer, which must not live on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -18,6 +18,7 @@ from lapsewatch.bounded import local_table
 from lapsewatch.functions.dates import iso_timestamp, serial_timestamp
 from lapsewatch.functions.numerals import decimal_number, whole_number
 from lapsewatch.schemas import HEADERS
+from lapsewatch.session import task_width
 from lapsewatch.sources import xlsx
 from lapsewatch.sources.files import Files
 
@@ -75,10 +76,15 @@ def read_workbook_files(
 
 
 def decode(files: DataFrame, missing_markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
-    """The non-blank rows of each file's first sheet. A damaged file never fails the job."""
+    """The non-blank rows of each file's first sheet. A damaged file never fails the job.
+
+    Decoding costs far more than moving the bytes, so the files are first spread evenly: a file
+    scan would put the largest ones into the same task.
+    """
     unpack = partial(xlsx.decode_files, missing_markers=frozenset(missing_markers))
     sources = files.select("file_path", "dt", "file_bytes")
-    return sources.mapInArrow(unpack, from_arrow_schema(xlsx.SHEET_ROWS))
+    spread = sources.repartition(task_width(files.sparkSession), "file_path")
+    return spread.mapInArrow(unpack, from_arrow_schema(xlsx.SHEET_ROWS))
 
 
 def audit(sheet_rows: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def is_delivered_on(dates: Iterable[date]) -> Column:
     return F.expr(f"dt IS NOT NULL AND dt IN ({listed})" if listed else "false")
 
 
+def grouped_by_delivery(frame: DataFrame) -> DataFrame:
+    """Bring each date's rows together for writing. Spark splits a large date over many tasks."""
+    return frame.hint("rebalance", "dt")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A Parquet table with one folder per value of a date column."""
@@ -42,12 +47,12 @@ class Dataset:
         self, dates: Sequence[date] | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """All folders, or only those of `dates`; the others are then not even listed."""
-        reader = self.spark.read.option("basePath", self.path)
-        reader = reader.schema(schema) if schema else reader
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
         if dates is None:
-            stored = reader.parquet(self.path)
+            folders = [self.path]
         else:
-            stored = reader.parquet(*map(self.folder, sorted(set(dates) & set(self.dates()))))
+            folders = [self.folder(day) for day in sorted(set(dates) & set(self.dates()))]
+        stored = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
         return stored.selectExpr(*(f"`{name}`" for name in schema.names)) if schema else stored
 
     def publish(self, frame: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lapsewatch.operators import cleaning
 from lapsewatch.schemas import PROCESSED_LINES, ddl
 from lapsewatch.sources import workbooks
+from lapsewatch.sources.zones import grouped_by_delivery
 from lapsewatch.streaming.base import FolderStream
 from lapsewatch.streaming.batch_log import BatchLog
 
@@ -47,7 +48,7 @@ class WorkbookStream(FolderStream):
         arrived = files.union(self._failed_uploads(log))
         parsed = workbooks.parse(workbooks.decode(arrived)).persist()
         try:
-            valid = cleaning.clean(workbooks.invoice_lines(parsed))
+            valid = grouped_by_delivery(cleaning.clean(workbooks.invoice_lines(parsed)))
             lines = valid.withColumn("batch", F.lit(batch_id)).selectExpr(*_STORED_LINES)
             writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("dt", "batch").parquet(self._lines_path)

@@ -4,11 +4,10 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from lapsewatch.schemas import POLICY_TERMS, PROCESSED_LINES, RAW_LINES, SNAPSHOT
+from lapsewatch.schemas import POLICY_TERMS, PROCESSED_LINES, RAW_LINES, SNAPSHOT, WORKBOOKS
 from tests.spreadsheets import HEADER_ROW, sale, workbook
 from tests.support import write_parquet
 
-WORKBOOKS = {"file_path": "string", "dt": "date", "file_bytes": "binary"}
 WHOLESALER = 4_900_000_017
 _FIRST_DAY = datetime(2023, 1, 1)
 _COUNTRIES = ["Veldoria"] * 6 + ["veldoria", " Veldoria", "Åskelund", "Брелавия", "", None]

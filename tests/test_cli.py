@@ -8,7 +8,10 @@ import pytest
 from lapsewatch.cli import main
 from lapsewatch.queries import inputs
 from lapsewatch.queries.catalog import all_queries
+from lapsewatch.schemas import PROCESSED_LINES, SNAPSHOT
+from tests.made_up_shop import customer, purchase
 from tests.spreadsheets import HEADER_ROW, sale, upload, workbook
+from tests.support import write_parquet
 
 
 @pytest.fixture
@@ -33,6 +36,22 @@ def test_from_workbooks_to_a_priced_campaign(spark, run, root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "curve")).collect() == [(1, pytest.approx(13.125))]
 
 
+def test_targets_follow_the_given_weights(spark, run, tmp_path):
+    lines = [purchase(1, "2024-01-01", amount=90.0), purchase(2, "2024-01-09", amount=1.0)]
+    source = write_parquet(tmp_path / "lines.parquet", lines, PROCESSED_LINES)
+    report = run("targets", source, "--top", 1, "--weights", 0, 0, 100, "--output", tmp_path / "k")
+    assert report["reference_date"] == "2024-01-09"
+    assert [row.customer_id for row in spark.read.parquet(str(tmp_path / "k")).collect()] == [2]
+
+
+def test_drift_names_only_the_features_that_moved(run, tmp_path):
+    earlier, later = (
+        write_parquet(tmp_path / name, [customer(n, days + n) for n in range(50)], SNAPSHOT)
+        for name, days in (("earlier", 0), ("later", 100))
+    )
+    assert run("drift", earlier, later) == {"shifted": {"recency_days": "major"}}
+
+
 def test_a_query_runs_by_name(spark, awkward_shop, capsys):
     assert main(["query", "base_rate", awkward_shop], spark) == 0
     assert "|n_customers|" in capsys.readouterr().out

@@ -88,6 +88,10 @@ def test_a_backfill_resumes_without_losing_or_doubling_a_delivery(spark, raw, ro
     assert parquet_files(root) == everything
 
 
+def test_a_backfill_without_deliveries_has_nothing_to_report(raw, root):
+    assert processing.backfill_deliveries(raw.limit(0), root).table.isEmpty()
+
+
 def test_files_that_pandas_wrote_are_imported_to_the_microsecond(spark, tmp_path, root):
     lines = [purchase(1, "2024-03-10 02:30:00.123456"), purchase(2, None)]
     folder = tmp_path / "old" / f"dt={FEBRUARY}"
@@ -143,6 +147,12 @@ def test_a_stopped_merge_leaves_the_old_days_and_a_repeated_one_changes_nothing(
         assert result.table.collect() == [(1, date.fromisoformat(day), 4, 2, 40.0, FEBRUARY)]
 
 
+def test_a_delivery_asked_for_too_early_is_merged_once_it_arrives(spark, root):
+    lines = frame(spark, [purchase(1, "2024-01-09")], PROCESSED_LINES)
+    assert merges.merge_deliveries(lines.limit(0), root, [FEBRUARY]).table.isEmpty()
+    assert merges.merge_deliveries(lines, root, [FEBRUARY]).table.count() == 1
+
+
 def test_an_upsert_takes_whole_rows_and_never_goes_back_in_time(spark, root):
     def snapshot(*rows):
         return frame(spark, rows, SNAPSHOT)

@@ -1,7 +1,9 @@
 """Every query that plain SQL can state gives the rows of its statement."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lapsewatch.queries.catalog import all_queries, statement_of
@@ -9,6 +11,24 @@ from tests.support import assert_matches_sql, plan_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 JOBS = [name for name in STATED if name.endswith("_job")]
+# These build their result around collected figures or a fixed list of rows.
+SHAPED_IN_ADVANCE = [
+    "budget_limited_campaigns",
+    "churn_window_sensitivity",
+    "late_line_restatement",
+    "roc_auc_by_scorer",
+    "rule_lift_at_k",
+    "snapshot_percentiles",
+    "stage_schema_report",
+]
+
+
+@pytest.fixture(scope="module")
+def empty_shop(awkward_shop, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_shop).iterdir():
+        pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -22,3 +42,9 @@ def test_on_awkward_rows(spark, awkward_shop, name):
 def test_on_realistic_rows(spark, sample_shop, name):
     query = STATED[name]
     assert_matches_sql(query(spark, sample_shop), statement_of(query), sample_shop)
+
+
+@pytest.mark.parametrize("name", SHAPED_IN_ADVANCE)
+def test_on_no_rows(spark, empty_shop, name):
+    query = STATED[name]
+    assert_matches_sql(query(spark, empty_shop), statement_of(query), empty_shop)

@@ -1,5 +1,6 @@
 """Workbook ingest. All files, including the damaged ones, are made up for these tests."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from lapsewatch.errors import DataError
 from lapsewatch.plans.ingest import ingest_workbooks, process_workbooks
 from lapsewatch.queries import uploads
+from lapsewatch.schemas import WORKBOOKS
 from lapsewatch.sources.zones import Zones
-from tests.made_up_shop import WORKBOOKS
+from tests import plain_reader
 from tests.spreadsheets import HEADER_ROW, Cell, inline, number, sale, upload, workbook
-from tests.support import bag, parquet_files, write_parquet
+from tests.support import bag, parquet_files, stored, write_parquet
 
 JANUARY, FEBRUARY = date(2024, 1, 3), date(2024, 2, 3)
 NOON = datetime(2024, 1, 1, 12)
@@ -126,6 +128,22 @@ def test_cell_level_views(spark, upload_table):
     ]
 
 
+def test_realistic_workbooks_agree_with_a_plain_reader(spark, sample_shop):
+    lines, cells, n_rows = Counter(), Counter(), {}
+    for path, day, content in stored(sample_shop, "workbooks").itertuples(index=False):
+        rows = plain_reader.first_sheet(content)
+        n_rows[path] = None if rows is None else len(rows)
+        for sheet_row, row in (rows or {}).items():
+            cells.update((header, kind) for header, (kind, _) in row.items())
+            if row.keys() >= set(HEADER_ROW):
+                lines[path, sheet_row, day, *plain_reader.invoice_line(row)] += 1
+    assert bag(uploads.workbook_scan(spark, sample_shop).drop("extra_cells")) == lines
+    census = uploads.cell_type_census(spark, sample_shop).collect()
+    assert {(row.column_name, row.cell_type): row.n for row in census} == cells
+    audit = uploads.workbook_audit(spark, sample_shop).collect()
+    assert {row.file_path: row.n_rows for row in audit} == n_rows
+
+
 def test_processing_publishes_by_date_and_a_rerun_replaces_only_its_own(spark, root):
     sales = [sale(), sale(), sale("C5"), sale(customer=17.5), sale(when=None, customer="1.8e1")]
     upload(root, JANUARY, {"a.xlsx": workbook([HEADER_ROW, *sales]), "b.xlsx": b""})
