@@ -283,9 +283,27 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         command.add_argument("--output", help="also write the whole result to this new folder")
+        command.add_argument(
+            "--side-tables",
+            metavar="FOLDER",
+            help="write further results, such as what was set aside, under this new folder",
+        )
     return parser
 
 
+def _deliver(result: JobResult, args: argparse.Namespace) -> None:
+    table = result.table
+    if args.output:
+        table.write.parquet(args.output)
+        table = table.sparkSession.read.parquet(args.output)
+    if args.side_tables:
+        for name, side_table in result.side_tables.items():
+            side_table.write.parquet(f"{args.side_tables}/{name}")
+    print(json.dumps(result.report, default=str, ensure_ascii=False, indent=2))
+    if args.show:
+        table.show(args.show, truncate=40)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status, which is 1 if its input is unusable."""
     args = _parser().parse_args(argv)
@@ -294,18 +312,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:28}{inspect.getdoc(query)}")
         return 0
 
-    spark = spark or build_session()
     job, _ = _COMMANDS[args.command]
     try:
-        result = job(spark, args)
+        _deliver(job(spark or build_session(), args), args)
     except (ValueError, AnalysisException) as error:
         print(f"lapsewatch {args.command}: {error}", file=sys.stderr)
         return 1
-    table = result.table
-    if args.output:
-        table.write.parquet(args.output)
-        table = spark.read.parquet(args.output)
-    print(json.dumps(result.report, default=str, ensure_ascii=False, indent=2))
-    if args.show:
-        table.show(args.show, truncate=40)
     return 0

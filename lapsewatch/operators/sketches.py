@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.profiling import as_column_values
 from lapsewatch.operators.slots import as_number
 from lapsewatch.operators.snapshot import Windows, coverage
+from lapsewatch.session import task_width
 
 _LANES = 64
 # A quantile sketch of this size errs by about 0.04% of the ranks.
@@ -105,25 +106,17 @@ def _distinct_sketch(column: str) -> Column:
     return F.expr(f"theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS})")
 
 
-def lookback_sizes(lines: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Lines, and estimated distinct customers and invoices, in the lookback of every day.
-
-    Each day is sketched once. The calendar is cut into blocks as long as a lookback, so every
-    lookback is the end of one block plus the start of the next. Running unions from both ends of
-    each block give all of them with three merges per day, however long the lookback is.
-    """
-    span = coverage(lines)
-    n_days = (span.last_day - span.first_day).days + 1 if span.last_day else 0
-    first_day, length = F.lit(span.first_day).cast("date"), windows.lookback_days + 1
+def _merged_days(over: str = "") -> list[Column]:
     merges = {
         "n_lines": "sum(n_lines)",
         "customers": f"theta_union_agg(customers, {_DISTINCT_SKETCH_BITS})",
         "invoices": f"theta_union_agg(invoices, {_DISTINCT_SKETCH_BITS})",
     }
+    return [F.expr(f"{merge} {over} AS {name}") for name, merge in merges.items()]
 
-    def merged(over: str = "") -> list[Column]:
-        return [F.expr(f"{merge} {over} AS {name}") for name, merge in merges.items()]
 
+def _daily_sketches(lines: DataFrame, first_day: Column, n_days: int) -> DataFrame:
+    """Lines and sketches of customers and invoices for every `day` from 0, even a quiet one."""
     day = F.datediff(F.to_date("invoice_date"), first_day).alias("day")
     lanes = _with_lane(lines.where("invoice_date IS NOT NULL")).groupBy(day, "lane")
     sketches = lanes.agg(
@@ -132,17 +125,32 @@ def lookback_sizes(lines: DataFrame, windows: Windows = Windows()) -> DataFrame:
         _distinct_sketch("invoice_no").alias("invoices"),
     )
     calendar = lines.sparkSession.range(n_days).selectExpr("int(id) AS day", "0L AS n_lines")
-    days = sketches.unionByName(calendar, allowMissingColumns=True).groupBy("day").agg(*merged())
-    runs = days.selectExpr("*", "explode(array(1, -1)) AS direction").select(
-        "day",
-        "direction",
-        *merged(f"OVER (PARTITION BY day DIV {length}, direction ORDER BY day * direction)"),
+    every_day = sketches.unionByName(calendar, allowMissingColumns=True)
+    return every_day.groupBy("day").agg(*_merged_days())
+
+
+def lookback_sizes(lines: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Lines, and estimated distinct customers and invoices, in the lookback of every day.
+
+    Each day is sketched once. The calendar is cut into blocks as long as a lookback, so every
+    lookback is the end of one block plus the start of the next. Running unions from both ends of
+    each block give all of them with three merges per day, however long the lookback is.
+    """
+    span = coverage(lines)
+    n_days = (span.last_day - span.first_day).days + 1 if span.last_day else 0
+    first_day, length = F.lit(span.first_day).cast("date"), windows.lookback_days + 1
+    days = _daily_sketches(lines, first_day, n_days).selectExpr(
+        "*", f"day DIV {length} AS block", "explode(array(1, -1)) AS direction"
     )
+    # These rows are few but costly, so Spark must not coalesce them into one task.
+    spread = days.repartition(task_width(lines.sparkSession), "block", "direction")
+    running = _merged_days("OVER (PARTITION BY block, direction ORDER BY day * direction)")
+    runs = spread.select("day", "direction", *running)
     # A run back to a block's first day is the whole block, which the forward run already gives.
     both = runs.where(f"direction = 1 OR day % {length} != 0").withColumn(
         "day", F.expr(f"if(direction = 1, day, day + {length - 1})")
     )
-    lookbacks = both.where(F.col("day") < n_days).groupBy("day").agg(*merged())
+    lookbacks = both.where(F.col("day") < n_days).groupBy("day").agg(*_merged_days())
     return lookbacks.select(
         F.date_add(first_day, "day").alias("reference_date"),
         "n_lines",

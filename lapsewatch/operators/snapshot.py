@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.bounded import local_table
 from lapsewatch.errors import DataError
 from lapsewatch.functions.money import amount_from_parts, amount_parts
 from lapsewatch.schemas import LABEL, SNAPSHOT
@@ -125,19 +126,37 @@ def _summarise(purchases: DataFrame, windows: Windows) -> DataFrame:
     return active.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in SNAPSHOT))
 
 
+def _with_reference_dates(
+    purchases: DataFrame, references: Sequence[date], windows: Windows
+) -> DataFrame:
+    """Repeat each purchase under the reference dates whose windows hold it.
+
+    The calendar is cut into blocks as long as both windows, and a purchase meets only the dates
+    that reach its block. A long history, or one stray old date, thus adds no work per line.
+    """
+    length = windows.lookback_days + windows.horizon_days + 1
+    reached = {
+        (day.toordinal() // length, reference)
+        for reference in references
+        for day in (windows.first_day(reference), windows.last_day(reference))
+    }
+    columns = {"block": "bigint", "reference_date": "date"}
+    blocks = F.broadcast(local_table(purchases.sparkSession, sorted(reached), columns))
+    block = F.expr(f"(unix_date(order_date) + {date(1970, 1, 1).toordinal()}) DIV {length}")
+    offset = F.datediff("order_date", "reference_date")
+    near = purchases.withColumn("block", block).join(blocks, "block")
+    return near.where(offset.between(-windows.lookback_days, windows.horizon_days))
+
+
 def build_snapshots(
     lines: DataFrame, references: Sequence[date], windows: Windows = Windows()
 ) -> DataFrame:
     """One labelled row per reference date and customer who bought in that date's lookback."""
     first, last = windows.first_day(min(references)), windows.last_day(max(references))
     purchases = as_purchases(sold_between(lines, first, last))
-    listed = [f"DATE '{reference}'" for reference in sorted(set(references))]
-    each_date = listed[0] if len(listed) == 1 else f"explode(array({', '.join(listed)}))"
-    dated = purchases.selectExpr("*", f"{each_date} AS reference_date").where(
-        f"datediff(order_date, reference_date)"
-        f" BETWEEN {-windows.lookback_days} AND {windows.horizon_days}"
-    )
-    return _summarise(dated, windows)
+    if len(references) == 1:
+        return _summarise(purchases.withColumn("reference_date", F.lit(references[0])), windows)
+    return _summarise(_with_reference_dates(purchases, references, windows), windows)
 
 
 def build_snapshot(

@@ -53,7 +53,7 @@ class _Stages:
         described = json.dumps(self._inputs, default=str).encode()
         version = hashlib.sha256(described).hexdigest()[:12]
         unit = f"{stage}-{version}"
-        if unit in self._progress.finished():
+        if self._progress.is_finished(unit):
             self.skipped.append(stage)
         else:
             self._progress.finish(unit, build(version))

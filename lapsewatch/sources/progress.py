@@ -17,6 +17,9 @@ class Progress:
     def finished(self) -> list[str]:
         return [name.removesuffix(".json") for name in self._files.names(self._folder)]
 
+    def is_finished(self, unit: str) -> bool:
+        return self._files.exists(f"{self._folder}/{unit}.json")
+
     def facts(self, unit: str) -> dict[str, Any]:
         return self._files.read_record(f"{self._folder}/{unit}.json")
 

@@ -6,6 +6,7 @@ written last. Nothing is ever deleted here; `superseded_folders` lists what rete
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from typing import Any
 
@@ -16,6 +17,22 @@ from lapsewatch.sources.files import Files
 from lapsewatch.sources.progress import Progress
 
 
+def _label(version: int) -> str:
+    return f"{version:010d}"
+
+
+def _latest_version(versions: Progress) -> int:
+    """Versions count from 1 without gaps, so a few probes replace a listing of a stream's life."""
+
+    def is_absent(version: int) -> bool:
+        return not versions.is_finished(_label(version))
+
+    bound = 1
+    while not is_absent(bound):
+        bound *= 2
+    return bisect_left(range(1, bound), True, key=is_absent)
+
+
 class VersionedTable:
     """The table as it stood when this object was made, or last wrote to it.
 
@@ -27,9 +44,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self._spark, self._path, self._columns = spark, path, columns
         self._versions = Progress(spark, f"{path}/versions")
-        finished = self._versions.finished()
-        current = self._versions.facts(finished[-1]) if finished else {}
-        self.version: int = current.get("version", 0)
+        self.version = _latest_version(self._versions)
+        current = self._versions.facts(_label(self.version)) if self.version else {}
         self.parts: dict[str, str] = current.get("parts", {})
         self.notes: dict[str, Any] = current.get("notes", {})
 
@@ -66,7 +82,7 @@ class VersionedTable:
         ]
 
     def _new_folder(self) -> str:
-        return f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{_label(self.version + 1)}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, frame: DataFrame) -> str:
         folder = self._new_folder()
@@ -75,6 +91,5 @@ class VersionedTable:
 
     def _commit(self, parts: dict[str, str], notes: dict[str, Any]) -> None:
         version, notes = self.version + 1, self.notes | notes
-        record = {"version": version, "parts": parts, "notes": notes}
-        self._versions.finish(f"{version:010d}", record)
+        self._versions.finish(_label(version), {"parts": parts, "notes": notes})
         self.version, self.parts, self.notes = version, parts, notes

@@ -36,6 +36,13 @@ def test_from_workbooks_to_a_priced_campaign(spark, run, root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "curve")).collect() == [(1, pytest.approx(13.125))]
 
 
+def test_files_that_were_set_aside_can_be_stored(spark, run, root, tmp_path):
+    upload(root, date(2024, 2, 3), {"empty.xlsx": b""})
+    assert run("ingest", root, "--side-tables", tmp_path / "side")["files"] == {"unreadable": 1}
+    (rejected,) = spark.read.parquet(str(tmp_path / "side" / "rejected_files")).collect()
+    assert "not a zip file" in rejected.reason
+
+
 def test_targets_follow_the_given_weights(spark, run, tmp_path):
     lines = [purchase(1, "2024-01-01", amount=90.0), purchase(2, "2024-01-09", amount=1.0)]
     source = write_parquet(tmp_path / "lines.parquet", lines, PROCESSED_LINES)

@@ -16,6 +16,7 @@ from lapsewatch.queries.campaigns import (
     RAW_TO_CAMPAIGN_JOB_SQL,
     best_offer_per_customer,
 )
+from lapsewatch.queries.snapshots import SNAPSHOT_BACKFILL_SQL, snapshot_backfill
 from lapsewatch.schemas import HEADERS, PROCESSED_LINES, RAW_LINES, SNAPSHOT
 from lapsewatch.sources.tables import read_snapshot
 from lapsewatch.sources.versioned import VersionedTable
@@ -133,6 +134,13 @@ def test_rebuilding_one_past_snapshot_leaves_the_others_untouched(spark, awkward
     assert {Path(file).parent.name for file in before ^ parquet_files(root)} == {f"ref={dates[1]}"}
 
 
+def test_history_with_a_stray_old_date(spark, tmp_path):
+    days = ("1970-01-01", "1999-12-31", "2023-06-01", "2023-11-02", "2024-01-01")
+    lines = [purchase(number % 2, day) for number, day in enumerate(days)]
+    write_parquet(tmp_path / "processed_lines.parquet", lines, PROCESSED_LINES)
+    assert_matches_sql(snapshot_backfill(spark, tmp_path), SNAPSHOT_BACKFILL_SQL, tmp_path)
+
+
 def test_a_stopped_merge_leaves_the_old_days_and_a_repeated_one_changes_nothing(spark, root):
     day = "2023-12-24"
     late = [purchase(1, day, "7"), purchase(1, day, "8"), purchase(1, day, None), purchase(2, None)]
@@ -173,6 +181,13 @@ def test_an_upsert_takes_whole_rows_and_never_goes_back_in_time(spark, root):
     assert result.report == {"inserted": 1, "updated": 1, "kept": 2, "version": 2}
 
 
+def test_a_table_opens_at_its_latest_version(spark, root):
+    for version in range(7):
+        table = VersionedTable(spark, root, {"id": "bigint"})
+        assert table.version == len(table.parts) == version
+        table.add_part(str(version), spark.range(1, numPartitions=1))
+
+
 def test_of_two_writers_of_one_version_the_second_fails(spark, root):
     first, second = (VersionedTable(spark, root, {"id": "bigint"}) for _ in range(2))
     first.replace(spark.range(1))
