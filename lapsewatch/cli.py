@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 
 from lapsewatch.errors import InputError
 from lapsewatch.operators.campaign import CAPACITIES
-from lapsewatch.operators.evaluation import backtest_rule
 from lapsewatch.operators.pricing import STANDARD_POLICIES, Policies, Terms
+from lapsewatch.operators.rule_checks import backtest_rule
 from lapsewatch.operators.scoring import RuleWeights
 from lapsewatch.operators.snapshot import Windows
 from lapsewatch.plans import (
@@ -80,7 +80,17 @@ _ARGUMENTS = {
     "--top": {"type": int, "default": 100, "metavar": "K", "help": "length of a target list"},
     "--per-country": {"action": "store_true", "help": "give each country its own list"},
     "--every": {"help": "keep running, at an interval such as '1 minute'"},
+    "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to print"},
+    "--output": {"metavar": "FOLDER", "help": "also write the whole result to this new folder"},
+    "--side-tables": {"metavar": "FOLDER", "help": "write further results, such as rejected rows"},
+    "--conf": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("KEY", "VALUE"),
+        "help": "a Spark setting that overrides this program's defaults",
+    },
 }
+_COMMON = ("--show", "--output", "--side-tables", "--conf")
 _WINDOWS = ("--lookback", "--horizon")
 _HOLD_OUT = ("--hold-out", "--seed")
 _PRICING = ("--capacities", "--terms")
@@ -112,7 +122,7 @@ def _policies(args: argparse.Namespace) -> Policies:
 
 @_command("ingest", "folder")
 def _ingest(spark, args):
-    """Load a folder of workbooks as one typed table."""
+    """Load a workbook, or a folder of them, as one typed table."""
     return ingest.ingest_workbooks(spark, args.folder)
 
 
@@ -146,10 +156,10 @@ def _profile(spark, args):
     return reports.profile_raw_lines(spark, args.lines, args.seed)
 
 
-@_command("snapshot", "root", *_WINDOWS, "--source")
+@_command("snapshot", "root", *_WINDOWS, "--source", "--dates")
 def _snapshot(spark, args):
     """Build and publish the latest labelled snapshot."""
-    return snapshots.publish_snapshot(spark, args.root, _windows(args), args.source)
+    return snapshots.publish_snapshot(spark, args.root, _windows(args), args.source, args.dates)
 
 
 @_command("history", "root", *_WINDOWS, "--references", "--source")
@@ -249,10 +259,10 @@ def _scenarios(spark, args):
     return campaigns.compare_policies(spark, args.snapshot, args.policies)
 
 
-@_command("run", "root", "--source", *_WINDOWS, *_PRICING)
+@_command("run", "root", "--source", *_WINDOWS, *_PRICING, "--weights")
 def _run(spark, args):
     """Run every stage from raw lines to priced customers, resuming after a stop."""
-    settings = (_windows(args), _policies(args), args.capacities)
+    settings = (_windows(args), _policies(args), args.capacities, RuleWeights(*args.weights))
     return end_to_end.run_all_stages(spark, args.root, args.source, *settings)
 
 
@@ -279,15 +289,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("queries", help="List the ready-made questions.")
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for argument in arguments:
+        for argument in (*arguments, *_COMMON):
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        command.add_argument("--output", help="also write the whole result to this new folder")
-        command.add_argument(
-            "--side-tables",
-            metavar="FOLDER",
-            help="write further results, such as what was set aside, under this new folder",
-        )
     return parser
 
 
@@ -314,7 +317,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     job, _ = _COMMANDS[args.command]
     try:
-        _deliver(job(spark or build_session(), args), args)
+        _deliver(job(spark or build_session(dict(args.conf or ())), args), args)
     except (ValueError, AnalysisException) as error:
         print(f"lapsewatch {args.command}: {error}", file=sys.stderr)
         return 1

@@ -26,7 +26,9 @@ from lapsewatch.operators.slots import (
     slotting_for_type,
 )
 
-MAX_LISTED_VALUES = 250_000
+# No more slot counts than this are ever collected, or broadcast afterwards.
+MAX_LISTED_SLOTS = 250_000
+# A slot of several values is crowded if it holds more rows than this many even slices would.
 _SLICES_PER_CROWD = 4
 # So few rows are sorted faster than another pass could divide them.
 _MIN_CROWD = 5_000
@@ -123,6 +125,19 @@ def _distributions(
     }
 
 
+def _measure_between_cuts(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str], slices: int, weight: str
+) -> dict[str, Distribution]:
+    """Groups divide the work as well, so many of them get by with fewer cuts each."""
+    while slices:
+        cuts = cuts_at_quantiles(frame, columns, slices)
+        counts = collect_at_most(_slot_counts(frame, cuts, by, weight), MAX_LISTED_SLOTS)
+        if counts is not None:
+            return _distributions(cuts, by, counts)
+        slices //= 4
+    raise ValueError(f"{', '.join(by)} must form a short list of groups")
+
+
 def measure(
     frame: DataFrame,
     columns: Sequence[str],
@@ -142,7 +157,7 @@ def measure(
     else:
         slices, min_crowd = slice_count(frame.sparkSession), _MIN_CROWD
     slottings = {name: slotting_for_type(frame, name, slices) for name in columns}
-    counts = collect_at_most(_slot_counts(frame, slottings, by, weight), MAX_LISTED_VALUES)
+    counts = collect_at_most(_slot_counts(frame, slottings, by, weight), MAX_LISTED_SLOTS)
     tried = {} if counts is None else _distributions(slottings, by, counts)
     found = {
         name: result
@@ -150,6 +165,5 @@ def measure(
         if result.largest_sort() <= max(result.n_values * _SLICES_PER_CROWD / slices, min_crowd)
     }
     if uneven := [name for name in columns if name not in found]:
-        cuts = cuts_at_quantiles(frame, uneven, slices)
-        found |= _distributions(cuts, by, _slot_counts(frame, cuts, by, weight).collect())
+        found |= _measure_between_cuts(frame, uneven, by, slices, weight)
     return {name: found[name] for name in columns}

@@ -1,30 +1,17 @@
 """How well a score finds churners: precision and lift, ROC curves, gains and reliability."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.distribution import measure
 from lapsewatch.operators.ordering import order_rows, top_k, with_capacities, within_capacities
-from lapsewatch.operators.scoring import (
-    RANK_POINTS,
-    RULE_FEATURES,
-    RuleWeights,
-    highest_first,
-    in_risk_order,
-    measure_features,
-    rule_score,
-    with_feature_ranks,
-    with_risk_score,
-)
+from lapsewatch.operators.scoring import highest_first, in_risk_order
 from lapsewatch.operators.segments import churn_by_bin
-from lapsewatch.operators.slots import Slotting, Steps, as_number, slice_count
-from lapsewatch.operators.snapshot import Windows, build_snapshots, coverage
+from lapsewatch.operators.slots import Slotting, as_number
 from lapsewatch.schemas import LABEL
-from lapsewatch.scratch import materialize
 
 # The campaign sizes at which a ranking is judged.
 LIFT_CAPACITIES = (100, 200, 500, 1000)
@@ -87,19 +74,6 @@ def lift_at_k(
     return _lift(top_k(narrow, highest_first(score), max(ks), by), base_rate(narrow, by), ks, by)
 
 
-def backtest_rule(
-    lines: DataFrame,
-    windows: Windows = Windows(),
-    weights: RuleWeights = RuleWeights(),
-    ks: Sequence[int] = LIFT_CAPACITIES,
-) -> DataFrame:
-    """`lift_at_k` per past `reference_date`, each scored from what was sold up to that day."""
-    history = build_snapshots(lines, coverage(lines).past_reference_dates(windows), windows)
-    by = ["reference_date"]
-    stored = materialize(history.select(*by, "customer_id", *RULE_FEATURES, LABEL))
-    return lift_at_k(with_risk_score(stored, weights, by), ks=ks, by=by)
-
-
 def _class_counts() -> list[Column]:
     return [F.expr(f"count_if({LABEL} = 1) AS churned"), F.expr(f"count_if({LABEL} = 0) AS stayed")]
 
@@ -140,11 +114,6 @@ def roc_auc(
     )
 
 
-def rule_score_slots(spark: SparkSession) -> Steps:
-    """Rule scores lie on a lattice from 0 to 1, so even steps bound the distinct ones per slot."""
-    return Steps(1 / slice_count(spark))
-
-
 def auc_by_scorer(
     customers: DataFrame, scores: Mapping[str, Column], slotting: Slotting | None = None
 ) -> DataFrame:
@@ -175,31 +144,6 @@ def compare_scorers(
     return _lift(leaders_by_scorer(customers, scores, max(ks)), rates, ks, ["scorer"])
 
 
-def weight_grid(step: int = 25) -> list[RuleWeights]:
-    """Every way of dividing 100 percent among the three features in multiples of `step`."""
-    return [
-        RuleWeights(recency, frequency, 100 - recency - frequency)
-        for recency in range(0, 101, step)
-        for frequency in range(0, 101 - recency, step)
-    ]
-
-
-def search_weights(customers: DataFrame, grid: Sequence[RuleWeights], k: int = 1000) -> DataFrame:
-    """AUC, precision and lift of the rule under each set of weights. Features are ranked once."""
-    ranked = with_feature_ranks(customers, measure_features(customers))
-    ranked = materialize(ranked.select("customer_id", LABEL, *RANK_POINTS))
-    scores = {"/".join(map(str, astuple(weights))): rule_score(weights) for weights in grid}
-    quality = compare_scorers(ranked, scores, [k], rule_score_slots(customers.sparkSession))
-    return quality.selectExpr(
-        "int(split_part(scorer, '/', 1)) AS recency_weight",
-        "int(split_part(scorer, '/', 2)) AS frequency_weight",
-        "int(split_part(scorer, '/', 3)) AS monetary_weight",
-        "auc",
-        f"precision_at_k AS precision_at_{k}",
-        f"lift AS lift_at_{k}",
-    )
-
-
 def roc_curve(scored: DataFrame, score: str = "risk_score") -> DataFrame:
     """Hits and false alarms when everyone at or above a score is targeted, for every score."""
     per_score = scored.groupBy(F.col(score).alias("threshold")).agg(*_class_counts())

@@ -19,7 +19,7 @@ from lapsewatch.operators.pricing import (
     price_customers,
     require_complete,
 )
-from lapsewatch.operators.scoring import in_risk_order
+from lapsewatch.operators.scoring import RuleWeights, in_risk_order
 from lapsewatch.operators.snapshot import Windows
 from lapsewatch.plans.processing import backfill_deliveries
 from lapsewatch.plans.result import JobResult, finished
@@ -61,8 +61,10 @@ class _Stages:
         return self.facts[stage]
 
 
-def _publish_scores(spark: SparkSession, snapshot: Facts, policies: Policies, path: str) -> Facts:
-    priced = price_customers(read_snapshot(spark, snapshot["location"]), policies)
+def _publish_scores(
+    spark: SparkSession, snapshot: Facts, policies: Policies, weights: RuleWeights, path: str
+) -> Facts:
+    priced = price_customers(read_snapshot(spark, snapshot["location"]), policies, weights)
     values = ("value_segment", *(f"ev_{name}" for name in policies))
     ranked = in_risk_order(priced.select(*_FROM_SNAPSHOT, "risk_score", *values))
     write_table(ranked.rows.select(*_FROM_SNAPSHOT, "risk_score", "risk_position", *values), path)
@@ -87,6 +89,7 @@ def run_all_stages(
     windows: Windows = Windows(),
     policies: Policies = STANDARD_POLICIES,
     ks: Sequence[int] = CAPACITIES,
+    weights: RuleWeights = RuleWeights(),
 ) -> JobResult:
     """Publish valid lines, the snapshot, scored customers and the value curves under `root`.
 
@@ -109,16 +112,15 @@ def run_all_stages(
         dated = zones.dataset("campaign", dataset).within(snapshot["dt"], "ref")
         return f"{dated.folder(snapshot['reference_date'])}/run={version}"
 
-    scores = stages.run(
-        "scores",
-        policies,
-        lambda version: _publish_scores(spark, snapshot, policies, folder("customers", version)),
-    )
-    curves = stages.run(
-        "curves",
-        sorted(ks),
-        lambda version: _publish_curves(spark, scores, policies, ks, folder("curves", version)),
-    )
+    def build_scores(version: str) -> Facts:
+        return _publish_scores(spark, snapshot, policies, weights, folder("customers", version))
+
+    scores = stages.run("scores", (policies, weights), build_scores)
+
+    def build_curves(version: str) -> Facts:
+        return _publish_curves(spark, scores, policies, ks, folder("curves", version))
+
+    curves = stages.run("curves", sorted(ks), build_curves)
     return finished(
         "all stages",
         spark.read.parquet(scores["location"]),

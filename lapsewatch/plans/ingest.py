@@ -13,7 +13,7 @@ from lapsewatch.plans.result import JobResult, finished, records
 from lapsewatch.schemas import RAW_LINES
 from lapsewatch.scratch import materialize
 from lapsewatch.sources import workbooks
-from lapsewatch.sources.zones import Zones
+from lapsewatch.sources.zones import Zones, grouped_by_delivery
 
 _IDENTIFIERS = ("invoice_no", "stock_code", "customer_id")
 
@@ -27,7 +27,7 @@ def _parse_once(files: DataFrame) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> JobResult:
-    """Load every workbook under `folder` into one typed table of invoice lines.
+    """Load every workbook under `folder`, or a single one, into one typed table of lines.
 
     Side tables hold the files set aside, the cells whose date or number cannot be read, and the
     lines together with the cells of their extra columns.
@@ -71,12 +71,13 @@ def process_workbooks(
     files = workbooks.read_workbook_files(spark, root, [*map(zones.workbooks.folder, dates)])
     parsed = _parse_once(files)
     raw = workbooks.invoice_lines(parsed).selectExpr(*RAW_LINES)
-    deliveries, set_aside = count_deliveries(raw, dates), zones.quarantine("workbooks")
+    deliveries = count_deliveries(raw, dates)
+    rejected = grouped_by_delivery(workbooks.rejected_files(parsed))
     done = concurrently(
         spark,
         {
             "lines": lambda: publish_valid_lines(raw, root, deliveries, regroup=True),
-            "rejected": lambda: set_aside.publish(workbooks.rejected_files(parsed), dates),
+            "rejected": lambda: zones.quarantine("workbooks").publish(rejected, dates),
             "files": lambda: _counts(workbooks.audit(parsed), "status"),
         },
     )

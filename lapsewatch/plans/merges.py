@@ -49,18 +49,15 @@ def _month() -> Column:
 
 def _day_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """What newly arrived ledger rows add. An invoice counts unless that day already has it."""
-    invoices = arrived.groupBy(*INVOICE_DAY).agg(
-        F.expr("sum(n_lines) AS n_lines"), F.expr("sum(amount) AS amount"), F.expr("max(dt) AS dt")
-    )
-    counted = known.select(*INVOICE_DAY).distinct().withColumn("counted", F.lit(True))
-    return invoices.join(counted, list(INVOICE_DAY), "left").selectExpr(
-        "customer_id",
-        "order_date",
-        "n_lines",
-        "bigint(invoice_no IS NOT NULL AND counted IS NULL) AS n_invoices",
-        "amount",
-        "dt AS last_dt",
+    entries = arrived.unionByName(known.select(*INVOICE_DAY), allowMissingColumns=True)
+    invoices = entries.groupBy(*INVOICE_DAY).agg(
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("sum(amount) AS amount"),
+        F.expr("max(dt) AS last_dt"),
+        F.expr("bool_or(dt IS NULL) AS is_known"),
     )
+    is_new = F.expr("bigint(invoice_no IS NOT NULL AND NOT is_known)")
+    return invoices.where("n_lines > 0").withColumn("n_invoices", is_new).select(*CUSTOMER_DAYS)
 
 
 def _ledger_entries(lines: DataFrame) -> DataFrame:

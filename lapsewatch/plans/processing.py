@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
 from lapsewatch.concurrency import concurrently
-from lapsewatch.errors import DataError
+from lapsewatch.errors import DataError, SchemaError
 from lapsewatch.operators import cleaning
 from lapsewatch.plans.result import JobResult, finished
-from lapsewatch.schemas import PROCESSED_LINES, RAW_LINES, require_columns
+from lapsewatch.schemas import PROCESSED_LINES, RAW_LINES, conform, require_columns
 from lapsewatch.sources.nanosecond import read_nanosecond_parquet
 from lapsewatch.sources.progress import Progress
 from lapsewatch.sources.zones import Zones, grouped_by_delivery, is_delivered_on
@@ -28,6 +28,8 @@ def _totals(deliveries: Iterable[Mapping[str, int]]) -> dict[str, int]:
 
 def _by_delivery(summary: DataFrame) -> dict[date, dict[str, int]]:
     """Collect a table that has one row per ingest date, oldest first."""
+    if (stored_type := dict(summary.dtypes)["dt"]) != "date":
+        raise SchemaError(f"the ingest date dt is {stored_type}, not date")
     rows = summary.collect()
     if any(row.dt is None for row in rows):
         raise DataError("some lines have no ingest date in dt")
@@ -53,7 +55,8 @@ def _quarantine_fractions(raw: DataFrame, zones: Zones, deliveries: DeliveryCoun
     """Only the deliveries that have lines to set aside are read again."""
     affected = [day for day, counts in deliveries.items() if counts["rows_quarantined"]]
     fractional = cleaning.fractional_customer_lines(raw.where(is_delivered_on(affected)))
-    return zones.quarantine("fractional_customers").publish(fractional, list(deliveries))
+    quarantine = zones.quarantine("fractional_customers")
+    return quarantine.publish(grouped_by_delivery(fractional), list(deliveries))
 
 
 def screen_lines(raw: DataFrame, root: str) -> JobResult:
@@ -144,7 +147,8 @@ def import_nanosecond_lines(spark: SparkSession, source: str, root: str) -> JobR
 
     The ingest date may be a column of the files or come from their `dt=` folders.
     """
-    lines = read_nanosecond_parquet(spark, source, PROCESSED_LINES)
+    stored = read_nanosecond_parquet(spark, source, PROCESSED_LINES)
+    lines = conform(stored, PROCESSED_LINES, source)
     dates = delivery_dates(lines)
     imported = Zones(spark, root).transactions.publish(lines, dates)
     report = {"deliveries": dates, "column_types": dict(imported.dtypes)}

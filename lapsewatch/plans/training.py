@@ -1,4 +1,4 @@
-"""Jobs that train, judge and apply churn models.
+"""Jobs that train, evaluate and apply churn models.
 
 Each sets aside the customers without an order value: their number is in the report as
 `n_set_aside`, and their rows are the side table `set_aside`.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models.calibration import with_calibrated_probability
-from lapsewatch.operators import evaluation, ranking, scoring, targeting
+from lapsewatch.operators import evaluation, ranking, rule_checks, scoring, targeting
 from lapsewatch.operators.ordering import order_rows
 from lapsewatch.operators.snapshot import coverage
 from lapsewatch.queries import inputs
@@ -171,7 +171,8 @@ GROUP BY k"""
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of the rule score."""
-    return evaluation.roc_auc(_scored(spark, data_dir), slotting=evaluation.rule_score_slots(spark))
+    slotting = rule_checks.rule_score_slots(spark)
+    return evaluation.roc_auc(_scored(spark, data_dir), slotting=slotting)
 
 
 ROC_AUC_SQL = f"WITH {sql.scored()} {_auc_sql('points')}"
@@ -232,7 +233,7 @@ FROM running JOIN range(1, 101) steps(step) ON k = (step * n_customers + 99) //
 def rule_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rule ranks churners under each set of weights in steps of 25 percent."""
     snapshot = inputs.customer_features(spark, data_dir)
-    return evaluation.search_weights(snapshot, evaluation.weight_grid())
+    return rule_checks.search_weights(snapshot, rule_checks.weight_grid())
 
 
 def _weighted_rule_sql(weights: scoring.RuleWeights) -> str:
@@ -247,7 +248,7 @@ def _weighted_rule_sql(weights: scoring.RuleWeights) -> str:
 
 
 RULE_WEIGHT_SEARCH_SQL = f"WITH {sql.scored()}" + sql.union_all(
-    map(_weighted_rule_sql, evaluation.weight_grid())
+    map(_weighted_rule_sql, rule_checks.weight_grid())
 )
 
 
@@ -272,7 +273,7 @@ def rule_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rule's precision and lift hold up over a series of past reference dates."""
-    lifts = evaluation.backtest_rule(inputs.processed_lines(spark, data_dir))
+    lifts = rule_checks.backtest_rule(inputs.processed_lines(spark, data_dir))
     return lifts.select("reference_date", "k", "n_customers", "base_rate", "precision_at_k", "lift")
 
 

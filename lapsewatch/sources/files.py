@@ -22,6 +22,10 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.exists(location) and system.getFileStatus(location).isFile()
+
     def qualified(self, path: str) -> str:
         """The absolute form of `path` with its scheme, as Spark's file sources spell it."""
         system, location = self._resolve(path)

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import nanosecond_timestamp
-from lapsewatch.schemas import Columns, conform
-from lapsewatch.sources.tables import with_column_names
+from lapsewatch.schemas import Columns, with_column_names
 
 
 def read_nanosecond_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read and check a table whose declared dates and times may be stored in nanoseconds.
+    """Read a table whose declared dates and times may be stored in nanoseconds.
 
     The footers of all files are merged on the executors, so a folder that mixes time units
     fails instead of being misread. That takes a setting, which stays in a session of its own.
@@ -23,4 +22,4 @@ def read_nanosecond_parquet(spark: SparkSession, path: str, columns: Columns) ->
         for name, data_type in stored.dtypes
         if data_type == "bigint" and columns.get(name) in ("timestamp_ntz", "date")
     }
-    return conform(stored.withColumns(converted), columns, path)
+    return stored.withColumns(converted)

@@ -2,36 +2,43 @@
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.schemas import (
-    HEADERS,
     POLICY_TERMS,
     PROCESSED_LINES,
     RAW_LINES,
     SNAPSHOT,
+    Columns,
     conform,
     require_columns,
+    with_column_names,
 )
+from lapsewatch.sources.nanosecond import read_nanosecond_parquet
 
 _WINDOW_SUFFIX = re.compile(r"_\d+d$")
 
 
-def with_column_names(frame: DataFrame) -> DataFrame:
-    """Accept tables that still use the workbook headers, such as `CustomerID`, as names."""
-    renames = {header: name for header, name in HEADERS.items() if header in frame.columns}
-    return frame.withColumnsRenamed(renames) if renames else frame
+def _read(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """A table under the standard column names, even if pandas stored its times in nanoseconds."""
+    try:
+        return with_column_names(spark.read.parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
+            raise
+    return read_nanosecond_parquet(spark, path, columns)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines keep their stored types: finding out what is in them is the job of cleaning."""
-    lines = with_column_names(spark.read.parquet(path))
+    """Invoice columns keep their stored types: finding out what is in them is left to cleaning."""
+    lines = _read(spark, path, RAW_LINES)
     require_columns(lines, RAW_LINES, path)
-    return lines
+    return conform(lines, {"dt": "date"}, path)
 
 
 def read_processed_lines(spark: SparkSession, path: str) -> DataFrame:
-    return conform(with_column_names(spark.read.parquet(path)), PROCESSED_LINES, path)
+    return conform(_read(spark, path, PROCESSED_LINES), PROCESSED_LINES, path)
 
 
 def read_policy_terms(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +50,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
     `lookback_days` and `horizon_days` tell the true windows.
     """
-    stored = with_column_names(spark.read.parquet(path))
+    stored = _read(spark, path, SNAPSHOT)
     standard = {_WINDOW_SUFFIX.sub("_", name): name for name in SNAPSHOT}
     renames = {name: standard.get(_WINDOW_SUFFIX.sub("_", name), name) for name in stored.columns}
     needed = {old: new for old, new in renames.items() if new not in stored.columns}

@@ -5,6 +5,7 @@ types their cells. The other functions are views of those rows. Decoding is the
 job that needs several views stores the parsed rows first.
 """
 
+import posixpath
 from collections.abc import Collection, Sequence
 from functools import partial
 from urllib.parse import unquote, urlsplit
@@ -36,11 +37,14 @@ _IS_LINE = " AND ".join(["sheet_row > 1", *(f"array_contains(headers, '{h}')" fo
 _TYPED_COLUMNS = ("quantity", "invoice_date", "unit_price")
 
 
-def _named(files: DataFrame, file_path: Column, file_bytes: Column) -> DataFrame:
-    folder_date = F.regexp_extract(file_path, r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+def _folder_date(path: Column) -> Column:
+    return F.regexp_extract(path, r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+
+
+def _named(files: DataFrame, base: str, file_path: Column, file_bytes: Column) -> DataFrame:
     return files.select(
         file_path.alias("file_path"),
-        folder_date.try_cast("date").alias("dt"),
+        F.coalesce(_folder_date(file_path), _folder_date(F.lit(f"{base}/"))).alias("dt"),
         file_bytes.alias("file_bytes"),
     )
 
@@ -48,7 +52,7 @@ def _named(files: DataFrame, file_path: Column, file_bytes: Column) -> DataFrame
 def as_workbook_files(binary_files: DataFrame, base: str) -> DataFrame:
     """Name the rows of a `binaryFile` scan by their path under `base` and their `dt=` folder."""
     start = len(Files(binary_files.sparkSession).qualified(base).rstrip("/")) + 2
-    return _named(binary_files, F.expr(f"substring(path, {start})"), F.col("content"))
+    return _named(binary_files, base, F.expr(f"substring(path, {start})"), F.col("content"))
 
 
 def scan_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -58,19 +62,23 @@ def scan_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 def empty_files(scan: DataFrame, base: str) -> DataFrame:
     """Spark lists files of no bytes but gives no row for them. They are failed uploads, and
-    must be reported like any other unreadable file."""
+    must be reported like any other unreadable file. Their names come from the listing that the
+    scan already holds, so no content is read."""
     spark = scan.sparkSession
     depth = len(urlsplit(Files(spark).qualified(base)).path.rstrip("/").split("/"))
     paths = ([unquote(urlsplit(uri).path).split("/", depth)[-1]] for uri in scan.inputFiles())
     listed = local_table(spark, paths, {"file_path": "string"})
     loaded = as_workbook_files(scan, base).select("file_path")
-    return _named(listed.join(loaded, "file_path", "left_anti"), F.col("file_path"), F.lit(b""))
+    unseen = listed.join(loaded, "file_path", "left_anti")
+    return _named(unseen, base, F.col("file_path"), F.lit(b""))
 
 
 def read_workbook_files(
     spark: SparkSession, base: str, folders: Sequence[str] | None = None
 ) -> DataFrame:
     """`file_path`, `dt` and `file_bytes` of every file under `base`, or in some of its folders."""
+    if Files(spark).is_file(base):
+        base, folders = posixpath.dirname(base) or ".", [base]
     scan = scan_files(spark, [base] if folders is None else folders)
     return as_workbook_files(scan, base).union(empty_files(scan, base))
 

@@ -68,6 +68,8 @@ def test_unusable_raw_lines_are_refused_before_anything_is_written(spark, raw, r
         processing.screen_lines(raw.drop("quantity", "country"), root)
     with pytest.raises(DataError, match="no ingest date"):
         processing.backfill_deliveries(frame(spark, [raw_line(dt=None)], RAW_LINES), root)
+    with pytest.raises(SchemaError, match="dt is string, not date"):
+        processing.account_for_lines(raw.withColumn("dt", raw.dt.cast("string")), root)
     assert not Path(root).exists()
 
 
@@ -104,6 +106,23 @@ def test_files_that_pandas_wrote_are_imported_to_the_microsecond(spark, tmp_path
     assert [row.asDict() for row in imported.orderBy("customer_id").collect()] == lines
 
 
+def test_a_snapshot_that_pandas_wrote_is_read_as_it_is(spark, tmp_path):
+    rows = [customer(1), customer(2, frequency=0)]
+    days = dict.fromkeys(("last_purchase_date", "reference_date"), "datetime64[ns]")
+    table = pd.DataFrame(rows).astype(days).rename(columns={"customer_id": "CustomerID"})
+    table.to_parquet(tmp_path / "old.parquet")
+    found = read_snapshot(spark, str(tmp_path / "old.parquet"))
+    assert [row.asDict() for row in found.collect()] == rows
+
+
+def test_a_snapshot_can_be_built_from_one_full_extract(spark, root):
+    days = ("2023-01-01", "2023-04-01")
+    extracts = [purchase(1, day, dt=dt) for day in days for dt in (JANUARY, FEBRUARY)]
+    Zones(spark, root).transactions.publish(frame(spark, extracts, PROCESSED_LINES))
+    result = snapshots.publish_snapshot(spark, root, dates=[JANUARY])
+    assert (result.report["dt"], result.table.first().monetary_180d) == (JANUARY, 10.0)
+
+
 def test_a_snapshot_of_other_windows_is_stored_under_its_true_names(spark, root):
     lines = [purchase(1, "2024-01-01"), purchase(2, "2024-01-10"), purchase(2, "2024-01-17")]
     Zones(spark, root).transactions.publish(frame(spark, lines, PROCESSED_LINES))

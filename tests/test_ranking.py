@@ -65,7 +65,7 @@ def test_values_crowded_into_a_narrow_range_are_divided_at_their_quantiles(spark
 
 
 def test_integers_with_too_many_values_to_list_are_cut_instead(spark, monkeypatch):
-    monkeypatch.setattr(distribution, "MAX_LISTED_VALUES", 50)
+    monkeypatch.setattr(distribution, "MAX_LISTED_SLOTS", 50)
     table = spark.range(3000).selectExpr("id", "id * id % 1009 AS value")
     assert isinstance(distribution.measure(table, ["value"])["value"].slotting, Cuts)
     assert_pandas_ranks(table)

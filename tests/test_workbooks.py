@@ -85,6 +85,13 @@ def test_ingest_types_every_kind_of_cell_and_accounts_for_every_file(spark, root
     assert min(side["lines_with_extra_cells"], key=lambda row: row[:2]).extra_cells == {"Till": "4"}
 
 
+def test_a_single_workbook_is_loaded_with_the_date_of_its_folder(spark, root):
+    upload(root, JANUARY, FILES)
+    result = ingest_workbooks(spark, f"{root}/raw/invoices/dt={JANUARY}/reordered.xlsx")
+    assert result.report["files"] == {"ok": 1}
+    assert result.table.first()[:3] == ("reordered.xlsx", 2, JANUARY)
+
+
 def test_audit(spark, upload_table):
     audit = uploads.workbook_audit(spark, upload_table).collect()
     assert {row.file_path: row[2:] for row in audit} == {
