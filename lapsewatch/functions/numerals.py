@@ -36,8 +36,10 @@ def whole_number(text: Column) -> Column:
 
     Nearly all texts are just how their number prints, and never reach a regular expression.
     """
+    # An enormous exponent makes even `try_cast` to a decimal fail, so the size is tested first.
+    may_fit = F.abs(text.try_cast("double")) < 1e19
     unusual = F.when(_is_zero(text), 0).when(
-        _ends_before_the_point(text), text.try_cast("decimal(20,0)").try_cast("bigint")
+        may_fit & _ends_before_the_point(text), text.try_cast("decimal(20,0)").try_cast("bigint")
     )
     plain = F.substring_index(text, ".", 1).try_cast("bigint")
     printed = plain.cast("string")

@@ -1,14 +1,30 @@
 """What all streams share: a watched folder, a storage root and a checkpoint under that root."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from lapsewatch.schemas import Columns, ddl
+from lapsewatch.session import task_width
 from lapsewatch.sources.zones import Zones
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """By default Spark looks up each file of a batch in a task of its own, which takes longer than
+    reading a small file."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), task_width(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
 
 class FolderStream(ABC):
     """A job over the files that appear in `landing`. Each file must appear whole, as by a rename.
@@ -48,10 +64,11 @@ class FolderStream(ABC):
 
     def run(self, every: str | None = None) -> None:
         """Like `start`, but wait. If one query fails, the others are stopped too."""
-        queries = self.start(every)
-        try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+        with _listing_in_few_tasks(self.spark):
+            queries = self.start(every)
+            try:
+                while not all([query.awaitTermination(1) for query in queries]):
+                    continue
+            finally:
+                for query in queries:
+                    query.stop()

@@ -35,7 +35,7 @@ WHOLE = {
 FRACTIONS = ["1.5", " -.5 ", "17e-1", "1e-999999999", "17." + "0" * 60 + "1", "9" * 30 + ".5"]
 # Deliberately broken customer numbers, made up for the test.
 JUNK = ["", " ", ".", "guest", "nan", "1,000", "17d", "0x1F", "５", "\t17", "17\n", "1e", "1e30"]
-JUNK += ["9223372036854775808", "K-5", "17.5.0", "17.0.0", None]
+JUNK += ["9223372036854775808", "K-5", "17.5.0", "17.0.0", "1e999999999", "1e2147483647", None]
 NEAR_NUMERALS = st.from_regex(r" ?-?[019]{0,20}\.?[05]{0,4}(e-?[0-2]?[0-9])?", fullmatch=True)
 
 

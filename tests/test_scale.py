@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from lapsewatch.operators import cleaning, ordering
 from lapsewatch.operators.scoring import with_risk_estimate, with_risk_score
 from lapsewatch.operators.snapshot import build_snapshot
 from lapsewatch.queries import inputs
-from lapsewatch.scratch import materialize
+from lapsewatch.scratch import materialize, scratch_folder
 from lapsewatch.sources.zones import Zones, is_delivered_on
 from tests.support import plan_of
 
@@ -63,6 +64,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        scratch_folder(cluster, "table")
+
+
+def test_positions_do_not_change_when_shuffle_output_is_lost(spark):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id", "hash(id) % 3 AS score")
+    ordered = ordering.order_rows(rows, [F.desc("score"), F.asc("id")])
+    running = ordered.with_running_totals({"total": "id"})
+    before = sorted(running.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(running.collect()) == before
+
+
 @pytest.mark.parametrize("limit", [100, 3])
 def test_group_starts_are_broadcast_only_while_they_are_few(spark, monkeypatch, limit):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", limit)

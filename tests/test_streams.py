@@ -56,6 +56,13 @@ def test_each_valid_line_is_appended_once_across_restarts(spark, landing, root):
     assert [row.asDict() for row in stream.quarantined().collect()] == [first[1]]
 
 
+def test_running_a_stream_leaves_the_session_as_it_was(spark, landing, root):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    CleaningStream(spark, landing, root).run()
+    assert (spark.conf.get(setting), spark.streams.active) == (before, [])
+
+
 def test_daily_quality_counts_a_replayed_batch_once(spark, landing, root):
     stream = DailyQualityStream(spark, landing, root)
     deliver(stream, [raw_line(), raw_line(invoice_date=None)], RAW_LINES)
