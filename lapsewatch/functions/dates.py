@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_ISO_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?\z"
+_ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_TIME = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+_ISO_TEXT = rf"\A{_ISO_DATE}(?:[T ]{_ISO_TIME})?\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # Seconds from the epoch to the first and last instants of the years 1 to 9999.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)

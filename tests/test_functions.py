@@ -75,9 +75,9 @@ def test_numeric_identifiers_lose_their_decimal_point(spark):
 
 def test_iso_text_must_be_a_real_zoneless_time(spark):
     texts = ["2024-03-10", "2024-03-10T02:30", "2024-03-10 02:30:15"]
-    texts += ["2024-02-30 10:15:00", "2024-03-10T02:30:00Z", "2024", "to follow"]
+    texts += ["2024-02-30 10:15:00", "2024-03-10T02:30:00Z", "2024", "0000-01-01", "to follow"]
     valid = [datetime(2024, 3, 10), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 15)]
-    assert evaluate(spark, dates.iso_timestamp, texts) == valid + [None] * 4
+    assert evaluate(spark, dates.iso_timestamp, texts) == valid + [None] * 5
 
 
 def test_strict_parsing_takes_a_pattern_and_rejects_junk(spark):
