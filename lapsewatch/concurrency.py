@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,7 @@ def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> d
     """Submit actions together, so that the tail of one job does not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_RUNNING) as pool:
         running = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()
         }
         return {key: future.result() for key, future in running.items()}

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.sources.files import Files
+from lapsewatch.sources.files import Files, TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scoped_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("tables", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,19 +26,61 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder in shared storage that goes when the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     path = f"{_shared_folder(spark)}/lapsewatch-{label}-{uuid.uuid4().hex}"
     return Files(spark).make_temporary_folder(path)
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, uniquely named folder in shared storage that goes when the application ends."""
+    return _new_folder(spark, label).path
+
+
+def _store(frame: DataFrame, owner: list[TemporaryFolder] | None) -> DataFrame:
+    spark = frame.sparkSession
+    folder = _new_folder(spark, "table")
+    if owner is not None:
+        owner.append(folder)
+    path = f"{folder.path}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and continue from the stored copy.
 
     This cuts lineage in front of operators that pass over their input several times. Unlike a
-    cache the copy survives lost executors, and each pass reads only the columns it needs.
+    cache the copy survives lost executors, and each pass reads only the columns it needs. It
+    lasts until the innermost `ScratchScope` ends, or else as long as the application.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, _scoped_tables.get())
+
+
+class ScratchScope:
+    """A block of work whose intermediate storage is given back.
+
+    Tables materialized inside the block are removed when it ends, and Spark drops the shuffle
+    files of each action inside it as soon as that action is over. Whatever leaves the block must
+    have been published, collected or passed through `keep`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._settings = spark.conf
+        self._tables: list[TemporaryFolder] = []
+
+    def __enter__(self) -> Self:
+        self._outer_tables = _scoped_tables.get()
+        self._outer_cleanup = self._settings.get(_SHUFFLE_CLEANUP_SETTING)
+        _scoped_tables.set(self._tables)
+        self._settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        _scoped_tables.set(self._outer_tables)
+        self._settings.set(_SHUFFLE_CLEANUP_SETTING, self._outer_cleanup)
+        for folder in self._tables:
+            folder.remove()
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Materialize a result so that it outlives this block."""
+        return _store(frame, self._outer_tables)

@@ -7,6 +7,22 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder:
+    """A new folder that goes at exit. An existing one is refused, so it is never lost."""
+
+    def __init__(self, system, location):
+        if system.exists(location) or not system.mkdirs(location):
+            raise FileExistsError(f"cannot create a new folder at {location.toString()}")
+        system.deleteOnExit(location)
+        self._system, self._location = system, location
+        self.path: str = system.makeQualified(location).toString()
+
+    def remove(self) -> None:
+        """Give the space back before the application ends."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 class Files:
     """The few file-system calls that jobs need beside Spark's own readers and writers."""
 
@@ -45,13 +61,17 @@ class Files:
         entries = system.listStatusIterator(location)
         return entries.next().getPath().toString() if entries.hasNext() else None
 
-    def make_temporary_folder(self, path: str) -> str:
-        """Create a folder that goes at exit. An existing one is refused, so it is never lost."""
+    def make_temporary_folder(self, path: str) -> TemporaryFolder:
+        return TemporaryFolder(*self._resolve(path))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a file. An existing one is never overwritten."""
         system, location = self._resolve(path)
-        if system.exists(location) or not system.mkdirs(location):
-            raise FileExistsError(f"cannot create a new folder at {path}")
-        system.deleteOnExit(location)
-        return system.makeQualified(location).toString()
+        stream = system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def read_record(self, path: str) -> dict[str, Any]:
         system, location = self._resolve(path)
