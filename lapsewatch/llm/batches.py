@@ -27,6 +27,14 @@ def column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def unused_name(frame: DataFrame, wanted: str) -> str:
+    """A name for a working column that replaces none of the frame's own."""
+    taken = {name.lower() for name in frame.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 class _SentByValue:
     """Unpickles as the wrapped object, bringing along the code of this package that it needs."""
 

@@ -1,10 +1,24 @@
 """Each operator applied to its whole table in a data folder, with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.bounded import local_table
-from lapsewatch.llm import jaccard_join, mixing, quality, suffix_dedup, url_filter
+from lapsewatch.errors import InputError
+from lapsewatch.llm import (
+    jaccard_join,
+    language_id,
+    mixing,
+    neighbours,
+    quality,
+    sentence_pieces,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from lapsewatch.queries.inputs import location
 from lapsewatch.scratch import materialize
 
@@ -15,6 +29,23 @@ URL_RULES = [
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 ]
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 2048
+N_NEIGHBOURS = 20
+QUERY_STRIDE = 20
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise InputError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """A split of the documents that any other system can repeat from their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +75,17 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 """
 
 
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context window."""
+    counter = token_counts.compile_tokenizer(_tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", n_bytes, "text")
+    counted = token_counts.count_tokens(documents, counter).drop("text")
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether rules calibrated per language keep it."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
@@ -60,6 +102,52 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
+def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per row the SentencePiece ids, their number, and whether they decode to the text again."""
+    model = sentence_pieces.load_model(_tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = sentence_pieces.encode(documents.select("doc_id", "text"), model, verify=True)
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
+
+
+def document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document encoded with SentencePiece and decoded again."""
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out quarter."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
+    model = language_id.fit(documents.where("NOT held_out"))
+    identified = language_id.identify(documents.select("doc_id", "held_out", "text"), model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model that never saw the labels of the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, 5))
+    return toxicity.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    held_out = _in_fold(0, 5).alias("held_out")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
+    return toxicity.score(documents, toxicity_model(spark, data_dir)).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of all vectors to every twentieth one, and the recall measured on a sample."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    index = neighbours.build_index(embeddings)
+    effort = neighbours.tune(index, queries, N_NEIGHBOURS)
+    found = neighbours.search(index, queries, N_NEIGHBOURS, effort)
+    return found.withColumn("sample_recall", F.lit(effort.recall))
+
+
 def tempered_mixture(documents: DataFrame) -> DataFrame:
     """As much text as before, with sources weighted by the square root of their bytes."""
     return mixing.mix(documents, mixing.repetition_rates(documents, size=F.octet_length("text")))
