@@ -88,11 +88,13 @@ def order_rows(
 def with_position_in_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column], position: str = "position"
 ) -> DataFrame:
-    """Number the rows of each non-null group from 1. A group may be of any size."""
+    """Number the rows of each group from 1. A group may be of any size, and its key null."""
     numbered = order_rows(frame, [*map(F.col, by), *order], "_overall").rows
-    starts = numbered.groupBy(*by).agg(F.min("_overall").alias("_start"))
+    # Structs are equal even where both hold nulls.
+    keyed = numbered.withColumn("_group", F.struct(*by))
+    starts = keyed.groupBy("_group").agg(F.min("_overall").alias("_start"))
     in_group = F.expr("_overall - _start + 1").alias(position)
-    return numbered.join(broadcast_if_small(starts), list(by)).select(*frame.columns, in_group)
+    return keyed.join(broadcast_if_small(starts), "_group").select(*frame.columns, in_group)
 
 
 def top_k(
