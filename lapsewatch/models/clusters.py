@@ -1,36 +1,30 @@
 """Behavioural segments: k-means on standardised recency, log frequency and log spend.
 
-Several starts with dozens of iterations each would read the customers hundreds of times. They
-are summed into the cells of a fine grid instead, and MLlib clusters the weighted cells. The best
-centres are then refined on the customers themselves, which usually takes two passes.
+Several starts are seeded by k-means++ and improved by Lloyd's method. All of them advance in the
+same pass over the customers, and the one with the least cost over all customers wins.
 """
 
+import logging
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.concurrency import concurrently
 from lapsewatch.operators.sampling import SEED
-from lapsewatch.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 Centres = Sequence[Sequence[float]]
 
+MAX_PASSES = 100
 # Spend comes first, so that sorting centres orders them by spend.
 _AXES = {
     "_spend": "log1p(monetary_180d)",
     "_frequency": "log1p(frequency_180d)",
     "_recency": "double(recency_days)",
 }
-_CELLS_PER_DEVIATION = 8
-_MIN_CELLS_PER_CLUSTER = 25
-_MAX_ITERATIONS = 100
-_MISPLACED_SHARE = 0.005
-# Random starts always find k distinct points, which the spread-out start can miss on small data.
-_STARTS = ("k-means||", "random")
+_MISPLACED_SHARE = 0.008
 # Sums differ in their last bits with the order of the rows. Rounding keeps results repeatable.
 _DECIMALS = 10
 
@@ -46,87 +40,141 @@ def _with_axes(customers: DataFrame) -> DataFrame:
     return customers.selectExpr("customer_id", *axes)
 
 
-def _means() -> list[Column]:
-    return [F.expr(f"bround(avg({axis}), {_DECIMALS}) AS {axis}") for axis in _AXES]
+def _coordinates(centres: Centres) -> str:
+    """Spark compiles an array constant as a reference, so all passes share their generated code."""
+    return f"array({', '.join(f'{at}D' for centre in centres for at in centre)})"
 
 
-def _weighted_cells(points: DataFrame, k: int) -> tuple[DataFrame, int]:
-    """The mean and size of each occupied cell; of each distinct point if cells are too few."""
-    for position in (f"rint({{}} * {_CELLS_PER_DEVIATION})", "{}"):
-        keys = (F.expr(f"{position.format(axis)} AS cell{axis}") for axis in _AXES)
-        summed = points.groupBy(*keys).agg(*_means(), F.count("*").alias("n"))
-        cells = materialize(summed.select(*_AXES, "n").sortWithinPartitions(*_AXES))
-        n_cells = cells.count()
-        if n_cells >= _MIN_CELLS_PER_CLUSTER * k:
-            break
-    return cells, n_cells
+def _for_each_start(points: DataFrame, starts: Sequence[Centres]) -> DataFrame:
+    listed = ", ".join(map(_coordinates, starts))
+    return points.selectExpr("*", f"posexplode(array({listed})) AS (start, coordinates)")
 
 
-def _cluster_cells(cells: DataFrame, k: int, start: str, seed: int) -> tuple[int, float, Centres]:
-    """Empty clusters, total squared distance and centres: the least of these tuples is the best."""
-    learner = KMeans(
-        k=k, weightCol="n", initMode=start, seed=seed, maxIter=_MAX_ITERATIONS, tol=5e-3
-    )
-    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*_AXES))))
-    sized = zip(model.clusterCenters(), model.summary.clusterSizes)
-    centres = sorted(centre.round(_DECIMALS).tolist() for centre, size in sized if size)
-    return k - len(centres), float(f"{model.summary.trainingCost:.9g}"), centres
-
-
-def _starting_centres(points: DataFrame, k: int, n_starts: int, seed: int) -> Centres:
-    cells, n_cells = _weighted_cells(points, k)
-    if n_cells <= k:
-        return sorted(cells.select(*_AXES).collect())
-    attempts = {
-        attempt: partial(_cluster_cells, cells, k, _STARTS[attempt % len(_STARTS)], seed + attempt)
-        for attempt in range(n_starts)
-    }
-    return min(concurrently(points.sparkSession, attempts).values())[-1]
-
-
-def _squared_distances(centres: Centres) -> str:
-    sums = (
-        " + ".join(f"({axis} - ({at}D)) * ({axis} - ({at}D))" for axis, at in zip(_AXES, centre))
-        for centre in centres
-    )
-    return f"array({', '.join(sums)})"
+def _squared_distance(centre: int | str) -> str:
+    gaps = (f"({axis} - coordinates[{len(_AXES)} * ({centre}) + {n}])" for n, axis in enumerate(_AXES))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
-def _with_nearest(points: DataFrame, centres: Centres, name: str) -> DataFrame:
-    nearest = f"int(array_position({name}_distances, array_min({name}_distances))) - 1 AS {name}"
-    return points.selectExpr("*", f"{_squared_distances(centres)} AS {name}_distances", nearest)
-
-
-def _cluster_means(points: DataFrame, centres: Centres, before: Centres) -> tuple[Centres, float]:
-    """The mean of the points nearest each centre, and the share that changed cluster."""
-    assigned = _with_nearest(_with_nearest(points, centres, "cluster"), before, "former")
-    counts = (F.expr("count(*) AS n"), F.expr("count_if(cluster != former) AS moved"))
-    clusters = assigned.groupBy("cluster").agg(*_means(), *counts)
-    rows = {row.cluster: row for row in clusters.collect()}
-    means = [
-        [rows[cluster][axis] for axis in _AXES] if cluster in rows else centre
-        for cluster, centre in enumerate(centres)
-    ]
-    return means, sum(row.moved for row in rows.values()) / sum(row.n for row in rows.values())
+def _with_nearest(points: DataFrame, centres: range, name: str) -> DataFrame:
+    """Add which of some `coordinates` is nearest, from 0, and its squared distance."""
+    squares = {f"{name}_{centre}": _squared_distance(centre) for centre in centres}
+    cases = " ".join(f"WHEN {square} THEN {number}" for number, square in enumerate(squares))
+    return points.selectExpr(
+        "*",
+        *(f"{formula} AS {square}" for square, formula in squares.items()),
+        f"least({', '.join(squares)}, NULL) AS {name}_square",
+        f"CASE {name}_square {cases} END AS {name}",
+    )
 
 
-def cluster_customers(
-    customers: DataFrame, k: int = 4, n_starts: int = 6, seed: int = SEED
-) -> DataFrame:
-    """Each customer's `cluster_id`, from 0 by ascending spend, and `distance` to its mean."""
-    points = _with_axes(customers)
-    centres = _starting_centres(points, k, n_starts, seed)
-    if not centres:
-        return customers.selectExpr("customer_id", "0 AS cluster_id", "0D AS distance")
-
-    means, _ = _cluster_means(points, centres, centres)
-    for _ in range(_MAX_ITERATIONS):
-        next_means, misplaced = _cluster_means(points, means, centres)
-        if misplaced <= _MISPLACED_SHARE:
+def _seeds(points: DataFrame, k: int, n_starts: int, seed: int) -> list[Centres]:
+    """Draw each next centre with a chance in proportion to its squared distance from the others.
+
+    There are fewer than `k` only if there are fewer distinct points.
+    """
+    starts: list[list] = [[] for _ in range(n_starts)]
+    for number in range(k):
+        candidates, weight = _for_each_start(points, starts), "1D"
+        if number:
+            candidates, weight = _with_nearest(candidates, range(number), "seed"), "seed_square"
+        lot = f"xxhash64({int(seed)}L, {number}, start, customer_id)"
+        waiting_time = f"-ln((shiftrightunsigned({lot}, 12) + 0.5D) / {2**52}D)"
+        winner = F.expr(f"max(struct({weight} / {waiting_time}, {', '.join(_AXES)}))")
+        for start, (speed, *centre) in candidates.groupBy("start").agg(winner).collect():
+            if speed > 0:
+                starts[start].append(centre)
+        if len(starts[0]) == number:
             break
-        centres, means = means, next_means
-
-    means, centres = zip(*sorted(zip(means, map(list, centres))))
-    return _with_nearest(points, centres, "cluster_id").selectExpr(
-        "customer_id", "cluster_id", f"sqrt({_squared_distances(means)}[cluster_id]) AS distance"
+    return starts
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Customers belong to the nearest of the `centres`, and `means` are the means of those clusters.
+
+    `misplaced_share` of the customers are nearer to another mean than their own, and `cost` totals
+    their squared distances to their own.
+    """
+
+    centres: Centres
+    means: Centres
+    n_empty: int = 0
+    misplaced_share: float = 0.0
+    cost: float = 0.0
+
+    @property
+    def converged(self) -> bool:
+        return self.misplaced_share <= _MISPLACED_SHARE
+
+
+def _advance(points: DataFrame, states: Sequence[Clustering]) -> list[tuple[Clustering, Clustering]]:
+    """One pass that measures every state and also gives the state after it."""
+    k = len(states[0].centres)
+    paired = _for_each_start(points, [[*state.means, *state.centres] for state in states])
+    assigned = _with_nearest(_with_nearest(paired, range(k), "next"), range(k, 2 * k), "own")
+    clusters = assigned.groupBy("start", "next").agg(
+        F.expr(f"array({', '.join(f'bround(avg({axis}), {_DECIMALS})' for axis in _AXES)}) AS mean"),
+        F.expr("count(*) AS n"),
+        F.expr("count_if(next = own) AS stayed"),
+        F.expr(f"sum({_squared_distance('own')}) AS cost"),
     )
+    found, steps = sorted(clusters.collect()), []
+    for start, state in enumerate(states):
+        rows = [row for row in found if row.start == start]
+        measured = Clustering(
+            state.centres,
+            state.means,
+            n_empty=k - sum(row.stayed > 0 for row in rows),
+            misplaced_share=1 - sum(row.stayed for row in rows) / sum(row.n for row in rows),
+            cost=float(f"{sum(row.cost for row in rows):.9g}"),
+        )
+        means = dict(enumerate(state.means)) | {row.next: row.mean for row in rows}
+        steps.append((measured, Clustering(state.means, list(means.values()))))
+    return steps
+
+
+def _fit(points: DataFrame, k: int, n_starts: int, seed: int, max_passes: int) -> Clustering:
+    seeds = _seeds(points, k, n_starts, seed)
+    if not seeds[0]:
+        return Clustering([], [])
+    open_states = [after for _, after in _advance(points, [Clustering(one, one) for one in seeds])]
+    tried = []
+    for _ in range(max_passes):
+        steps = _advance(points, open_states)
+        tried += [measured for measured, _ in steps]
+        open_states = [after for measured, after in steps if not measured.converged]
+        if not open_states:
+            break
+    return min(tried, key=lambda state: (state.n_empty, not state.converged, state.cost))
+
+
+def find_clusters(
+    customers: DataFrame,
+    k: int = 4,
+    n_starts: int = 8,
+    seed: int = SEED,
+    max_passes: int = MAX_PASSES,
+) -> tuple[DataFrame, Clustering]:
+    """The table of `cluster_customers`, and the clustering, which tells whether it converged."""
+    if min(k, n_starts, max_passes) < 1:
+        raise ValueError("k, n_starts and max_passes must each be at least 1")
+    points = _with_axes(customers)
+    best = _fit(points, k, n_starts, seed, max_passes)
+    if not best.centres:
+        return customers.selectExpr("customer_id", "0 AS cluster_id", "0D AS distance"), best
+    if not best.converged:
+        log.warning(
+            "k-means did not converge in %d passes: %.1f%% of customers have a nearer centre",
+            max_passes,
+            100 * best.misplaced_share,
+        )
+    means, centres = zip(*sorted(zip(best.means, best.centres)))
+    located = points.selectExpr("*", f"{_coordinates(means + centres)} AS coordinates")
+    assigned = _with_nearest(located, range(len(means), 2 * len(means)), "cluster_id")
+    distance = f"sqrt({_squared_distance('cluster_id')}) AS distance"
+    return assigned.selectExpr("customer_id", "cluster_id", distance), best
+
+
+def cluster_customers(customers: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
+    """Each customer's `cluster_id`, from 0 by ascending spend, and `distance` to its mean."""
+    return find_clusters(customers, k, seed=seed)[0]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.concurrency import concurrently
+from lapsewatch.models.clusters import find_clusters
 from lapsewatch.operators import profiling
 from lapsewatch.operators.drift import feature_drift
 from lapsewatch.operators.evaluation import label_balance, lift_at_k
@@ -80,3 +81,14 @@ def compare_snapshots(spark: SparkSession, baseline: str, current: str) -> JobRe
     shifts = materialize(feature_drift(*both, FEATURES))
     shifted = dict(shifts.where("shift != 'none'").select("feature", "shift").collect())
     return finished("drift", shifts, {"shifted": shifted})
+
+
+def cluster_snapshot(spark: SparkSession, location: str, k: int = 4, seed: int = SEED) -> JobResult:
+    """Each customer's behavioural segment. The report tells whether the search converged."""
+    table, clustering = find_clusters(read_snapshot(spark, location), k, seed=seed)
+    report = {
+        "converged": clustering.converged,
+        "misplaced_share": clustering.misplaced_share,
+        "total_squared_distance": clustering.cost,
+    }
+    return finished("clusters", table, report)
