@@ -23,6 +23,7 @@ def feature_drift(
 
     The bins are the baseline's exact quantiles, open at both ends, plus one for missing values.
     Half a customer is added to each side of every occupied bin, so that the index stays finite.
+    If either snapshot has no customers there is nothing to compare, and both are null.
     """
     inner_edges = quantiles(baseline, features, [Fraction(i, n_bins) for i in range(1, n_bins)])
     entries = []
@@ -52,6 +53,6 @@ def feature_drift(
         *map(F.expr, means),
         F.expr("sum((share_current - share_baseline) * ln(share_current / share_baseline)) AS psi"),
     )
-    psi = F.col("psi")
+    psi = F.expr("if(n_baseline > 0 AND n_current > 0, psi, NULL)")
     shift = F.when(psi >= MAJOR_SHIFT, "major").when(psi >= MODERATE_SHIFT, "moderate")
-    return indexed.withColumn("shift", shift.otherwise("none"))
+    return indexed.withColumns({"psi": psi, "shift": shift.when(psi.isNotNull(), "none")})

@@ -4,7 +4,7 @@ Cleaning keeps repeated lines and drops refunds without netting them. Spend sets
 segment and the value of keeping them, so these checks show what the two choices amount to.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import cleaning
@@ -17,39 +17,50 @@ def repeated_sales(lines: DataFrame) -> DataFrame:
     """Per delivery of processed lines: sales that an earlier delivery already had (`resent`),
     and further copies of its own new sales (`repeated`).
 
-    Copies are counted on the map side, so a sale has one row per delivery however often it comes.
+    A line with neither invoice number nor date could be any purchase of that product. It is
+    counted as `unidentifiable` and never as a copy.
+
+    Lines are shuffled once. A histogram with a bin for every delivery is exact, and is combined on
+    the map side, so a sale takes the same space however often it comes.
     """
-    copies = lines.groupBy(*SALE, "dt").agg(F.expr("count(*) AS n"))
-    is_new = F.col("dt") == F.min("dt").over(Window.partitionBy(*SALE))
-    split = copies.withColumn("is_new", is_new).select(
-        "dt",
-        "n",
-        F.expr("if(is_new, n - 1, 0) AS repeated"),
-        F.expr("if(is_new, 0, n) AS resent"),
-        cleaning.line_amount().alias("amount"),
+    n_bins = max(lines.select("dt").distinct().count(), 2)
+    arrivals = F.expr(f"histogram_numeric(double(unix_date(dt)), {n_bins}) AS arrivals")
+    sales = lines.groupBy(*SALE).agg(arrivals).withColumn("amount", cleaning.line_amount())
+    split = sales.selectExpr("*", "posexplode(arrivals) AS (place, arrival)").selectExpr(
+        "date_from_unix_date(int(rint(arrival.x))) AS dt",
+        "bigint(arrival.y) AS n",
+        "if(invoice_no IS NULL AND invoice_date IS NULL, n, 0) AS unidentifiable",
+        "if(unidentifiable > 0, 0, n - int(place = 0)) AS surplus",
+        "rint(arrival.x) = rint(arrivals[0].x) AS is_new",
+        "amount",
     )
     return split.groupBy("dt").agg(
         F.expr("sum(n) AS n_lines"),
-        F.expr("sum(repeated) AS n_repeated"),
-        F.expr("sum(resent) AS n_resent"),
-        F.expr("sum((repeated + resent) * amount) AS surplus_amount"),
-        F.expr("try_divide(sum((repeated + resent) * amount), sum(n * amount)) AS surplus_share"),
+        F.expr("sum(if(is_new, surplus, 0)) AS n_repeated"),
+        F.expr("sum(if(is_new, 0, surplus)) AS n_resent"),
+        F.expr("sum(unidentifiable) AS n_unidentifiable"),
+        F.expr("sum(surplus * amount) AS surplus_amount"),
+        F.expr("try_divide(sum(surplus * amount), sum(n * amount)) AS surplus_share"),
     )
 
 
 def net_spend(raw: DataFrame) -> DataFrame:
-    """Each buying customer's valid spend, less their cancelled and returned lines."""
+    """Each customer's valid spend, less their cancelled and returned lines.
+
+    A customer with only refunds has a negative total and no `refund_share`.
+    """
     passes = cleaning.validity_tests(raw)
     priced = raw.where(passes["bad_price"]).select(
         cleaning.customer_number(raw).alias("customer_id"),
         (passes["cancelled"] & passes["bad_quantity"]).alias("is_sale"),
         F.abs(cleaning.line_amount()).alias("amount"),
     )
-    totals = priced.groupBy("customer_id").agg(
-        F.expr("sum(amount) FILTER (WHERE is_sale) AS gross_spend"),
-        F.expr("coalesce(sum(amount) FILTER (WHERE NOT is_sale), 0D) AS refunded"),
+    customers = priced.where("amount > 0").groupBy("customer_id")
+    totals = customers.agg(
+        F.expr("sum(if(is_sale, amount, 0D)) AS gross_spend"),
+        F.expr("sum(if(is_sale, 0D, amount)) AS refunded"),
     )
-    return totals.dropna().selectExpr(
+    return totals.where("customer_id IS NOT NULL").selectExpr(
         "*",
         "gross_spend - refunded AS net_spend",
         "try_divide(refunded, gross_spend) AS refund_share",

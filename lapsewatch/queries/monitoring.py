@@ -33,11 +33,13 @@ shares AS (
     FROM (SELECT feature, count(*) FILTER (NOT fresh) + 0.5 AS b, count(*) FILTER (fresh) + 0.5 AS c
           FROM binned GROUP BY feature, bin))
 SELECT feature, count(*) FILTER (NOT fresh) AS n_baseline, count(*) FILTER (fresh) AS n_current,
-    avg(x) FILTER (NOT fresh) AS mean_baseline, avg(x) FILTER (fresh) AS mean_current, psi,
-    CASE WHEN psi >= 0.25 THEN 'major' WHEN psi >= 0.1 THEN 'moderate' ELSE 'none' END AS shift
+    avg(x) FILTER (NOT fresh) AS mean_baseline, avg(x) FILTER (fresh) AS mean_current,
+    CASE WHEN n_baseline > 0 AND n_current > 0 THEN any_value(gap) END AS psi,
+    CASE WHEN psi >= 0.25 THEN 'major' WHEN psi >= 0.1 THEN 'moderate' WHEN psi < 0.1 THEN 'none'
+        END AS shift
 FROM binned
-JOIN (SELECT feature, sum((q - p) * ln(q / p)) AS psi FROM shares GROUP BY feature) USING (feature)
-GROUP BY feature, psi"""
+JOIN (SELECT feature, sum((q - p) * ln(q / p)) AS gap FROM shares GROUP BY feature) USING (feature)
+GROUP BY feature"""
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +84,15 @@ def repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPEATED_SALES_SQL = f"""
-SELECT dt, count(*) AS n_lines, count(*) FILTER (copy > 1 AND dt = first_dt) AS n_repeated,
-    count(*) FILTER (dt > first_dt) AS n_resent,
-    coalesce(sum(quantity * unit_price) FILTER (copy > 1), 0) AS surplus_amount,
+SELECT dt, count(*) AS n_lines, count(*) FILTER (is_copy AND dt = first_dt) AS n_repeated,
+    count(*) FILTER (is_copy AND dt > first_dt) AS n_resent,
+    count(*) FILTER (unidentifiable) AS n_unidentifiable,
+    coalesce(sum(quantity * unit_price) FILTER (is_copy), 0) AS surplus_amount,
     surplus_amount / sum(quantity * unit_price) AS surplus_share
 FROM (
-    SELECT *, row_number() OVER sale AS copy, min(dt) OVER sale AS first_dt FROM processed_lines
+    SELECT *, invoice_no IS NULL AND invoice_date IS NULL AS unidentifiable,
+        row_number() OVER sale > 1 AND NOT unidentifiable AS is_copy, min(dt) OVER sale AS first_dt
+    FROM processed_lines
     WINDOW sale AS (PARTITION BY {", ".join(spend_checks.SALE)} ORDER BY dt))
 GROUP BY dt"""
 
@@ -99,9 +104,11 @@ def net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NET_SPEND_SQL = f"""
 WITH {sql.CLEANING},
+sales AS (SELECT customer_id, sum(line_amount) AS sold FROM valid GROUP BY customer_id),
 refunds AS (
-    SELECT customer_number AS customer_id, sum(abs(quantity * unit_price)) AS total FROM tested
-    WHERE NOT bad_price AND (cancelled OR quantity < 0) GROUP BY customer_number)
-SELECT customer_id, sum(line_amount) AS gross_spend, coalesce(any_value(total), 0) AS refunded,
-    gross_spend - refunded AS net_spend, refunded / gross_spend AS refund_share
-FROM valid LEFT JOIN refunds USING (customer_id) GROUP BY customer_id"""
+    SELECT customer_number AS customer_id, sum(abs(quantity * unit_price)) AS repaid FROM tested
+    WHERE NOT (bad_price OR no_customer) AND (cancelled AND quantity > 0 OR quantity < 0)
+    GROUP BY customer_number)
+SELECT customer_id, coalesce(sold, 0) AS gross_spend, coalesce(repaid, 0) AS refunded,
+    gross_spend - refunded AS net_spend, refunded / sold AS refund_share
+FROM sales FULL JOIN refunds USING (customer_id)"""
