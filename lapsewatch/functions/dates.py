@@ -25,7 +25,10 @@ def iso_timestamp(text: Column) -> Column:
 
 def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
     """Parse ISO text, or text in a given pattern. Null stays null and bad text is an error."""
-    return F.to_timestamp_ntz(text, F.lit(pattern) if pattern else None)
+    parsed = F.to_timestamp_ntz(text, F.lit(pattern) if pattern else None)
+    # Outside ANSI mode Spark gives null for bad text.
+    unreadable = F.raise_error(F.concat(F.lit("cannot read the date '"), text, F.lit("'")))
+    return F.coalesce(parsed, F.when(text.isNotNull(), unreadable))
 
 
 def serial_timestamp(serial: Column, from_1904: Column) -> Column:

@@ -87,14 +87,20 @@ def line_amount() -> Column:
     return F.expr("quantity * double(unit_price)")
 
 
-def clean(lines: DataFrame) -> DataFrame:
-    """Valid purchases by known customers, with `line_amount` after the invoice columns.
+def as_processed(lines: DataFrame, date_pattern: str | None = None) -> DataFrame:
+    """`normalize`, with `line_amount` after the invoice columns."""
+    others = [name for name in lines.columns if name not in (*INVOICE_LINE, "line_amount")]
+    typed = normalize(lines, date_pattern).withColumn("line_amount", line_amount())
+    return typed.selectExpr(*(f"`{name}`" for name in (*INVOICE_LINE, "line_amount", *others)))
+
 
-    Repeated and undated lines stay. Cancellations and returns are dropped, not netted.
+def clean(lines: DataFrame, date_pattern: str | None = None) -> DataFrame:
+    """Valid purchases by known customers, with their `line_amount`.
+
+    Repeated and undated lines stay. Cancellations and returns are dropped, not netted. Dates that
+    are text are read as ISO or by `date_pattern`, and on a valid line an unreadable one is an error.
     """
-    others = [name for name in lines.columns if name not in (*INVOICE_LINE, "line_amount")]
-    valid = normalize(lines.where(is_valid(lines))).withColumn("line_amount", line_amount())
-    return valid.selectExpr(*(f"`{name}`" for name in (*INVOICE_LINE, "line_amount", *others)))
+    return as_processed(lines.where(is_valid(lines)), date_pattern)
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:
@@ -127,15 +133,6 @@ def funnel(deliveries: DataFrame, rejected: DataFrame) -> DataFrame:
     return counts.where("n_lines > 0").withColumn("share", share)
 
 
-def delivery_counts(lines: DataFrame) -> DataFrame:
-    """Per delivery: `rows_in`, the valid `rows_out`, and `rows_quarantined`."""
-    return lines.groupBy("dt").agg(
-        F.count("*").alias("rows_in"),
-        F.sum(is_valid(lines).cast("int")).alias("rows_out"),
-        F.sum(has_fractional_customer(lines).cast("int")).alias("rows_quarantined"),
-    )
-
-
 def daily_quality(lines: DataFrame) -> DataFrame:
     """Per sales day: lines failing each test (one can fail several), valid lines and revenue."""
     tests = validity_tests(lines)

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from lapsewatch.bounded import local_table
 from lapsewatch.errors import DataError
 from lapsewatch.functions.money import amount_from_parts, amount_parts
-from lapsewatch.schemas import LABEL, SNAPSHOT
-
-_UNLABELLED = [name for name in SNAPSHOT if name not in (LABEL, "lookback_days", "horizon_days")]
+from lapsewatch.schemas import LABEL, SNAPSHOT, UNLABELLED
 
 
 @dataclass(frozen=True)
@@ -176,7 +174,7 @@ def features_as_of(
     dated = purchases.withColumn("reference_date", F.lit(reference).cast("date")).where(
         f"order_date BETWEEN date_sub(reference_date, {windows.lookback_days}) AND reference_date"
     )
-    return _summarise(dated, windows).selectExpr(*_UNLABELLED)
+    return _summarise(dated, windows).selectExpr(*UNLABELLED)
 
 
 def future_activity(lines: DataFrame, reference: date, windows: Windows = Windows()) -> DataFrame:

@@ -1,17 +1,19 @@
 """From raw lines to priced, ranked customers in one resumable run.
 
 A stage is recorded only after its output is whole, and later stages read only what is recorded.
-Records are named after everything that the stage depends on, so a new delivery or other terms
-rebuild just the stages that they affect.
+Records are named after everything that the stage depends on, so a new or redone delivery, or
+other terms, rebuild just the stages that they affect.
 """
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.errors import DataError
 from lapsewatch.operators.campaign import CAPACITIES, value_curves
 from lapsewatch.operators.pricing import (
     STANDARD_POLICIES,
@@ -25,6 +27,8 @@ from lapsewatch.plans.processing import backfill_deliveries
 from lapsewatch.plans.result import JobResult, finished
 from lapsewatch.plans.snapshots import store_snapshot
 from lapsewatch.schemas import LABEL, PROCESSED_LINES, require_columns
+from lapsewatch.scratch import ScratchScope
+from lapsewatch.sources.ledger import DeliveryLedger
 from lapsewatch.sources.progress import Progress
 from lapsewatch.sources.tables import read_raw_lines, read_snapshot, write_table
 from lapsewatch.sources.zones import Zones
@@ -66,8 +70,10 @@ def _publish_scores(
 ) -> Facts:
     priced = price_customers(read_snapshot(spark, snapshot["location"]), policies, weights)
     values = ("value_segment", *(f"ev_{name}" for name in policies))
-    ranked = in_risk_order(priced.select(*_FROM_SNAPSHOT, "risk_score", *values))
-    write_table(ranked.rows.select(*_FROM_SNAPSHOT, "risk_score", "risk_position", *values), path)
+    with ScratchScope(spark):
+        ranked = in_risk_order(priced.select(*_FROM_SNAPSHOT, "risk_score", *values))
+        columns = (*_FROM_SNAPSHOT, "risk_score", "risk_position", *values)
+        write_table(ranked.rows.select(*columns), path)
     return {"location": path, "rows_in": snapshot["rows_out"], "rows_out": ranked.size}
 
 
@@ -82,6 +88,32 @@ def _publish_curves(
     return {"location": path, "rows_in": scores["rows_out"], "rows_out": n_points}
 
 
+def _finished_runs(zones: Zones) -> tuple[Progress, int, Facts | None]:
+    """The records of whole runs, their number, and the last of them."""
+    runs = Progress(zones.spark, zones.path("progress", "campaign_runs"))
+    units = runs.finished()
+    return runs, len(units), runs.facts(units[-1]) if units else None
+
+
+def _results(spark: SparkSession, run: Facts) -> dict[str, DataFrame]:
+    return {
+        "table": spark.read.parquet(run["scores"]["location"]),
+        "curves": spark.read.parquet(run["curves"]["location"]),
+    }
+
+
+def read_current(spark: SparkSession, root: str) -> JobResult:
+    """The scored customers and curves of the last whole run, and where each stage is stored.
+
+    Once a delivery has been added or a redo asked for, they are out of date and are refused.
+    """
+    zones = Zones(spark, root)
+    _, _, run = _finished_runs(zones)
+    if run is None or run["revisions"] != DeliveryLedger(zones).state():
+        raise DataError(f"no whole run under {root} covers its present deliveries")
+    return finished("current", report=run, **_results(spark, run))
+
+
 def run_all_stages(
     spark: SparkSession,
     root: str,
@@ -90,15 +122,19 @@ def run_all_stages(
     policies: Policies = STANDARD_POLICIES,
     ks: Sequence[int] = CAPACITIES,
     weights: RuleWeights = RuleWeights(),
+    redo: Collection[date] = (),
+    date_pattern: str | None = None,
 ) -> JobResult:
     """Publish valid lines, the snapshot, scored customers and the value curves under `root`.
 
-    Raw lines come from the raw zone unless `source` names another table.
+    Raw lines come from the raw zone unless `source` names another table. The deliveries in `redo`
+    are replaced by their present lines, and all later stages rebuilt.
     """
     require_complete(policies)
     zones = Zones(spark, root)
     stages = _Stages(Progress(spark, zones.path("progress", "campaign")))
-    lines = backfill_deliveries(read_raw_lines(spark, source or zones.raw_lines.path), root)
+    raw = read_raw_lines(spark, source or zones.raw_lines.path)
+    lines = backfill_deliveries(raw, root, redo=redo, date_pattern=date_pattern)
 
     def build_snapshot(_version: str) -> Facts:
         published = lines.side_tables["published"]
@@ -106,7 +142,7 @@ def run_all_stages(
         stored = store_snapshot(published, root, windows)
         return {**stored.report, "rows_out": stored.table.count()}
 
-    snapshot = stages.run("snapshot", (lines.report["finished"], windows), build_snapshot)
+    snapshot = stages.run("snapshot", (lines.report["revisions"], windows), build_snapshot)
 
     def folder(dataset: str, version: str) -> str:
         dated = zones.dataset("campaign", dataset).within(snapshot["dt"], "ref")
@@ -120,10 +156,29 @@ def run_all_stages(
     def build_curves(version: str) -> Facts:
         return _publish_curves(spark, scores, policies, ks, folder("curves", version))
 
-    curves = stages.run("curves", sorted(ks), build_curves)
-    return finished(
-        "all stages",
-        spark.read.parquet(scores["location"]),
-        {"lines": lines.report, **stages.facts, "skipped": stages.skipped},
-        curves=spark.read.parquet(curves["location"]),
-    )
+    stages.run("curves", sorted(ks), build_curves)
+    run = {"revisions": lines.report["revisions"], **stages.facts}
+    runs, n_runs, last_run = _finished_runs(zones)
+    if run != last_run:
+        runs.finish(f"{n_runs + 1:010d}", run)
+    report = {"lines": lines.report, **stages.facts, "skipped": stages.skipped}
+    return finished("all stages", report=report, **_results(spark, run))
+
+
+def publish_lines_and_snapshot(
+    spark: SparkSession,
+    root: str,
+    date_pattern: str | None = None,
+    source: str | None = None,
+    windows: Windows = Windows(),
+) -> JobResult:
+    """The first two stages alone: the published lines, with the `snapshot` as a side table.
+
+    `date_pattern`, such as `M/d/yyyy H:mm`, reads invoice dates that are text but not ISO.
+    """
+    raw = read_raw_lines(spark, source or Zones(spark, root).raw_lines.path)
+    lines = backfill_deliveries(raw, root, date_pattern=date_pattern)
+    published = lines.side_tables["published"]
+    snapshot = store_snapshot(published, root, windows)
+    report = {"lines": lines.report, "snapshot": snapshot.report}
+    return finished("lines and snapshot", published, report, snapshot=snapshot.table)

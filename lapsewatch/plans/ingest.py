@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.concurrency import concurrently
 from lapsewatch.errors import DataError
 from lapsewatch.operators.ordering import preview
-from lapsewatch.plans.processing import count_deliveries, publish_valid_lines
+from lapsewatch.plans.processing import delivery_sizes, publish_valid_lines
 from lapsewatch.plans.result import JobResult, finished, records
 from lapsewatch.schemas import RAW_LINES
-from lapsewatch.scratch import materialize
+from lapsewatch.scratch import ScratchScope, materialize
 from lapsewatch.sources import workbooks
 from lapsewatch.sources.zones import Zones, grouped_by_delivery
 
@@ -22,17 +22,13 @@ def _counts(frame: DataFrame, column: str) -> dict[str, int]:
     return dict(sorted(frame.groupBy(column).count().collect()))
 
 
-def _parse_once(files: DataFrame) -> DataFrame:
-    return materialize(workbooks.parse(workbooks.decode(files)))
-
-
 def ingest_workbooks(spark: SparkSession, folder: str) -> JobResult:
     """Load every workbook under `folder`, or a single one, into one typed table of lines.
 
     Side tables hold the files set aside, the cells whose date or number cannot be read, and the
     lines together with the cells of their extra columns.
     """
-    parsed = _parse_once(workbooks.read_workbook_files(spark, folder))
+    parsed = materialize(workbooks.parse(workbooks.read_sheet_rows(spark, folder)))
     with_extras = workbooks.invoice_lines(parsed)
     lines, unreadable = with_extras.drop("extra_cells"), workbooks.unreadable_cells(parsed)
     report = concurrently(
@@ -59,7 +55,8 @@ def process_workbooks(
 ) -> JobResult:
     """Publish the valid lines of the workbooks of some ingest dates, by default of all.
 
-    A rerun replaces the folders of its own dates, in the processed zone and in quarantine.
+    Each line keeps its `file_path`, its `sheet_row` and the `extra_cells` of any other columns. A
+    rerun replaces the folders of its own dates, in the processed zone and in quarantine.
     """
     zones = Zones(spark, root)
     uploaded = zones.workbooks.dates()
@@ -68,19 +65,20 @@ def process_workbooks(
     if absent:
         raise DataError(f"{zones.workbooks.path} has no folder for {', '.join(absent)}")
 
-    files = workbooks.read_workbook_files(spark, root, [*map(zones.workbooks.folder, dates)])
-    parsed = _parse_once(files)
-    raw = workbooks.invoice_lines(parsed).selectExpr(*RAW_LINES)
-    deliveries = count_deliveries(raw, dates)
-    rejected = grouped_by_delivery(workbooks.rejected_files(parsed))
-    done = concurrently(
-        spark,
-        {
-            "lines": lambda: publish_valid_lines(raw, root, deliveries, regroup=True),
-            "rejected": lambda: zones.quarantine("workbooks").publish(rejected, dates),
-            "files": lambda: _counts(workbooks.audit(parsed), "status"),
-        },
-    )
+    sheet_rows = workbooks.read_sheet_rows(spark, root, [*map(zones.workbooks.folder, dates)])
+    with ScratchScope(spark):
+        parsed = materialize(workbooks.parse(sheet_rows))
+        lines = workbooks.invoice_lines(parsed)
+        raw = lines.select(*RAW_LINES, "file_path", "sheet_row", "extra_cells")
+        rejected = grouped_by_delivery(workbooks.rejected_files(parsed))
+        done = concurrently(
+            spark,
+            {
+                "lines": lambda: publish_valid_lines(raw, root, delivery_sizes(raw, dates)),
+                "rejected": lambda: zones.quarantine("workbooks").publish(rejected, dates),
+                "files": lambda: _counts(workbooks.audit(parsed), "status"),
+            },
+        )
     published = done["lines"]
     report = {
         "files": done["files"],

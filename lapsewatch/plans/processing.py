@@ -1,11 +1,14 @@
 """Jobs that turn raw invoice lines into the processed zone."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import DateTimeException, SparkRuntimeException, SparkUpgradeException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewatch.bounded import local_table
 from lapsewatch.concurrency import concurrently
@@ -13,12 +16,24 @@ from lapsewatch.errors import DataError, SchemaError
 from lapsewatch.operators import cleaning
 from lapsewatch.plans.result import JobResult, finished
 from lapsewatch.schemas import PROCESSED_LINES, RAW_LINES, conform, require_columns
+from lapsewatch.sources.files import Files
+from lapsewatch.sources.ledger import DeliveryLedger
 from lapsewatch.sources.nanosecond import read_nanosecond_parquet
-from lapsewatch.sources.progress import Progress
-from lapsewatch.sources.zones import Zones, grouped_by_delivery, is_delivered_on
+from lapsewatch.sources.zones import Dataset, Zones, grouped_by_delivery, is_delivered_on
 
 _COUNTS = ("rows_in", "rows_out", "rows_quarantined")
-DeliveryCounts = dict[date, dict[str, int]]
+_QUARANTINE = "fractional_customers"
+_NO_INGEST_DATE = "some lines have no ingest date in dt"
+_DATE_ERRORS = {
+    "CANNOT_PARSE_TIMESTAMP",
+    "CAST_INVALID_INPUT",
+    "INCONSISTENT_BEHAVIOR_CROSS_VERSION",
+    "USER_RAISED_EXCEPTION",
+}
+_TO_THE_MICROSECOND = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def _totals(deliveries: Iterable[Mapping[str, int]]) -> dict[str, int]:
@@ -26,107 +41,173 @@ def _totals(deliveries: Iterable[Mapping[str, int]]) -> dict[str, int]:
     return {name: sum(counts[name] for counts in counted) for name in _COUNTS}
 
 
-def _by_delivery(summary: DataFrame) -> dict[date, dict[str, int]]:
-    """Collect a table that has one row per ingest date, oldest first."""
-    if (stored_type := dict(summary.dtypes)["dt"]) != "date":
+def _require_ingest_dates(lines: DataFrame) -> None:
+    if (stored_type := dict(lines.dtypes)["dt"]) != "date":
         raise SchemaError(f"the ingest date dt is {stored_type}, not date")
-    rows = summary.collect()
-    if any(row.dt is None for row in rows):
-        raise DataError("some lines have no ingest date in dt")
-    return {day: dict(zip(summary.columns[1:], counts)) for day, *counts in sorted(rows)}
+
+
+def delivery_sizes(lines: DataFrame, expected: Iterable[date] = ()) -> dict[date, int]:
+    """The rows of each ingest date, oldest first, from that one column.
+
+    `expected` dates are listed even if they have no rows.
+    """
+    _require_ingest_dates(lines)
+    sizes = dict.fromkeys(expected, 0) | dict(lines.groupBy("dt").count().collect())
+    if None in sizes:
+        raise DataError(_NO_INGEST_DATE)
+    return dict(sorted(sizes.items()))
 
 
 def delivery_dates(lines: DataFrame) -> list[date]:
     """The ingest dates that occur in a table, ascending."""
-    return list(_by_delivery(lines.select("dt").distinct()))
+    return list(delivery_sizes(lines))
 
 
-def count_deliveries(raw: DataFrame, expected: Sequence[date] = ()) -> DeliveryCounts:
-    """What cleaning will do to each delivery, from a pass over five narrow columns.
+def screen_lines(raw: DataFrame, root: str, date_pattern: str | None = None) -> JobResult:
+    """Quarantine lines with a fractional customer number; return the valid lines unpublished.
 
-    `expected` dates are listed even if they have no lines.
+    The lines are counted on their way through the pass that finds those to quarantine.
     """
     require_columns(raw, RAW_LINES, "raw lines")
-    nothing = {day: dict.fromkeys(_COUNTS, 0) for day in expected}
-    return nothing | _by_delivery(cleaning.delivery_counts(raw))
+    _require_ingest_dates(raw)
+    seen = Observation()
+    flags = {"_valid": cleaning.is_valid(raw), "_fractional": cleaning.has_fractional_customer(raw)}
+    counted = raw.withColumns(flags).observe(
+        seen,
+        F.expr("count(*) AS rows_in"),
+        F.expr("count_if(_valid) AS rows_out"),
+        F.expr("count_if(_fractional) AS rows_quarantined"),
+        F.expr("count(dt) AS dated"),
+        F.expr("to_json(collect_set(dt)) AS dates"),
+    )
+    fractional = counted.where("_fractional AND dt IS NOT NULL").drop(*flags)
+    quarantine = Zones(raw.sparkSession, root).quarantine(_QUARANTINE)
+    with quarantine.staging() as folder:
+        grouped_by_delivery(fractional).write.partitionBy("dt").parquet(folder)
+        if seen.get["dated"] < seen.get["rows_in"]:
+            raise DataError(_NO_INGEST_DATE)
+        dates = list(map(date.fromisoformat, json.loads(seen.get["dates"])))
+        quarantined = quarantine.adopt(Dataset(raw.sparkSession, folder), dates, raw.schema)
+    report = {name: seen.get[name] for name in _COUNTS}
+    return finished("screen", cleaning.clean(raw, date_pattern), report, quarantined=quarantined)
+
+
+def _stage_lines(raw: DataFrame, folder: str, date_pattern: str | None) -> None:
+    """Write valid and quarantined lines in one pass, to `quarantined=…/dt=…`.
+
+    One write has one schema, so a quarantined line travels unchanged, as JSON in `description`.
+    """
+    fractional = cleaning.has_fractional_customer(raw)
+    unchanged = F.to_json(F.struct("*"), _TO_THE_MICROSECOND)
+    marked = raw.where(cleaning.is_valid(raw) | fractional).withColumns(
+        {
+            "description": F.when(fractional, unchanged).otherwise(
+                cleaning.as_text(raw, "description")
+            ),
+            "invoice_date": F.when(~fractional, F.col("invoice_date")),
+            "quarantined": fractional,
+        }
+    )
+    lines = grouped_by_delivery(cleaning.as_processed(marked, date_pattern))
+    try:
+        lines.write.partitionBy("quarantined", "dt").parquet(folder)
+    except (DateTimeException, SparkRuntimeException, SparkUpgradeException) as error:
+        if error.getCondition().partition(".")[0] not in _DATE_ERRORS:
+            raise
+        raise DataError(f"a valid line has an unreadable invoice_date: {error.getMessage()}") from error
 
 
-def _quarantine_fractions(raw: DataFrame, zones: Zones, deliveries: DeliveryCounts) -> DataFrame:
-    """Only the deliveries that have lines to set aside are read again."""
-    affected = [day for day, counts in deliveries.items() if counts["rows_quarantined"]]
-    fractional = cleaning.fractional_customer_lines(raw.where(is_delivered_on(affected)))
-    quarantine = zones.quarantine("fractional_customers")
-    return quarantine.publish(grouped_by_delivery(fractional), list(deliveries))
+def _staged_counts(spark: SparkSession, folder: str) -> dict[tuple[bool, date], int]:
+    """Lines per outcome and delivery, which Parquet knows without reading them."""
+    staged = spark.read.schema("quarantined boolean, dt date").parquet(folder)
+    return {(flag, day): n for flag, day, n in staged.groupBy(*staged.columns).count().collect()}
 
 
-def screen_lines(raw: DataFrame, root: str) -> JobResult:
-    """Quarantine lines with a fractional customer number; return the valid lines unpublished."""
-    deliveries = count_deliveries(raw)
-    quarantined = _quarantine_fractions(raw, Zones(raw.sparkSession, root), deliveries)
-    report = _totals(deliveries.values())
-    return finished("screen", cleaning.clean(raw), report, quarantined=quarantined)
+def _quarantined_lines(staged: Dataset, dates: Sequence[date], schema: StructType) -> DataFrame:
+    packed = staged.read(dates, StructType.fromDDL("description string, dt date"))
+    line = F.from_json("description", schema, _TO_THE_MICROSECOND | {"mode": "FAILFAST"})
+    return packed.select(line.alias("line")).select("line.*")
 
 
 def publish_valid_lines(
-    raw: DataFrame, root: str, deliveries: DeliveryCounts, regroup: bool = False
+    raw: DataFrame, root: str, sizes: Mapping[date, int], date_pattern: str | None = None
 ) -> JobResult:
-    """Clean some counted deliveries of `raw` and replace their folders in the processed zone.
-
-    Say `regroup` if every task holds lines of every date, which would give many small files.
-    """
-    zones, dates = Zones(raw.sparkSession, root), list(deliveries)
-    valid = cleaning.clean(raw.where(is_delivered_on(dates)))
-    valid = grouped_by_delivery(valid) if regroup else valid
-    stored = concurrently(
-        zones.spark,
-        {
-            "valid": lambda: zones.transactions.publish(valid, dates),
-            "quarantined": lambda: _quarantine_fractions(raw, zones, deliveries),
-        },
-    )
-    report = {
-        **_totals(deliveries.values()),
-        "deliveries": {str(day): counts for day, counts in deliveries.items()},
+    """Clean the deliveries of `delivery_sizes` in one pass over their lines, and replace their
+    folders in the processed zone and in quarantine. The number of files follows their size."""
+    spark, dates = raw.sparkSession, list(sizes)
+    zones = Zones(spark, root)
+    with zones.transactions.staging() as folder:
+        _stage_lines(raw.where(is_delivered_on(dates)), folder, date_pattern)
+        valid, held = (Dataset(spark, f"{folder}/quarantined={flag}") for flag in ("false", "true"))
+        fractional = _quarantined_lines(held, dates, raw.schema)
+        done = concurrently(
+            spark,
+            {
+                "counts": lambda: _staged_counts(spark, folder),
+                "quarantined": lambda: zones.quarantine(_QUARANTINE).publish(fractional, dates),
+            },
+        )
+        published = zones.transactions.adopt(valid, dates, cleaning.as_processed(raw).schema)
+    deliveries = {
+        str(day): {
+            "rows_in": size,
+            "rows_out": done["counts"].get((False, day), 0),
+            "rows_quarantined": done["counts"].get((True, day), 0),
+        }
+        for day, size in sizes.items()
     }
-    return finished("publish lines", stored["valid"], report, quarantined=stored["quarantined"])
+    report = {**_totals(deliveries.values()), "deliveries": deliveries}
+    return finished("publish lines", published, report, quarantined=done["quarantined"])
 
 
 def account_for_lines(raw: DataFrame, root: str) -> JobResult:
     """Count each delivery's lines by outcome, and quarantine the rejected ones unchanged."""
     spark = raw.sparkSession
     require_columns(raw, RAW_LINES, "raw lines")
-    sizes = {day: found["count"] for day, found in _by_delivery(raw.groupBy("dt").count()).items()}
+    sizes = delivery_sizes(raw)
     quarantine = Zones(spark, root).quarantine("rejected_lines")
-    rejected = quarantine.publish(cleaning.rejected_lines(raw), list(sizes))
+    rejected = quarantine.publish(grouped_by_delivery(cleaning.rejected_lines(raw)), list(sizes))
     deliveries = local_table(spark, sizes.items(), {"dt": "date", "n_lines": "bigint"})
     report = {"rows_in": sum(sizes.values()), "quarantine": quarantine.path}
     return finished("funnel", cleaning.funnel(deliveries, rejected), report, rejected=rejected)
 
 
 def backfill_deliveries(
-    raw: DataFrame, root: str, deliveries_per_step: int = 16, max_deliveries: int | None = None
+    raw: DataFrame,
+    root: str,
+    deliveries_per_step: int = 16,
+    max_deliveries: int | None = None,
+    redo: Collection[date] = (),
+    date_pattern: str | None = None,
 ) -> JobResult:
     """Publish every delivery of `raw` that is not yet recorded as finished, oldest first.
 
     Deliveries are recorded after their step has been written. A stop loses at most that step,
     whose folders the next run replaces whole. `max_deliveries` limits how much one run takes on.
+    The dates in `redo` are published again from their present lines; that request is recorded
+    first, so after a stop any later run completes it.
+
     The table has each finished delivery's `rows_in`, and `rows_out` and `amount` as stored.
     """
     spark = raw.sparkSession
     require_columns(raw, RAW_LINES, "raw lines")
     zones = Zones(spark, root)
-    progress = Progress(spark, zones.path("progress", "transactions"))
-    recorded = {date.fromisoformat(day): progress.facts(day) for day in progress.finished()}
-    waiting = count_deliveries(raw.where(~is_delivered_on(recorded)))
+    ledger = DeliveryLedger(zones)
+    untouched = ledger.finished().keys() - set(redo)
+    known = (ledger.finished() | ledger.superseded()).keys()
+    waiting = delivery_sizes(raw.where(~is_delivered_on(untouched)), known - untouched)
+    if unknown := sorted(set(redo) - waiting.keys()):
+        raise DataError(f"there is no delivery to redo for {', '.join(map(str, unknown))}")
+    ledger.ask_for_redo(redo)
+    superseded = ledger.superseded()
     taken = list(waiting)[:max_deliveries]
     for dates in batched(taken, deliveries_per_step):
-        step = {day: waiting[day] for day in dates}
-        publish_valid_lines(raw, root, step)
-        for day, counts in step.items():
-            progress.finish(str(day), counts)
-        recorded = dict(sorted((recorded | step).items()))
+        step = publish_valid_lines(raw, root, {day: waiting[day] for day in dates}, date_pattern)
+        for day in dates:
+            ledger.finish(day, step.report["deliveries"][str(day)])
 
-    stored = zones.transactions.read(list(recorded), cleaning.clean(raw).schema)
+    recorded = ledger.finished()
+    stored = zones.transactions.read(list(recorded), cleaning.as_processed(raw).schema)
     sizes = [(day, counts["rows_in"]) for day, counts in recorded.items()]
     received = local_table(spark, sizes, {"dt": "date", "rows_in": "bigint"})
     found = stored.groupBy("dt").agg(
@@ -136,7 +217,13 @@ def backfill_deliveries(
     report = {
         **_totals(recorded.values()),
         "finished": list(recorded),
+        "revisions": ledger.state(),
         "published_now": taken,
+        "redone": {
+            str(day): {"before": superseded[day], "after": recorded[day]}
+            for day in taken
+            if day in superseded
+        },
         "still_waiting": list(waiting)[len(taken) :],
     }
     return finished("backfill", table.fillna(0), report, published=stored)

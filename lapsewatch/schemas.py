@@ -35,6 +35,13 @@ INVOICE_LINE = {
 }
 RAW_LINES = {**INVOICE_LINE, "dt": "date"}
 PROCESSED_LINES = {**INVOICE_LINE, "customer_id": "bigint", "line_amount": "double", "dt": "date"}
+# Lines from workbooks also keep their origin, and the cells of any other columns by header.
+UPLOADED_LINES = {
+    **PROCESSED_LINES,
+    "file_path": "string",
+    "sheet_row": "int",
+    "extra_cells": "map<string,string>",
+}
 
 SNAPSHOT = {
     "customer_id": "bigint",
@@ -50,6 +57,12 @@ SNAPSHOT = {
     "horizon_days": "int",
 }
 LABEL = "churn_60d"
+# What is known of a customer on the reference date itself.
+UNLABELLED = {
+    name: data_type
+    for name, data_type in SNAPSHOT.items()
+    if name not in (LABEL, "lookback_days", "horizon_days")
+}
 
 POLICY_TERMS = {
     "policy_name": "string",
@@ -58,6 +71,13 @@ POLICY_TERMS = {
     "uplift": "double",
 }
 
+CAMPAIGN_CONTACTS = {
+    "customer_id": "bigint",
+    "policy_name": "string",
+    "contact_date": "date",
+    "in_control_group": "boolean",
+}
+
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _TIMES = {"date", "timestamp", "timestamp_ntz", "string"}
 _CASTABLE_FROM = {

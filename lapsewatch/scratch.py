@@ -8,12 +8,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.sources.files import Files, TemporaryFolder
+from lapsewatch.sources.files import Files, OwnFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_scoped_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("tables", default=None)
+_scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("tables", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
-def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     path = f"{_shared_folder(spark)}/lapsewatch-{label}-{uuid.uuid4().hex}"
     return Files(spark).make_temporary_folder(path)
 
@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def _store(frame: DataFrame, owner: list[TemporaryFolder] | None) -> DataFrame:
+def _store(frame: DataFrame, owner: list[OwnFolder] | None) -> DataFrame:
     spark = frame.sparkSession
     folder = _new_folder(spark, "table")
     if owner is not None:
@@ -66,7 +66,7 @@ class ScratchScope:
 
     def __init__(self, spark: SparkSession):
         self._settings = spark.conf
-        self._tables: list[TemporaryFolder] = []
+        self._tables: list[OwnFolder] = []
 
     def __enter__(self) -> Self:
         self._outer_tables = _scoped_tables.get()

@@ -7,18 +7,18 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-class TemporaryFolder:
-    """A new folder that goes at exit. An existing one is refused, so it is never lost."""
+class OwnFolder:
+    """A folder that this run has made, and so may remove. An existing one is refused."""
 
-    def __init__(self, system, location):
+    def __init__(self, system, location, temporary: bool):
         if system.exists(location) or not system.mkdirs(location):
             raise FileExistsError(f"cannot create a new folder at {location.toString()}")
-        system.deleteOnExit(location)
+        if temporary:
+            system.deleteOnExit(location)
         self._system, self._location = system, location
         self.path: str = system.makeQualified(location).toString()
 
     def remove(self) -> None:
-        """Give the space back before the application ends."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
@@ -61,8 +61,19 @@ class Files:
         entries = system.listStatusIterator(location)
         return entries.next().getPath().toString() if entries.hasNext() else None
 
-    def make_temporary_folder(self, path: str) -> TemporaryFolder:
-        return TemporaryFolder(*self._resolve(path))
+    def make_folder(self, path: str) -> OwnFolder:
+        return OwnFolder(*self._resolve(path), temporary=False)
+
+    def make_temporary_folder(self, path: str) -> OwnFolder:
+        """A new folder that goes when the application ends, if not before."""
+        return OwnFolder(*self._resolve(path), temporary=True)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a finished folder its final name, which must be free and on the same file system."""
+        (system, origin), (_, destination) = self._resolve(source), self._resolve(target)
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(origin, destination):
+            raise FileExistsError(f"cannot move {source} to {target}")
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file. An existing one is never overwritten."""

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.schemas import (
+    CAMPAIGN_CONTACTS,
     POLICY_TERMS,
     PROCESSED_LINES,
     RAW_LINES,
@@ -45,16 +46,20 @@ def read_policy_terms(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), POLICY_TERMS, path)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def read_campaign_contacts(spark: SparkSession, path: str) -> DataFrame:
+    return conform(_read(spark, path, CAMPAIGN_CONTACTS), CAMPAIGN_CONTACTS, path)
+
+
+def read_snapshot(spark: SparkSession, path: str, columns: Columns = SNAPSHOT) -> DataFrame:
     """A snapshot of any windows, under the standard column names that all operators use.
 
-    `lookback_days` and `horizon_days` tell the true windows.
+    `lookback_days` and `horizon_days` tell the true windows. Only the given `columns` are required.
     """
     stored = _read(spark, path, SNAPSHOT)
     standard = {_WINDOW_SUFFIX.sub("_", name): name for name in SNAPSHOT}
     renames = {name: standard.get(_WINDOW_SUFFIX.sub("_", name), name) for name in stored.columns}
     needed = {old: new for old, new in renames.items() if new not in stored.columns}
-    return conform(stored.withColumnsRenamed(needed) if needed else stored, SNAPSHOT, path)
+    return conform(stored.withColumnsRenamed(needed) if needed else stored, columns, path)
 
 
 def named_for_windows(snapshot: DataFrame, lookback_days: int, horizon_days: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark cannot overwrite a table that it is reading, and an overwrite that stops halfway leaves
 neither state. So each update goes to a new folder, and a record naming the current folders is
-written last. Nothing is ever deleted here; `superseded_folders` lists what retention may remove.
+written last. `expire` removes the superseded folders that this same run wrote. Those of earlier
+runs are never deleted here; `superseded_folders` lists them for a retention job.
 """
 
 import uuid
@@ -13,9 +14,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lapsewatch.schemas import Columns, ddl
-from lapsewatch.sources.files import Files
+from lapsewatch.sources.files import Files, OwnFolder
 from lapsewatch.sources.progress import Progress
 
+_written_in_this_run: dict[str, OwnFolder] = {}
+
 
 def _label(version: int) -> str:
     return f"{version:010d}"
@@ -67,7 +70,7 @@ class VersionedTable:
         """Replace or add the parts that `frame` has rows for, and keep the others."""
         folder = self._new_folder()
         rows = frame.select(*self._columns, part.alias("part"))
-        rows.write.partitionBy("part").parquet(f"{self._path}/data/{folder}")
+        rows.write.mode("append").partitionBy("part").parquet(f"{self._path}/data/{folder}")
         names = Files(self._spark).names(f"{self._path}/data/{folder}")
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         self._commit(self.parts | written, notes)
@@ -81,12 +84,21 @@ class VersionedTable:
             if name not in current and int(name.partition("-")[0]) <= self.version
         ]
 
+    def expire(self) -> None:
+        """Remove the superseded folders that this run wrote. Their readers must have finished."""
+        for path in self.superseded_folders():
+            if folder := _written_in_this_run.pop(path, None):
+                folder.remove()
+
     def _new_folder(self) -> str:
-        return f"{_label(self.version + 1)}-{uuid.uuid4().hex[:12]}"
+        name = f"{_label(self.version + 1)}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._path}/data/{name}"
+        _written_in_this_run[path] = Files(self._spark).make_folder(path)
+        return name
 
     def _write(self, frame: DataFrame) -> str:
         folder = self._new_folder()
-        frame.select(*self._columns).write.parquet(f"{self._path}/data/{folder}")
+        frame.select(*self._columns).write.mode("append").parquet(f"{self._path}/data/{folder}")
         return folder
 
     def _commit(self, parts: dict[str, str], notes: dict[str, Any]) -> None:

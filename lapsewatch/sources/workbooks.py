@@ -1,28 +1,28 @@
 """Invoice workbooks as tables.
 
-`read_workbook_files` lists and loads files, `decode` unpacks them on the executors, and `parse`
-types their cells. The other functions are views of those rows. Decoding is the costly step, so a
-job that needs several views stores the parsed rows first.
+`UploadFolder` finds and unpacks files on the executors, `decode` unpacks a table of their bytes,
+and `parse` types their cells. The other functions are views of those rows. Decoding is the costly
+step, so a job that needs several views stores the parsed rows first.
 """
 
+import math
 import posixpath
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lapsewatch.bounded import local_table
 from lapsewatch.functions.dates import iso_timestamp, serial_timestamp
 from lapsewatch.functions.numerals import decimal_number, whole_number
 from lapsewatch.schemas import HEADERS
 from lapsewatch.session import task_width
-from lapsewatch.sources import xlsx
+from lapsewatch.sources import store, xlsx
 from lapsewatch.sources.files import Files
 
+cloudpickle.register_pickle_by_value(store)
 cloudpickle.register_pickle_by_value(xlsx)
 
 # Whole cell texts that spreadsheet exports use for a missing value.
@@ -31,7 +31,6 @@ MISSING_MARKERS = frozenset(
     + ["#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 )
 LINE_ORIGIN = ("file_path", "sheet_row", "dt")
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _REQUIRED = f"array({', '.join(map(repr, HEADERS))})"
 _IS_LINE = " AND ".join(["sheet_row > 1", *(f"array_contains(headers, '{h}')" for h in HEADERS)])
 _TYPED_COLUMNS = ("quantity", "invoice_date", "unit_price")
@@ -41,58 +40,67 @@ def _folder_date(path: Column) -> Column:
     return F.regexp_extract(path, r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
 
 
-def _named(files: DataFrame, base: str, file_path: Column, file_bytes: Column) -> DataFrame:
-    return files.select(
-        file_path.alias("file_path"),
-        F.coalesce(_folder_date(file_path), _folder_date(F.lit(f"{base}/"))).alias("dt"),
-        file_bytes.alias("file_bytes"),
-    )
-
-
-def as_workbook_files(binary_files: DataFrame, base: str) -> DataFrame:
-    """Name the rows of a `binaryFile` scan by their path under `base` and their `dt=` folder."""
-    start = len(Files(binary_files.sparkSession).qualified(base).rstrip("/")) + 2
-    return _named(binary_files, base, F.expr(f"substring(path, {start})"), F.col("content"))
-
-
-def scan_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE)
-    return reader.option("recursiveFileLookup", "true").load(list(folders))
-
-
-def empty_files(scan: DataFrame, base: str) -> DataFrame:
-    """Spark lists files of no bytes but gives no row for them. They are failed uploads, and
-    must be reported like any other unreadable file. Their names come from the listing that the
-    scan already holds, so no content is read."""
-    spark = scan.sparkSession
-    depth = len(urlsplit(Files(spark).qualified(base)).path.rstrip("/").split("/"))
-    paths = ([unquote(urlsplit(uri).path).split("/", depth)[-1]] for uri in scan.inputFiles())
-    listed = local_table(spark, paths, {"file_path": "string"})
-    loaded = as_workbook_files(scan, base).select("file_path")
-    unseen = listed.join(loaded, "file_path", "left_anti")
-    return _named(unseen, base, F.col("file_path"), F.lit(b""))
+def _unpack(files: DataFrame, load: Callable, missing_markers: Collection[str]) -> DataFrame:
+    """Decoding costs far more than moving a file or its name, so the files are spread evenly."""
+    unpack = partial(xlsx.decode_files, missing_markers=frozenset(missing_markers))
+    spread = files.repartition(task_width(files.sparkSession), "file_path")
+    return spread.mapInArrow(lambda rows: unpack(load(rows)), from_arrow_schema(xlsx.SHEET_ROWS))
 
 
-def read_workbook_files(
+def decode(files: DataFrame, missing_markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
+    """The non-blank rows of each file's first sheet. A damaged file never fails the job."""
+    return _unpack(files.select("file_path", "dt", "file_bytes"), iter, missing_markers)
+
+
+class UploadFolder:
+    """A folder of uploads of any name and size, which the executors list and open."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._files = spark, Files(spark)
+        self._base = self._files.qualified(path)
+
+    def listed_for_each(self, rows: DataFrame, parts: Sequence[str] | None = None) -> DataFrame:
+        """One `listing` per row of a table or stream."""
+        system, base = store.split_location(self._base)
+        entries = [
+            F.struct(
+                F.lit(store.split_location(self._files.qualified(part))[1]),
+                F.lit(self._files.is_file(part)),
+            )
+            for part in ([self._base] if parts is None else parts)
+        ]
+        schema, width = from_arrow_schema(store.ENTRIES), task_width(self._spark)
+        expand = partial(store.expand_folders, store=system)
+        # One task descends until there are folders enough for all tasks, which list the rest.
+        tops = rows.select(F.inline(F.array(*entries).cast(f"array<{schema.simpleString()}>")))
+        branches = tops.mapInArrow(partial(expand, max_pending=width), schema)
+        spread = branches.repartition(width, "path")
+        files = spread.mapInArrow(partial(expand, max_pending=math.inf), schema)
+        file_path = F.expr(f"substring(path, {len(base.rstrip('/')) + 2})")
+        day = F.coalesce(_folder_date(file_path), _folder_date(F.lit(f"{base}/")))
+        return files.select(file_path.alias("file_path"), day.alias("dt"))
+
+    def listing(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """Every file of the folder, or of some `parts` of it: its `file_path` under the folder,
+        and the `dt` of its dated folder."""
+        return self.listed_for_each(self._spark.range(1, numPartitions=1), parts)
+
+    def decode(
+        self, listed: DataFrame, missing_markers: Collection[str] = MISSING_MARKERS
+    ) -> DataFrame:
+        """Like `decode`, for files of a `listing`. Each is opened by the task that unpacks it."""
+        load = partial(store.read_files, base=self._base)
+        return _unpack(listed.select("file_path", "dt"), load, missing_markers)
+
+
+def read_sheet_rows(
     spark: SparkSession, base: str, folders: Sequence[str] | None = None
 ) -> DataFrame:
-    """`file_path`, `dt` and `file_bytes` of every file under `base`, or in some of its folders."""
+    """Decode the file at `base`, or every file under it, or those in some of its folders."""
     if Files(spark).is_file(base):
         base, folders = posixpath.dirname(base) or ".", [base]
-    scan = scan_files(spark, [base] if folders is None else folders)
-    return as_workbook_files(scan, base).union(empty_files(scan, base))
-
-
-def decode(files: DataFrame, missing_markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
-    """The non-blank rows of each file's first sheet. A damaged file never fails the job.
-
-    Decoding costs far more than moving the bytes, so the files are first spread evenly: a file
-    scan would put the largest ones into the same task.
-    """
-    unpack = partial(xlsx.decode_files, missing_markers=frozenset(missing_markers))
-    sources = files.select("file_path", "dt", "file_bytes")
-    spread = sources.repartition(task_width(files.sparkSession), "file_path")
-    return spread.mapInArrow(unpack, from_arrow_schema(xlsx.SHEET_ROWS))
+    uploads = UploadFolder(spark, base)
+    return uploads.decode(uploads.listing(folders))
 
 
 def audit(sheet_rows: DataFrame) -> DataFrame:
@@ -185,3 +193,12 @@ def unreadable_cells(parsed: DataFrame) -> DataFrame:
     cells = parsed.selectExpr(*LINE_ORIGIN, *lost)
     long = cells.unpivot(list(LINE_ORIGIN), list(_TYPED_COLUMNS), "column_name", "cell_text")
     return long.where("cell_text IS NOT NULL")
+
+
+def with_extra_columns(lines: DataFrame) -> DataFrame:
+    """Repeat each line for each of its `extra_cells`, as `column_name` and `column_value`.
+
+    A line whose workbook has no extra column appears once, with an empty name.
+    """
+    cells = lines.select("*", F.explode_outer("extra_cells").alias("column_name", "column_value"))
+    return cells.drop("extra_cells").fillna({"column_name": ""})

@@ -1,8 +1,8 @@
 """Unpacking the first sheet of `.xlsx` files into cell texts, inside Spark tasks.
 
-Spark has no spreadsheet source, so this is the one place where Python sees rows. It only unzips
-and walks the XML; typing, checking and counting are left to Spark. The module is shipped to
-executors by value and must not import the rest of the package.
+Spark has no spreadsheet source. This module only unzips and walks the XML; typing, checking and
+counting are left to Spark. It is shipped to executors by value and must not import the rest of
+the package.
 """
 
 import io

@@ -1,6 +1,8 @@
 """The storage layout: `<root>/<zone>/<dataset>/dt=<ingest date>/...`."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -72,6 +74,25 @@ class Dataset:
                 write_table(frame.drop(self.column).limit(0), self.folder(day))
         return self.read(dates, frame.schema)
 
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A new path that readers do not see, for rows to `adopt`. What is left there is removed."""
+        folder = Files(self.spark).make_temporary_folder(f"{self.path}/.staging-{uuid.uuid4().hex}")
+        try:
+            yield f"{folder.path}/rows"
+        finally:
+            folder.remove()
+
+    def adopt(self, staged: "Dataset", dates: Sequence[date], schema: StructType) -> DataFrame:
+        """Like `publish`, for rows that are written already. A new date's folder is only moved."""
+        existing = set(self.dates())
+        if republished := [day for day in dates if day in existing]:
+            self.publish(staged.read(republished, schema), republished)
+        files = Files(self.spark)
+        for day in set(staged.dates()) - existing:
+            files.move(staged.folder(day), self.folder(day))
+        return self.read(dates, schema)
+
 
 @dataclass(frozen=True)
 class Zones:

@@ -14,7 +14,8 @@ class BatchLog:
     """A table that takes each numbered batch exactly once, however often it is replayed.
 
     Every batch becomes a part of its own. When there are many, they are folded into one, and
-    `compact` can then sum up or drop the rows that no reader needs any more.
+    `compact` can then sum up or drop the rows that no reader needs any more. What a fold replaces
+    stays for its readers until the next fold.
     """
 
     def __init__(
@@ -41,5 +42,6 @@ class BatchLog:
         elif len(self._table.parts) < BATCHES_PER_FOLD:
             self._table.add_part(str(batch_id), rows, batch_id=batch_id)
         else:
+            self._table.expire()
             everything = self.read().union(rows.select(*self._columns))
             self._table.replace(self._compact(everything), batch_id=batch_id)

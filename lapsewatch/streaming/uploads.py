@@ -1,66 +1,75 @@
 """The stream over uploaded workbooks."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.operators import cleaning
-from lapsewatch.schemas import PROCESSED_LINES, ddl
+from lapsewatch.schemas import UPLOADED_LINES, ddl
+from lapsewatch.scratch import ScratchScope, materialize
 from lapsewatch.sources import workbooks
+from lapsewatch.sources.versioned import VersionedTable
 from lapsewatch.sources.zones import grouped_by_delivery
 from lapsewatch.streaming.base import FolderStream
 from lapsewatch.streaming.batch_log import BatchLog
 
-_FILE_LOG = {
-    "file_path": "string",
-    "dt": "date",
-    "status": "string",
-    "reason": "string",
-    "n_rows": "bigint",
-}
-_STORED_LINES = {"file_path": "string", "sheet_row": "int", **PROCESSED_LINES, "batch": "bigint"}
+_FILES = {"file_path": "string", "dt": "date"}
+_FILE_LOG = {**_FILES, "status": "string", "reason": "string", "n_rows": "bigint"}
+_STORED_LINES = {**UPLOADED_LINES, "batch": "bigint"}
 
 
 class WorkbookStream(FolderStream):
     """Cleans the lines of each new workbook into the processed zone, and logs each file once.
 
-    A batch overwrites its own `dt=…/batch=…` folders and then enters the log. Lines are read only
-    up to the last logged batch, so one that stopped halfway stays unseen until it is redone.
+    At every trigger the executors list the folder, and the files that the log lacks are claimed
+    for the next batches. A batch overwrites its own `dt=…/batch=…` folders and then enters the
+    log. Lines are read only up to the last logged batch, so one that stopped halfway stays unseen
+    until it is redone with the same claimed files. No file name passes through the driver.
     """
 
     @property
     def _lines_path(self) -> str:
         return self.zones.path("processed", "uploaded_transactions")
 
+    @property
+    def _folder(self) -> workbooks.UploadFolder:
+        return workbooks.UploadFolder(self.spark, self.landing)
+
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, self.zones.path("reports", "upload_log"), _FILE_LOG)
 
-    def _failed_uploads(self, log: BatchLog) -> DataFrame:
-        """Files of no bytes start a batch but bring no row into it, so they are looked up."""
-        scan = workbooks.scan_files(self.spark, [self.landing])
-        empty = workbooks.empty_files(scan, self.landing)
-        return empty.join(log.read().select("file_path"), "file_path", "left_anti")
-
-    def _store(self, files: DataFrame, batch_id: int) -> None:
-        log = self._log()
-        if log.last_batch >= batch_id:
-            return
-        arrived = files.union(self._failed_uploads(log))
-        parsed = workbooks.parse(workbooks.decode(arrived)).persist()
-        try:
+    def _store(self, files: DataFrame, log: BatchLog, batch: int) -> None:
+        with ScratchScope(self.spark):
+            parsed = materialize(workbooks.parse(self._folder.decode(files)))
             valid = grouped_by_delivery(cleaning.clean(workbooks.invoice_lines(parsed)))
-            lines = valid.withColumn("batch", F.lit(batch_id)).selectExpr(*_STORED_LINES)
+            lines = valid.withColumn("batch", F.lit(batch)).selectExpr(*_STORED_LINES)
             writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("dt", "batch").parquet(self._lines_path)
-            log.append(workbooks.audit(parsed), batch_id)
-        finally:
-            parsed.unpersist()
+            log.append(workbooks.audit(parsed), batch)
+
+    def _store_claimed(self, claims: VersionedTable, log: BatchLog) -> None:
+        for batch in range(log.last_batch + 1, claims.notes.get("last_batch", -1) + 1):
+            self._store(claims.read().where(F.col("batch") == batch), log, batch)
+
+    def _take_in(self, listing: DataFrame, _trigger: int) -> None:
+        columns = {**_FILES, "batch": "bigint"}
+        claims = VersionedTable(self.spark, self.zones.path("progress", "upload_claims"), columns)
+        log = self._log()
+        self._store_claimed(claims, log)
+        with ScratchScope(self.spark):
+            new = materialize(listing.join(log.read(), "file_path", "left_anti"))
+            if n_batches := math.ceil(new.count() / self.files_per_batch):
+                batch = log.last_batch + 1 + F.pmod(F.xxhash64("file_path"), F.lit(n_batches))
+                claims.replace(new.withColumn("batch", batch), last_batch=log.last_batch + n_batches)
+                claims.expire()
+        self._store_claimed(claims, log)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        reader = self._reader().format("binaryFile").schema(workbooks.BINARY_FILE)
-        arriving = reader.option("recursiveFileLookup", "true").load(self.landing)
-        files = workbooks.as_workbook_files(arriving, self.landing)
-        return {"workbooks": files.writeStream.foreachBatch(self._store)}
+        triggers = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+        listings = self._folder.listed_for_each(triggers.option("numPartitions", 1).load())
+        return {"workbook_listings": listings.writeStream.foreachBatch(self._take_in)}
 
     def _logged_lines(self, log: BatchLog) -> DataFrame:
         paths = [self._lines_path] if log.last_batch >= 0 else []
@@ -68,7 +77,7 @@ class WorkbookStream(FolderStream):
         return stored.where(F.col("batch") <= log.last_batch).drop("batch")
 
     def lines(self) -> DataFrame:
-        """The valid lines of all logged files, with the file and row that each came from."""
+        """The valid lines of all logged files, with their file, row and extra cells."""
         return self._logged_lines(self._log())
 
     def rejected_files(self) -> DataFrame:
