@@ -17,11 +17,14 @@ from lapsewatch.operators.campaign import CAPACITIES
 from lapsewatch.operators.pricing import STANDARD_POLICIES, Policies, Terms
 from lapsewatch.operators.rule_checks import backtest_rule
 from lapsewatch.operators.scoring import RuleWeights
+from lapsewatch.operators.segments import SPEND
 from lapsewatch.operators.snapshot import Windows
 from lapsewatch.plans import (
     campaigns,
     end_to_end,
+    forecasts,
     ingest,
+    launch,
     merges,
     processing,
     reports,
@@ -46,6 +49,7 @@ _STREAMS = {
     "lapses": LapseAlertStream,
 }
 _DATES = {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_PROBABILITY = f"{', '.join(campaigns.PROBABILITY_SOURCES)} or a column of the snapshot"
 _ARGUMENTS = {
     "root": {"help": "storage root that holds the zones"},
     "folder": {"help": "folder of input files"},
@@ -54,10 +58,14 @@ _ARGUMENTS = {
     "later": {"help": "location of a later snapshot"},
     "model": {"help": "location of a saved model"},
     "policies": {"help": "Parquet table of policy terms"},
+    "contacts": {"help": "Parquet table of earlier campaigns' contacts"},
     "stream": {"choices": list(_STREAMS)},
     "name": {"help": "a name that `queries` lists"},
     "--source": {"help": "read this table instead of the zone under the root"},
     "--dates": {**_DATES, "help": "ingest dates (default: all)"},
+    "--root": {"help": "storage root whose quarantine keeps the rejected policies"},
+    "--redo": {**_DATES, "default": (), "help": "finished ingest dates to publish again"},
+    "--date-pattern": {"help": "layout of dates that are text but not ISO, such as 'M/d/yyyy H:mm'"},
     "--references": {**_DATES, "help": "reference dates (default: every 30 days)"},
     "--lookback": {"type": int, "default": Windows().lookback_days, "metavar": "DAYS"},
     "--horizon": {"type": int, "default": Windows().horizon_days, "metavar": "DAYS"},
@@ -77,6 +85,14 @@ _ARGUMENTS = {
         "metavar": ("RECENCY", "FREQUENCY", "SPEND"),
         "help": "the rule's weights, as whole percentages that add up to 100",
     },
+    "--probability": {"default": "rule", "help": f"chance of churn: {_PROBABILITY}"},
+    "--probabilities": {"nargs": "+", "default": list(campaigns.PROBABILITY_SOURCES)},
+    "--value": {"default": SPEND, "help": "column that holds a customer's value"},
+    "--values": {"nargs": "+", "default": campaigns.VALUE_COLUMNS},
+    "--order": {"default": "rule", "help": f"who is contacted first: {_PROBABILITY}"},
+    "--control-share": {"type": float, "default": launch.CONTROL_SHARE, "metavar": "SHARE"},
+    "--capacity": {"type": int, "metavar": "K", "help": "list at most this many customers"},
+    "--days": {"type": int, "default": forecasts.FORECAST_DAYS, "help": "length of the forecast"},
     "--top": {"type": int, "default": 100, "metavar": "K", "help": "length of a target list"},
     "--per-country": {"action": "store_true", "help": "give each country its own list"},
     "--every": {"help": "keep running, at an interval such as '1 minute'"},
@@ -94,6 +110,7 @@ _COMMON = ("--show", "--output", "--side-tables", "--conf")
 _WINDOWS = ("--lookback", "--horizon")
 _HOLD_OUT = ("--hold-out", "--seed")
 _PRICING = ("--capacities", "--terms")
+_LIST = ("--control-share", "--seed", "--capacity")
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
@@ -113,11 +130,15 @@ def _hold_out(args: argparse.Namespace) -> training.HoldOut:
     return training.HoldOut(args.hold_out, args.seed)
 
 
-def _policies(args: argparse.Namespace) -> Policies:
+def _probability_column(name: str) -> str:
+    return campaigns.PROBABILITY_SOURCES.get(name, name)
+
+
+def _policies(args: argparse.Namespace, default: Policies = STANDARD_POLICIES) -> Policies:
     given = defaultdict(dict)
     for policy, segment, cost, uplift in args.terms or ():
         given[policy][segment] = Terms(float(cost), float(uplift))
-    return dict(given) or STANDARD_POLICIES
+    return dict(given) or default
 
 
 @_command("ingest", "folder")
@@ -132,10 +153,21 @@ def _process(spark, args):
     return ingest.process_workbooks(spark, args.root, args.dates)
 
 
-@_command("backfill", "lines", "root")
+@_command("backfill", "lines", "root", "--redo", "--date-pattern")
 def _backfill(spark, args):
     """Clean and publish every raw delivery that is not finished yet."""
-    return processing.backfill_deliveries(tables.read_raw_lines(spark, args.lines), args.root)
+    raw = tables.read_raw_lines(spark, args.lines)
+    return processing.backfill_deliveries(
+        raw, args.root, redo=args.redo, date_pattern=args.date_pattern
+    )
+
+
+@_command("prepare", "root", "--date-pattern", "--source", *_WINDOWS)
+def _prepare(spark, args):
+    """Publish the valid raw lines and their snapshot."""
+    return end_to_end.publish_lines_and_snapshot(
+        spark, args.root, args.date_pattern, args.source, _windows(args)
+    )
 
 
 @_command("funnel", "lines", "root")
@@ -189,6 +221,12 @@ def _explore(spark, args):
     return reports.explore_snapshot(spark, args.snapshot)
 
 
+@_command("clusters", "snapshot", "--seed")
+def _clusters(spark, args):
+    """Group customers into four behavioural segments."""
+    return reports.cluster_snapshot(spark, args.snapshot, seed=args.seed)
+
+
 @_command("drift", "snapshot", "later")
 def _drift(spark, args):
     """Show how far each feature has shifted from one snapshot to a later one."""
@@ -246,24 +284,56 @@ def _score(spark, args):
     return training.apply_model(tables.read_snapshot(spark, args.snapshot), args.model)
 
 
-@_command("price", "snapshot", *_PRICING, "--weights")
+@_command("forecast", "root", "--days", *_HOLD_OUT, "--source")
+def _forecast(spark, args):
+    """Learn future spend, test it against past spend, and publish it for today's customers."""
+    return forecasts.forecast_value(spark, args.root, args.days, _hold_out(args), args.source)
+
+
+@_command("price", "snapshot", *_PRICING, "--weights", "--probability", "--value", "--order")
 def _price(spark, args):
     """Price a campaign at each capacity."""
     terms = (args.capacities, _policies(args), RuleWeights(*args.weights))
-    return campaigns.price_campaign(spark, args.snapshot, *terms)
+    columns = (_probability_column(args.probability), args.value, _probability_column(args.order))
+    return campaigns.price_campaign(spark, args.snapshot, *terms, *columns)
+
 
+@_command("reprice", "snapshot", *_PRICING, "--probabilities", "--values", "--order")
+def _reprice(spark, args):
+    """Price a campaign under several churn probabilities and customer values."""
+    chances = {name: _probability_column(name) for name in args.probabilities}
+    columns = (chances, args.values, _probability_column(args.order))
+    return campaigns.reprice_campaign(
+        spark, args.snapshot, args.capacities, _policies(args), *columns
+    )
 
-@_command("scenarios", "snapshot", "policies")
+
+@_command("scenarios", "snapshot", "policies", "--root")
 def _scenarios(spark, args):
     """Compare the policies of a table of terms."""
-    return campaigns.compare_policies(spark, args.snapshot, args.policies)
+    return campaigns.compare_policies(spark, args.snapshot, args.policies, args.root)
+
 
+@_command("launch", "root", "contacts", "--terms", *_LIST, "--source")
+def _launch(spark, args):
+    """Publish the next campaign's list, with a random control group."""
+    terms = (_policies(args, launch.SEGMENTED), args.control_share, args.seed, args.capacity)
+    return launch.launch_campaign(spark, args.root, args.contacts, *terms, args.source)
 
-@_command("run", "root", "--source", *_WINDOWS, *_PRICING, "--weights")
+
+@_command("run", "root", "--source", *_WINDOWS, *_PRICING, "--weights", "--redo", "--date-pattern")
 def _run(spark, args):
     """Run every stage from raw lines to priced customers, resuming after a stop."""
     settings = (_windows(args), _policies(args), args.capacities, RuleWeights(*args.weights))
-    return end_to_end.run_all_stages(spark, args.root, args.source, *settings)
+    return end_to_end.run_all_stages(
+        spark, args.root, args.source, *settings, args.redo, args.date_pattern
+    )
+
+
+@_command("current", "root")
+def _current(spark, args):
+    """Show the priced customers of the last whole run, unless a delivery has changed since."""
+    return end_to_end.read_current(spark, args.root)
 
 
 @_command("stream", "stream", "folder", "root", "--every")

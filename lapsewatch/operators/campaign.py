@@ -7,6 +7,7 @@ negative value. Most functions take the result of `pricing.price_customers` with
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from lapsewatch.operators.pricing import (
     Terms,
     complete_policies,
     saved_spend,
+    segment_terms,
 )
 from lapsewatch.operators.scoring import highest_first, in_risk_order
 from lapsewatch.operators.segments import SPEND
@@ -42,12 +44,15 @@ def totals_at_capacities(
 
 
 def value_curves(
-    priced: DataFrame, policies: Policies = STANDARD_POLICIES, ks: Sequence[int] = CAPACITIES
+    priced: DataFrame,
+    policies: Policies = STANDARD_POLICIES,
+    ks: Sequence[int] = CAPACITIES,
+    score: str = "risk_score",
 ) -> DataFrame:
     """`cum_ev_<policy>` at each capacity. With two policies, `ev_difference` is the second's
     lead over the first."""
     totals = {f"cum_ev_{name}": f"ev_{name}" for name in policies}
-    curves = totals_at_capacities(priced, totals, ks)
+    curves = totals_at_capacities(priced, totals, ks, score)
     if len(totals) != 2:
         return curves
     first, second = totals
@@ -184,6 +189,40 @@ def savings_by_chance(
     return curve.select("k", total_cost, *chances)
 
 
+def curves_by_assumption(
+    segmented: DataFrame,
+    chances: Mapping[str, str],
+    values: Sequence[str],
+    policies: Policies = STANDARD_POLICIES,
+    ks: Sequence[int] = CAPACITIES,
+    score: str = "risk_score",
+) -> DataFrame:
+    """Each policy's curve under every `name: column` as the chance of churn and every column as
+    the customer's value, at the capacities `ks` and for all customers. All share one order."""
+    amounts, cases = {}, []
+    for number, (source, value, name) in enumerate(product(chances, values, policies)):
+        cost, uplift = segment_terms(policies[name])
+        amounts |= {f"_cost_{name}": cost, f"_saved_{number}": saved_spend(uplift, chances[source], value)}
+        case = {
+            "probability_source": F.lit(source),
+            "value_column": F.lit(value),
+            "policy_name": F.lit(name),
+            "k": F.col("k"),
+            "saved_value": F.col(f"_saved_{number}"),
+            "total_cost": F.col(f"_cost_{name}"),
+        }
+        cases.append(F.struct(*(part.alias(label) for label, part in case.items())))
+    priced = segmented.withColumns(amounts)
+    sums = (F.sum(name).alias(name) for name in amounts)
+    totals = priced.agg(F.count("*").alias("k"), *sums).where("k > 0")
+    n_customers = segmented.count()
+    if smaller := [k for k in ks if k < n_customers]:
+        names = {name: name for name in amounts}
+        totals = totals.unionByName(totals_at_capacities(priced, names, smaller, score))
+    curves = totals.select(F.inline(F.array(*cases)))
+    return curves.selectExpr("*", "saved_value - total_cost AS cum_ev")
+
+
 def break_even_terms(
     scored: DataFrame, terms: Terms = UNIFORM_TERMS, ks: Sequence[int] = CAPACITIES
 ) -> DataFrame:

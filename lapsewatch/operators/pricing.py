@@ -1,6 +1,6 @@
 """What a retention contact is worth: chance of churn x uplift x spend, less its cost."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from lapsewatch.operators.scoring import (
     with_feature_ranks,
 )
 from lapsewatch.operators.segments import SEGMENTS, SPEND, require_distinct_edges, segment_from_rank
+from lapsewatch.schemas import require_columns
 from lapsewatch.session import task_width
 
 # Up to this many offers are sent to every executor.
@@ -47,8 +48,24 @@ def saved_spend(uplift: Column | float, chance: str = "risk_score", value: str =
     return F.col(chance) * uplift * F.col(value)
 
 
-def expected_value(unit_cost: Column | float, uplift: Column | float) -> Column:
-    return saved_spend(uplift) - unit_cost
+def expected_value(
+    unit_cost: Column | float,
+    uplift: Column | float,
+    chance: str = "risk_score",
+    value: str = SPEND,
+) -> Column:
+    return saved_spend(uplift, chance, value) - unit_cost
+
+
+def require_priceable(customers: DataFrame, chances: Collection[str], values: Collection[str]) -> None:
+    """Fail unless every customer has each chance within [0, 1], and each value finite."""
+    require_columns(customers, [*chances, *values], "the snapshot")
+    tests = {f"{name} lies outside [0, 1]": f"`{name}` BETWEEN 0 AND 1" for name in chances}
+    tests |= {f"{name} is not a finite number": f"abs(`{name}`) < double('inf')" for name in values}
+    counts = customers.selectExpr(*(f"count_if(({test}) IS NOT TRUE)" for test in tests.values()))
+    faults = [f"{fault} for {n} customers" for fault, n in zip(tests, counts.first()) if n]
+    if faults:
+        raise DataError("; ".join(faults))
 
 
 def score_and_segment(
@@ -86,14 +103,19 @@ def segment_terms(policy: Policy) -> tuple[Column, Column]:
     return lookup("unit_cost"), lookup("uplift")
 
 
-def with_expected_values(segmented: DataFrame, policies: Policies = STANDARD_POLICIES) -> DataFrame:
+def with_expected_values(
+    segmented: DataFrame,
+    policies: Policies = STANDARD_POLICIES,
+    chance: str = "risk_score",
+    value: str = SPEND,
+) -> DataFrame:
     """Add `cost_<policy>`, `uplift_<policy>` and `ev_<policy>` for each policy."""
     require_complete(policies)
     added = {}
     for name, policy in policies.items():
         cost, uplift = segment_terms(policy)
         added |= {f"cost_{name}": cost, f"uplift_{name}": uplift}
-        added[f"ev_{name}"] = expected_value(cost, uplift)
+        added[f"ev_{name}"] = expected_value(cost, uplift, chance, value)
     return segmented.withColumns(added)
 
 

@@ -47,7 +47,10 @@ def sample_values(
 
 
 def _part_within_class(
-    customers: DataFrame, seed: int, starts: Callable[[ClassSizes], Mapping[int, Sequence[int]]]
+    customers: DataFrame,
+    seed: int,
+    starts: Callable[[ClassSizes], Mapping[int, Sequence[int]]],
+    group: str = f"if({LABEL} IN (0, 1), {LABEL}, -1)",
 ) -> Column:
     """Shuffle each class and number its parts from 0; `starts` gives where the later ones begin.
 
@@ -58,9 +61,8 @@ def _part_within_class(
     spark = customers.sparkSession
     lot = f"xxhash64({int(seed)}L, bigint(customer_id))"
     slice_of_lot = f"shiftright({lot}, {64 - slice_count(spark).bit_length()})"
-    lots = customers.selectExpr(f"{LABEL} AS label", f"{slice_of_lot} AS slice", f"{lot} AS lot")
-    checked = F.expr("if(label IN (0, 1), label, -1)")
-    counts = sorted(lots.groupBy(checked, "slice").count().collect())
+    lots = customers.selectExpr(f"{group} AS label", f"{slice_of_lot} AS slice", f"{lot} AS lot")
+    counts = sorted(lots.groupBy("label", "slice").count().collect())
     sizes, extents = Counter(), []
     for label, number, rows in counts:
         extents.append((label, number, sizes[label], rows))
@@ -79,14 +81,42 @@ def _part_within_class(
         "*", "row_number() OVER (PARTITION BY slice, label ORDER BY lot) - 1 AS offset"
     )
     found = searched.join(F.broadcast(local_table(spark, boundaries, _BOUNDARY)), list(_BOUNDARY))
-    passed = (f"int({LABEL} = {row.label} AND {lot} >= {row.lot}L)" for row in found.collect())
+    passed = (f"int({group} = {row.label} AND {lot} >= {row.lot}L)" for row in found.collect())
     return F.expr(" + ".join(passed) or "0")
 
 
+def is_drawn(
+    customers: DataFrame, quota: Callable[[int], int], seed: int = SEED, group: str = "0"
+) -> Column:
+    """Whether a customer is among exactly `quota(n)` drawn at random from the `n` of their group.
+
+    `group` is SQL for one of a few numbers from 0.
+    """
+
+    def end_of_draw(sizes: ClassSizes) -> dict[int, list[int]]:
+        return {number: [quota(size)] for number, size in sizes.items()}
+
+    return _part_within_class(customers, seed, end_of_draw, group) == 0
+
+
+def _validation_places(n_customers: int, share: float) -> int:
+    if not 0 < share < 1:
+        raise ValueError(f"the validation share must lie between 0 and 1, got {share}")
+    return math.ceil(Fraction(str(share)) * n_customers)
+
+
+def with_plain_split(
+    customers: DataFrame, validation_share: float = VALIDATION_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Add `split_name`, 'train' or 'validation', with exact sizes and without regard to any label."""
+    held_out = is_drawn(customers, lambda size: _validation_places(size, validation_share), seed)
+    return customers.withColumn("split_name", F.when(held_out, "validation").otherwise("train"))
+
+
 def validation_quotas(sizes: ClassSizes, share: float) -> dict[int, int]:
     """Divide `share` of all rows, rounded up, among the classes by largest remainder."""
     total = sum(sizes.values())
-    places = math.ceil(Fraction(str(share)) * total)
+    places = _validation_places(total, share)
     quotas = {label: places * size // total for label, size in sizes.items()}
     by_remainder = sorted(sizes, key=lambda label: (-(places * sizes[label] % total), label))
     for label in by_remainder[: places - sum(quotas.values())]:
@@ -98,8 +128,6 @@ def with_split(
     customers: DataFrame, validation_share: float = VALIDATION_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add `split_name`, 'train' or 'validation', with exact sizes that keep the churn ratio."""
-    if not 0 < validation_share < 1:
-        raise ValueError(f"the validation share must lie between 0 and 1, got {validation_share}")
 
     def start_of_training(sizes: ClassSizes) -> dict[int, list[int]]:
         return {label: [n] for label, n in validation_quotas(sizes, validation_share).items()}

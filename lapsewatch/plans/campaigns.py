@@ -1,22 +1,50 @@
 """Jobs that choose and price retention campaigns."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.concurrency import concurrently
+from lapsewatch.models.calibration import with_calibrated_probability
 from lapsewatch.models.features import split_by_order_value
 from lapsewatch.models.logistic import fit_churn_model
 from lapsewatch.operators import campaign, pricing, targeting
-from lapsewatch.operators.ordering import preview
 from lapsewatch.operators.scoring import RuleWeights, riskiest, with_risk_score
+from lapsewatch.operators.segments import SPEND
 from lapsewatch.operators.snapshot import Windows, coverage
 from lapsewatch.plans.result import JobResult, finished
-from lapsewatch.schemas import LABEL
-from lapsewatch.sources.tables import read_policy_terms, read_processed_lines, read_snapshot
+from lapsewatch.schemas import LABEL, UNLABELLED, require_columns
+from lapsewatch.scratch import ScratchScope, materialize, scratch_folder
+from lapsewatch.sources.tables import (
+    read_policy_terms,
+    read_processed_lines,
+    read_snapshot,
+    write_table,
+)
+from lapsewatch.sources.zones import Zones
 
-_REJECTIONS_SHOWN = 100
+# The chances of churn that pricing can work out by itself, and the column that each becomes.
+PROBABILITY_SOURCES = {
+    "rule": "risk_score",
+    "calibrated": "calibrated_probability",
+    "model": "churn_probability",
+}
+VALUE_COLUMNS = (SPEND, "aov_180d")
+
+
+def _with_probabilities(segmented: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Fit the wanted probabilities that the snapshot does not bring along. They need its label."""
+    absent = set(wanted) - set(segmented.columns)
+    fitted = absent & set(PROBABILITY_SOURCES.values())
+    require_columns(segmented, sorted(absent - fitted) + [LABEL] * bool(fitted), "the snapshot")
+    if fitted:
+        segmented = materialize(segmented)
+    if "churn_probability" in fitted:
+        segmented = fit_churn_model(segmented).score(segmented)
+    if "calibrated_probability" in fitted:
+        segmented = with_calibrated_probability(segmented)
+    return segmented
 
 
 def price_campaign(
@@ -25,13 +53,52 @@ def price_campaign(
     ks: Sequence[int] = campaign.CAPACITIES,
     policies: pricing.Policies = pricing.STANDARD_POLICIES,
     weights: RuleWeights = RuleWeights(),
+    chance: str = "risk_score",
+    value: str = SPEND,
+    order: str = "risk_score",
+) -> JobResult:
+    """The total expected value of contacting the riskiest customers, by capacity and policy.
+
+    `chance` of churn, customer `value` and the `order` of contact each name a column of the
+    snapshot or of `PROBABILITY_SOURCES`. If one needs an order value, those without are set aside.
+    """
+    pricing.require_complete(policies)
+    snapshot, chosen = read_snapshot(spark, location, UNLABELLED), {chance, value, order}
+    report = {"capacities": list(ks), "policies": policies, "probability": chance, "value": value}
+    if chosen & ({"churn_probability"} - set(snapshot.columns) | {"aov_180d"}):
+        snapshot, set_aside = split_by_order_value(snapshot)
+        report["n_set_aside"] = set_aside.count()
+    segmented = pricing.score_and_segment(snapshot, weights, distinct_edges=True)
+    customers = _with_probabilities(segmented, chosen)
+    if (chance, value) != ("risk_score", SPEND):
+        pricing.require_priceable(customers, [chance], [value])
+    priced = pricing.with_expected_values(customers, policies, chance, value)
+    curves = campaign.value_curves(priced, policies, ks, order)
+    return finished("price", curves, report, priced=priced)
+
+
+def reprice_campaign(
+    spark: SparkSession,
+    location: str,
+    ks: Sequence[int] = campaign.CAPACITIES,
+    policies: pricing.Policies = pricing.STANDARD_POLICIES,
+    chances: Mapping[str, str] = PROBABILITY_SOURCES,
+    values: Sequence[str] = VALUE_COLUMNS,
+    order: str = "risk_score",
 ) -> JobResult:
-    """The total expected value of contacting the riskiest customers, by capacity and policy."""
+    """Like `price_campaign` for several `name: column` chances and several values side by side.
+
+    Customers without an order value are set aside, so that all choices price the same ones.
+    """
     pricing.require_complete(policies)
-    snapshot = read_snapshot(spark, location)
-    priced = pricing.price_customers(snapshot, policies, weights, distinct_edges=True)
-    report = {"capacities": list(ks), "policies": policies}
-    return finished("price", campaign.value_curves(priced, policies, ks), report, priced=priced)
+    usable, set_aside = split_by_order_value(read_snapshot(spark, location, UNLABELLED))
+    with ScratchScope(spark) as scope:
+        segmented = pricing.score_and_segment(usable, distinct_edges=True)
+        customers = _with_probabilities(segmented, [*chances.values(), *values, order])
+        pricing.require_priceable(customers, chances.values(), values)
+        curves = campaign.curves_by_assumption(customers, chances, values, policies, ks, order)
+        table = scope.keep(curves)
+    return finished("reprice", table, {"n_set_aside": set_aside.count()}, set_aside=set_aside)
 
 
 def list_targets(
@@ -52,15 +119,21 @@ def list_targets(
     return finished("targets", table, {"reference_date": today, "weights": asdict(weights)})
 
 
-def compare_policies(spark: SparkSession, location: str, terms_location: str) -> JobResult:
-    """Curves for every complete policy in a table of terms. The others are the side table
-    `rejected`, and the report names the first of them with the segments that they lack."""
+def compare_policies(
+    spark: SparkSession, location: str, terms_location: str, root: str | None = None
+) -> JobResult:
+    """Curves for every complete policy in a table of terms.
+
+    All others are stored with the segments that they lack: in the quarantine of `root`, or
+    without one for as long as the application runs. The report tells how many, and where.
+    """
     terms = read_policy_terms(spark, terms_location)
-    rejected = pricing.incomplete_policies(terms)
-    shown = dict(preview(rejected, _REJECTIONS_SHOWN).collect())
+    path = Zones(spark, root or scratch_folder(spark, "scenarios")).quarantine("policies").path
+    rejected = write_table(pricing.incomplete_policies(terms), path)
     segmented = pricing.score_and_segment(read_snapshot(spark, location))
     curves = campaign.scenario_curves(segmented, terms)
-    return finished("scenarios", curves, {"rejected_policies": shown}, rejected=rejected)
+    report = {"n_rejected_policies": rejected.count(), "rejected_policies_location": path}
+    return finished("scenarios", curves, report, rejected=rejected)
 
 
 def backtest_pricing(

@@ -7,6 +7,7 @@ from lapsewatch.operators.scoring import with_risk_score
 from lapsewatch.operators.segments import SPEND, with_value_segment
 from lapsewatch.plans import campaigns
 from lapsewatch.plans.end_to_end import run_all_stages
+from lapsewatch.plans.forecasts import forecast_value
 from lapsewatch.queries import inputs
 from lapsewatch.queries import shared_sql as sql
 from lapsewatch.scratch import scratch_folder
@@ -232,6 +233,17 @@ def campaign_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.backtest_pricing(spark, inputs.snapshot_location(data_dir)).table
 
 
+def campaign_repricing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both policies priced with each churn probability and each measure of customer value."""
+    return campaigns.reprice_campaign(spark, inputs.snapshot_location(data_dir)).table
+
+
+def value_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend over the next 180 days, learned and set beside their past spend."""
+    lines = inputs.location(data_dir, "processed_lines")
+    return forecast_value(spark, scratch_folder(spark, "forecast"), source=lines).table
+
+
 def break_even_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least uplift, and the highest contact cost, at which the uniform campaign still pays."""
     return campaign.break_even_terms(with_risk_score(inputs.customer_features(spark, data_dir)))

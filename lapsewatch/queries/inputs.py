@@ -38,3 +38,8 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if retention offers per policy and value segment."""
     return tables.read_policy_terms(spark, location(data_dir, "policy_terms"))
+
+
+def campaign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was listed for past campaigns, and who of them was held back as a control."""
+    return tables.read_campaign_contacts(spark, location(data_dir, "campaign_contacts"))

@@ -33,7 +33,7 @@ def identifier_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's date cell as stored, serial or text, beside the time that it is read as."""
     cells = workbooks.invoice_cells(_sheet_rows(spark, data_dir))
     return cells.select(

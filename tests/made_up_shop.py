@@ -4,7 +4,14 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from lapsewatch.schemas import POLICY_TERMS, PROCESSED_LINES, RAW_LINES, SNAPSHOT, WORKBOOKS
+from lapsewatch.schemas import (
+    CAMPAIGN_CONTACTS,
+    POLICY_TERMS,
+    PROCESSED_LINES,
+    RAW_LINES,
+    SNAPSHOT,
+    WORKBOOKS,
+)
 from tests.spreadsheets import HEADER_ROW, sale, workbook
 from tests.support import write_parquet
 
@@ -102,6 +109,21 @@ def policy_terms():
     return rows
 
 
+def campaign_contacts(chance, n=1500):
+    """Waves before, within and after the months of `purchases`, with reminders, gaps and repeats."""
+    waves = [date(2022, 12, 1), date(2023, 3, 1), date(2023, 3, 5), date(2023, 9, 1)]
+    rows = [
+        (
+            chance.choice([WHOLESALER, *range(1, 420)]),
+            chance.choice(["call", "call", "Call", "visit", "draft", "unknown"]),
+            chance.choice([*waves * 4, date(2024, 2, 1), None]),
+            chance.choice([True, True, False, False, False, False, None]),
+        )
+        for _ in range(n)
+    ]
+    return rows + rows[:30]
+
+
 def write_shop(folder, seed=7):
     chance = random.Random(seed)
     content = workbook([HEADER_ROW, sale(), sale("C9")])
@@ -113,6 +135,7 @@ def write_shop(folder, seed=7):
         "customer_features": (customers(chance), SNAPSHOT),
         "policy_terms": (policy_terms(), POLICY_TERMS),
         "workbooks": (uploads, WORKBOOKS),
+        "campaign_contacts": (campaign_contacts(chance), CAMPAIGN_CONTACTS),
     }
     for name, (rows, columns) in tables.items():
         write_parquet(folder / f"{name}.parquet", rows, columns)

@@ -128,7 +128,7 @@ def test_cell_level_views(spark, upload_table):
         (4, "C9", "text", "0.00000015", "float"),
         (5, None, "missing", None, "missing"),
     ]
-    assert of_mixed(uploads.parse_timestamp) == [
+    assert of_mixed(uploads.workbook_dates) == [
         (2, "datetime", "45292.5", NOON),
         (4, "text", "2024-01-01T12:00:00", NOON),
         (5, "text", "45292", None),
