@@ -30,11 +30,11 @@ _FILTER_SLOTS = 1 << 18
 # A candidate term is in this many toxic texts, and this many times likelier there than elsewhere.
 _LEAST_TEXTS = 2
 _LEAST_LIFT = 4
-# The prior that keeps the model sparse: a term pays this many texts, and is assumed to have been
-# seen in this many more clean ones.
-_DISCOUNT = 1.0
-_PRIOR_CLEAN_TEXTS = 0.5
-_FITTING_PASSES = 200
+# The prior that shrinks weak terms: each counts as seen in this many more clean texts, and in a
+# further share of its own, since no label is certain.
+_PRIOR_CLEAN_TEXTS = 1.5
+_LABEL_NOISE = 0.03
+_FITTING_PASSES = 35
 
 
 def _terms(restored: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +103,7 @@ def _candidate_terms(
             yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
 
     n_toxic, n_clean = F.sum("n_toxic"), F.sum("n_clean")
-    lift = n_toxic / max(sizes[True], 1) * sizes[False] / (n_clean + _PRIOR_CLEAN_TEXTS)
+    lift = n_toxic / max(sizes[True], 1) * sizes[False] / (n_clean + 0.5)
     best = (
         sample.mapInArrow(count, "term bigint, n_toxic bigint, n_clean bigint")
         .groupBy("term")
@@ -116,23 +116,22 @@ def _candidate_terms(
 
 
 def _fit_chances(model: ToxicityModel, patterns: pa.Table) -> ToxicityModel:
-    """Expectation maximization: a toxic text credits each of its terms by its chance of being a cause.
+    """Expectation maximization: a toxic text credits each term by its chance of being a cause.
 
-    Terms that only accompany stronger ones lose their credit and drop out.
+    Terms that only accompany stronger ones lose their credit.
     """
     toxic, weights = (patterns[name].to_numpy() for name in ("toxic", "weight"))
     hits = patterns["terms"].combine_chunks()
     owners, terms = hits.value_parent_indices().to_numpy(), hits.flatten().to_numpy()
-    n_texts = np.bincount(terms, weights[owners], len(model.terms)) + _PRIOR_CLEAN_TEXTS
+    n_texts = np.bincount(terms, weights[owners], len(model.terms))
+    n_texts = (1 + _LABEL_NOISE) * n_texts + _PRIOR_CLEAN_TEXTS
     owners, terms = owners[toxic[owners]], terms[toxic[owners]]
     chances, leak = np.bincount(terms, weights[owners], len(model.terms)) / n_texts, 0.01
-    for step in range(_FITTING_PASSES):
+    for _ in range(_FITTING_PASSES):
         blame = toxic * weights / _noisy_or(owners, chances[terms], leak, len(toxic))
-        credit = chances * np.bincount(terms, blame[owners], len(chances))
-        discount = _DISCOUNT * (step / _FITTING_PASSES) ** 4
-        chances = np.maximum(credit - discount * (credit < 2 * _DISCOUNT), 0) / n_texts
+        chances = chances * np.bincount(terms, blame[owners], len(chances)) / n_texts
         leak = (leak * blame.sum() + 1) / (weights.sum() + 100)
-    return replace(model, terms=model.terms[chances > 0], chances=chances[chances > 0], leak=leak)
+    return replace(model, chances=chances, leak=leak)
 
 
 def _apply(frame: DataFrame, text: str, model: ToxicityModel, compute: Callable, outputs) -> DataFrame:
