@@ -14,7 +14,7 @@ Hashes only decide where a suffix goes. Every match is found by comparing bytes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -87,7 +87,7 @@ class _AnchorCensus:
             sightings["anchor"] %= 2**32
             yield pack(sightings[_SIGHTING], _buckets(keys, self.n_buckets))
 
-    def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(self, batches: Batches) -> Batches:
         """A last row without a `doc_id` lists the slots of the bucket's very frequent anchors."""
         known = None
         for parcels in batches:
@@ -161,7 +161,7 @@ class _SuffixShards:
         yield pack(segments[_SEGMENT], _buckets(segments["anchor"], self.n_buckets), strings)
         yield pack(settled[_SEGMENT], _buckets(settled["doc_id"], self.n_buckets))
 
-    def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(self, batches: Batches) -> Batches:
         segments, strings = None, np.empty(0, np.uint8)
         for parcels in batches:
             arrived, content = unpack(parcels, _SEGMENT)
@@ -228,17 +228,22 @@ def _cut_texts(window: int, whole_characters: bool, texts: pa.Array, notes: pa.A
 
 
 def _exchange(texts: DataFrame, make_step: Callable, n_buckets: float) -> DataFrame:
-    """Deal parcels to at least `n_buckets` buckets, equally many per task, and gather each."""
+    """Deal parcels to at least `n_buckets` buckets, equally many per task, and gather each.
+
+    What a task merges depends on the order of its texts. They are sorted, so that a task run again
+    after a lost executor deals exactly the parcels that other buckets have already received.
+    """
     n_tasks = task_width(texts.sparkSession)
     step = make_step(n_buckets=n_tasks * max(1, math.ceil(n_buckets / n_tasks)))
-    parcels = texts.mapInArrow(step.deal, PARCELS).repartitionById(n_tasks, "bucket")
-    return parcels.groupBy("bucket").applyInArrow(_as_function(step.gather), _NOTES)
+    parcels = texts.sortWithinPartitions(*_TEXT).mapInArrow(step.deal, PARCELS)
+    buckets = parcels.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(_as_function(step.gather), _NOTES)
 
 
 def _as_function(method: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
     """Spark would take the `self` of a bound method for the group's key."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Batches) -> Batches:
         yield from method(batches)
 
     return gather
@@ -254,7 +259,7 @@ def _find_matches(
     slots = census.where("doc_id IS NULL").select(F.explode("notes")).distinct()
     sort_suffixes = partial(_SuffixShards, segmenter, hot_slots=slots.toArrow()[0].to_numpy())
     n_segments = repeated.agg(F.sum(F.size("notes"))).first()[0] or 0
-    noted = texts.join(_per_text(repeated).hint("shuffle_hash"), _TEXT)
+    noted = texts.join(_per_text(repeated).hint("merge"), _TEXT)
     return _per_text(_exchange(noted, sort_suffixes, n_segments / segments_per_shard))
 
 
