@@ -8,6 +8,7 @@ centroid than nearly all of the centroid's own training texts do.
 
 import unicodedata
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from lapsewatch.bounded import collect_at_most
 from lapsewatch.errors import DataError
 from lapsewatch.llm.arrays import CharacterTable, begins_run, flat_code_points, python_texts
 from lapsewatch.llm.batches import Batches, column, share, slices, with_computed
+from lapsewatch.llm.samples import share_to_draw, uniform
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
@@ -122,8 +124,8 @@ def _inverse_document_frequencies(training: DataFrame, n_documents: int) -> np.n
 
 def _sample(training: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """At most `limit` distinct texts per language. Few more than those are ever shuffled."""
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, 2 * limit / n)))
-    drawn = training.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / float(2**63))
+    pairs = ((F.lit(lang), F.lit(share_to_draw(limit, size))) for lang, size in sizes.items())
+    shares, drawn = F.create_map(*chain(*pairs)), training.withColumn("draw", uniform("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     likely = drawn.where(F.col("draw") <= shares[F.col("lang")]).dropDuplicates(["lang", "draw"])
     return likely.withColumn("rank", rank).where(F.col("rank") <= limit)

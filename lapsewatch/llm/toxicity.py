@@ -19,6 +19,7 @@ from lapsewatch.llm.arrays import SpanHasher, list_array, python_texts, true_run
 from lapsewatch.llm.batches import Batches, column, share, slices, unused_name, with_computed
 from lapsewatch.llm.deobfuscation import Deobfuscator
 from lapsewatch.llm.joins import broadcast_if_few
+from lapsewatch.llm.samples import at_most
 from lapsewatch.llm.spelling import BOUNDARY, fit_spelling
 from lapsewatch.scratch import ScratchScope, materialize
 
@@ -78,11 +79,15 @@ def _noisy_or(owners: np.ndarray, chances: np.ndarray, leak: float, n_texts: int
     return 1 - (1 - leak) * np.exp(np.bincount(owners, np.log1p(-chances), n_texts))
 
 
-def _sample_labels(labels: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows of each class, picked by the hash of their id."""
+def _class_sizes(labels: DataFrame) -> dict[bool, int]:
+    return {True: 0, False: 0} | dict(labels.groupBy("toxic").count().collect())
+
+
+def _sample_labels(labels: DataFrame, sizes: dict[bool, int], limit: int) -> DataFrame:
+    """At most `limit` rows of each class."""
     toxic, clean = (
-        labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-        for value in (True, False)
+        at_most(labels.where(F.col("toxic") == value), "doc_id", limit, size)
+        for value, size in sizes.items()
     )
     return materialize(toxic.union(clean))
 
@@ -164,11 +169,9 @@ def fit(
     named = labels.select(column(doc_id).alias("doc_id"), column(label).cast("boolean").alias("toxic"))
     usable = named.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with ScratchScope(documents.sparkSession):
-        chosen = _sample_labels(usable, max_texts_per_class)
-        whole, drawn = (
-            {True: 0, False: 0} | dict(rows.groupBy("toxic").count().collect())
-            for rows in (usable, chosen)
-        )
+        whole = _class_sizes(usable)
+        chosen = _sample_labels(usable, whole, max_texts_per_class)
+        drawn = _class_sizes(chosen)
         texts = documents.select(column(doc_id), column(text).cast("string")).toDF("doc_id", "text")
         sample = texts.join(broadcast_if_few(chosen), "doc_id").drop("doc_id")
         terms = _candidate_terms(sample, deobfuscator, drawn, max_terms)
