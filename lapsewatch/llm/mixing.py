@@ -17,9 +17,11 @@ from lapsewatch.bounded import local_table
 from lapsewatch.llm.batches import column
 from lapsewatch.llm.discrete import poisson_cdf
 from lapsewatch.llm.joins import broadcast_if_few
+from lapsewatch.llm.samples import uniform
 from lapsewatch.scratch import materialize
+from lapsewatch.session import task_width
 
-# Copies are made in runs of this many, so that no row needs a long array.
+# Copies are made in runs of this many, so that one document's copies can be spread over tasks.
 _COPIES_PER_RUN = 1024
 
 
@@ -91,19 +93,24 @@ def mix(
     """
     tables = broadcast_if_few(materialize(_inversion_tables(rates)))
     identity = [F.lit(seed), documents[f"`{doc_id}`"], tables["source"]]
-    uniform = (F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / float(2**52)
-    copies = tables["fewest"] + F.size(F.filter(tables["cdf"], lambda chance: chance < uniform))
-    runs = F.transform(
+    draw = uniform(*identity)
+    copies = tables["fewest"] + F.size(F.filter(tables["cdf"], lambda chance: chance < draw))
+    bounds = F.transform(
         F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN)),
         lambda first: F.array(first, F.least(first + _COPIES_PER_RUN, copies) - 1),
     )
-    run = F.col("copy_index")
     same_source = documents[f"`{source}`"].cast("string").eqNullSafe(tables["source"])
-    return (
+    runs = (
         documents.join(tables, same_source)
-        .withColumn("copy_index", F.explode(F.when(copies > 0, runs)))
-        .withColumn("copy_index", F.explode(F.sequence(run[0], run[1])))
-        .withColumn("shuffle_key", F.xxhash64(*identity, "copy_index"))
+        .withColumn("copy_index", F.explode(F.when(copies > 0, bounds)))
+        .withColumn("shuffle_key", F.xxhash64(*identity))
         .drop(*(tables[name] for name in tables.columns))
+    )
+    if not rates.where(F.col("rate") > _COPIES_PER_RUN).isEmpty():
+        runs = runs.repartition(task_width(runs.sparkSession), "shuffle_key", "copy_index")
+    run = F.col("copy_index")
+    return (
+        runs.withColumn("copy_index", F.explode(F.sequence(run[0], run[1])))
+        .withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy_index"))
         .orderBy("shuffle_key")
     )
