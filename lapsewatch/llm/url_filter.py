@@ -49,6 +49,7 @@ class RuleIndex:
 
     shards: tuple[str, ...]
     digest_bits: int
+    longest_host: int
 
     def find(self, keys: set[str]) -> dict[str, dict]:
         """The stored entry of each of `keys` that has one. Runs inside a task."""
@@ -73,7 +74,7 @@ class RuleIndex:
     def decide(self, targets: list[str]) -> list[tuple[str, str] | None]:
         """The winning rule and its verdict for each host-plus-path, or None if no rule fits."""
         hosts = [target.partition("/")[0] for target in targets]
-        domains = {host: _domains_of(host) for host in set(hosts)}
+        domains = {host: _domains_of(host, self.longest_host) for host in set(hosts)}
         ruled = self.find({domain for found in domains.values() for domain in found})
         candidates = [
             [
@@ -93,9 +94,9 @@ class RuleIndex:
         ]
 
 
-def _domains_of(host: str) -> list[str]:
-    """The host and each of its parent domains. No name in the DNS exceeds 253 characters."""
-    tail = host[-254:]
+def _domains_of(host: str, longest: int) -> list[str]:
+    """The host, and each of its parent domains that is short enough to have a rule."""
+    tail = host[-longest - 1 :]
     return [host, *(tail[dot + 1 :] for dot, sign in enumerate(tail) if sign == ".")]
 
 
@@ -153,7 +154,10 @@ def build_index(
     """
     spark = rules.sparkSession
     entries = _entries(rules)
-    size = entries.agg(F.sum(F.octet_length("key") + _BYTES_PER_ENTRY)).first()[0] or 0
+    size, longest_host = entries.selectExpr(
+        f"coalesce(sum(octet_length(key) + {_BYTES_PER_ENTRY}), 0)",
+        "coalesce(max(length(substring_index(key, '/', 1))), 0)",
+    ).first()
     if size > max_index_bytes:
         raise DataError(f"the rules need {size} bytes on each executor; raise max_index_bytes")
     n_shards = max(1, math.ceil(size / shard_bytes))
@@ -173,7 +177,7 @@ def build_index(
     for number, content in shards.toLocalIterator():
         Files(spark).write_bytes(f"{folder}/{names[number]}", bytes(content))
         spark.sparkContext.addFile(f"{folder}/{names[number]}")
-    return RuleIndex(names, digest_bits)
+    return RuleIndex(names, digest_bits, longest_host)
 
 
 def filter_urls(
