@@ -16,7 +16,7 @@ from lapsewatch.errors import DataError, SchemaError
 from lapsewatch.operators import cleaning
 from lapsewatch.plans.result import JobResult, finished
 from lapsewatch.schemas import PROCESSED_LINES, RAW_LINES, conform, require_columns
-from lapsewatch.sources.files import Files
+from lapsewatch.scratch import ScratchScope, materialize
 from lapsewatch.sources.ledger import DeliveryLedger
 from lapsewatch.sources.nanosecond import read_nanosecond_parquet
 from lapsewatch.sources.zones import Dataset, Zones, grouped_by_delivery, is_delivered_on
@@ -80,14 +80,14 @@ def screen_lines(raw: DataFrame, root: str, date_pattern: str | None = None) ->
         F.expr("count(dt) AS dated"),
         F.expr("to_json(collect_set(dt)) AS dates"),
     )
-    fractional = counted.where("_fractional AND dt IS NOT NULL").drop(*flags)
-    quarantine = Zones(raw.sparkSession, root).quarantine(_QUARANTINE)
-    with quarantine.staging() as folder:
-        grouped_by_delivery(fractional).write.partitionBy("dt").parquet(folder)
+    with ScratchScope(raw.sparkSession):
+        # Stored before any shuffle: Spark forgets what it observed behind one that stays empty.
+        fractional = materialize(counted.where("_fractional").drop(*flags))
         if seen.get["dated"] < seen.get["rows_in"]:
             raise DataError(_NO_INGEST_DATE)
         dates = list(map(date.fromisoformat, json.loads(seen.get["dates"])))
-        quarantined = quarantine.adopt(Dataset(raw.sparkSession, folder), dates, raw.schema)
+        quarantine = Zones(raw.sparkSession, root).quarantine(_QUARANTINE)
+        quarantined = quarantine.publish(grouped_by_delivery(fractional), dates)
     report = {name: seen.get[name] for name in _COUNTS}
     return finished("screen", cleaning.clean(raw, date_pattern), report, quarantined=quarantined)
 
@@ -114,7 +114,7 @@ def _stage_lines(raw: DataFrame, folder: str, date_pattern: str | None) -> None:
     except (DateTimeException, SparkRuntimeException, SparkUpgradeException) as error:
         if error.getCondition().partition(".")[0] not in _DATE_ERRORS:
             raise
-        raise DataError(f"a valid line has an unreadable invoice_date: {error.getMessage()}") from error
+        raise DataError(f"unreadable invoice_date on a valid line: {error.getMessage()}") from error
 
 
 def _staged_counts(spark: SparkSession, folder: str) -> dict[tuple[bool, date], int]:
