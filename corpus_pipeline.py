@@ -35,7 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     row = F.when(F.col("n_removed") > 0, row).otherwise(F.col("row"))
-    return cut.where("n_removed = 0 OR n_removed < n_bytes").select(row.alias("row")).select("row.*")
+    left = cut.where("n_removed = 0 OR n_removed < n_bytes")
+    return left.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

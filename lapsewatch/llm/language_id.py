@@ -8,7 +8,7 @@ centroid than nearly all of the centroid's own training texts do.
 
 import unicodedata
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def _letter_code(sign: str) -> int:
 
 
 def _term_counts(texts: pa.Array, letters: CharacterTable) -> tuple[np.ndarray, ...]:
-    """Features, their counts, and each text's offset: every letter alone and with its neighbours."""
+    """Features (each letter alone and with its neighbours), their counts and the texts' offsets."""
     code_points, offsets = flat_code_points(python_texts(texts))
     codes = letters[code_points].view(np.uint32)
     places = np.flatnonzero(codes.astype(np.uint8) & 1 > 0)
@@ -64,7 +64,7 @@ def _unit_vectors(texts: pa.Array, letters: CharacterTable, idf: np.ndarray) ->
     weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
     weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-    return list(zip(np.split(features, offsets[1:-1]), np.split(weights, offsets[1:-1]), strict=True))
+    return [(features[start:end], weights[start:end]) for start, end in pairwise(offsets)]
 
 
 def _cosines(vectors: list[Vector], centroids: np.ndarray) -> np.ndarray:
@@ -140,14 +140,15 @@ def _centroids(sample: DataFrame, idf: np.ndarray, k: int) -> tuple[np.ndarray,
         centroids = _spherical_k_means(lettered, k).T.tobytes() if lettered else b""
         return pa.table({"lang": texts["lang"][:1], "centroids": [centroids]})
 
-    found = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary").collect())
+    per_language = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary")
+    found = sorted(per_language.collect())
     rows = [np.frombuffer(content, np.float32).reshape(-1, _N_FEATURES) for _, content in found]
     languages = [lang for (lang, _), own in zip(found, rows, strict=True) for _ in own]
     return np.concatenate([np.empty((0, _N_FEATURES), np.float32), *rows]).T.copy(), languages
 
 
 def _with_radii(model: LanguageModel, training: DataFrame, coverage: float) -> LanguageModel:
-    """Set the radii, and drop centroids that mostly attract other languages, as noise makes them."""
+    """Set the radii. Centroids made by wrong labels mostly attract other languages, and go."""
     is_right = (F.col("lang") == F.col("lang_pred")).cast("int")
     level = F.ceil((1 - F.col("score")) * _DISTANCE_LEVELS)
     counts = identify(training, model).groupBy(is_right, "centroid", level).count().toArrow()

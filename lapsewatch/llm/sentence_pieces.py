@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lapsewatch.errors import DataError
-from lapsewatch.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, python_texts
+from lapsewatch.llm.arrays import binary_array, flat_bytes, list_array, python_texts
 from lapsewatch.llm.batches import column, share, with_computed
 from lapsewatch.llm.piece_lattice import Lattice
 
@@ -85,7 +85,7 @@ class PieceModel:
         return binary_array(content, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
     def _segment(self, words: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words. Those of recent batches are not searched again."""
+        """The ids of some distinct words. Those of recent batches are not searched again."""
         places = pc.index_in(self._recent_words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import CharacterTable, flat_code_points, python_texts
+from lapsewatch.llm.arrays import CharacterTable, flat_code_points, python_texts, scramble
 from lapsewatch.llm.batches import Batches, column, slices
 
 ORDER = 4
@@ -18,7 +18,6 @@ BOUNDARY = ord(" ")
 _CHARACTER_BITS = 16
 _CHARACTER_MASK = (1 << _CHARACTER_BITS) - 1
 _CELL_BITS = 21
-_MULTIPLIER = 0x9E3779B97F4A7C15
 # The weight of the next shorter context, in sightings.
 _PRIOR_COUNT = 2.0
 _ALPHABET_SIZE = 256
@@ -40,8 +39,8 @@ def _letter_or_boundary(sign: str) -> int:
 def _cells(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the last `length` characters of each gram are counted, and where their context is."""
     own = grams & (1 << _CHARACTER_BITS * length) - 1
-    hashes = (keys * _MULTIPLIER for keys in (own, own | _CHARACTER_MASK))
-    return tuple(((one ^ one >> 29) * _MULTIPLIER >> 64 - _CELL_BITS).view(np.int64) for one in hashes)
+    hashes = scramble(own), scramble(own | _CHARACTER_MASK)
+    return tuple((one >> 64 - _CELL_BITS).view(np.int64) for one in hashes)
 
 
 def extended(contexts: np.ndarray, code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +61,9 @@ class SpellingModel:
         chances = 1 / _ALPHABET_SIZE
         for length in range(1, ORDER + 1):
             seen, possible = (self.counts.take(cells) for cells in _cells(grams, length))
-            chances = (np.minimum(seen, possible) + _PRIOR_COUNT * chances) / (possible + _PRIOR_COUNT)
+            # Cells are shared, so a gram can seem more frequent than its context.
+            seen = np.minimum(seen, possible)
+            chances = (seen + _PRIOR_COUNT * chances) / (possible + _PRIOR_COUNT)
         return -np.log(chances)
 
 

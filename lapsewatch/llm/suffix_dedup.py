@@ -109,7 +109,7 @@ def _buckets(keys: pd.Series, n_buckets: int) -> pd.Series:
 def _merge_equal(
     segments: pd.DataFrame, strings: np.ndarray
 ) -> tuple[pd.DataFrame, np.ndarray, pd.DataFrame]:
-    """The first of each set of equal segments, their strings, and the others with their `source`."""
+    """The first of all equal segments, their strings, and the others with their `source`."""
     as_values = arrays.binary_array(strings, np.arange(len(strings) + 1) * strings.shape[1])
     codes = as_values.dictionary_encode().indices.to_numpy().astype(np.int64)
     codes = codes * strings.shape[1] + segments["n_windows"].to_numpy()
@@ -178,7 +178,8 @@ class _SuffixShards:
         window, suffixes = self.segmenter.window, self.segmenter.suffixes(segments)
         places, doc_ids = suffixes["place"].to_numpy(), suffixes["doc_id"].to_numpy()
         lengths = suffixes["n_windows"].to_numpy() + window - 1
-        matched = np.flatnonzero(longest_previous_factors(content, places, lengths, doc_ids, window))
+        factors = longest_previous_factors(content, places, lengths, doc_ids, window)
+        matched = np.flatnonzero(factors >= window)
         places = places[matched]
         begins = arrays.begins_run(places - np.arange(len(places)), places // self.segmenter.width)
         first = np.flatnonzero(begins)
@@ -301,7 +302,8 @@ def remove_repeats(
     with ScratchScope(documents.sparkSession) as scope:
         whole = documents[f"`{text}`"].cast("string")
         texts, variant, n_bytes = _named_texts(documents, order, whole, min_bytes)
-        matches = scope.keep(_find_matches(texts, n_bytes, Segmenter(min_bytes), segments_per_shard))
+        found = _find_matches(texts, n_bytes, Segmenter(min_bytes), segments_per_shard)
+        matches = scope.keep(found)
     own = (order == matches["doc_id"]) & (variant == matches["variant"])
     noted = (
         documents.join(matches.hint("shuffle_hash"), own, "left")

@@ -33,14 +33,15 @@ _NORMALIZERS = [
 # Classes of characters. The last two are apostrophes that one or two letters may complete.
 _SPACE, _LETTER, _DIGIT, _OTHER, _OPENS_ONE, _OPENS_TWO = range(6)
 # States of the word transducer.
-_BETWEEN, _IN_LETTERS, _IN_OTHERS, _ONE_TO_GO, _TWO_TO_GO = range(5)
+_STATES = _BETWEEN, _IN_LETTERS, _IN_OTHERS, _ONE_TO_GO, _TWO_TO_GO = range(5)
 
 _SLICE_BYTES = 1 << 20
 
 
 def _word_transducer() -> Step:
     """Emits 1 on each character that starts a word."""
-    following = np.tile([_BETWEEN, _IN_LETTERS, _BETWEEN, _IN_OTHERS, _ONE_TO_GO, _TWO_TO_GO], (5, 1))
+    after_class = [_BETWEEN, _IN_LETTERS, _BETWEEN, _IN_OTHERS, _ONE_TO_GO, _TWO_TO_GO]
+    following = np.tile(after_class, (len(_STATES), 1))
     emitted = np.ones(following.shape, np.int8)
     emitted[:, _SPACE] = 0
     for state, classes, target in [

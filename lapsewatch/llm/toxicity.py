@@ -8,6 +8,7 @@ the terms and their chances are learned from labelled texts.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from lapsewatch.llm.deobfuscation import Deobfuscator
 from lapsewatch.llm.joins import broadcast_if_few
 from lapsewatch.llm.samples import at_most
 from lapsewatch.llm.spelling import BOUNDARY, fit_spelling
+from lapsewatch.schemas import Columns
 from lapsewatch.scratch import ScratchScope, materialize
 
 THRESHOLD = 0.5
@@ -139,9 +141,13 @@ def _fit_chances(model: ToxicityModel, patterns: pa.Table) -> ToxicityModel:
     return replace(model, chances=chances, leak=leak)
 
 
-def _apply(frame: DataFrame, text: str, model: ToxicityModel, compute: Callable, outputs) -> DataFrame:
+def _apply(
+    frame: DataFrame, text: str, model: ToxicityModel, compute: Callable, outputs: Columns
+) -> DataFrame:
     shared = share(frame.sparkSession, model)
-    return with_computed(frame, text, lambda texts: compute(shared.value, texts), outputs, _SLICE_BYTES)
+    return with_computed(
+        frame, text, lambda texts: compute(shared.value, texts), outputs, _SLICE_BYTES
+    )
 
 
 def _term_lists(model: ToxicityModel, texts: pa.Array) -> list[pa.Array]:
@@ -166,7 +172,7 @@ def fit(
     texts of both classes the model has no terms, and gives every text the same score.
     """
     deobfuscator = Deobfuscator(fit_spelling(documents, text))
-    named = labels.select(column(doc_id).alias("doc_id"), column(label).cast("boolean").alias("toxic"))
+    named = labels.select(column(doc_id), column(label).cast("boolean")).toDF("doc_id", "toxic")
     usable = named.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with ScratchScope(documents.sparkSession):
         whole = _class_sizes(usable)
@@ -212,7 +218,8 @@ def restore(documents: DataFrame, model: ToxicityModel, text: str = "text") -> D
 
     def spell_out(own: ToxicityModel, texts: pa.Array) -> list[list[str]]:
         code_points, offsets = own.deobfuscator.restore(python_texts(texts))
-        parts = (part.tobytes().decode("utf-32-le") for part in np.split(code_points, offsets[1:-1]))
+        joined = code_points.tobytes().decode("utf-32-le")
+        parts = (joined[start:end] for start, end in pairwise(offsets))
         return [[" ".join(part.split()) for part in parts]]
 
     return _apply(documents, text, model, spell_out, {"restored": "string"})
