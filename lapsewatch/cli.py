@@ -65,7 +65,7 @@ _ARGUMENTS = {
     "--dates": {**_DATES, "help": "ingest dates (default: all)"},
     "--root": {"help": "storage root whose quarantine keeps the rejected policies"},
     "--redo": {**_DATES, "default": (), "help": "finished ingest dates to publish again"},
-    "--date-pattern": {"help": "layout of dates that are text but not ISO, such as 'M/d/yyyy H:mm'"},
+    "--date-pattern": {"help": "layout of text dates that are not ISO, such as 'M/d/yyyy H:mm'"},
     "--references": {**_DATES, "help": "reference dates (default: every 30 days)"},
     "--lookback": {"type": int, "default": Windows().lookback_days, "metavar": "DAYS"},
     "--horizon": {"type": int, "default": Windows().horizon_days, "metavar": "DAYS"},

@@ -51,7 +51,8 @@ def _for_each_start(points: DataFrame, starts: Sequence[Centres]) -> DataFrame:
 
 
 def _squared_distance(centre: int | str) -> str:
-    gaps = (f"({axis} - coordinates[{len(_AXES)} * ({centre}) + {n}])" for n, axis in enumerate(_AXES))
+    first = f"{len(_AXES)} * ({centre})"
+    gaps = (f"({axis} - coordinates[{first} + {n}])" for n, axis in enumerate(_AXES))
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
@@ -90,7 +91,7 @@ def _seeds(points: DataFrame, k: int, n_starts: int, seed: int) -> list[Centres]
 
 @dataclass(frozen=True)
 class Clustering:
-    """Customers belong to the nearest of the `centres`, and `means` are the means of those clusters.
+    """Customers belong to the nearest of the `centres`, which gives clusters with these `means`.
 
     `misplaced_share` of the customers are nearer to another mean than their own, and `cost` totals
     their squared distances to their own.
@@ -107,13 +108,13 @@ class Clustering:
         return self.misplaced_share <= _MISPLACED_SHARE
 
 
-def _advance(points: DataFrame, states: Sequence[Clustering]) -> list[tuple[Clustering, Clustering]]:
+def _advance(points: DataFrame, states: list[Clustering]) -> list[tuple[Clustering, Clustering]]:
     """One pass that measures every state and also gives the state after it."""
     k = len(states[0].centres)
     paired = _for_each_start(points, [[*state.means, *state.centres] for state in states])
     assigned = _with_nearest(_with_nearest(paired, range(k), "next"), range(k, 2 * k), "own")
     clusters = assigned.groupBy("start", "next").agg(
-        F.expr(f"array({', '.join(f'bround(avg({axis}), {_DECIMALS})' for axis in _AXES)}) AS mean"),
+        F.array(*(F.bround(F.avg(axis), _DECIMALS) for axis in _AXES)).alias("mean"),
         F.expr("count(*) AS n"),
         F.expr("count_if(next = own) AS stayed"),
         F.expr(f"sum({_squared_distance('own')}) AS cost"),

@@ -53,7 +53,7 @@ class SpendModel:
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add `predicted_spend`, which is finite and not negative."""
-        exponent = " + ".join(f"{w}D * {term}" for w, term in zip(self.weights, _TERMS, strict=True))
+        exponent = " + ".join(f"{weight}D * {term}" for weight, term in zip(self.weights, _TERMS))
         forecast = F.expr(f"{self.scale}D * exp(least({exponent}, {_LARGEST_EXPONENT}))")
         return customers.withColumn("predicted_spend", forecast)
 
@@ -65,7 +65,8 @@ def _spend_quantile(customers: DataFrame, level: Fraction) -> float:
 def fit_spend_model(training: DataFrame) -> SpendModel:
     """Learn from rows of `with_future_spend`. With hardly any buyers it predicts their mean."""
     spend = F.least(F.col("future_spend"), F.lit(_spend_quantile(training, _TRAINING_CAP)))
-    n_customers, n_buyers, mean = training.agg(F.count("*"), F.count_if(spend > 0), F.avg(spend)).first()
+    summary = training.agg(F.count("*"), F.count_if(spend > 0), F.avg(spend))
+    n_customers, n_buyers, mean = summary.first()
     if n_buyers <= len(_TERMS):
         return SpendModel(mean or 0.0, (0.0,) * len(_TERMS), converged=True)
     learner = GeneralizedLinearRegression(

@@ -202,7 +202,8 @@ def curves_by_assumption(
     amounts, cases = {}, []
     for number, (source, value, name) in enumerate(product(chances, values, policies)):
         cost, uplift = segment_terms(policies[name])
-        amounts |= {f"_cost_{name}": cost, f"_saved_{number}": saved_spend(uplift, chances[source], value)}
+        amounts[f"_cost_{name}"] = cost
+        amounts[f"_saved_{number}"] = saved_spend(uplift, chances[source], value)
         case = {
             "probability_source": F.lit(source),
             "value_column": F.lit(value),

@@ -98,7 +98,7 @@ def clean(lines: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Valid purchases by known customers, with their `line_amount`.
 
     Repeated and undated lines stay. Cancellations and returns are dropped, not netted. Dates that
-    are text are read as ISO or by `date_pattern`, and on a valid line an unreadable one is an error.
+    are text are read as ISO or by `date_pattern`; an unreadable one on a valid line is an error.
     """
     return as_processed(lines.where(is_valid(lines)), date_pattern)
 

@@ -37,7 +37,7 @@ def campaign_outcomes(
     first_day, last_day = (F.lit(day).cast("date") for day in (span.first_day, span.last_day))
     start, end = F.date_add("contact_date", 1), F.date_add("contact_date", horizon)
     watched = first_contacts(contacts).where((start >= first_day) & (end <= last_day))
-    days = lines.groupBy(F.col("customer_id").alias("buyer"), F.to_date("invoice_date").alias("day"))
+    days = lines.groupBy(F.expr("customer_id AS buyer"), F.expr("date(invoice_date) AS day"))
     purchases = days.agg(F.sum("line_amount").alias("amount"))
     afterwards = (F.col("customer_id") == F.col("buyer")) & F.col("day").between(start, end)
     return (
@@ -86,7 +86,8 @@ def realized_values(outcomes: DataFrame, terms: DataFrame, step_percent: int = 1
     offers = broadcast_if_small(terms.distinct())
     priced = materialize(outcomes.join(offers, ["policy_name", "value_segment"]))
     sizes = broadcast_if_small(priced.groupBy("policy_name").agg(F.count("*").alias("n_listed")))
-    ranked = with_position_in_group(priced, ["policy_name"], highest_first()).join(sizes, "policy_name")
+    numbered = with_position_in_group(priced, ["policy_name"], highest_first())
+    ranked = numbered.join(sizes, "policy_name")
     band = f"int((position - 1) * {100 // step_percent} DIV n_listed + 1) * {step_percent} AS band"
     control = F.col("in_control_group")
     value = expected_value(F.col("unit_cost"), F.col("uplift"))
@@ -102,7 +103,8 @@ def realized_values(outcomes: DataFrame, terms: DataFrame, step_percent: int = 1
     bands = ranked.groupBy("policy_name", F.expr(band)).agg(
         *(F.sum(part).alias(name) for name, part in summed.items())
     )
-    reached = bands.selectExpr("*", f"explode(sequence(band, 100, {step_percent})) AS capacity_percent")
+    capacities = F.expr(f"explode(sequence(band, 100, {step_percent}))")
+    reached = bands.withColumn("capacity_percent", capacities)
     totals = reached.groupBy("policy_name", "capacity_percent").agg(
         *(F.sum(name).alias(name) for name in summed)
     )

@@ -57,7 +57,9 @@ def expected_value(
     return saved_spend(uplift, chance, value) - unit_cost
 
 
-def require_priceable(customers: DataFrame, chances: Collection[str], values: Collection[str]) -> None:
+def require_priceable(
+    customers: DataFrame, chances: Collection[str], values: Collection[str]
+) -> None:
     """Fail unless every customer has each chance within [0, 1], and each value finite."""
     require_columns(customers, [*chances, *values], "the snapshot")
     tests = {f"{name} lies outside [0, 1]": f"`{name}` BETWEEN 0 AND 1" for name in chances}

@@ -108,7 +108,7 @@ def _validation_places(n_customers: int, share: float) -> int:
 def with_plain_split(
     customers: DataFrame, validation_share: float = VALIDATION_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add `split_name`, 'train' or 'validation', with exact sizes and without regard to any label."""
+    """Add `split_name`, 'train' or 'validation', with exact sizes and regardless of any label."""
     held_out = is_drawn(customers, lambda size: _validation_places(size, validation_share), seed)
     return customers.withColumn("split_name", F.when(held_out, "validation").otherwise("train"))
 

@@ -33,7 +33,8 @@ def forecast_value(
     lines = read_processed_lines(spark, source or zones.transactions.path)
     span = coverage(lines)
     reference = span.reference_date(windows)
-    customers = with_plain_split(materialize(with_future_spend(lines, reference, windows)), *hold_out)
+    labelled = materialize(with_future_spend(lines, reference, windows))
+    customers = with_plain_split(labelled, *hold_out)
     model = fit_spend_model(customers.where("split_name = 'train'"))
     predicted = model.predict(customers)
 

@@ -44,7 +44,9 @@ def _walk(entries: Iterable[dict], store: str, max_pending: float) -> Iterator[d
         else:
             pending.append(entry["path"])
     while 0 < len(pending) < max_pending:
-        for found in system.get_file_info(FileSelector(top + pending.popleft())):
+        content = system.get_file_info(FileSelector(top + pending.popleft()))
+        # In order, so that a retried task stops at the same folders.
+        for found in sorted(content, key=lambda found: found.path):
             path = found.path.removeprefix(top)
             if found.type == FileType.Directory:
                 pending.append(path)

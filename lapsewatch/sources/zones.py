@@ -76,7 +76,7 @@ class Dataset:
 
     @contextmanager
     def staging(self) -> Iterator[str]:
-        """A new path that readers do not see, for rows to `adopt`. What is left there is removed."""
+        """A new path, unseen by readers, for rows to `adopt`. What is left there is removed."""
         folder = Files(self.spark).make_temporary_folder(f"{self.path}/.staging-{uuid.uuid4().hex}")
         try:
             yield f"{folder.path}/rows"

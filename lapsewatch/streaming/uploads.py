@@ -62,7 +62,8 @@ class WorkbookStream(FolderStream):
             new = materialize(listing.join(log.read(), "file_path", "left_anti"))
             if n_batches := math.ceil(new.count() / self.files_per_batch):
                 batch = log.last_batch + 1 + F.pmod(F.xxhash64("file_path"), F.lit(n_batches))
-                claims.replace(new.withColumn("batch", batch), last_batch=log.last_batch + n_batches)
+                claimed = new.withColumn("batch", batch)
+                claims.replace(claimed, last_batch=log.last_batch + n_batches)
                 claims.expire()
         self._store_claimed(claims, log)
 

@@ -36,6 +36,15 @@ def purchase(customer, when, invoice="1", amount=10.0, dt=date(2024, 2, 3)):
     return line | {"customer_id": customer, "line_amount": amount}
 
 
+def day(number):
+    """The date so many days after the first of the made-up history."""
+    return _FIRST_DAY.date() + timedelta(number)
+
+
+def bought(customer, day_number, invoice="1", amount=10.0):
+    return purchase(customer, day(day_number).isoformat(), invoice, amount)
+
+
 def customer(customer_id, recency=10, frequency=1, spend=100.0, churned=0):
     """A snapshot row."""
     reference = date(2022, 11, 1)
@@ -44,6 +53,15 @@ def customer(customer_id, recency=10, frequency=1, spend=100.0, churned=0):
     return dict(zip(SNAPSHOT, (customer_id, *features, order_value, churned, reference, 180, 60)))
 
 
+FIVE_CUSTOMERS = [
+    customer(1, recency=150, frequency=1, spend=10.0, churned=1),
+    customer(2, recency=60, frequency=2, spend=100.0, churned=1),
+    customer(3, recency=60, frequency=2, spend=100.0, churned=0),
+    customer(4, recency=7, frequency=6, spend=400.0, churned=1),
+    customer(5, recency=0, frequency=9, spend=2000.0, churned=0),
+]
+
+
 def purchases(chance, n_invoices=900):
     """Fourteen months of lines, a third of them the wholesaler's, some late, split or repeated."""
     lines = []
@@ -110,7 +128,7 @@ def policy_terms():
 
 
 def campaign_contacts(chance, n=1500):
-    """Waves before, within and after the months of `purchases`, with reminders, gaps and repeats."""
+    """Waves before, within and after the months of `purchases`, with reminders and repeats."""
     waves = [date(2022, 12, 1), date(2023, 3, 1), date(2023, 3, 5), date(2023, 9, 1)]
     rows = [
         (

@@ -102,6 +102,12 @@ def sale(invoice=1001, quantity=2, when=number(45292.5, 1), price=2.5, customer=
     return [invoice, "A1", "Cork ladle", quantity, when, price, customer, "Veldoria"]
 
 
+def awkwardly_named_files():
+    """One sale under each name that Spark's own file sources skip or fail on, and an empty file."""
+    names = ["a.xlsx", "_b.xlsx", ".c.xlsx", "export 10:30.xlsx", "{d}*.xlsx.gz"]
+    return dict.fromkeys(names, workbook([HEADER_ROW, sale()])) | {"_empty.xlsx": b""}
+
+
 def upload(root, day, files):
     """Put files, given by name, into the raw zone's folder of an ingest date."""
     folder = Path(root) / "raw" / "invoices" / f"dt={day}"

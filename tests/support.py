@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from lapsewatch.sources.files import Files
 
@@ -55,6 +56,19 @@ def bag(result):
     return Counter(map(tuple, result.collect()))
 
 
+def keyed(result, n_keys=1):
+    """The other values of each row under those of its first columns, which must be unique."""
+    rows = result.collect()
+    found = {row[:n_keys] if n_keys > 1 else row[0]: row[n_keys:] for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def about(expected):
+    """A result of `keyed` with its numbers compared approximately."""
+    return {key: pytest.approx(values) for key, values in expected.items()}
+
+
 def as_pandas(result):
     return result.toArrow().to_pandas()
 

@@ -17,11 +17,11 @@ from lapsewatch.queries.campaigns import (
     best_offer_per_customer,
 )
 from lapsewatch.queries.snapshots import SNAPSHOT_BACKFILL_SQL, snapshot_backfill
-from lapsewatch.schemas import HEADERS, PROCESSED_LINES, RAW_LINES, SNAPSHOT
+from lapsewatch.schemas import HEADERS, POLICY_TERMS, PROCESSED_LINES, RAW_LINES, SNAPSHOT
 from lapsewatch.sources.tables import read_snapshot
 from lapsewatch.sources.versioned import VersionedTable
 from lapsewatch.sources.zones import Zones
-from tests.made_up_shop import customer, purchase, raw_line
+from tests.made_up_shop import customer, policy_terms, purchase, raw_line
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -217,6 +217,17 @@ def test_of_two_writers_of_one_version_the_second_fails(spark, root):
     assert spark.read.parquet(*current.superseded_folders()).count() == 5
 
 
+def test_expiry_removes_only_superseded_folders_of_this_run(spark, root):
+    foreign = write_parquet(f"{root}/data/0000000001-earlier/rows.parquet", [], {"id": "bigint"})
+    table = VersionedTable(spark, root, {"id": "bigint"})
+    for size in (1, 2):
+        table.replace(spark.range(size))
+    table.add_part("more", spark.range(3))
+    table.expire()
+    assert table.superseded_folders() == [str(Path(foreign).parent)]
+    assert table.read().count() == 5
+
+
 def test_a_stopped_run_resumes_at_the_stage_that_was_not_finished(spark, awkward_shop, root):
     source = inputs.location(awkward_shop, "raw_lines")
     with pytest.raises(Stopped), stop_before_recording("scores-"):
@@ -249,10 +260,14 @@ def test_close_but_distinct_edges_are_no_error(spark, tmp_path):
     assert bag(priced.select("value_segment")) == {("low",): 3, ("mid",): 2, ("high",): 2}
 
 
-def test_incomplete_policies_are_reported(spark, awkward_shop):
-    terms = inputs.location(awkward_shop, "policy_terms")
-    result = campaigns.compare_policies(spark, inputs.snapshot_location(awkward_shop), terms)
-    assert result.report == {"rejected_policies": {"draft": "mid,high"}}
+def test_all_incomplete_policies_are_stored_and_counted(spark, awkward_shop, tmp_path, root):
+    drafts = [(f"draft {number}", "mid", 1.0, 0.1) for number in range(149)]
+    terms = write_parquet(tmp_path / "terms.parquet", policy_terms() + drafts, POLICY_TERMS)
+    snapshot = inputs.snapshot_location(awkward_shop)
+    report = campaigns.compare_policies(spark, snapshot, terms, root).report
+    assert report["n_rejected_policies"] == 150
+    rejected = dict(spark.read.parquet(report["rejected_policies_location"]).collect())
+    assert rejected == {"draft": "mid,high"} | {name: "low,high" for name, *_ in drafts}
 
 
 def test_too_many_offers_to_broadcast_are_joined_instead(spark, awkward_shop, monkeypatch):

@@ -9,7 +9,7 @@ import pytest
 from lapsewatch.errors import DataError
 from lapsewatch.models import bootstrap, validation
 from lapsewatch.models.challenger import fit_forest
-from lapsewatch.models.clusters import cluster_customers
+from lapsewatch.models.clusters import cluster_customers, find_clusters
 from lapsewatch.models.features import TERMS
 from lapsewatch.models.logistic import ChurnModel, TrainingSet, fit_churn_model
 from lapsewatch.operators.sampling import with_fold
@@ -259,3 +259,13 @@ def test_fewer_distinct_customers_than_clusters(spark):
     found = sorted(cluster_customers(frame(spark, rows, SNAPSHOT)).collect())
     assert [row.cluster_id for row in found] == [1, 0, 0]
     assert [row.distance for row in found] == pytest.approx([0, 0, 0], abs=1e-9)
+
+
+def test_clustering_says_whether_it_converged(spark, caplog):
+    rows = [customer(n, n % 181, 1 + n % 7, 1.01**n) for n in range(600)]
+    customers = frame(spark, rows, SNAPSHOT)
+    table, hasty = find_clusters(customers, n_starts=1, max_passes=1)
+    assert not hasty.converged and "did not converge" in caplog.text
+    assert hasty.cost == pytest.approx(sum(row.distance**2 for row in table.collect()))
+    _, patient = find_clusters(customers, n_starts=2)
+    assert patient.converged and patient.cost < hasty.cost

@@ -2,17 +2,20 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch import bounded
+from lapsewatch.concurrency import concurrently
 from lapsewatch.operators import cleaning, ordering
 from lapsewatch.operators.scoring import with_risk_estimate, with_risk_score
 from lapsewatch.operators.snapshot import build_snapshot
+from lapsewatch.plans.end_to_end import run_all_stages
 from lapsewatch.queries import inputs
-from lapsewatch.scratch import materialize, scratch_folder
+from lapsewatch.scratch import ScratchScope, materialize, scratch_folder
 from lapsewatch.sources.zones import Zones, is_delivered_on
 from tests.support import plan_of
 
@@ -64,6 +67,26 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def scratch_tables(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+
+def test_a_scope_removes_its_tables_but_not_what_it_keeps(spark):
+    before = scratch_tables(spark)
+    with ScratchScope(spark) as outer:
+        with ScratchScope(spark) as inner:
+            made = concurrently(spark, {"rows": lambda: materialize(spark.range(3))})
+            handed_on = inner.keep(made["rows"])
+        kept = outer.keep(handed_on)
+    assert (len(scratch_tables(spark) - before), kept.count()) == (1, 3)
+
+
+def test_a_whole_run_leaves_no_scratch_table(spark, awkward_shop, root):
+    before = scratch_tables(spark)
+    assert run_all_stages(spark, root, inputs.location(awkward_shop, "raw_lines")).table.count()
+    assert scratch_tables(spark) == before
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -89,3 +112,10 @@ def test_group_starts_are_broadcast_only_while_they_are_few(spark, monkeypatch,
     assert (bounded.broadcast_if_small(rows) is rows) == (limit < 40)
     numbered = ordering.with_position_in_group(rows, ["group"], [F.asc("id")]).collect()
     assert {row.id: row.position for row in numbered} == {n: n // 10 + 1 for n in range(40)}
+
+
+@pytest.mark.parametrize("k", [ordering.MAX_HEAP_ROWS, ordering.MAX_HEAP_ROWS + 1])
+def test_a_null_group_has_its_list_at_any_length(spark, k):
+    rows = spark.range(9).selectExpr("id", "nullif(id % 3, 0) AS group")
+    listed = ordering.top_k(rows, [F.asc("id")], k, by=["group"]).collect()
+    assert {row.id: row.position for row in listed} == {n: n // 3 + 1 for n in range(9)}

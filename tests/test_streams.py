@@ -12,7 +12,7 @@ from lapsewatch.streaming.customers import CustomerFeatureStream, LapseAlertStre
 from lapsewatch.streaming.lines import CleaningStream, DailyQualityStream
 from lapsewatch.streaming.uploads import WorkbookStream
 from tests.made_up_shop import purchase, raw_line
-from tests.spreadsheets import HEADER_ROW, sale, upload, workbook
+from tests.spreadsheets import HEADER_ROW, awkwardly_named_files, sale, upload, workbook
 from tests.support import bag, stop_after_recording, stop_before_recording, write_parquet
 
 JANUARY = date(2024, 1, 3)
@@ -123,3 +123,16 @@ def test_a_half_stored_batch_of_workbooks_stays_unseen_until_it_is_redone(spark,
         ("empty.xlsx", False, 0, 0, 0.0),
     ]
     assert stream.rejected_files().where("reason IS NOT NULL").count() == 2
+
+
+def test_uploads_of_any_name_are_logged_once_over_several_batches(spark, landing, root):
+    stream, files = WorkbookStream(spark, landing, root, files_per_batch=3), awkwardly_named_files()
+    upload(landing, JANUARY, files)
+    with pytest.raises(StreamingQueryException), stop_after_recording("upload_log"):
+        stream.run()
+    upload(landing, JANUARY, {".late.xlsx": workbook([[*HEADER_ROW, "Till"], [*sale(), 4]])})
+    stream.run()
+    logged = [(row.file_path.rpartition("/")[2], row.rows_out) for row in stream.read().collect()]
+    expected = [(name, int(bool(content))) for name, content in files.items()]
+    assert sorted(logged) == sorted([*expected, (".late.xlsx", 1)])
+    assert stream.lines().where("extra_cells.Till = '4'").count() == 1

@@ -9,9 +9,19 @@ from lapsewatch.errors import DataError
 from lapsewatch.plans.ingest import ingest_workbooks, process_workbooks
 from lapsewatch.queries import uploads
 from lapsewatch.schemas import WORKBOOKS
+from lapsewatch.sources.workbooks import with_extra_columns
 from lapsewatch.sources.zones import Zones
 from tests import plain_reader
-from tests.spreadsheets import HEADER_ROW, Cell, inline, number, sale, upload, workbook
+from tests.spreadsheets import (
+    HEADER_ROW,
+    Cell,
+    awkwardly_named_files,
+    inline,
+    number,
+    sale,
+    upload,
+    workbook,
+)
 from tests.support import bag, parquet_files, stored, write_parquet
 
 JANUARY, FEBRUARY = date(2024, 1, 3), date(2024, 2, 3)
@@ -179,3 +189,31 @@ def test_processing_publishes_by_date_and_a_rerun_replaces_only_its_own(spark, r
 def test_processing_a_date_without_a_folder_fails(spark, root):
     with pytest.raises(DataError, match="no folder for 2024-01-03"):
         process_workbooks(spark, root, [JANUARY])
+
+
+@pytest.mark.parametrize("job", [ingest_workbooks, process_workbooks])
+def test_files_of_any_name_are_loaded_or_set_aside(spark, root, job):
+    *readable, empty = files = awkwardly_named_files()
+    upload(root, JANUARY, files)
+    result, folder = job(spark, root), f"raw/invoices/dt={JANUARY}/"
+    assert bag(result.table.select("file_path")) == {(folder + name,): 1 for name in readable}
+    (rejected,) = result.side_tables["rejected_files"].collect()
+    assert rejected.file_path == folder + empty and "not a zip file" in rejected.reason
+
+
+def test_deliveries_with_different_extra_columns_read_back_as_one_table(spark, root):
+    tills = [[*HEADER_ROW, "Till", "till ", "Till"], [*sale(), 4, "NA", 5], [*sale("C1"), 6]]
+    upload(root, JANUARY, {"a.xlsx": workbook(tills)})
+    upload(root, FEBRUARY, {"b.xlsx": workbook([HEADER_ROW, sale()])})
+    for day in (JANUARY, FEBRUARY):
+        process_workbooks(spark, root, [day])
+    cells = with_extra_columns(Zones(spark, root).transactions.read())
+    assert sorted(cells.select("dt", "sheet_row", "column_name", "column_value").collect()) == [
+        (JANUARY, 2, "Till", "4"),
+        (JANUARY, 2, "till ", None),
+        (FEBRUARY, 2, "", None),
+    ]
+
+
+def test_a_root_without_deliveries_has_no_lines(spark, root):
+    assert process_workbooks(spark, root).table.isEmpty()
