@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.arrays import list_array, offsets_of
 from lapsewatch.llm.batches import Batches, column
 from lapsewatch.llm.permutations import InvertedFile, Pivots, as_matrix, directions
+from lapsewatch.llm.samples import at_most
 from lapsewatch.scratch import materialize
 
 _PLACED = "id bigint, vector array<double>, permutation array<smallint>, cells array<int>"
 _FOUND = "query_id bigint, vec_id bigint, score double, footrule bigint, cell int"
 _ROWS_AT_ONCE = 2048
+# Copies of a vector give only one pivot.
+_DRAWS_PER_PIVOT = 2
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ def build_index(
     prefix_length: int = 96,
     shard_size: int = 16_384,
 ) -> PermutationIndex:
-    """Index every usable vector. The pivots are a sample of `n_pivots` distinct ones.
+    """Index every usable vector. The pivots are a sample of at most `n_pivots` distinct ones.
 
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
     component, or is not of the most common length. Of rows with one id, the least vector counts.
@@ -96,9 +99,10 @@ def build_index(
     vectors = _usable(embeddings, vec_id, vector)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    distinct = vectors.select("vector").where(F.size("vector") == length).distinct()
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()["vector"]
-    points = directions(as_matrix(sample)) if n_rows else np.ones((1, length))
+    fitting = vectors.where(F.size("vector") == length)
+    sample = at_most(fitting, "id", _DRAWS_PER_PIVOT * n_pivots, n_rows).toArrow()["vector"]
+    drawn = directions(as_matrix(sample)) if len(sample) else np.ones((1, length))
+    points = drawn[np.sort(np.unique(drawn, axis=0, return_index=True)[1])[:n_pivots]]
     # Cells of half a shard leave room for their sizes to vary.
     n_cells = min(len(points), max(1, 2 * n_rows // shard_size))
     pivots = Pivots(points, min(prefix_length, len(points)), n_cells)
@@ -155,7 +159,8 @@ def tune(
     misses go to cells that are not probed, and the rest to the radius.
     """
     n_cells = index.pivots.n_cells
-    drawn = _usable(queries, vec_id, vector).orderBy(F.xxhash64("id")).limit(sample_size)
+    usable = _usable(queries, vec_id, vector)
+    drawn = at_most(usable, "id", sample_size, usable.count())
     sample = _placed(drawn, index.pivots, lambda cells: np.full(len(cells), n_cells)).toArrow()
 
     def compare_all(batches: Batches) -> Batches:
