@@ -6,8 +6,9 @@ by tokens sampled for that bucket, and so on. Splitting cannot separate near cop
 cluster in a large bucket is tied together and leaves the recursion. As many runs are made as the
 target recall needs; they advance side by side in the same shuffles.
 
-Buckets report a spanning forest of their similar pairs rather than the pairs, so the output is
-linear in the input however many copies there are.
+A bucket reports each cluster of similar sets as a star around its least member, never as pairs.
+So the output is linear in the input however many copies there are, and the two sets of every
+candidate pair lie in one star.
 """
 
 import math
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import begins_run
 from lapsewatch.llm.batches import Batches
-from lapsewatch.llm.components import local_leaders
+from lapsewatch.llm.components import distinct_edges, local_leaders
+from lapsewatch.llm.joins import splittable
 from lapsewatch.llm.shingles import SKETCH_SIZE
 from lapsewatch.scratch import materialize
 
@@ -92,7 +94,7 @@ def _child(branch: Column, sample: Column) -> Column:
 def _shared_buckets(paths: DataFrame) -> DataFrame:
     """Add each bucket's `size` and `pivot`, and leave out the sets that are alone in theirs."""
     buckets = paths.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
-    return paths.join(buckets.where("size > 1"), "bucket")
+    return paths.join(splittable(buckets.where("size > 1")), "bucket")
 
 
 def _compared_with_pivot(members: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def _split(compared: DataFrame, agreement: int) -> tuple[DataFrame, DataFrame]:
         )
         .where(F.col("close_share") >= _DENSE_SHARE)
     )
-    judged = compared.join(dense, "bucket", "left")
+    judged = compared.join(splittable(dense), "bucket", "left")
     going_on = judged.where("done_above IS NULL OR agreement <= done_above")
     return (
         judged.where(is_close & F.col("done_above").isNotNull()),
@@ -158,4 +160,4 @@ def candidate_edges(
         tied.append(clusters)
     found = _search_small_buckets(reduce(DataFrame.union, small).join(sets, "node"), agreement)
     ties = (rows.where("node > pivot").select("node", "pivot") for rows in tied)
-    return reduce(DataFrame.union, ties, found)
+    return distinct_edges(reduce(DataFrame.union, ties, found))

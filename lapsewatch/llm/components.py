@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.joins import splittable
 from lapsewatch.scratch import materialize
 
 
@@ -37,26 +38,30 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its leader to the least leader of that leader."""
     above = edges.groupBy("node").agg(F.min("leader")).toDF("leader", "least")
-    joined = edges.join(above, "leader", "left")
+    joined = edges.join(splittable(above), "leader", "left")
     return joined.select("node", F.coalesce("least", "leader").alias("leader"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its leaders to the least of them."""
-    least = edges.groupBy("node").agg(F.min("leader").alias("least"))
+    least = splittable(edges.groupBy("node").agg(F.min("leader").alias("least")))
     follower = F.when(F.col("leader") == F.col("least"), F.col("node")).otherwise(F.col("leader"))
     return edges.join(least, "node").select(follower.alias("node"), F.col("least").alias("leader"))
 
 
+def distinct_edges(edges: DataFrame) -> DataFrame:
+    """Store each edge once. They are spread by both ends, whatever join they come from."""
+    return materialize(edges.select("node", "leader").repartition("node", "leader").distinct())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Tie every node to the least node of its component; that node itself gets no row.
 
-    `edges` and the result have the columns `node` and `leader`, with `leader < node`. Large-star
+    The input comes from `distinct_edges`, and like the result has `leader < node`. Large-star
     and small-star steps alternate (Kiveris et al. 2014), which never adds edges and needs a
     polylogarithmic number of steps. Neighbours are only aggregated and joined, never gathered,
     so one node may have any share of the edges. Each step is stored, to survive lost executors.
     """
-    edges = materialize(edges.select("node", "leader").distinct())
     while not _are_stars(edges):
-        edges = materialize(_large_star(_small_star(edges)).distinct())
+        edges = distinct_edges(_large_star(_small_star(edges)))
     return edges

@@ -1,9 +1,10 @@
 """The exact links inside candidate groups, counted without listing them.
 
 A group of ordinary size is one tile, in which a matrix product gives all intersections. A larger
-group is cut into blocks of bounded size, and each tile compares two blocks. Most of those tiles
-can be skipped, because the Jaccard distance is a metric. With `d = 1 - threshold` and distances
-measured from the group's centre:
+group is cut into blocks of bounded size, and each tile compares two blocks. A set goes only to the
+tiles in which it has a candidate, so a long chain costs no more than its length. In a dense group
+most comparisons are skipped too, because the Jaccard distance is a metric. With `d = 1 - threshold`
+and distances measured from the group's centre:
 
 - the core, within `d / 2`, is linked throughout, so its links are counted by arithmetic;
 - the rim, within `3d / 2`, is compared with everything;
@@ -18,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.components import local_leaders
+from lapsewatch.llm.joins import splittable
 from lapsewatch.scratch import materialize
 
 _LINKS = "node binary, leader binary, n_links bigint"
 _ZONES = _CORE, _RIM, _FAR = range(3)
+# For each zone, the zones that it is compared with.
+_COMPARED_WITH = [[_RIM], [_CORE, _RIM, _FAR], [_RIM, _FAR]]
 _SHINGLES_PER_SET = 1000
 _COLUMNS_AT_ONCE = 4096
 
@@ -100,8 +104,17 @@ def _with_zones(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _partners(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each set, the `partner` blocks that hold a set of one of its stars in a compared zone."""
+    both_ends = candidates.select(F.explode(F.array("node", "leader")).alias("node"), "leader")
+    stars = materialize(both_ends.distinct().join(blocks, "node"))
+    compared = F.explode(F.lit(_COMPARED_WITH)[F.col("zone")]).alias("zone")
+    offered = stars.select("leader", compared, F.col("block").alias("partner")).distinct()
+    return stars.join(splittable(offered), ["leader", "zone"]).select("node", "partner").distinct()
+
+
 def _large_groups(
-    members: DataFrame, threshold: Fraction, block_sets: int
+    members: DataFrame, candidates: DataFrame, threshold: Fraction, block_sets: int
 ) -> tuple[DataFrame, DataFrame]:
     """The links inside each core, and a row for each set and `partner` block that it must meet."""
     zoned = materialize(_with_zones(members, threshold))
@@ -116,19 +129,20 @@ def _large_groups(
     core_links = placed.where(in_core).select("node", "leader", others_in_core.alias("n_links"))
 
     n_blocks = F.col("n_blocks")
-    core, rim, far = F.lit(0), n_blocks[_CORE], n_blocks[_CORE] + n_blocks[_RIM]
-    end = far + n_blocks[_FAR]
-    first_partner, past_partners = F.array(rim, core, rim)[zone], F.array(far, end, end)[zone]
-    partners = F.when(first_partner < past_partners, F.sequence(first_partner, past_partners - 1))
-    block = F.array(core, rim, far)[zone] + _block_among(n_blocks[zone])
-    return core_links, placed.withColumns({"block": block, "partner": F.explode(partners)})
+    first_blocks = F.array(F.lit(0), n_blocks[_CORE], n_blocks[_CORE] + n_blocks[_RIM])
+    blocked = placed.withColumn("block", first_blocks[zone] + _block_among(n_blocks[zone]))
+    partners = _partners(blocked.select("node", "zone", "block"), candidates)
+    return core_links, blocked.join(partners, "node")
 
 
-def exact_links(members: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+def exact_links(
+    members: DataFrame, candidates: DataFrame, threshold: Fraction, block_sets: int
+) -> DataFrame:
     """Rows `(node, leader, n_links)` from a stored table `(group, node, copies, shingles)`.
 
-    The `n_links` of a node add up to the copies of the other sets that it is similar to, and the
-    edges from nodes to leaders connect exactly what the links connect.
+    `candidates` are the stars that the groups were formed from. The `n_links` of a node add up to
+    the copies of the other sets that it is similar to, and the edges from nodes to leaders connect
+    exactly what the links connect.
     """
     sizes = members.groupBy("group").agg(_n_blocks(block_sets, F.lit(True)).alias("n_blocks"))
     large = materialize(sizes.where("n_blocks > 1"))
@@ -136,7 +150,8 @@ def exact_links(members: DataFrame, threshold: Fraction, block_sets: int) -> Dat
     meetings = members.join(large, "group", "left_anti").withColumns(single_tile)
     core_links = None
     if not large.isEmpty():
-        core_links, tiled = _large_groups(members.join(large, "group"), threshold, block_sets)
+        in_large = members.join(large, "group")
+        core_links, tiled = _large_groups(in_large, candidates, threshold, block_sets)
         meetings = meetings.unionByName(tiled.select(*meetings.columns))
 
     def link_tile(tile: pa.Table) -> pa.Table:

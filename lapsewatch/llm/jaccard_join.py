@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.batches import column, with_computed
 from lapsewatch.llm.chosen_path import candidate_edges
-from lapsewatch.llm.components import connected_components
+from lapsewatch.llm.components import connected_components, distinct_edges
 from lapsewatch.llm.exact_links import exact_links
-from lapsewatch.llm.joins import broadcast_if_few
+from lapsewatch.llm.joins import broadcast_if_few, splittable
 from lapsewatch.llm.shingles import shingle_sets, sketches
 from lapsewatch.scratch import ScratchScope, materialize
 
@@ -53,7 +53,7 @@ def _group_members(texts: DataFrame, sets: DataFrame, groups: DataFrame, n_words
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Per distinct text its class, that class's least document, and the links of each copy."""
-    leaders = connected_components(links.where("leader < node"))
+    leaders = connected_components(distinct_edges(links.where("leader < node")))
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classed = materialize(
         sets.join(leaders, "node", "left")
@@ -68,7 +68,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     )
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "node"))
     firsts = classed.groupBy("leader").agg(first.alias("first"))
-    return classed.join(firsts, "leader").select(
+    return classed.join(splittable(firsts), "leader").select(
         "node",
         F.col("first.first_id").alias("class_id"),
         "n_links",
@@ -109,7 +109,7 @@ def _join(
         groups = connected_components(candidates)
         members = materialize(_group_members(texts, sets, groups, n_words))
         exact_threshold = Fraction(threshold).limit_denominator()
-        links = materialize(exact_links(members, exact_threshold, block_sets))
+        links = materialize(exact_links(members, candidates, exact_threshold, block_sets))
         return scope.keep(
             rows.join(_classes(sets, links), "node", "left").select(
                 "doc_id",

@@ -1,4 +1,4 @@
-"""Choosing how a narrow table reaches the documents."""
+"""Choosing how a narrow table reaches the rows that it describes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,3 +9,12 @@ from lapsewatch.bounded import MAX_BROADCAST_ROWS
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark a stored, narrow table for broadcast if it proves small. A larger one is shuffled."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare a per-key aggregate for being joined back to its rows.
+
+    Spark splits a hot key of a join over several tasks only if both sides come straight from a
+    shuffle. It would otherwise finish the aggregate inside the join, which rules that out.
+    """
+    return summary.hint("rebalance")
