@@ -75,7 +75,7 @@ def _block_among(n_blocks: Column) -> Column:
 
 
 def _with_zones(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The centre is what most sets of a group's first block hold. Any centre gives the same links."""
+    """The centre is what most sets of a group's first block hold. Its choice only saves work."""
     first_block = members.where(_block_among(F.col("n_blocks")) == 0)
     voters = first_block.groupBy("group").agg(F.count("*").alias("voters"))
     centres = (

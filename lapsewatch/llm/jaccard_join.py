@@ -1,12 +1,14 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-Equal texts are merged first. Chosen paths then find groups of candidates (`chosen_path`), every
-link inside a group is established exactly (`exact_links`), and the classes are the connected
-components of those links. No false link is ever reported.
+Equal texts are merged first. Chosen paths then find groups of candidates (`chosen_path`), which
+are verified on their whole shingle sets (`exact_links`), and the classes are the connected
+components of the links that hold.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,34 @@ from lapsewatch.scratch import ScratchScope, materialize
 _DIGEST_BYTES = 16
 
 
+@dataclass(frozen=True)
+class JoinSettings:
+    """Documents are linked if their sets of `n_words`-word shingles have a Jaccard similarity of
+    `threshold` or more. A link right at the threshold is found with the chance `recall`, a closer
+    one more surely, and one between equal texts always. `bucket_limit` and `block_sets` bound the
+    sets that one task compares at a time."""
+
+    n_words: int = 5
+    threshold: float = 0.8
+    recall: float = 0.9999
+    seed: int = 0
+    bucket_limit: int = 2000
+    block_sets: int = 500
+
+    def __post_init__(self):
+        if not (0.5 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError(f"need 0.5 < threshold <= 1 and 0 < recall < 1: {self}")
+        if min(self.n_words, self.bucket_limit, self.block_sets) < 1:
+            raise ValueError(f"n_words and the limits must be at least 1: {self}")
+
+
 def _digest(text: Column) -> Column:
     whole = F.coalesce(text.cast("string"), F.lit(""))
     return F.substring(F.unhex(F.sha2(whole, 256)), 1, _DIGEST_BYTES)
 
 
 def _sketched(texts: DataFrame, n_words: int, seed: int) -> DataFrame:
-    def sketch(batch):
+    def sketch(batch: pa.Array) -> list[pa.Array]:
         return [sketches(batch, n_words, seed)]
 
     return with_computed(texts, "text", sketch, {"sketch": "array<int>"}).drop("text")
@@ -45,7 +68,7 @@ def _group_members(texts: DataFrame, sets: DataFrame, groups: DataFrame, n_words
         .dropDuplicates(["node"])
     )
 
-    def shingle(batch):
+    def shingle(batch: pa.Array) -> list[pa.Array]:
         return [shingle_sets(batch, n_words)]
 
     return with_computed(found, "text", shingle, {"shingles": "array<bigint>"}).drop("text")
@@ -76,26 +99,14 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _join(
-    documents: DataFrame,
-    text: str = "text",
-    doc_id: str = "doc_id",
-    n_words: int = 5,
-    threshold: float = 0.8,
-    recall: float = 0.9999,
-    seed: int = 0,
-    bucket_limit: int = 2000,
-    block_sets: int = 500,
-) -> DataFrame:
-    if not (0.5 < threshold <= 1 and 0 < recall < 1 and n_words >= 1):
-        raise ValueError("need 0.5 < threshold <= 1, 0 < recall < 1 and n_words >= 1")
+def _join(documents: DataFrame, settings: JoinSettings, text: str, doc_id: str) -> DataFrame:
     texts = documents.select(
         column(doc_id).alias("doc_id"),
         _digest(column(text)).alias("node"),
         column(text).alias("text"),
     )
     with ScratchScope(documents.sparkSession) as scope:
-        rows = materialize(_sketched(texts, n_words, seed))
+        rows = materialize(_sketched(texts, settings.n_words, settings.seed))
         sets = materialize(
             rows.where("sketch IS NOT NULL")
             .groupBy("node")
@@ -105,11 +116,13 @@ def _join(
                 F.any_value("sketch").alias("sketch"),
             )
         )
-        candidates = candidate_edges(sets.select("node", "sketch"), threshold, recall, bucket_limit)
+        candidates = candidate_edges(
+            sets["node", "sketch"], settings.threshold, settings.recall, settings.bucket_limit
+        )
         groups = connected_components(candidates)
-        members = materialize(_group_members(texts, sets, groups, n_words))
-        exact_threshold = Fraction(threshold).limit_denominator()
-        links = materialize(exact_links(members, candidates, exact_threshold, block_sets))
+        members = materialize(_group_members(texts, sets, groups, settings.n_words))
+        threshold = Fraction(settings.threshold).limit_denominator()
+        links = materialize(exact_links(members, candidates, threshold, settings.block_sets))
         return scope.keep(
             rows.join(_classes(sets, links), "node", "left").select(
                 "doc_id",
@@ -121,28 +134,32 @@ def _join(
         )
 
 
-def jaccard_classes(documents: DataFrame, **options) -> DataFrame:
+def jaccard_classes(
+    documents: DataFrame,
+    settings: JoinSettings = JoinSettings(),
+    text: str = "text",
+    doc_id: str = "doc_id",
+) -> DataFrame:
     """One row per document: `doc_id`, `class_id` and `n_links`.
 
-    Two documents are linked if the sets of their `n_words`-word shingles (default 5) have a
-    Jaccard similarity of `threshold` (0.8) or more. `n_links` counts the other rows that a
-    document is linked to, and `class_id` is the least id that a chain of links leads to. A link
-    right at the threshold is found with a chance of `recall` (0.9999) or more; equal texts always.
+    `n_links` counts the other rows that a document is linked to, and `class_id` is the least id
+    that a chain of links leads to.
 
-    A text of fewer words has one shingle. A text without words, null included, has no links.
-    Repeated rows are copies like any others. A null id is returned as it is, and is the
-    `class_id` only of a class without another id. Columns other than `text` and `doc_id`, whose
-    names are options too, are not read. `bucket_limit` and `block_sets` bound the sets that one
-    task compares at a time, and `seed` picks the samples.
+    A text shorter than a shingle has one shingle. A text without words, null included, has no
+    links. Repeated rows are copies like any others. A null id is returned as it is, and is the
+    `class_id` only of a class without another id. No other column is read.
     """
-    return _join(documents, **options).select("doc_id", "class_id", "n_links")
+    return _join(documents, settings, text, doc_id).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(
-    documents: DataFrame, text: str = "text", doc_id: str = "doc_id", **options
+    documents: DataFrame,
+    settings: JoinSettings = JoinSettings(),
+    text: str = "text",
+    doc_id: str = "doc_id",
 ) -> DataFrame:
     """Keep exactly one row of each class of `jaccard_classes`: one with the least id."""
-    classes = _join(documents, text, doc_id, **options).where("n_links > 0")
+    classes = _join(documents, settings, text, doc_id).where("n_links > 0")
     is_first = F.col("is_first_text") & F.col("doc_id").eqNullSafe(F.col("class_id"))
     verdicts = classes.groupBy("doc_id", "node", is_first.alias("is_first")).count()
     own_id, own_node = documents[f"`{doc_id}`"], _digest(documents[f"`{text}`"])

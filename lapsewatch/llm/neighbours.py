@@ -10,8 +10,8 @@ brute-force search for a sample of the queries, so that the measured recall meet
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +58,10 @@ def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return named.toDF("id", "vector").where(F.col("id").isNotNull() & is_finite & is_nonzero)
 
 
-def _placed(vectors: DataFrame, pivots: Pivots, count_cells) -> DataFrame:
-    """Add each vector's `permutation` and its nearest `cells`, as many as `count_cells` asks for."""
+def _placed(
+    vectors: DataFrame, pivots: Pivots, count_cells: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Add each vector's `permutation`, and as many of its nearest `cells` as `count_cells` says."""
 
     def place(batches: Batches) -> Batches:
         for batch in batches:
@@ -77,7 +79,8 @@ def _placed(vectors: DataFrame, pivots: Pivots, count_cells) -> DataFrame:
 
 
 def _rows_per_cell(frame: DataFrame, n_cells: int) -> np.ndarray:
-    cells, counts = (values.to_numpy() for values in frame.groupBy("cell").count().toArrow().columns)
+    counted = frame.groupBy("cell").count().toArrow()
+    cells, counts = (values.to_numpy() for values in counted.columns)
     return np.bincount(cells, counts, n_cells)
 
 
@@ -118,8 +121,8 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, radius: float) ->
         ids, vectors = shard["id"].to_numpy(), as_matrix(shard["vector"])
         inverted = InvertedFile(as_matrix(shard["permutation"]))
         least = min(k, len(ids) - 1)
-        asked = queries["id"].to_numpy(), *map(as_matrix, (queries["vector"], queries["permutation"]))
-        for query_id, vector, permutation in zip(*asked, strict=True):
+        asked = (as_matrix(queries[name]) for name in ("vector", "permutation"))
+        for query_id, vector, permutation in zip(queries["id"].to_numpy(), *asked, strict=True):
             footrules = inverted.footrules(permutation)
             reach = max(radius, np.partition(footrules, least)[least])
             rows = np.flatnonzero((footrules <= reach) & (ids != query_id))
@@ -212,6 +215,9 @@ def search(
     meeting = ["cell", "shard", "block"]
     blocks = visits.withColumns({"shard": every_shard, "block": own_block}).groupBy(*meeting)
     shards = index.entries.withColumns({"shard": own_shard, "block": every_block}).groupBy(*meeting)
-    search_shard = partial(_search_shard, k=k, radius=effort.radius)
-    found = blocks.cogroup(shards).applyInArrow(lambda left, right: search_shard(left, right), _FOUND)
+
+    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_shard(block, shard, k, effort.radius)
+
+    found = blocks.cogroup(shards).applyInArrow(search_shard, _FOUND)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")

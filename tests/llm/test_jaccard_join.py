@@ -8,7 +8,7 @@ import pytest
 
 from lapsewatch.llm import chosen_path
 from lapsewatch.llm.components import connected_components, distinct_edges, local_leaders
-from lapsewatch.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from lapsewatch.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_classes
 from lapsewatch.llm.shingles import sketches
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table, with_clashes, words
 from tests.support import bag
@@ -62,7 +62,8 @@ def texts():
 
 @pytest.mark.parametrize("limits", [{}, {"bucket_limit": 12, "block_sets": 8}], ids=str)
 def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, limits):
-    assert by_id(jaccard_classes(numbered(spark, texts), **limits)) == all_pairs(texts)
+    classes = jaccard_classes(numbered(spark, texts), JoinSettings(**limits))
+    assert by_id(classes) == all_pairs(texts)
 
 
 def test_one_row_stays_of_each_class_despite_null_and_repeated_ids(spark):
