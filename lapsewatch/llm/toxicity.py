@@ -167,7 +167,7 @@ def fit(
     """Learn spelling from all `documents`, and toxic terms from those that `labels` marks 0 or 1.
 
     The classifier is fitted on at most `max_texts_per_class` labelled texts of each class,
-    weighted back to the true class sizes, and chooses among `max_terms` candidate terms. Null
+    weighted back to the true class ratio, and chooses among `max_terms` candidate terms. Null
     ids and labels are ignored, and of repeated labels for an id the highest counts. Without
     texts of both classes the model has no terms, and gives every text the same score.
     """
@@ -183,7 +183,8 @@ def fit(
         terms = _candidate_terms(sample, deobfuscator, drawn, max_terms)
         model = ToxicityModel(deobfuscator, terms, np.zeros(len(terms)), 0.0)
         toxic_weight, clean_weight = (whole[one] / max(drawn[one], 1) for one in (True, False))
-        weight = F.count("*") * F.when(F.col("toxic"), toxic_weight).otherwise(clean_weight)
+        relative = F.when(F.col("toxic"), 1.0).otherwise(clean_weight / max(toxic_weight, 1))
+        weight = F.count("*") * relative
         listed = _apply(sample, "text", model, _term_lists, {"terms": "array<int>"})
         patterns = listed.groupBy("toxic", "terms").agg(weight.alias("weight"))
         return _fit_chances(model, patterns.orderBy("toxic", "terms").toArrow())
