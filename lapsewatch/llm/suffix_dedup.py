@@ -306,7 +306,7 @@ def remove_repeats(
         matches = scope.keep(found)
     own = (order == matches["doc_id"]) & (variant == matches["variant"])
     noted = (
-        documents.join(matches.hint("shuffle_hash"), own, "left")
+        documents.join(matches, own & (F.octet_length(whole) >= min_bytes), "left")
         .withColumn("spans", matches["notes"])
         .drop(*(matches[name] for name in matches.columns))
     )

@@ -91,6 +91,11 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert set(result.select("notes", "variant", "`a.b`").collect()) == {("theirs",) * 3}
 
 
+def test_a_short_text_is_not_cut_for_sharing_its_id_with_a_long_one(spark):
+    rows = [(1, "x" * 60), (2, "x" * 60), (2, "short"), (None, "x" * 60), (None, None)]
+    assert_plain_cuts(remove_repeats(table(spark, rows)), rows)
+
+
 def test_whole_characters_stay_when_only_some_of_their_bytes_repeat(spark):
     middle = "0123456789" * 6
     texts = numbered(spark, [f"é{middle}é", f"ũ{middle}è"])
