@@ -2,7 +2,10 @@
 
 A batch of texts is normalized, which marks its spaces, and cut into words wherever no piece could
 span the cut. Only the distinct words are segmented, in sorted order (see `piece_lattice`). The
-library reads the model file and normalizes; it segments nothing.
+library reads the model file and normalizes; it segments no document.
+
+Where two segmentations of a word are exactly as likely under a unigram model, the library's choice
+depends on rounding in the text before that word, and may be the other one.
 """
 
 from array import array
@@ -136,7 +139,8 @@ def load_model(path: str) -> PieceModel:
     processor = SentencePieceProcessor(model_file=str(path))
     trial = PieceModel(processor)
     probes = [piece.replace(SPACE_MARK, " ") for piece in trial.pieces]
-    if trial.encode(pa.array(probes)).to_pylist() != processor.encode(probes, num_threads=1):
+    own, theirs = trial.encode(pa.array(probes)).to_pylist(), processor.encode(probes)
+    if list(map(sorted, own)) != list(map(sorted, theirs)):
         raise DataError(f"{path} is neither a plain unigram model nor a plain BPE model")
     return PieceModel(processor)
 

@@ -1,6 +1,7 @@
 """Shared-prefix Viterbi against the SentencePiece library and against all segmentations."""
 
 import random
+import struct
 from itertools import product
 
 import pyarrow as pa
@@ -53,6 +54,31 @@ def test_a_unigram_lattice_finds_the_likeliest_of_all_segmentations():
     assert list(lattice.segment(["a?a"])) == [[0, 99, 0]]
 
 
+def unigram_file(scores):
+    """A model file in protocol buffer encoding: `<unk>`, the given pieces, and default settings."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
+    pieces = (
+        field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score))
+        for piece, score in scores.items()
+    )
+    return b"".join([unknown, *pieces])
+
+
+def test_a_unigram_model_is_encoded_like_the_library(tmp_path):
+    chance = random.Random(23)
+    pieces = ["▁", "a", "b", "▁a", "▁ab", "aa", "ab", "ba", "bb", "aab", "abab", "bbb"]
+    path = tmp_path / "unigram.model"
+    # Sums of these scores are exact, so that rounding decides no tie.
+    path.write_bytes(unigram_file({piece: -chance.randrange(64, 320) / 64 for piece in pieces}))
+    texts = ["".join(chance.choices("aaabbb  ?", k=chance.randrange(30))) for _ in range(500)]
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert load_model(path).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_odd_and_very_long_texts_make_the_round_trip(spark, model, library):
     texts = [*ODD_TEXTS, " " * 5001, "=" * 4097, prose(random.Random(10), 60_000, "east")]
     encoded = encode(numbered(spark, texts), model, verify=True)
