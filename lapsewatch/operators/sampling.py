@@ -8,7 +8,6 @@ import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,20 +29,15 @@ _BOUNDARY = {"label": "int", "slice": "bigint", "offset": "bigint"}
 def sample_values(
     frame: DataFrame, columns: Sequence[str], identity: str, n: int = 20, seed: int = SEED
 ) -> DataFrame:
-    """For each column, its values in `n` rows drawn without replacement; all rows if fewer.
+    """Each column's values in `n` rows drawn without replacement in one scan; all rows if fewer.
 
     `identity` names a column that differs even between repeated rows.
     """
-    draws = []
-    for name in columns:
-        lots = frame.select(
-            F.col(name).cast("string").alias("sampled_value"),
-            F.xxhash64(F.lit(seed), F.lit(name), identity).alias("lot"),
-        )
-        drawn = top_k(lots, [F.asc("lot"), F.asc("sampled_value")], n)
-        number = F.expr("int(position) AS draw")
-        draws.append(drawn.select(F.lit(name).alias("column_name"), number, "sampled_value"))
-    return reduce(DataFrame.union, draws)
+    texts = (F.col(name).cast("string") for name in columns)
+    lots = frame.select(F.xxhash64(F.lit(seed), identity).alias("_lot"), *texts)
+    drawn = top_k(lots, [F.asc(name) for name in lots.columns], n, position="_draw")
+    values = drawn.unpivot("_draw", list(columns), "column_name", "sampled_value")
+    return values.selectExpr("column_name", "int(_draw) AS draw", "sampled_value")
 
 
 def _part_within_class(

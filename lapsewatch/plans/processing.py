@@ -112,7 +112,7 @@ def _stage_lines(raw: DataFrame, folder: str, date_pattern: str | None) -> None:
     try:
         lines.write.partitionBy("quarantined", "dt").parquet(folder)
     except (DateTimeException, SparkRuntimeException, SparkUpgradeException) as error:
-        if error.getCondition().partition(".")[0] not in _DATE_ERRORS:
+        if (error.getCondition() or "").partition(".")[0] not in _DATE_ERRORS:
             raise
         raise DataError(f"unreadable invoice_date on a valid line: {error.getMessage()}") from error
 

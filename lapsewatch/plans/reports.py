@@ -31,8 +31,7 @@ def profile_raw_lines(spark: SparkSession, source: str, seed: int = SEED) -> Job
     found = concurrently(
         spark,
         {
-            "profile": lambda: profiling.profile(raw.drop("dt")),
-            "shape": lambda: records(profiling.shape(raw))[0],
+            "profile": lambda: profiling.profile(raw.drop("dt")).toArrow(),
             "drawn": lambda: sorted(sample_identifiers(raw, seed=seed).collect()),
         },
     )
@@ -40,8 +39,13 @@ def profile_raw_lines(spark: SparkSession, source: str, seed: int = SEED) -> Job
         name: [row.sampled_value for row in found["drawn"] if row.column_name == name]
         for name in IDENTIFIERS
     }
-    report = {**found["shape"], "column_types": dict(raw.dtypes), "samples": samples}
-    return finished("profile", found["profile"], report)
+    report = {
+        "n_rows": found["profile"]["n_rows"][0].as_py(),
+        "n_columns": len(raw.columns),
+        "column_types": dict(raw.dtypes),
+        "samples": samples,
+    }
+    return finished("profile", spark.createDataFrame(found["profile"]), report)
 
 
 def _rule_report(snapshot: DataFrame) -> dict:
