@@ -149,7 +149,7 @@ class TokenCounter:
 
 
 def compile_tokenizer(path: str, max_transducer_bytes: int = 128 << 20) -> TokenCounter:
-    """Compile a `tokenizers` JSON file, which only the driver needs to see.
+    """Compile a `tokenizers` JSON file, which executors need not see.
 
     A worker whose transducer outgrows `max_transducer_bytes` starts it afresh, at no loss.
     """

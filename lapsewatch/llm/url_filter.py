@@ -148,7 +148,7 @@ def build_index(
     fits every path. Rules that could never apply (a null host, a path without a leading slash, an
     unknown verdict) are left out. Of repeated rules that disagree, the blocking one counts.
 
-    The driver holds one shard of about `shard_bytes` at a time. Each executor stores the whole
+    Shards of about `shard_bytes` are stored one at a time. Each executor stores the whole
     index on its disk, so a list beyond `max_index_bytes` is refused. Fewer `digest_bits` only
     cause more collisions, never another verdict.
     """
