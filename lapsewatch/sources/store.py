@@ -1,6 +1,6 @@
 """Listing folders and reading whole files inside Spark tasks, through Arrow's file systems.
 
-Spark's own file sources list on the driver, skip files that are empty or whose names begin with
+Spark's own file sources list in one process, skip files that are empty or whose names begin with
 `_` or `.`, and fail on a colon. Uploads can have any name, and each must be accounted for. The
 module is shipped to executors by value and must not import the rest of the package.
 """

@@ -26,7 +26,7 @@ class WorkbookStream(FolderStream):
     At every trigger the executors list the folder, and the files that the log lacks are claimed
     for the next batches. A batch overwrites its own `dt=…/batch=…` folders and then enters the
     log. Lines are read only up to the last logged batch, so one that stopped halfway stays unseen
-    until it is redone with the same claimed files. No file name passes through the driver.
+    until it is redone with the same claimed files. File names never leave the executors.
     """
 
     @property
