@@ -26,7 +26,7 @@ from lapsewatch.scratch import materialize
 
 _PLACED = "id bigint, vector array<double>, permutation array<smallint>, cells array<int>"
 _FOUND = "query_id bigint, vec_id bigint, score double, footrule bigint, cell int"
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 256
 # Copies of a vector give only one pivot.
 _DRAWS_PER_PIVOT = 2
 
@@ -53,9 +53,10 @@ class SearchEffort:
 def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """Ids with a vector that has only finite components and is not zero."""
     named = frame.select(column(vec_id).cast("bigint"), column(vector).cast("array<double>"))
-    is_finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    is_nonzero = F.exists("vector", lambda x: x != 0)
-    return named.toDF("id", "vector").where(F.col("id").isNotNull() & is_finite & is_nonzero)
+    # NaN is the greatest of all values, and a search for an absent value is null beside a null.
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    is_sound = (largest > 0) & (largest < math.inf) & ~F.array_contains("vector", math.inf)
+    return named.toDF("id", "vector").where(F.col("id").isNotNull() & is_sound)
 
 
 def _placed(
@@ -89,7 +90,7 @@ def build_index(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     n_pivots: int = 1024,
-    prefix_length: int = 96,
+    prefix_length: int = 64,
     shard_size: int = 16_384,
 ) -> PermutationIndex:
     """Index every usable vector. The pivots are a sample of at most `n_pivots` distinct ones.
