@@ -3,7 +3,8 @@
 Each written character can stand for several things: a letter, a word boundary, or nothing. These
 choices form a lattice, and the restored text is its cheapest path, counting what the channel
 charges for each choice and what the spelling model charges for the result. Plainly written words
-have a single path, so only the other spans are searched, all of them in lockstep.
+have a single path, so only the other spans are searched, all of them in lockstep. A doubled letter
+or a space between letters counts as plain unless the spelling model finds it surprising.
 """
 
 import numpy as np
@@ -38,8 +39,11 @@ _MASKED = 3.0
 _REPEATED = 0.5
 _STRAY_MARK = 2.0
 _STRAY_SYMBOL = 3.0
+_STRAY_SPACE = 5.0
 _STRAY_DIGIT = 9.0
 _GAP_IN_SPACED_OUT_TEXT = 6.0
+# A character is surprising if the spelling model charges more than this for it.
+_SURPRISE = 5.0
 
 _SPACE, _MARK, _LEET, _LETTER = range(4)
 _NOTHING = 0
@@ -81,17 +85,18 @@ def _spacers(kinds: np.ndarray) -> np.ndarray:
 
 
 def _doubtful_spans(
-    signs: np.ndarray, kinds: np.ndarray, spacers: np.ndarray
+    signs: np.ndarray, kinds: np.ndarray, spacers: np.ndarray, surprises: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of the spans that have more than one reading."""
     letters, is_sign, repeats = kinds == _LETTER, kinds >= _LEET, signs == np.roll(signs, 1)
     doubts = (
         spacers
+        | surprises
         | (kinds == _LEET) & (np.roll(letters, 1) | np.roll(letters, -1))
         | (kinds == _MARK) & np.roll(is_sign, 1) & np.roll(is_sign, -1)
         | letters & repeats & np.roll(repeats, 1)
     )
-    starts, ends = true_runs((kinds != _SPACE) | spacers)
+    starts, ends = true_runs((kinds != _SPACE) | doubts)
     spans = np.searchsorted(ends, np.flatnonzero(doubts), "right")
     spans = spans[begins_run(spans)]
     n_parts = -((starts[spans] - ends[spans]) // _MAX_SPAN)
@@ -108,15 +113,31 @@ class Deobfuscator:
         self._characters = CharacterTable(_describe)
         self._meanings, self._costs = _channel()
 
+    def _surprises(self, symbols: np.ndarray) -> np.ndarray:
+        """The doubled letters, and the boundaries between letters, that words hardly ever have."""
+        letters = symbols != BOUNDARY
+        is_doubled = letters & (symbols == np.roll(symbols, 1))
+        places = np.flatnonzero(is_doubled | ~letters & np.roll(letters, 1) & np.roll(letters, -1))
+        surprises = np.zeros(len(symbols), bool)
+        surprises[places] = self._spelling.costs_at(symbols, places) > _SURPRISE
+        return surprises
+
     def _lattice(
-        self, places: np.ndarray, signs: np.ndarray, kinds: np.ndarray, spacers: np.ndarray
+        self,
+        places: np.ndarray,
+        signs: np.ndarray,
+        kinds: np.ndarray,
+        spacers: np.ndarray,
+        surprises: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The meanings of the characters at some places, and their costs."""
         written, kinds, spacers = signs[places], kinds[places], spacers[places]
         rows = np.where(spacers | (kinds == _SPACE), BOUNDARY, np.minimum(written, 127))
         meanings, costs = self._meanings[rows], self._costs[rows]
         meanings[:, 1] = np.where(kinds == _LETTER, written, BOUNDARY)
-        costs[(kinds == _LETTER) | (kinds == _SPACE) & ~spacers, :2] = np.inf, 0
+        is_gap = (kinds == _SPACE) & ~spacers
+        costs[(kinds == _LETTER) | is_gap, :2] = np.inf, 0
+        costs[is_gap & surprises[places], 0] = _STRAY_SPACE
         costs[written == signs[places - 1], 0] = _REPEATED
         return meanings, costs
 
@@ -154,13 +175,13 @@ class Deobfuscator:
         code_points, offsets = flat_code_points(texts, gap="   ")
         described = self._characters[code_points]
         signs, kinds = described >> 2, described.astype(np.uint8) & 3
-        spacers = _spacers(kinds)
-        starts, lengths = _doubtful_spans(signs, kinds, spacers)
         restored = np.where(kinds == _LETTER, signs, BOUNDARY)
+        spacers, surprises = _spacers(kinds), self._surprises(restored)
+        starts, lengths = _doubtful_spans(signs, kinds, spacers, surprises)
         for first in range(0, len(starts), _SPANS_AT_ONCE):
             some = slice(first, first + _SPANS_AT_ONCE)
             places = ranges(starts[some], lengths[some])
-            lattice = self._lattice(places, signs, kinds, spacers)
+            lattice = self._lattice(places, signs, kinds, spacers, surprises)
             restored[places] = self._viterbi(*lattice, lengths[some])
         dropped = restored == _NOTHING
         return restored[~dropped], offsets - np.searchsorted(np.flatnonzero(dropped), offsets)

@@ -4,6 +4,7 @@ import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,14 @@ class SpellingModel:
             chances = (seen + _PRIOR_COUNT * chances) / (possible + _PRIOR_COUNT)
         return -np.log(chances)
 
+    def costs_at(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """`costs` at some places of a row of letters and boundaries that ends in a boundary."""
+        contexts = np.full(len(places), BOUNDARY, np.uint64)
+        for back in reversed(range(ORDER)):
+            grams, contexts = extended(contexts, symbols[places - back])
+        codes, distinct = pd.factorize(grams)
+        return self.costs(distinct)[codes]
+
 
 def _word_grams(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Grams and their counts. No gram reaches back beyond the boundary before its word."""

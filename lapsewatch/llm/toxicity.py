@@ -1,9 +1,10 @@
 """Toxicity scores for texts whose obfuscation has been undone (see `deobfuscation`).
 
 One insult makes a long text toxic, so evidence is not averaged. The restored text is scored by a
-noisy OR: every term (a word, or the first letters of one) has its own chance of making a text
-toxic, and the score is the chance that at least one of those present does. No word list is given;
-the terms and their chances are learned from labelled texts.
+noisy OR: every term has its own chance of making a text toxic, and the score is the chance that at
+least one of those present does. A term is a word, a stem (the first letters of a word), or a stem
+that recurs in a different word: a harmless word may start like an insult, but several seldom do.
+No word list is given; the terms and their chances are learned from labelled texts.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import SpanHasher, list_array, python_texts, true_runs
+from lapsewatch.llm.arrays import SpanHasher, list_array, python_texts, scramble, true_runs
 from lapsewatch.llm.batches import Batches, column, share, slices, unused_name, with_computed
 from lapsewatch.llm.deobfuscation import Deobfuscator
 from lapsewatch.llm.joins import broadcast_if_few
@@ -40,16 +41,24 @@ _LABEL_NOISE = 0.03
 _FITTING_PASSES = 35
 
 
+def _seen_before(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has already occurred in its text."""
+    return pd.Series(hashes + owners.astype(np.uint64)).duplicated().to_numpy()
+
+
 def _terms(restored: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of every word and stem."""
+    """The text number and the hash of every word, stem and recurring stem."""
     starts, ends = true_runs(restored != BOUNDARY)
     hash_spans = SpanHasher(restored)
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
-    owners, hashes = [texts], [hash_spans(starts, ends + 1)]
+    words = hash_spans(starts, ends + 1)
+    is_new = ~_seen_before(texts, words)
+    owners, hashes = [texts[is_new]], [words[is_new]]
     for length in STEM_LENGTHS:
-        long_enough = np.flatnonzero(ends - starts >= length)
-        owners.append(texts[long_enough])
-        hashes.append(hash_spans(starts[long_enough], starts[long_enough] + length))
+        stemmed = np.flatnonzero(is_new & (ends - starts >= length))
+        stems = hash_spans(starts[stemmed], starts[stemmed] + length)
+        owners.append(texts[stemmed])
+        hashes.append(np.where(_seen_before(texts[stemmed], stems), scramble(stems), stems))
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 

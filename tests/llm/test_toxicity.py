@@ -19,6 +19,10 @@ DISGUISES = {
     "l.o.u.t.": "lout",
     "b l 0 c k h e @ d": "blockhead",
     "looooouuut": "lout",
+    "dimmwit": "dimwit",
+    "bloockheadd": "blockhead",
+    "dimw it": "dimwit",
+    "bloc khead": "blockhead",
     "block-head": "blockhead",
     "dim\u200bwit": "dimwit",
     "d*mwit": "dimwit",
@@ -50,6 +54,25 @@ def test_numbers_and_punctuation_are_not_read_as_letters(spark, model):
     assert toxicity.restore(texts, model).first().restored == "skavik norhal gren vik"
 
 
+def test_plain_prose_is_restored_unchanged(spark, model):
+    plain = prose(random.Random(16), 5_000)
+    assert toxicity.restore(numbered(spark, [plain]), model).first().restored == plain
+
+
+def test_a_stem_that_is_harmless_once_counts_when_it_recurs(spark):
+    chance = random.Random(17)
+
+    def text(n_stems):
+        endings = ("".join(chance.choices("bcdfghjklm", k=6)) for _ in range(n_stems))
+        return " ".join([prose(chance, 20), *(f"oaf{ending}" for ending in endings)])
+
+    documents = numbered(spark, [text(2 if n % 10 == 0 else n % 2) for n in range(600)])
+    labels = table(spark, [(n, int(n % 10 == 0)) for n in range(600)], LABELS)
+    unseen = numbered(spark, ["skavik oafen", "oafen skavik oafen", "oafen skavik oafish"])
+    found = by_id(toxicity.score(unseen, toxicity.fit(documents, labels)))
+    assert [found[n].predicted for n in range(3)] == [0, 0, 1]
+
+
 def test_one_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(random.Random(15), 150_000)
     found = by_id(toxicity.score(numbered(spark, [long, f"{long} l0ut", "a1" * 20_000]), model))
