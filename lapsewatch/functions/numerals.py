@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Up to 18 digits always fit 64 bits.
+_PLAIN_WHOLE = r"\A[0-9]{1,18}+(?:\.0)?\z"
 
 
 def is_numeral(text: Column) -> Column:
@@ -34,7 +36,7 @@ def _ends_before_the_point(numeral: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """The 64-bit integer that text spells ('17', ' 017 ', '17.0', '1.7e1'), else null.
 
-    Nearly all texts are just how their number prints, and never reach a regular expression.
+    Nearly all texts are plain digits, and take one test and one cast.
     """
     # An enormous exponent makes even `try_cast` to a decimal fail, so the size is tested first.
     may_fit = F.abs(text.try_cast("double")) < 1e19
@@ -42,9 +44,7 @@ def whole_number(text: Column) -> Column:
         may_fit & _ends_before_the_point(text), text.try_cast("decimal(20,0)").try_cast("bigint")
     )
     plain = F.substring_index(text, ".", 1).try_cast("bigint")
-    printed = plain.cast("string")
-    is_plain = text.isin(printed, F.concat(printed, F.lit(".0")))
-    return F.when(is_plain, plain).when(is_numeral(text), unusual)
+    return F.when(text.rlike(_PLAIN_WHOLE), plain).when(is_numeral(text), unusual)
 
 
 def is_fraction(text: Column) -> Column:

@@ -31,6 +31,15 @@ def customer_number(lines: DataFrame) -> Column:
     return whole_number(as_text(lines, "customer_id"))
 
 
+def with_customer_number(lines: DataFrame, name: str = "customer_id") -> DataFrame:
+    """Put `customer_number` in the column `name`, parsing each line once.
+
+    Spark copies a plain expression into every filter on it, but never a generated one.
+    """
+    require_columns(lines, INVOICE_LINE, "raw lines")
+    return lines.withColumn(name, F.explode(F.array(customer_number(lines))))
+
+
 def has_fractional_customer(lines: DataFrame) -> Column:
     """A number such as 17.5 points at a broken export, and rounding it would merge customers."""
     return is_fraction(as_text(lines, "customer_id"))
@@ -100,7 +109,8 @@ def clean(lines: DataFrame, date_pattern: str | None = None) -> DataFrame:
     Repeated and undated lines stay. Cancellations and returns are dropped, not netted. Dates that
     are text are read as ISO or by `date_pattern`; an unreadable one on a valid line is an error.
     """
-    return as_processed(lines.where(is_valid(lines)), date_pattern)
+    numbered = with_customer_number(lines)
+    return as_processed(numbered.where(is_valid(numbered)), date_pattern)
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:

@@ -97,18 +97,20 @@ def _stage_lines(raw: DataFrame, folder: str, date_pattern: str | None) -> None:
 
     One write has one schema, so a quarantined line travels unchanged, as JSON in `description`.
     """
-    fractional = cleaning.has_fractional_customer(raw)
-    unchanged = F.to_json(F.struct("*"), _TO_THE_MICROSECOND)
-    marked = raw.where(cleaning.is_valid(raw) | fractional).withColumns(
+    fractional = F.isnull("_customer") & cleaning.has_fractional_customer(raw)
+    unchanged = F.to_json(F.expr("struct(* EXCEPT (_customer))"), _TO_THE_MICROSECOND)
+    marked = cleaning.with_customer_number(raw, "_customer").withColumns(
         {
             "description": F.when(fractional, unchanged).otherwise(
                 cleaning.as_text(raw, "description")
             ),
             "invoice_date": F.when(~fractional, F.col("invoice_date")),
+            "customer_id": F.col("_customer"),
             "quarantined": fractional,
         }
     )
-    lines = grouped_by_delivery(cleaning.as_processed(marked, date_pattern))
+    wanted = marked.where(cleaning.is_valid(marked) | F.col("quarantined")).drop("_customer")
+    lines = grouped_by_delivery(cleaning.as_processed(wanted, date_pattern))
     try:
         lines.write.partitionBy("quarantined", "dt").parquet(folder)
     except (DateTimeException, SparkRuntimeException, SparkUpgradeException) as error:

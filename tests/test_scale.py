@@ -32,6 +32,11 @@ def test_cleaning_is_one_scan_inside_the_jvm(spark, awkward_shop):
     assert "GreaterThan(quantity,0)" in plan
 
 
+def test_cleaning_parses_each_customer_once(spark, awkward_shop):
+    plan = plan_of(cleaning.clean(inputs.raw_lines(spark, awkward_shop)))
+    assert plan.count("substring_index(customer_id") == 1
+
+
 def test_a_snapshot_reads_four_columns_of_its_own_days_once(spark, awkward_shop):
     plan = plan_of(build_snapshot(inputs.processed_lines(spark, awkward_shop), date(2023, 12, 1)))
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
