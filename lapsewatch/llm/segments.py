@@ -15,8 +15,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from lapsewatch.llm.arrays import begins_run, flat_bytes, ranges, scramble
 from lapsewatch.llm.batches import SLICE_BYTES
 
-PARCELS = "bucket int, n_bytes bigint, parcel binary"
-
 _WORD_BYTES = 8
 _MULTIPLIER = 0xD6E8FEB86659FD93
 
@@ -140,43 +138,3 @@ class Segmenter:
                 "place": row * self.width + shift,
             }
         )
-
-
-def pack(
-    records: pd.DataFrame, buckets: pd.Series, strings: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """One compressed row of `PARCELS` per bucket, with the integer records dealt to it.
-
-    As rows of their own these small records would take several times the space in a shuffle.
-    Integers are stored byte plane by byte plane, so that their leading zeros form long runs.
-    """
-    buckets = buckets.to_numpy()
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(begins_run(buckets[order]))
-    numbers = np.ascontiguousarray(records.to_numpy("<i8")).view(np.uint8)
-    codec, sizes, parcels = pa.Codec("zstd", 1), [], []
-    for rows in np.split(order, firsts)[1:]:
-        plain = len(rows).to_bytes(_WORD_BYTES) + numbers[rows].T.tobytes()
-        plain += b"" if strings is None else strings[rows].tobytes()
-        sizes.append(len(plain))
-        parcels.append(codec.compress(plain, asbytes=True))
-    return pa.record_batch(
-        {
-            "bucket": pa.array(buckets[order[firsts]], pa.int32()),
-            "n_bytes": pa.array(sizes, pa.int64()),
-            "parcel": pa.array(parcels, pa.binary()),
-        }
-    )
-
-
-def unpack(parcels: pa.RecordBatch, columns: list[str]) -> tuple[pd.DataFrame, np.ndarray]:
-    """The records in some parcels, and the bytes of their strings."""
-    codec, numbers, strings = pa.Codec("zstd"), [], []
-    record_bytes = _WORD_BYTES * len(columns)
-    for size, parcel in zip(parcels["n_bytes"].to_pylist(), parcels["parcel"], strict=True):
-        plain = codec.decompress(parcel.as_buffer(), size, asbytes=True)
-        end = _WORD_BYTES + record_bytes * int.from_bytes(plain[:_WORD_BYTES])
-        numbers.append(np.frombuffer(plain[_WORD_BYTES:end], np.uint8).reshape(record_bytes, -1).T)
-        strings.append(plain[end:])
-    records = np.ascontiguousarray(np.concatenate(numbers)).view("<i8")
-    return pd.DataFrame(records, columns=columns), np.frombuffer(b"".join(strings), np.uint8)

@@ -13,7 +13,6 @@ the anchor of their first window (see `segments`), so all that could match meet
 Hashes only decide where a suffix goes. Every match is found by comparing bytes.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import arrays
 from lapsewatch.llm.batches import Batches, slices, with_computed
-from lapsewatch.llm.segments import PARCELS, Segmenter, pack, substring_hashes, unpack
+from lapsewatch.llm.parcels import PARCELS, Route, plan_route
+from lapsewatch.llm.segments import Segmenter, substring_hashes
 from lapsewatch.llm.suffix_array import longest_previous_factors
 from lapsewatch.scratch import ScratchScope, materialize
 from lapsewatch.session import task_width
@@ -73,7 +73,7 @@ class _AnchorCensus:
     """Step 1: note the start of every segment whose anchor occurs again."""
 
     segmenter: Segmenter
-    n_buckets: int
+    route: Route
     hot_count: int
 
     def deal(self, batches: Batches) -> Batches:
@@ -85,13 +85,13 @@ class _AnchorCensus:
             keys = (sightings["anchor"] // 2**32).where(is_first, sightings["doc_id"])
             sightings["count"] = np.bincount(codes)[codes] * is_first
             sightings["anchor"] %= 2**32
-            yield pack(sightings[_SIGHTING], _buckets(keys, self.n_buckets))
+            yield self.route.send(sightings, keys)
 
     def gather(self, batches: Batches) -> Batches:
         """A last row without a `doc_id` lists the slots of the bucket's very frequent anchors."""
         known = None
         for parcels in batches:
-            arrived, _ = unpack(parcels, _SIGHTING)
+            arrived, _ = self.route.receive(parcels)
             counted = pd.concat([known, arrived[arrived["count"] > 0]], ignore_index=True)
             totals = counted.groupby("anchor", sort=False)["count"].transform("sum")
             newly_repeated = counted[(counted["count"] == 1) & (totals > 1)]
@@ -102,10 +102,6 @@ class _AnchorCensus:
         yield pa.record_batch(dict.fromkeys(_TEXT, pa.nulls(1, pa.int64())) | {"notes": listed})
 
 
-def _buckets(keys: pd.Series, n_buckets: int) -> pd.Series:
-    return pd.Series(arrays.scramble(keys.to_numpy()) % n_buckets)
-
-
 def _merge_equal(
     segments: pd.DataFrame, strings: np.ndarray
 ) -> tuple[pd.DataFrame, np.ndarray, pd.DataFrame]:
@@ -129,7 +125,7 @@ class _SuffixShards:
     """Step 2: note `(start, n_windows, source)` for the windows that occurred before."""
 
     segmenter: Segmenter
-    n_buckets: int
+    route: Route
     hot_slots: np.ndarray
 
     def deal(self, batches: Batches) -> Batches:
@@ -158,13 +154,13 @@ class _SuffixShards:
     def _parcels(
         self, segments: pd.DataFrame, strings: np.ndarray, settled: pd.DataFrame
     ) -> Batches:
-        yield pack(segments[_SEGMENT], _buckets(segments["anchor"], self.n_buckets), strings)
-        yield pack(settled[_SEGMENT], _buckets(settled["doc_id"], self.n_buckets))
+        yield self.route.send(segments, segments["anchor"], strings)
+        yield self.route.send(settled, settled["doc_id"])
 
     def gather(self, batches: Batches) -> Batches:
         segments, strings = None, np.empty(0, np.uint8)
         for parcels in batches:
-            arrived, content = unpack(parcels, _SEGMENT)
+            arrived, content = self.route.receive(parcels)
             undecided = arrived["source"] == _UNDECIDED
             segments, strings, settled = _merge_equal(
                 pd.concat([segments, arrived[undecided]]),
@@ -228,17 +224,14 @@ def _cut_texts(window: int, whole_characters: bool, texts: pa.Array, notes: pa.A
     ]
 
 
-def _exchange(texts: DataFrame, make_step: Callable, n_buckets: float) -> DataFrame:
-    """Deal parcels to at least `n_buckets` buckets, equally many per task, and gather each.
+def _exchange(texts: DataFrame, step: _AnchorCensus | _SuffixShards) -> DataFrame:
+    """Deal the parcels of a step to their buckets, and gather each bucket.
 
     What a task merges depends on the order of its texts. They are sorted, so that a task run again
     after a lost executor deals exactly the parcels that other buckets have already received.
     """
-    n_tasks = task_width(texts.sparkSession)
-    step = make_step(n_buckets=n_tasks * max(1, math.ceil(n_buckets / n_tasks)))
     parcels = texts.sortWithinPartitions(*_TEXT).mapInArrow(step.deal, PARCELS)
-    buckets = parcels.repartitionById(n_tasks, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(_as_function(step.gather), _NOTES)
+    return step.route.deliver(parcels).applyInArrow(_as_function(step.gather), _NOTES)
 
 
 def _as_function(method: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
@@ -253,15 +246,17 @@ def _as_function(method: Callable[[Batches], Batches]) -> Callable[[Batches], Ba
 def _find_matches(
     texts: DataFrame, n_bytes: int, segmenter: Segmenter, segments_per_shard: int
 ) -> DataFrame:
-    n_anchors = 2 * n_bytes / (segmenter.reach + 1)
-    count_anchors = partial(_AnchorCensus, segmenter, hot_count=segments_per_shard // 4)
-    census = materialize(_exchange(texts, count_anchors, n_anchors / _ANCHORS_PER_BUCKET))
+    n_tasks, n_anchors = task_width(texts.sparkSession), 2 * n_bytes / (segmenter.reach + 1)
+    to_counters = plan_route(_SIGHTING, n_anchors / _ANCHORS_PER_BUCKET, n_tasks)
+    count_anchors = _AnchorCensus(segmenter, to_counters, hot_count=segments_per_shard // 4)
+    census = materialize(_exchange(texts, count_anchors))
     repeated = census.where("doc_id IS NOT NULL")
     slots = census.where("doc_id IS NULL").select(F.explode("notes")).distinct()
-    sort_suffixes = partial(_SuffixShards, segmenter, hot_slots=slots.toArrow()[0].to_numpy())
     n_segments = repeated.agg(F.sum(F.size("notes"))).first()[0] or 0
+    to_shards = plan_route(_SEGMENT, n_segments / segments_per_shard, n_tasks)
+    sort_suffixes = _SuffixShards(segmenter, to_shards, hot_slots=slots.toArrow()[0].to_numpy())
     noted = texts.join(_per_text(repeated).hint("merge"), _TEXT)
-    return _per_text(_exchange(noted, sort_suffixes, n_segments / segments_per_shard))
+    return _per_text(_exchange(noted, sort_suffixes))
 
 
 def _named_texts(

@@ -7,9 +7,10 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import parcels, queries
 from lapsewatch.llm.suffix_array import longest_previous_factors
 from lapsewatch.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table, with_clashes
@@ -57,8 +58,8 @@ def test_longest_previous_factors_are_those_of_all_pairs(seed):
     assert found.tolist() == [n if n >= 3 else 0 for n in longest]
 
 
-@pytest.mark.parametrize("window, segments_per_shard", [(50, 20_000), (50, 100), (7, 400)])
-def test_copies_passages_and_periodic_texts(spark, window, segments_per_shard):
+@pytest.fixture(scope="module")
+def repetitive_rows():
     chance = random.Random(18)
     passage, own = prose(chance, 60, "east"), prose(chance, 20)
     edge = "0123456789" * 4 + "abcdefghi"
@@ -70,9 +71,27 @@ def test_copies_passages_and_periodic_texts(spark, window, segments_per_shard):
         *ODD_TEXTS,
     ]
     chance.shuffle(texts)
-    rows = [(number * 10**15 - 10**16, text) for number, text in enumerate(texts)]
-    result = remove_repeats(table(spark, rows), window, segments_per_shard=segments_per_shard)
-    assert_plain_cuts(result, rows, window)
+    return [(number * 10**15 - 10**16, text) for number, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("window, segments_per_shard", [(50, 20_000), (50, 100), (7, 400)])
+def test_copies_passages_and_periodic_texts(spark, repetitive_rows, window, segments_per_shard):
+    documents = table(spark, repetitive_rows)
+    result = remove_repeats(documents, window, segments_per_shard=segments_per_shard)
+    assert_plain_cuts(result, repetitive_rows, window)
+
+
+def test_shards_reached_through_relays_give_the_same_cuts(spark, repetitive_rows, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", 1)
+    monkeypatch.setattr("lapsewatch.llm.suffix_dedup._ANCHORS_PER_BUCKET", 50)
+    result = remove_repeats(table(spark, repetitive_rows), segments_per_shard=50)
+    assert_plain_cuts(result, repetitive_rows)
+
+
+def test_a_batch_makes_one_parcel_per_task_however_many_buckets_there_are():
+    records = pd.DataFrame({"key": range(100_000)})
+    route = parcels.plan_route(["key"], least_buckets=10_000_000, n_tasks=200)
+    assert len(route.send(records, records["key"])) == 200
 
 
 def test_a_very_long_text_and_matches_that_would_cross_documents(spark):
