@@ -77,6 +77,14 @@ def _inversion_tables(rates: DataFrame) -> DataFrame:
     )
 
 
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    """Sort by `shuffle_key`. Hashes fill equal ranges evenly, so no pass has to sample them."""
+    n_ranges = task_width(rows.sparkSession)
+    high_half = F.shiftright("shuffle_key", 32) + 2**31
+    own_range = F.shiftright(high_half * n_ranges, 32).cast("int")
+    return rows.repartitionById(n_ranges, own_range).sortWithinPartitions("shuffle_key")
+
+
 def mix(
     documents: DataFrame,
     rates: DataFrame,
@@ -109,8 +117,5 @@ def mix(
     if not rates.where(F.col("rate") > _COPIES_PER_RUN).isEmpty():
         runs = runs.repartition(task_width(runs.sparkSession), "shuffle_key", "copy_index")
     run = F.col("copy_index")
-    return (
-        runs.withColumn("copy_index", F.explode(F.sequence(run[0], run[1])))
-        .withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy_index"))
-        .orderBy("shuffle_key")
-    )
+    copied = runs.withColumn("copy_index", F.explode(F.sequence(run[0], run[1])))
+    return _in_key_order(copied.withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy_index")))

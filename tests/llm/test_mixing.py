@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm import queries
 from lapsewatch.llm.discrete import poisson_cdf
 from lapsewatch.llm.mixing import mix, repetition_rates
+from lapsewatch.session import task_width
 from tests.llm.corpus import table, with_clashes
 from tests.support import bag, stored
 
@@ -60,6 +61,21 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(documents):
     assert once[:20] != mix(documents, rates, seed=1).take(20)
 
 
+def test_one_pass_spreads_a_dominant_source_evenly(spark, documents):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    mixed = mix(documents.mapInArrow(watch, documents.schema), repetition_rates(documents))
+    sizes = Counter(mixed.select(F.spark_partition_id()).collect()).values()
+    assert n_read.value == 10_000
+    assert len(sizes) == task_width(spark)
+    assert max(sizes) < 2 * min(sizes)
+
+
 def test_temperature_evens_out_sizes_and_empty_sources_are_not_used(spark):
     rows = [(1, "big", "x" * 90_000), (2, None, "x" * 10_000), (3, "none", None), (4, "none", "")]
     rates = repetition_rates(table(spark, rows, SOURCED), size=F.length("text"))
