@@ -14,13 +14,14 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import SpanHasher, list_array, python_texts, scramble, true_runs
 from lapsewatch.llm.batches import Batches, column, share, slices, unused_name, with_computed
 from lapsewatch.llm.deobfuscation import Deobfuscator
-from lapsewatch.llm.joins import broadcast_if_few
+from lapsewatch.llm.jaccard_join import jaccard_classes
+from lapsewatch.llm.joins import broadcast_if_few, splittable
 from lapsewatch.llm.samples import at_most
 from lapsewatch.llm.spelling import BOUNDARY, fit_spelling
 from lapsewatch.schemas import Columns
@@ -103,10 +104,28 @@ def _sample_labels(labels: DataFrame, sizes: dict[bool, int], limit: int) -> Dat
     return materialize(toxic.union(clean))
 
 
+def _weigh_copies(sample: DataFrame) -> DataFrame:
+    """The distinct texts of each class, with a `weight` that sums to 1 in each group of copies.
+
+    Near copies with different labels count apart, since they may differ by just the insult.
+    """
+    key = F.sha2(F.concat_ws(" ", F.col("toxic").cast("string"), "text"), 256)
+    texts = materialize(sample.withColumn("doc_id", key).dropDuplicates(["doc_id"]))
+    members = jaccard_classes(texts).join(texts.drop("text"), "doc_id")
+    shares = members.groupBy("class_id", "toxic").agg((1 / F.count("*")).alias("weight"))
+    weights = members.join(splittable(shares), ["class_id", "toxic"]).select("doc_id", "weight")
+    return texts.join(broadcast_if_few(materialize(weights)), "doc_id").drop("doc_id")
+
+
+def _total(weight: str) -> Column:
+    """A sum of weights, rounded so that the shares of a whole group make exactly 1."""
+    return F.round(F.sum(weight), 6)
+
+
 def _candidate_terms(
-    sample: DataFrame, deobfuscator: Deobfuscator, sizes: dict[bool, int], limit: int
-) -> np.ndarray:
-    """The terms that are most clearly tied to toxic texts."""
+    sample: DataFrame, deobfuscator: Deobfuscator, sizes: dict[bool, float]
+) -> pa.Table:
+    """Every term that is tied to toxic texts, in order, with its weight in either class."""
     shared = share(sample.sparkSession, deobfuscator)
 
     def count(batches: Batches) -> Batches:
@@ -114,39 +133,38 @@ def _candidate_terms(
             owners, hashes = _terms(*shared.value.restore(python_texts(batch["text"])))
             codes, terms = pd.factorize(hashes)
             codes, owners = np.divmod(pd.unique(codes * len(batch) + owners), len(batch))
-            n_toxic = np.bincount(codes, batch["toxic"].to_numpy(False)[owners]).astype(np.int64)
-            n_clean = np.bincount(codes) - n_toxic
-            yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
-
-    n_toxic, n_clean = F.sum("n_toxic"), F.sum("n_clean")
-    lift = n_toxic / max(sizes[True], 1) * sizes[False] / (n_clean + 0.5)
-    best = (
-        sample.mapInArrow(count, "term bigint, n_toxic bigint, n_clean bigint")
+            toxic, weights = (batch[name].to_numpy(False)[owners] for name in ("toxic", "weight"))
+            n_toxic, n_clean = (np.bincount(codes, weights * own) for own in (toxic, ~toxic))
+            if len(terms):
+                yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
+
+    lift = F.col("n_toxic") / max(sizes[True], 1) * sizes[False] / (F.col("n_clean") + 0.5)
+    passing = (
+        sample.mapInArrow(count, "term bigint, n_toxic double, n_clean double")
         .groupBy("term")
-        .agg(n_toxic.alias("n_toxic"), lift.alias("lift"))
-        .where((F.col("n_toxic") >= _LEAST_TEXTS) & (F.col("lift") >= _LEAST_LIFT))
-        .orderBy(-F.col("n_toxic") * F.log("lift"), "term")
-        .limit(limit)
+        .agg(*(_total(name).alias(name) for name in ("n_toxic", "n_clean")))
+        .where((F.col("n_toxic") >= _LEAST_TEXTS) & (lift >= _LEAST_LIFT))
     )
-    return np.sort(best.toArrow()["term"].to_numpy())
+    return passing.toArrow().sort_by("term")
 
 
-def _fit_chances(model: ToxicityModel, patterns: pa.Table) -> ToxicityModel:
+def _fit_chances(
+    model: ToxicityModel, patterns: pa.Table, n_clean: np.ndarray, all_clean: float
+) -> ToxicityModel:
     """Expectation maximization: a toxic text credits each term by its chance of being a cause.
 
-    Terms that only accompany stronger ones lose their credit.
+    Terms that only accompany stronger ones lose their credit. `patterns` holds the terms of the
+    toxic texts. Clean texts give no credit, so their weight per term and in all is enough.
     """
-    toxic, weights = (patterns[name].to_numpy() for name in ("toxic", "weight"))
-    hits = patterns["terms"].combine_chunks()
+    weights, hits = patterns["weight"].to_numpy(), patterns["terms"].combine_chunks()
     owners, terms = hits.value_parent_indices().to_numpy(), hits.flatten().to_numpy()
-    n_texts = np.bincount(terms, weights[owners], len(model.terms))
-    n_texts = (1 + _LABEL_NOISE) * n_texts + _PRIOR_CLEAN_TEXTS
-    owners, terms = owners[toxic[owners]], terms[toxic[owners]]
-    chances, leak = np.bincount(terms, weights[owners], len(model.terms)) / n_texts, 0.01
+    n_toxic = np.bincount(terms, weights[owners], len(model.terms))
+    n_texts = (1 + _LABEL_NOISE) * (n_toxic + n_clean) + _PRIOR_CLEAN_TEXTS
+    chances, leak = n_toxic / n_texts, 0.01
     for _ in range(_FITTING_PASSES):
-        blame = toxic * weights / _noisy_or(owners, chances[terms], leak, len(toxic))
+        blame = weights / _noisy_or(owners, chances[terms], leak, len(weights))
         chances = chances * np.bincount(terms, blame[owners], len(chances)) / n_texts
-        leak = (leak * blame.sum() + 1) / (weights.sum() + 100)
+        leak = (leak * blame.sum() + 1) / (weights.sum() + all_clean + 100)
     return replace(model, chances=chances, leak=leak)
 
 
@@ -171,14 +189,14 @@ def fit(
     doc_id: str = "doc_id",
     label: str = "toxic",
     max_texts_per_class: int = 20_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Learn spelling from all `documents`, and toxic terms from those that `labels` marks 0 or 1.
 
     The classifier is fitted on at most `max_texts_per_class` labelled texts of each class,
-    weighted back to the true class ratio, and chooses among `max_terms` candidate terms. Null
-    ids and labels are ignored, and of repeated labels for an id the highest counts. Without
-    texts of both classes the model has no terms, and gives every text the same score.
+    weighted back to the true class ratio. Among them each group of exact or near copies counts as
+    one text, and every term with enough support and lift is kept. Null ids and labels are ignored,
+    and of repeated labels for an id the highest counts. Without texts of both classes the model
+    has no terms, and gives every text the same score.
     """
     deobfuscator = Deobfuscator(fit_spelling(documents, text))
     named = labels.select(column(doc_id), column(label).cast("boolean")).toDF("doc_id", "toxic")
@@ -188,15 +206,16 @@ def fit(
         chosen = _sample_labels(usable, whole, max_texts_per_class)
         drawn = _class_sizes(chosen)
         texts = documents.select(column(doc_id), column(text).cast("string")).toDF("doc_id", "text")
-        sample = texts.join(broadcast_if_few(chosen), "doc_id").drop("doc_id")
-        terms = _candidate_terms(sample, deobfuscator, drawn, max_terms)
+        sample = _weigh_copies(texts.join(broadcast_if_few(chosen), "doc_id"))
+        groups = {True: 0, False: 0} | dict(sample.groupBy("toxic").agg(_total("weight")).collect())
+        candidates = _candidate_terms(sample, deobfuscator, groups)
+        terms, n_clean = (candidates[name].to_numpy() for name in ("term", "n_clean"))
         model = ToxicityModel(deobfuscator, terms, np.zeros(len(terms)), 0.0)
         toxic_weight, clean_weight = (whole[one] / max(drawn[one], 1) for one in (True, False))
-        relative = F.when(F.col("toxic"), 1.0).otherwise(clean_weight / max(toxic_weight, 1))
-        weight = F.count("*") * relative
-        listed = _apply(sample, "text", model, _term_lists, {"terms": "array<int>"})
-        patterns = listed.groupBy("toxic", "terms").agg(weight.alias("weight"))
-        return _fit_chances(model, patterns.orderBy("toxic", "terms").toArrow())
+        relative = clean_weight / max(toxic_weight, 1)
+        listed = _apply(sample.where("toxic"), "text", model, _term_lists, {"terms": "array<int>"})
+        patterns = listed.groupBy("terms").agg(F.sum("weight").alias("weight")).orderBy("terms")
+        return _fit_chances(model, patterns.toArrow(), relative * n_clean, relative * groups[False])
 
 
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

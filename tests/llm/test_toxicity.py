@@ -73,6 +73,42 @@ def test_a_stem_that_is_harmless_once_counts_when_it_recurs(spark):
     assert [found[n].predicted for n in range(3)] == [0, 0, 1]
 
 
+def gibberish(chance, count):
+    return " ".join("".join(chance.choices("bcfjpqxyz", k=9)) for _ in range(count))
+
+
+def fit_beside_insults(spark, more):
+    """A model of 400 short texts, a fifth with an insult, and `more` pairs of text and label."""
+    chance = random.Random(18)
+    insults = [INSULTS[n % 3] if n % 5 == 0 else "" for n in range(400)]
+    rows = [(f"{prose(chance, 40)} {insult}", int(bool(insult))) for insult in insults] + more
+    texts, labels = zip(*rows, strict=True)
+    return toxicity.fit(numbered(spark, texts), table(spark, enumerate(labels), LABELS))
+
+
+def test_many_copies_of_a_long_toxic_text_count_as_one(spark):
+    long = f"{gibberish(random.Random(19), 2_000)} lout"
+    copies = [long] * 60 + [f"{long} {'w' * n}" for n in range(1, 61)]
+    once = fit_beside_insults(spark, [(long, 1)])
+    often = fit_beside_insults(spark, [(text, 1) for text in copies])
+    unseen = numbered(spark, [*INSULTS, long, long.removesuffix("lout")])
+    found = by_id(toxicity.score(unseen, often))
+    assert [found[n].predicted for n in range(5)] == [1, 1, 1, 1, 0]
+    assert list(often.terms) == list(once.terms)
+    assert [*often.chances, often.leak] == pytest.approx([*once.chances, once.leak])
+
+
+def test_a_rare_insult_is_kept_behind_thousands_of_stronger_terms(spark):
+    chance = random.Random(20)
+    common = gibberish(chance, 2_000).split()
+    rants = [(" ".join(chance.sample(common, len(common))), 1) for _ in range(8)]
+    harmless = [prose(chance, 100) for _ in range(5)]
+    twins = [row for text in harmless for row in [(text, 0), (f"{text} oaf", 1)]]
+    learned = fit_beside_insults(spark, rants + twins)
+    assert toxicity.score(numbered(spark, ["skavik oaf"]), learned).first().predicted == 1
+    assert len(learned.terms) > 5_000
+
+
 def test_one_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(random.Random(15), 150_000)
     found = by_id(toxicity.score(numbered(spark, [long, f"{long} l0ut", "a1" * 20_000]), model))
