@@ -4,7 +4,8 @@ Each written character can stand for several things: a letter, a word boundary,
 choices form a lattice, and the restored text is its cheapest path, counting what the channel
 charges for each choice and what the spelling model charges for the result. Plainly written words
 have a single path, so only the other spans are searched, all of them in lockstep. A doubled letter
-or a space between letters counts as plain unless the spelling model finds it surprising.
+or a space between letters counts as plain unless the spelling model finds it surprising. A run
+of look-alikes without a letter is a word if that is cheaper than taking it as a number or symbols.
 """
 
 import numpy as np
@@ -42,10 +43,14 @@ _STRAY_SYMBOL = 3.0
 _STRAY_SPACE = 5.0
 _STRAY_DIGIT = 9.0
 _GAP_IN_SPACED_OUT_TEXT = 6.0
+_UNEVEN_SPACING = 2.0
+_MEANT_AS_WRITTEN = 6.0
 # A character is surprising if the spelling model charges more than this for it.
 _SURPRISE = 5.0
 
 _SPACE, _MARK, _LEET, _LETTER = range(4)
+# Roles: a gap in spaced-out text, one wider than a gap beside it, a look-alike away from letters.
+_ORDINARY, _SPACER, _WIDE_SPACER, _BARE = range(4)
 _NOTHING = 0
 _BEAM = 16.0
 # No word is this long. Longer spans are decoded in several parts.
@@ -76,21 +81,50 @@ def _channel() -> tuple[np.ndarray, np.ndarray]:
     return meanings, costs
 
 
-def _spacers(kinds: np.ndarray) -> np.ndarray:
-    """The separators inside runs of three or more lone characters, as in `w o r d`."""
-    is_sign = kinds >= _LEET
-    is_lone = is_sign & ~np.roll(is_sign, 1) & (np.roll(kinds, -1) != _LETTER)
-    between = ~is_sign & np.roll(is_lone, 1) & np.roll(is_lone, -1)
-    return between & (np.roll(between, 2) | np.roll(between, -2))
+def _spacers(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, width and role of the gaps in runs of three or more lone characters, as `w. o. r`."""
+    starts, ends = true_runs(kinds >= _LEET)
+    gaps = np.flatnonzero((ends - starts == 1)[:-1] & (kinds[starts[1:] + 1] != _LETTER))
+    own_text, next_text = np.searchsorted(offsets, [starts[gaps], starts[gaps + 1]], "right")
+    gaps = gaps[own_text == next_text]
+    widths = np.full(len(starts), np.inf)
+    widths[gaps] = starts[gaps + 1] - ends[gaps]
+    is_wide = widths[gaps] > np.minimum(widths[gaps - 1], widths[gaps + 1])
+    runs = np.cumsum(begins_run(gaps - np.arange(len(gaps))))
+    n_lone = np.bincount(runs)[runs] + 1
+    # A run that is too long for one span parts at its wide gaps, where its words most likely end.
+    joins = (n_lone >= 3) & ~(is_wide & (2 * n_lone > _MAX_SPAN))
+    gaps, roles = gaps[joins], np.where(is_wide[joins], _WIDE_SPACER, _SPACER)
+    return ends[gaps], starts[gaps + 1] - ends[gaps], roles
+
+
+def _bare_look_alikes(signs: np.ndarray, kinds: np.ndarray, roles: np.ndarray) -> np.ndarray:
+    """The places in runs of look-alikes that touch no letter, without closing exclamation marks."""
+    starts, ends = true_runs(kinds == _LEET)
+    apart = (kinds[starts - 1] != _LETTER) & (kinds[ends] != _LETTER)
+    lasts = np.append(-1, np.flatnonzero((kinds == _LEET) & (signs != ord("!"))))
+    lengths = lasts[np.searchsorted(lasts, ends) - 1] + 1 - starts
+    is_bare = apart & (roles[starts - 1] != _SPACER) & (lengths > 1)
+    return ranges(starts[is_bare], lengths[is_bare])
+
+
+def _numbers(signs: np.ndarray, roles: np.ndarray, restored: np.ndarray) -> np.ndarray:
+    """The places in the bare runs that kept a digit as written. No part of a number is a word."""
+    starts, ends = true_runs(roles == _BARE)
+    places = ranges(starts, ends - starts)
+    is_digit = (signs[places] >= ord("0")) & (signs[places] <= ord("9"))
+    kept = places[is_digit & (restored[places] == BOUNDARY)]
+    runs = np.unique(np.searchsorted(ends, kept, "right"))
+    return ranges(starts[runs], ends[runs] - starts[runs])
 
 
 def _doubtful_spans(
-    signs: np.ndarray, kinds: np.ndarray, spacers: np.ndarray, surprises: np.ndarray
+    signs: np.ndarray, kinds: np.ndarray, roles: np.ndarray, surprises: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of the spans that have more than one reading."""
     letters, is_sign, repeats = kinds == _LETTER, kinds >= _LEET, signs == np.roll(signs, 1)
     doubts = (
-        spacers
+        (roles != _ORDINARY)
         | surprises
         | (kinds == _LEET) & (np.roll(letters, 1) | np.roll(letters, -1))
         | (kinds == _MARK) & np.roll(is_sign, 1) & np.roll(is_sign, -1)
@@ -127,18 +161,23 @@ class Deobfuscator:
         places: np.ndarray,
         signs: np.ndarray,
         kinds: np.ndarray,
-        spacers: np.ndarray,
+        roles: np.ndarray,
         surprises: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The meanings of the characters at some places, and their costs."""
-        written, kinds, spacers = signs[places], kinds[places], spacers[places]
+        written, kinds, roles = signs[places], kinds[places], roles[places]
+        spacers = (roles == _SPACER) | (roles == _WIDE_SPACER)
         rows = np.where(spacers | (kinds == _SPACE), BOUNDARY, np.minimum(written, 127))
         meanings, costs = self._meanings[rows], self._costs[rows]
         meanings[:, 1] = np.where(kinds == _LETTER, written, BOUNDARY)
         is_gap = (kinds == _SPACE) & ~spacers
         costs[(kinds == _LETTER) | is_gap, :2] = np.inf, 0
         costs[is_gap & surprises[places], 0] = _STRAY_SPACE
-        costs[written == signs[places - 1], 0] = _REPEATED
+        costs[roles == _WIDE_SPACER, :2] = _UNEVEN_SPACING, 0
+        costs[roles == _BARE, :2] = np.inf, _MEANT_AS_WRITTEN
+        # In a bare run a pair stands for two characters, and only a third may be a repeat.
+        may_repeat = (roles != _BARE) | (written == signs[places - 2])
+        costs[may_repeat & (written == signs[places - 1]), 0] = _REPEATED
         return meanings, costs
 
     def _viterbi(self, meanings: np.ndarray, costs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -175,14 +214,23 @@ class Deobfuscator:
         code_points, offsets = flat_code_points(texts, gap="   ")
         described = self._characters[code_points]
         signs, kinds = described >> 2, described.astype(np.uint8) & 3
+        gaps, widths, gap_roles = _spacers(kinds, offsets)
+        roles = np.full_like(kinds, _ORDINARY)
+        roles[gaps] = gap_roles
+        # A gap of any width is one choice, which its first character stands for.
+        padding = ranges(gaps + 1, widths - 1)
+        signs, kinds, roles = (np.delete(values, padding) for values in (signs, kinds, roles))
+        offsets = offsets - np.searchsorted(padding, offsets)
+        roles[_bare_look_alikes(signs, kinds, roles)] = _BARE
         restored = np.where(kinds == _LETTER, signs, BOUNDARY)
-        spacers, surprises = _spacers(kinds), self._surprises(restored)
-        starts, lengths = _doubtful_spans(signs, kinds, spacers, surprises)
+        surprises = self._surprises(restored)
+        starts, lengths = _doubtful_spans(signs, kinds, roles, surprises)
         for first in range(0, len(starts), _SPANS_AT_ONCE):
             some = slice(first, first + _SPANS_AT_ONCE)
             places = ranges(starts[some], lengths[some])
-            lattice = self._lattice(places, signs, kinds, spacers, surprises)
+            lattice = self._lattice(places, signs, kinds, roles, surprises)
             restored[places] = self._viterbi(*lattice, lengths[some])
+        restored[_numbers(signs, roles, restored)] = BOUNDARY
         dropped = restored == _NOTHING
         return restored[~dropped], offsets - np.searchsorted(np.flatnonzero(dropped), offsets)
 
