@@ -1,16 +1,17 @@
 """The stream over uploaded workbooks."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapsewatch.operators import cleaning
 from lapsewatch.schemas import UPLOADED_LINES, ddl
 from lapsewatch.scratch import ScratchScope, materialize
 from lapsewatch.sources import workbooks
-from lapsewatch.sources.versioned import VersionedTable
+from lapsewatch.sources.files import Files
 from lapsewatch.sources.zones import grouped_by_delivery
 from lapsewatch.streaming.base import FolderStream
 from lapsewatch.streaming.batch_log import BatchLog
@@ -18,15 +19,17 @@ from lapsewatch.streaming.batch_log import BatchLog
 _FILES = {"file_path": "string", "dt": "date"}
 _FILE_LOG = {**_FILES, "status": "string", "reason": "string", "n_rows": "bigint"}
 _STORED_LINES = {**UPLOADED_LINES, "batch": "bigint"}
+_CHECKPOINT = "workbook_batches"
 
 
 class WorkbookStream(FolderStream):
     """Cleans the lines of each new workbook into the processed zone, and logs each file once.
 
-    At every trigger the executors list the folder, and the files that the log lacks are claimed
-    for the next batches. A batch overwrites its own `dt=…/batch=…` folders and then enters the
-    log. Lines are read only up to the last logged batch, so one that stopped halfway stays unseen
-    until it is redone with the same claimed files. File names never leave the executors.
+    Spark's file source skips hidden names, so the executors list the folder and append the new
+    paths to a Parquet manifest. The stream reads that, one file to a batch, and its checkpoint
+    numbers and replays the batches. A batch overwrites its own `dt=…/batch=…` folders and then
+    enters the log. Lines are read only up to the last logged batch, so one that stopped halfway
+    stays unseen until it is redone. File names never leave the executors.
     """
 
     @property
@@ -37,10 +40,35 @@ class WorkbookStream(FolderStream):
     def _folder(self) -> workbooks.UploadFolder:
         return workbooks.UploadFolder(self.spark, self.landing)
 
+    @property
+    def _manifest(self) -> str:
+        """It lies inside the checkpoint, since neither is of use without the other."""
+        return f"{self.zones.path('checkpoints', _CHECKPOINT)}/manifest"
+
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, self.zones.path("reports", "upload_log"), _FILE_LOG)
 
-    def _store(self, files: DataFrame, log: BatchLog, batch: int) -> None:
+    def _open_manifest(self) -> int:
+        """Begin the manifest if there is none, and tell how many batches were logged before it."""
+        files, record = Files(self.spark), f"{self._manifest}/_start.json"
+        if not files.exists(record):
+            files.write_record(record, {"earlier_batches": self._log().last_batch + 1})
+        return files.read_record(record)["earlier_batches"]
+
+    def _add_to_manifest(self, listing: DataFrame) -> None:
+        self._open_manifest()
+        entered = self.spark.read.schema(ddl(_FILES)).parquet(self._manifest)
+        known = entered.union(self._log().read().select(*_FILES))
+        with ScratchScope(self.spark):
+            new = materialize(listing.join(known, "file_path", "left_anti"))
+            if n_batches := math.ceil(new.count() / self.files_per_batch):
+                writer = new.repartition(n_batches).write.mode("append")
+                writer.option("maxRecordsPerFile", self.files_per_batch).parquet(self._manifest)
+
+    def _store(self, earlier_batches: int, files: DataFrame, batch_id: int) -> None:
+        log, batch = self._log(), earlier_batches + batch_id
+        if batch <= log.last_batch:
+            return
         with ScratchScope(self.spark):
             parsed = materialize(workbooks.parse(self._folder.decode(files)))
             valid = grouped_by_delivery(cleaning.clean(workbooks.invoice_lines(parsed)))
@@ -49,28 +77,26 @@ class WorkbookStream(FolderStream):
             writer.partitionBy("dt", "batch").parquet(self._lines_path)
             log.append(workbooks.audit(parsed), batch)
 
-    def _store_claimed(self, claims: VersionedTable, log: BatchLog) -> None:
-        for batch in range(log.last_batch + 1, claims.notes.get("last_batch", -1) + 1):
-            self._store(claims.read().where(F.col("batch") == batch), log, batch)
-
-    def _take_in(self, listing: DataFrame, _trigger: int) -> None:
-        columns = {**_FILES, "batch": "bigint"}
-        claims = VersionedTable(self.spark, self.zones.path("progress", "upload_claims"), columns)
-        log = self._log()
-        self._store_claimed(claims, log)
-        with ScratchScope(self.spark):
-            new = materialize(listing.join(log.read(), "file_path", "left_anti"))
-            if n_batches := math.ceil(new.count() / self.files_per_batch):
-                batch = log.last_batch + 1 + F.pmod(F.xxhash64("file_path"), F.lit(n_batches))
-                claimed = new.withColumn("batch", batch)
-                claims.replace(claimed, last_batch=log.last_batch + n_batches)
-                claims.expire()
-        self._store_claimed(claims, log)
-
     def _writers(self) -> dict[str, DataStreamWriter]:
+        store = partial(self._store, self._open_manifest())
+        reader = self.spark.readStream.option("maxFilesPerTrigger", 1).schema(ddl(_FILES))
+        return {_CHECKPOINT: reader.parquet(self._manifest).writeStream.foreachBatch(store)}
+
+    def _keep_listing(self, every: str) -> StreamingQuery:
         triggers = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
         listings = self._folder.listed_for_each(triggers.option("numPartitions", 1).load())
-        return {"workbook_listings": listings.writeStream.foreachBatch(self._take_in)}
+        return (
+            listings.writeStream.foreachBatch(lambda listing, _: self._add_to_manifest(listing))
+            .option("checkpointLocation", self.zones.path("checkpoints", "workbook_listings"))
+            .trigger(processingTime=every)
+            .start()
+        )
+
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        if every:
+            return [*super().start(every), self._keep_listing(every)]
+        self._add_to_manifest(self._folder.listing())
+        return super().start()
 
     def _logged_lines(self, log: BatchLog) -> DataFrame:
         paths = [self._lines_path] if log.last_batch >= 0 else []

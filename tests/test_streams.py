@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they were stopped."""
 
+import time
 import uuid
 from datetime import date
 
@@ -136,3 +137,31 @@ def test_uploads_of_any_name_are_logged_once_over_several_batches(spark, landing
     expected = [(name, int(bool(content))) for name, content in files.items()]
     assert sorted(logged) == sorted([*expected, (".late.xlsx", 1)])
     assert stream.lines().where("extra_cells.Till = '4'").count() == 1
+
+
+def test_workbook_batches_are_those_of_the_checkpoint(spark, landing, root):
+    stream = WorkbookStream(spark, landing, root, files_per_batch=1)
+    upload(landing, JANUARY, dict.fromkeys(["a.xlsx", "_b.xlsx"], workbook([HEADER_ROW, sale()])))
+    (query,) = stream.start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 2
+    assert stream.lines().count() == 2
+
+
+def test_a_new_checkpoint_goes_on_from_the_log_and_keeps_watching(
+    spark, landing, root, monkeypatch
+):
+    stream, content = WorkbookStream(spark, landing, root), workbook([HEADER_ROW, sale()])
+    upload(landing, JANUARY, {"a.xlsx": content})
+    stream.run()
+    monkeypatch.setattr("lapsewatch.streaming.uploads._CHECKPOINT", "another")
+    upload(landing, JANUARY, {".b.xlsx": content})
+    queries, deadline = stream.start("2 seconds"), time.monotonic() + 60
+    try:
+        while stream.lines().count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.5)
+        assert all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    assert [row.rows_out for row in stream.read().collect()] == [1, 1]
