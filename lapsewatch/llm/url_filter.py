@@ -31,6 +31,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SPARK_HASH_SEED = 42
 _BYTES_PER_ENTRY = 32
+# Spark's text writer stores a value's bytes as they are on any file system, and adds this ending.
+_SHARD_ENDING = "\n"
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -58,7 +60,8 @@ class RuleIndex:
         digests = np.array(hashes, np.uint64).view(np.int64) >> (64 - self.digest_bits)
         found = {}
         for number, name in enumerate(self.shards):
-            entries = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+            mapped = pa.memory_map(SparkFiles.get(name))
+            entries = pa.ipc.open_file(mapped, mapped.size() - len(_SHARD_ENDING)).get_batch(0)
             stored = entries["digest"].to_numpy()
             probes = np.flatnonzero(digests % len(self.shards) == number)
             places = np.searchsorted(stored, digests[probes], "left")
@@ -148,9 +151,9 @@ def build_index(
     fits every path. Rules that could never apply (a null host, a path without a leading slash, an
     unknown verdict) are left out. Of repeated rules that disagree, the blocking one counts.
 
-    Shards of about `shard_bytes` are stored one at a time. Each executor stores the whole
-    index on its disk, so a list beyond `max_index_bytes` is refused. Fewer `digest_bits` only
-    cause more collisions, never another verdict.
+    Each shard of about `shard_bytes` is stored by the task that sorts it. Each executor stores the
+    whole index on its disk, so a list beyond `max_index_bytes` is refused. Fewer `digest_bits`
+    only cause more collisions, never another verdict.
     """
     spark = rules.sparkSession
     entries = _entries(rules)
@@ -174,9 +177,13 @@ def build_index(
     )
     folder, label = scratch_folder(spark, "url-rules"), uuid.uuid4().hex
     names = tuple(f"url-rules-{label}-{number}.arrow" for number in range(n_shards))
-    for number, content in shards.toLocalIterator():
-        Files(spark).write_bytes(f"{folder}/{names[number]}", bytes(content))
-        spark.sparkContext.addFile(f"{folder}/{names[number]}")
+    writer = shards.select("id", F.col("content").cast("string")).write.partitionBy("id")
+    writer.text(f"{folder}/sorted", compression="none", lineSep=_SHARD_ENDING)
+    files = Files(spark)
+    for number, name in enumerate(names):
+        (part,) = files.names(f"{folder}/sorted/id={number}")
+        files.move(f"{folder}/sorted/id={number}/{part}", f"{folder}/{name}")
+        spark.sparkContext.addFile(f"{folder}/{name}")
     return RuleIndex(names, digest_bits, longest_host)
 
 

@@ -75,15 +75,6 @@ class Files:
         if system.exists(destination) or not system.rename(origin, destination):
             raise FileExistsError(f"cannot move {source} to {target}")
 
-    def write_bytes(self, path: str, content: bytes) -> None:
-        """Create a file. An existing one is never overwritten."""
-        system, location = self._resolve(path)
-        stream = system.create(location, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-
     def read_record(self, path: str) -> dict[str, Any]:
         system, location = self._resolve(path)
         stream = system.open(location)

@@ -64,6 +64,26 @@ def test_many_shards_and_colliding_digests_give_the_verdicts_of_a_scan(spark, di
         assert (found[number].rule, found[number].verdict) == (rule, verdict)
 
 
+def test_shards_are_stored_without_being_collected(spark, monkeypatch):
+    rules = table(spark, [(f"host{n}.example", "/", "block") for n in range(500)], RULES)
+    collected_types = set()
+
+    def watched(fetch):
+        def fetch_and_note(frame, *args, **options):
+            collected_types.update(data_type for _, data_type in frame.dtypes)
+            return fetch(frame, *args, **options)
+
+        return fetch_and_note
+
+    for name in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(rules), name, watched(getattr(type(rules), name)))
+    index = build_index(rules, shard_bytes=10_000)
+    assert len(index.shards) > 1 and collected_types <= {"int", "bigint"}
+    pages = table(spark, [(n, f"http://host{n}.example/") for n in range(600)], PAGES)
+    blocked = filter_urls(pages, index).where("verdict = 'block'")
+    assert sorted(by_id(blocked, "page_id")) == list(range(500))
+
+
 def test_odd_rules_repeated_pages_and_clashing_columns(spark):
     rules = [("A", None, "allow"), ("a", None, "block"), (None, "/", "block"), ("b", "/", None)]
     pages = table(spark, [(1, "x://a"), (1, "x://a"), (None, "x://b/")], PAGES)
