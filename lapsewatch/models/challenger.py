@@ -34,4 +34,7 @@ def fit_forest(
         predictionCol="",
         rawPredictionCol="",
     )
-    return ForestModel(learner.fit(training.select(feature_vector(TERMS.values()), label_column())))
+    fitted = learner.fit(training.select(feature_vector(TERMS.values()), label_column()))
+    # A copy has the same trees but no training summary. The summary holds the Spark session, which
+    # cannot be sent to the scoring tasks once any job in it has used an `Observation`.
+    return ForestModel(fitted.copy())

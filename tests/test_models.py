@@ -5,6 +5,8 @@ import logging
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from lapsewatch.errors import DataError
 from lapsewatch.models import bootstrap, validation
@@ -212,6 +214,16 @@ def test_the_forest_learns_an_interaction_that_no_single_feature_shows(spark):
     assert auc_of_all_pairs(found.churn_probability, found.churn_60d) > 0.95
 
 
+def test_the_forest_scores_in_a_session_that_has_observed_metrics(spark):
+    rows = [customer(n, recency=10 + 160 * (n % 2), churned=n % 2) for n in range(200)]
+    # Spark scores a purely local table without sending the forest to any task.
+    customers, seen = frame(spark, rows, SNAPSHOT).repartition(2), Observation()
+    customers.observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 200}
+    found = by_customer(fit_forest(customers).score(customers))
+    assert (found.churn_probability > 0.5).to_dict() == {n: n % 2 == 1 for n in range(200)}
+
+
 def test_calibration_is_the_best_non_decreasing_fit(spark, awkward_shop, everyone):
     scores = rule_scores(everyone)
     pooled = everyone.churn_60d.groupby(scores).agg(["sum", "count"])
