@@ -74,7 +74,7 @@ def process_workbooks(
         done = concurrently(
             spark,
             {
-                "lines": lambda: publish_valid_lines(raw, root, delivery_sizes(raw, dates)),
+                "lines": lambda: publish_valid_lines(raw, root, delivery_sizes(raw, dates).rows),
                 "rejected": lambda: zones.quarantine("workbooks").publish(rejected, dates),
                 "files": lambda: _counts(workbooks.audit(parsed), "status"),
             },

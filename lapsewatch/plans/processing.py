processed_backfill_resume: skip needless regrouping of lines

Symptom: A backfill shuffled 207 MB to publish 0.04 GB of raw lines.
Evidence: The two rebalances by date in front of the writes moved every cleaned line (159 and 48 MB), even where each delivery already lay in a few scan tasks.
Fix: The pass that sizes deliveries also counts the tasks holding each one. A step is regrouped only if it would leave many small files; otherwise the scan tasks write it with their files kept open instead of sorting, and only quarantined lines are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 376 s, shuffle 2.07 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 1186 -> 1208 s, shuffle 12.37 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.49 GB, longest task 14 -> 29 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 447 -> 399 s, shuffle 2.09 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -2,8 +2,10 @@
 
 import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.errors import DateTimeException, SparkRuntimeException, SparkUpgradeException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +19,7 @@ from lapsewatch.operators import cleaning
 from lapsewatch.plans.result import JobResult, finished
 from lapsewatch.schemas import PROCESSED_LINES, RAW_LINES, conform, require_columns
 from lapsewatch.scratch import ScratchScope, materialize
+from lapsewatch.session import open_files_per_task
 from lapsewatch.sources.ledger import DeliveryLedger
 from lapsewatch.sources.nanosecond import read_nanosecond_parquet
 from lapsewatch.sources.zones import Dataset, Zones, grouped_by_delivery, is_delivered_on
@@ -34,6 +37,25 @@ _TO_THE_MICROSECOND = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# About a megabyte of Parquet. Smaller files are worth a shuffle that merges them.
+_MIN_LINES_PER_FILE = 100_000
+_MAX_OPEN_FILES = 64
+
+
+class DeliverySizes(NamedTuple):
+    """The `rows` of each ingest date, oldest first, and how many `tasks` read some of them."""
+
+    rows: dict[date, int]
+    tasks: dict[date, int]
+
+    def need_regrouping(self, dates: Sequence[date]) -> bool:
+        """Whether the tasks that read these deliveries would write too many files of them.
+
+        A task opens up to two per delivery, one for valid and one for quarantined lines.
+        """
+        files = sum(self.tasks[day] for day in dates)
+        allowed = len(dates) + sum(self.rows[day] for day in dates) // _MIN_LINES_PER_FILE
+        return files > allowed or 2 * len(dates) >= _MAX_OPEN_FILES
 
 
 def _totals(deliveries: Iterable[Mapping[str, int]]) -> dict[str, int]:
@@ -46,21 +68,25 @@ def _require_ingest_dates(lines: DataFrame) -> None:
         raise SchemaError(f"the ingest date dt is {stored_type}, not date")
 
 
-def delivery_sizes(lines: DataFrame, expected: Iterable[date] = ()) -> dict[date, int]:
-    """The rows of each ingest date, oldest first, from that one column.
+def delivery_sizes(lines: DataFrame, expected: Iterable[date] = ()) -> DeliverySizes:
+    """The size and spread of each ingest date, from that one column.
 
     `expected` dates are listed even if they have no rows.
     """
     _require_ingest_dates(lines)
-    sizes = dict.fromkeys(expected, 0) | dict(lines.groupBy("dt").count().collect())
-    if None in sizes:
+    per_task = lines.select("dt", F.spark_partition_id().alias("task")).groupBy("dt", "task")
+    found = per_task.count().groupBy("dt").agg(F.sum("count"), F.count("*")).collect()
+    empty = dict.fromkeys(expected, 0)
+    rows = empty | {day: n_rows for day, n_rows, _ in found}
+    tasks = empty | {day: n_tasks for day, _, n_tasks in found}
+    if None in rows:
         raise DataError(_NO_INGEST_DATE)
-    return dict(sorted(sizes.items()))
+    return DeliverySizes(dict(sorted(rows.items())), tasks)
 
 
 def delivery_dates(lines: DataFrame) -> list[date]:
     """The ingest dates that occur in a table, ascending."""
-    return list(delivery_sizes(lines))
+    return list(delivery_sizes(lines).rows)
 
 
 def screen_lines(raw: DataFrame, root: str, date_pattern: str | None = None) -> JobResult:
@@ -92,10 +118,11 @@ def screen_lines(raw: DataFrame, root: str, date_pattern: str | None = None) ->
     return finished("screen", cleaning.clean(raw, date_pattern), report, quarantined=quarantined)
 
 
-def _stage_lines(raw: DataFrame, folder: str, date_pattern: str | None) -> None:
+def _stage_lines(raw: DataFrame, folder: str, date_pattern: str | None, regroup: bool) -> None:
     """Write valid and quarantined lines in one pass, to `quarantined=…/dt=…`.
 
     One write has one schema, so a quarantined line travels unchanged, as JSON in `description`.
+    Without `regroup` a task keeps its files open, or it would sort all that it reads by folder.
     """
     fractional = F.isnull("_customer") & cleaning.has_fractional_customer(raw)
     unchanged = F.to_json(F.expr("struct(* EXCEPT (_customer))"), _TO_THE_MICROSECOND)
@@ -110,9 +137,12 @@ def _stage_lines(raw: DataFrame, folder: str, date_pattern: str | None) -> None:
         }
     )
     wanted = marked.where(cleaning.is_valid(marked) | F.col("quarantined")).drop("_customer")
-    lines = grouped_by_delivery(cleaning.as_processed(wanted, date_pattern))
+    lines = cleaning.as_processed(wanted, date_pattern)
+    if regroup:
+        lines = grouped_by_delivery(lines)
     try:
-        lines.write.partitionBy("quarantined", "dt").parquet(folder)
+        with nullcontext() if regroup else open_files_per_task(raw.sparkSession, _MAX_OPEN_FILES):
+            lines.write.partitionBy("quarantined", "dt").parquet(folder)
     except (DateTimeException, SparkRuntimeException, SparkUpgradeException) as error:
         if (error.getCondition() or "").partition(".")[0] not in _DATE_ERRORS:
             raise
@@ -132,16 +162,25 @@ def _quarantined_lines(staged: Dataset, dates: Sequence[date], schema: StructTyp
 
 
 def publish_valid_lines(
-    raw: DataFrame, root: str, sizes: Mapping[date, int], date_pattern: str | None = None
+    raw: DataFrame,
+    root: str,
+    sizes: Mapping[date, int],
+    date_pattern: str | None = None,
+    regroup: bool = True,
 ) -> JobResult:
     """Clean the deliveries of `delivery_sizes` in one pass over their lines, and replace their
-    folders in the processed zone and in quarantine. The number of files follows their size."""
+    folders in the processed zone and in quarantine. The number of files follows their size.
+
+    `regroup=False` is for deliveries whose lines lie together already: no valid line is shuffled.
+    """
     spark, dates = raw.sparkSession, list(sizes)
     zones = Zones(spark, root)
     with zones.transactions.staging() as folder:
-        _stage_lines(raw.where(is_delivered_on(dates)), folder, date_pattern)
+        _stage_lines(raw.where(is_delivered_on(dates)), folder, date_pattern, regroup)
         valid, held = (Dataset(spark, f"{folder}/quarantined={flag}") for flag in ("false", "true"))
         fractional = _quarantined_lines(held, dates, raw.schema)
+        if not regroup:
+            fractional = grouped_by_delivery(fractional)
         done = concurrently(
             spark,
             {
@@ -166,7 +205,7 @@ def account_for_lines(raw: DataFrame, root: str) -> JobResult:
     """Count each delivery's lines by outcome, and quarantine the rejected ones unchanged."""
     spark = raw.sparkSession
     require_columns(raw, RAW_LINES, "raw lines")
-    sizes = delivery_sizes(raw)
+    sizes = delivery_sizes(raw).rows
     quarantine = Zones(spark, root).quarantine("rejected_lines")
     rejected = quarantine.publish(grouped_by_delivery(cleaning.rejected_lines(raw)), list(sizes))
     deliveries = local_table(spark, sizes.items(), {"dt": "date", "n_lines": "bigint"})
@@ -197,14 +236,16 @@ def backfill_deliveries(
     ledger = DeliveryLedger(zones)
     untouched = ledger.finished().keys() - set(redo)
     known = (ledger.finished() | ledger.superseded()).keys()
-    waiting = delivery_sizes(raw.where(~is_delivered_on(untouched)), known - untouched)
+    deliveries = delivery_sizes(raw.where(~is_delivered_on(untouched)), known - untouched)
+    waiting = deliveries.rows
     if unknown := sorted(set(redo) - waiting.keys()):
         raise DataError(f"there is no delivery to redo for {', '.join(map(str, unknown))}")
     ledger.ask_for_redo(redo)
     superseded = ledger.superseded()
     taken = list(waiting)[:max_deliveries]
     for dates in batched(taken, deliveries_per_step):
-        step = publish_valid_lines(raw, root, {day: waiting[day] for day in dates}, date_pattern)
+        rows = {day: waiting[day] for day in dates}
+        step = publish_valid_lines(raw, root, rows, date_pattern, deliveries.need_regrouping(dates))
         for day in dates:
             ledger.finish(day, step.report["deliveries"][str(day)])
 

@@ -1,9 +1,11 @@
 """The Spark session that the command line uses. The library works in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -12,7 +14,7 @@ _SETTINGS = {
     # Most workbooks are a few kilobytes. At the default of 4 MB a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "1m",
     # A task that writes a few dated folders keeps their files open instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    _OPEN_FILES_SETTING: "4",
     "spark.sql.session.timeZone": "UTC",
     # The lapse stream keeps state for every customer, which must not live on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,3 +36,14 @@ def task_width(spark: SparkSession) -> int:
     """Over how many tasks a session spreads a stage."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def open_files_per_task(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Within the block, a task that writes to fewer than `limit` folders does not sort its rows."""
+    outer_limit = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, outer_limit)

@@ -2,7 +2,7 @@
 
 import io
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lapsewatch.sources.files import Files
 
@@ -87,6 +88,19 @@ def plan_of(result):
     return printed.getvalue()
 
 
+@contextmanager
+def watching_writes(describe):
+    """Yield a list that gets `describe(rows)` as each Parquet table is about to be written."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def describe_and_write(writer, path):
+        seen.append(describe(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", describe_and_write):
+        yield seen
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -12,10 +12,21 @@ from lapsewatch.plans import end_to_end, processing
 from lapsewatch.schemas import RAW_LINES
 from lapsewatch.sources.zones import Zones
 from tests.made_up_shop import raw_line
-from tests.support import Stopped, frame, keyed, parquet_files, stop_before_recording, write_parquet
+from tests.support import (
+    Stopped,
+    bag,
+    frame,
+    keyed,
+    parquet_files,
+    plan_of,
+    stop_before_recording,
+    watching_writes,
+    write_parquet,
+)
 
 JANUARY, FEBRUARY, MARCH = DATES = [date(2024, month, 3) for month in (1, 2, 3)]
 TEXT_DATES = RAW_LINES | {"invoice_date": "string"}
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def sold(buyer, when, dt):
@@ -55,6 +66,52 @@ def test_a_step_takes_one_pass_and_writes_one_small_file_per_date(watched, root)
     ]
 
 
+def test_deliveries_that_lie_together_are_neither_shuffled_nor_sorted(spark, root, tmp_path):
+    for dt in DATES:
+        write_parquet(tmp_path / "raw" / f"{dt}.parquet", [raw_line(dt=dt)] * 200, RAW_LINES)
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    with watching_writes(lambda rows: (plan_of(rows), int(spark.conf.get(OPEN_FILES)))) as writes:
+        result = processing.backfill_deliveries(raw, root)
+    plan, open_files = writes[0]
+    assert "Exchange" not in plan and open_files > 2 * len(DATES)
+    assert keyed(result.table) == dict.fromkeys(DATES, (200, 200, 1000))
+    assert len(parquet_files(root)) == len(DATES)
+
+
+def test_scattered_deliveries_still_get_one_small_file_per_date(watched, root):
+    raw, passes = watched
+    processing.backfill_deliveries(raw, root)
+    assert (len(parquet_files(root)), passes()) == (2 * len(DATES), 2)
+
+
+def test_regrouping_depends_on_the_size_and_number_of_files():
+    sizes = processing.DeliverySizes({JANUARY: 10**9, MARCH: 10**4}, {JANUARY: 80, MARCH: 80})
+    assert (sizes.need_regrouping([JANUARY]), sizes.need_regrouping([MARCH])) == (False, True)
+    year = {date.fromordinal(JANUARY.toordinal() + n): 1 for n in range(365)}
+    assert processing.DeliverySizes(year, year).need_regrouping(list(year))
+
+
+def test_odd_lines_are_published_alike_with_and_without_regrouping(spark, tmp_path):
+    gaps = [raw_line(**{name: None}) for name in RAW_LINES if name != "dt"]
+    only_invalid = [raw_line(dt=JANUARY, quantity=0), raw_line(dt=MARCH, customer_id="1.5")]
+    raw = frame(spark, [*gaps, raw_line(description=""), *only_invalid] * 2, RAW_LINES)
+    together = processing.backfill_deliveries(raw.coalesce(1), str(tmp_path / "together"))
+    scattered = processing.backfill_deliveries(raw.repartition(8), str(tmp_path / "scattered"))
+    assert keyed(together.table) == {JANUARY: (2, 0, 0), FEBRUARY: (18, 12, 60), MARCH: (2, 0, 0)}
+    assert (together.report, bag(together.table)) == (scattered.report, bag(scattered.table))
+    for dataset in ("processed/transactions", "quarantine/fractional_customers"):
+        first, second = (f"{tmp_path}/{name}/{dataset}" for name in ("together", "scattered"))
+        assert bag(spark.read.parquet(first)) == bag(spark.read.parquet(second))
+
+
+def test_an_unreadable_date_stops_an_unshuffled_step_and_restores_the_session(spark, root):
+    raw = frame(spark, [raw_line(invoice_date="soon")], TEXT_DATES).coalesce(1)
+    before = spark.conf.get(OPEN_FILES)
+    with pytest.raises(DataError, match="soon"):
+        processing.backfill_deliveries(raw, root)
+    assert (parquet_files(root), spark.conf.get(OPEN_FILES)) == (set(), before)
+
+
 @pytest.mark.parametrize("n_lines", [0, 2])
 def test_screening_counts_lines_when_none_is_quarantined(spark, root, n_lines):
     result = processing.screen_lines(frame(spark, [raw_line()] * n_lines, RAW_LINES), root)
