rule_backtest: repeat purchases per date after the shuffle

Symptom: The backtest shuffled 135 MB for 0.03 GB of purchase lines.
Evidence: Each purchase was copied under every reference date whose windows hold it before the two snapshot shuffles, which moved 2.5 and 2.0 million rows (60 and 46 MB).
Fix: Sum lines per invoice and day, gather them by customer in tasks sized by the line count, and only then make the copies. Very large customers are read apart and keep the plan that spreads them by invoice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 364 -> 325 s, shuffle 1.51 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.65 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 537 -> 237 MB; at 6 GB of input CPU 1298 -> 867 s, shuffle 9.03 -> 3.65 GB, spill 1.23 -> 0.00 GB, read 2.54 -> 3.80 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 885 -> 638 MB; with hot keys, at 1 GB of input CPU 325 -> 335 s, shuffle 1.64 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.66 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 805 -> 237 MB.

@@ -58,7 +58,8 @@ def backtest_rule(
     ks: Sequence[int] = LIFT_CAPACITIES,
 ) -> DataFrame:
     """`lift_at_k` per past `reference_date`, each scored from what was sold up to that day."""
-    history = build_snapshots(lines, coverage(lines).past_reference_dates(windows), windows)
+    span = coverage(lines)
+    history = build_snapshots(lines, span.past_reference_dates(windows), windows, span.n_lines)
     by = ["reference_date"]
     stored = materialize(history.select(*by, "customer_id", *RULE_FEATURES, LABEL))
     return lift_at_k(with_risk_score(stored, weights, by), ks=ks, by=by)

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from lapsewatch.bounded import local_table
 from lapsewatch.errors import DataError
 from lapsewatch.functions.money import amount_from_parts, amount_parts
+from lapsewatch.operators.slots import slice_count
 from lapsewatch.schemas import LABEL, SNAPSHOT, UNLABELLED
+from lapsewatch.session import task_width
+
+_SAMPLED_LINES_PER_SLICE = 100
+_GATHERED_LINES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -146,15 +151,62 @@ def _with_reference_dates(
     return near.where(offset.between(-windows.lookback_days, windows.horizon_days))
 
 
+def _large_customers(lines: DataFrame, n_lines: int) -> set[int | None]:
+    """Those with more than one even slice of all lines, so about `slice_count` of them at most.
+
+    A sample of bounded size finds them. That decides only how work is divided, never a result.
+    """
+    slices = slice_count(lines.sparkSession)
+    share = min(_SAMPLED_LINES_PER_SLICE * slices / max(n_lines, 1), 1.0)
+    counts = lines.select("customer_id").sample(share, seed=0).groupBy("customer_id").count()
+    large = counts.where(F.col("count") > share * n_lines / slices)
+    return {row.customer_id for row in large.collect()}
+
+
+def _is_among(customers: set[int | None]) -> Column:
+    """Never null, so that the test and its negation together keep every row."""
+    customer = F.col("customer_id")
+    is_listed = customer.isNotNull() & customer.isin(sorted(customers - {None}))
+    return is_listed | customer.isNull() if None in customers else is_listed
+
+
+def _gathered_by_customer(purchases: DataFrame, n_lines: int) -> DataFrame:
+    """Sums per invoice and day, placed so that `_summarise` needs no shuffle of its own.
+
+    Spark would size the tasks by the bytes shuffled, not knowing that the rows then multiply. Each
+    task also holds the aggregates of two stages, so there are up to twice as many as usual.
+    """
+    amounts = (F.sum(name).alias(name) for name in ("units", "billionths"))
+    sums = purchases.groupBy("customer_id", "invoice_no", "order_date").agg(*amounts)
+    n_tasks = min(n_lines // _GATHERED_LINES_PER_TASK + 1, 2 * task_width(purchases.sparkSession))
+    return sums.repartition(n_tasks, "customer_id")
+
+
 def build_snapshots(
-    lines: DataFrame, references: Sequence[date], windows: Windows = Windows()
+    lines: DataFrame,
+    references: Sequence[date],
+    windows: Windows = Windows(),
+    n_lines: int | None = None,
 ) -> DataFrame:
-    """One labelled row per reference date and customer who bought in that date's lookback."""
+    """One labelled row per reference date and customer who bought in that date's lookback.
+
+    Where the windows overlap, give `n_lines`, the size of `lines`. Purchases are then gathered by
+    customer before they are repeated under their dates, so the copies are not shuffled. Very large
+    customers are read apart and stay spread over all tasks.
+    """
     first, last = windows.first_day(min(references)), windows.last_day(max(references))
     purchases = as_purchases(sold_between(lines, first, last))
     if len(references) == 1:
         return _summarise(purchases.withColumn("reference_date", F.lit(references[0])), windows)
-    return _summarise(_with_reference_dates(purchases, references, windows), windows)
+
+    def snapshots(some: DataFrame) -> DataFrame:
+        return _summarise(_with_reference_dates(some, references, windows), windows)
+
+    if n_lines is None:
+        return snapshots(purchases)
+    large = _large_customers(lines, n_lines)
+    others = snapshots(_gathered_by_customer(purchases.where(~_is_among(large)), n_lines))
+    return others.union(snapshots(purchases.where(_is_among(large)))) if large else others
 
 
 def build_snapshot(
