op6 (document_languages): classify training texts only once

Symptom: Language identification took 182 CPU seconds per GB, 144 of them in Python.
Evidence: The stage that sets the rejection radii classified every training text (26 task seconds), and the last stage classified them all again along with the rest (37).
Fix: The new fit_and_identify stores the narrow results of the first pass, applies the radii to them in Spark and classifies only the remaining texts. If a centroid is dropped the scores change, so everything is classified again as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 475 -> 317 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.03 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3251 -> 1780 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.27 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 248 -> 206 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,7 +12,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.bounded import collect_at_most
@@ -20,6 +20,7 @@ from lapsewatch.errors import DataError
 from lapsewatch.llm.arrays import CharacterTable, begins_run, flat_code_points, python_texts
 from lapsewatch.llm.batches import Batches, column, share, slices, with_computed
 from lapsewatch.llm.samples import share_to_draw, uniform
+from lapsewatch.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
@@ -31,6 +32,7 @@ _MULTIPLIER = 0x9E3779B1
 _CLUSTERING_PASSES = 10
 _SMALLEST_CLUSTER_SHARE = 0.02
 _DISTANCE_LEVELS = 1000
+_COVERAGE = 0.99
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -147,11 +149,11 @@ def _centroids(sample: DataFrame, idf: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.concatenate([np.empty((0, _N_FEATURES), np.float32), *rows]).T.copy(), languages
 
 
-def _with_radii(model: LanguageModel, training: DataFrame, coverage: float) -> LanguageModel:
+def _with_radii(model: LanguageModel, identified: DataFrame, coverage: float) -> LanguageModel:
     """Set the radii. Centroids made by wrong labels mostly attract other languages, and go."""
     is_right = (F.col("lang") == F.col("lang_pred")).cast("int")
     level = F.ceil((1 - F.col("score")) * _DISTANCE_LEVELS)
-    counts = identify(training, model).groupBy(is_right, "centroid", level).count().toArrow()
+    counts = identified.groupBy(is_right, "centroid", level).count().toArrow()
     *cells, sizes = (values.to_numpy() for values in counts.columns)
     histogram = np.zeros((2, len(model.languages) + 1, _DISTANCE_LEVELS + 1))
     histogram[tuple(cells)] = sizes
@@ -169,13 +171,14 @@ def fit(
     lang: str = "lang",
     centroids_per_language: int = 4,
     max_texts_per_language: int = 2000,
-    coverage: float = 0.99,
+    coverage: float | None = _COVERAGE,
 ) -> LanguageModel:
     """Learn from the rows that have both a text and a language.
 
     Centroids are fitted on at most `max_texts_per_language` texts, picked by their hash. Document
     frequencies cover all rows, and so do the radii: a centroid accepts the share `coverage` of
     the texts that it identifies rightly. Without rows, the model leaves every text undetermined.
+    With `coverage=None` the radii are left open, and no centroid is checked against the labels.
     """
     named = {"text": text, "lang": lang}
     training = labelled.select(*(column(named[name]).cast("string").alias(name) for name in named))
@@ -187,7 +190,8 @@ def fit(
     sample = _sample(training, dict(sizes) or {UNDETERMINED: 1}, max_texts_per_language)
     centroids, languages = _centroids(sample, idf, centroids_per_language)
     radii, letters = np.ones(len(languages)), CharacterTable(_letter_code)
-    return _with_radii(LanguageModel(idf, centroids, languages, radii, letters), training, coverage)
+    model = LanguageModel(idf, centroids, languages, radii, letters)
+    return model if coverage is None else _with_radii(model, identify(training, model), coverage)
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -199,3 +203,23 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     """
     shared = share(documents.sparkSession, model)
     return with_computed(documents, text, lambda texts: shared.value.classify(texts), OUTPUTS)
+
+
+def fit_and_identify(
+    documents: DataFrame, is_training: Column, coverage: float = _COVERAGE
+) -> DataFrame:
+    """`fit` on the `text` and `lang` of some documents, `identify` them all, and drop the text.
+
+    Setting the radii finds the nearest centroid of every training text. Those results are stored
+    and used again, unless a centroid goes and so changes them.
+    """
+    training = documents.where(is_training)
+    draft = fit(training, coverage=None)
+    known = materialize(identify(training, draft).drop("text"))
+    labelled = known.withColumn("lang", F.col("lang").cast("string")).dropna(subset="lang")
+    model = _with_radii(draft, labelled, coverage)
+    if model.languages != draft.languages:
+        return identify(documents, model).drop("text")
+    radius = F.get(F.lit([*model.radii.tolist(), 0.0]), F.col("centroid"))
+    others = identify(documents.where(~is_training.eqNullSafe(True)), model).drop("text")
+    return others.unionByName(known.withColumn("rejected", 1 - F.col("score") > radius))

@@ -120,8 +120,8 @@ def document_pieces(
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out quarter."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
-    model = language_id.fit(documents.where("NOT held_out"))
-    identified = language_id.identify(documents.select("doc_id", "held_out", "text"), model)
+    narrow = documents.select("doc_id", "held_out", "text", "lang")
+    identified = language_id.fit_and_identify(narrow, is_training=~F.col("held_out"))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 

@@ -4,11 +4,12 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.errors import DataError
 from lapsewatch.llm import language_id, queries
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, numbered, prose, table, with_clashes
-from tests.support import stored
+from tests.support import bag, stored
 
 LABELLED = "text string, lang string"
 
@@ -66,6 +67,45 @@ def test_no_rows_and_too_many_languages(spark, model):
         language_id.fit(table(spark, [("a", str(n)) for n in range(251)], LABELLED))
 
 
+@pytest.mark.parametrize("n_mislabelled", [0, 4])
+def test_fitting_and_identifying_together_changes_no_row(spark, n_mislabelled):
+    chance = random.Random(14)
+    texts = [(prose(chance, 60, own), own) for own in ("north", "south") for _ in range(60)]
+    texts += [(prose(chance, 60, "south"), "north") for _ in range(n_mislabelled)]
+    texts += [(text, "south") for text, _ in texts[120:]] * 3
+    odd = [(None, "north"), ("", "north"), ("12", "digits"), ("the lazy fox", None), (None, None)]
+    rows = [(number % 50, *text, True) for number, text in enumerate(texts)]
+    rows += [(None, *text, flag) for text in odd + texts[:3] for flag in (True, False, None)] * 2
+    documents = table(spark, rows, f"doc_id bigint, {LABELLED}, is_training boolean")
+    apart = language_id.fit(documents.where("is_training"), coverage=0.8)
+    together = language_id.fit_and_identify(documents, F.col("is_training"), coverage=0.8)
+    assert bag(together) == bag(language_id.identify(documents, apart).drop("text"))
+    assert bool(together.inputFiles()) == (not n_mislabelled)
+
+
+def test_fitting_and_identifying_no_rows(spark):
+    assert language_id.fit_and_identify(table(spark, [], LABELLED), F.lit(True)).isEmpty()
+
+
+def test_the_query_classifies_each_text_once(spark, tmp_path, monkeypatch):
+    chance = random.Random(15)
+    rows = [(n, prose(chance, 60, own), own) for n, own in enumerate(list(SYLLABLES) * 20)]
+    documents = table(spark, rows, f"doc_id bigint, {LABELLED}")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    classified, with_computed = spark.sparkContext.accumulator(0), language_id.with_computed
+
+    def counting(frame, text, kernel, *others):
+        def count_and_classify(texts):
+            classified.add(len(texts))
+            return kernel(texts)
+
+        return with_computed(frame, text, count_and_classify, *others)
+
+    monkeypatch.setattr(language_id, "with_computed", counting)
+    assert len(queries.document_languages(spark, str(tmp_path)).collect()) == len(rows)
+    assert classified.value == len(rows)
+
+
 def test_the_query_is_accurate_without_seeing_held_out_labels(spark, sample_shop, tmp_path):
     documents = stored(sample_shop, "documents")
     held_out = documents.doc_id.map(lambda n: zlib.crc32(str(n).encode()) % 4 == 2)
