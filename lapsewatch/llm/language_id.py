op6 (document_languages): sort each text's n-grams in place

Symptom: Language identification still took 161 CPU seconds per GB, 118 of them in Python.
Evidence: The three stages that count n-grams took 31, 26 and 13 task seconds. A profile put most of that in tagging every n-gram with its text, copying them and sorting a whole slice at once.
Fix: Lay out the n-grams text by text and sort each text's own in place, with no tags and fewer temporary arrays. Features and counts are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 475 -> 317 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.03 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3251 -> 1780 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.27 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 248 -> 206 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -43,22 +43,29 @@ def _letter_code(sign: str) -> int:
     return 2 * ord(sign.lower()[0]) + (kind == "L") if kind in "LM" else 0
 
 
+def _extended(grams: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams that take in one more character each."""
+    return ((grams ^ grams >> 15) + codes) * _MULTIPLIER
+
+
 def _term_counts(texts: pa.Array, letters: CharacterTable) -> tuple[np.ndarray, ...]:
     """Features (each letter alone and with its neighbours), their counts and the texts' offsets."""
     code_points, offsets = flat_code_points(python_texts(texts))
     codes = letters[code_points].view(np.uint32)
     places = np.flatnonzero(codes.astype(np.uint8) & 1 > 0)
-    numbers = np.arange(len(texts) + 1) << _FEATURE_BITS
-    numbers = numbers.astype(np.min_scalar_type(numbers[-1]))
-    owners = np.repeat(numbers[:-1], np.diff(np.searchsorted(places, offsets)))
-    keys, gram = [], np.zeros(len(places), np.uint32)
-    for neighbour in (0, -1, 1):
-        gram = ((gram ^ gram >> 15) + codes.take(places + neighbour)) * _MULTIPLIER
-        keys.append(owners | gram >> 32 - _FEATURE_BITS)
-    keys = np.sort(np.concatenate(keys))
-    firsts = np.flatnonzero(begins_run(keys))
-    distinct, counts = keys[firsts], np.diff(firsts, append=len(keys))
-    return distinct.astype(np.uint16), counts, np.searchsorted(distinct, numbers)
+    alone = codes.take(places) * _MULTIPLIER
+    pairs = _extended(alone, codes.take(places - 1))
+    triples = _extended(pairs, codes[1:].take(places))
+    features = np.stack([alone, pairs, triples], axis=1).ravel()
+    features >>= 32 - _FEATURE_BITS
+    # Each text's features lie together, and many short sorts cost less than one long one.
+    bounds = 3 * np.searchsorted(places, offsets)
+    for start, end in pairwise(bounds.tolist()):
+        features[start:end].sort()
+    begins = np.append(begins_run(features), True)
+    begins[bounds] = True
+    edges = np.flatnonzero(begins)
+    return features[edges[:-1]].astype(np.uint16), np.diff(edges), np.searchsorted(edges, bounds)
 
 
 def _unit_vectors(texts: pa.Array, letters: CharacterTable, idf: np.ndarray) -> list[Vector]:

@@ -1,13 +1,17 @@
 """Language identification by its accuracy on texts that it has not seen."""
 
 import random
+import tracemalloc
 import zlib
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import DataError
 from lapsewatch.llm import language_id, queries
+from lapsewatch.llm.arrays import CharacterTable
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, numbered, prose, table, with_clashes
 from tests.support import bag, stored
 
@@ -67,6 +71,37 @@ def test_no_rows_and_too_many_languages(spark, model):
         language_id.fit(table(spark, [("a", str(n)) for n in range(251)], LABELLED))
 
 
+def plain_term_counts(text):
+    codes, counts = [0, *map(language_id._letter_code, text or ""), 0], Counter()
+    for before, own, after in zip(codes, codes[1:], codes[2:]):
+        gram = 0
+        for code in (own, before, after) if own % 2 else ():
+            gram = ((gram ^ gram >> 15) + code) * 0x9E3779B1 % 2**32
+            counts[gram >> 16] += 1
+    return sorted(counts.items())
+
+
+@pytest.mark.parametrize("texts", [[None, "12"], [*ODD_TEXTS, "x", "x", "Skavik ñe кало", ""]])
+def test_terms_are_counted_as_in_plain_python(texts):
+    letters = CharacterTable(language_id._letter_code)
+    features, counts, offsets = language_id._term_counts(pa.array(texts), letters)
+    pairs = list(zip(features, counts, strict=True))
+    found = [pairs[start:end] for start, end in zip(offsets, offsets[1:])]
+    assert found == list(map(plain_term_counts, texts))
+
+
+def test_counting_terms_makes_few_copies_of_them():
+    chance, letters = random.Random(16), CharacterTable(language_id._letter_code)
+    texts = [prose(chance, 300) for _ in range(100)]
+    language_id._term_counts(pa.array(texts), letters)
+    tracemalloc.start()
+    language_id._term_counts(pa.array(texts), letters)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    one_copy = 3 * 4 * sum(map(len, texts))
+    assert peak_bytes < 4 * one_copy
+
+
 @pytest.mark.parametrize("n_mislabelled", [0, 4])
 def test_fitting_and_identifying_together_changes_no_row(spark, n_mislabelled):
     chance = random.Random(14)
