rule_backtest: send one shortlist per task and date

Symptom: Picking the 1,000 riskiest customers of each date shuffled 547,586 of 752,591 scored rows (8 MB).
Evidence: Spark cuts each shortlist to k before the shuffle, but splitting groups by row hash gave every task a piece of every shortlist, so little was cut.
Fix: Where that early cut applies, a task's rows form one shortlist per group. Longer lists are still split by hash.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 364 -> 325 s, shuffle 1.51 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.65 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 537 -> 237 MB; at 6 GB of input CPU 1298 -> 867 s, shuffle 9.03 -> 3.65 GB, spill 1.23 -> 0.00 GB, read 2.54 -> 3.80 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 885 -> 638 MB; with hot keys, at 1 GB of input CPU 325 -> 335 s, shuffle 1.64 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.66 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 805 -> 237 MB.

@@ -19,6 +19,7 @@ from lapsewatch.session import task_width
 # Up to this many rows, a top-k list is merged from one heap per partition instead of sorted.
 MAX_HEAP_ROWS = 10_000
 _MAX_SHORTLISTS_PER_GROUP = 1_024
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 @dataclass(frozen=True)
@@ -118,10 +119,16 @@ def top_k(
 
 
 def _shortlists(frame: DataFrame, order: Sequence[Column], k: int, by: Sequence[str]) -> DataFrame:
-    """Split each group by hash and keep the first `k` of every part, so no task sees a whole
-    group. The group's own first `k` are always among them."""
-    n_parts = min(task_width(frame.sparkSession), _MAX_SHORTLISTS_PER_GROUP)
-    part = F.expr(f"pmod(hash(*), {n_parts})")
+    """Split each group and keep the first `k` of every part, so no task gathers a whole group.
+    The group's own first `k` are always among them.
+
+    For a small `k` Spark cuts each part short before the shuffle. A task's rows then form one part,
+    so that it sends only `k` of a group. Longer lists are split evenly, by hash.
+    """
+    spark = frame.sparkSession
+    n_parts = min(task_width(spark), _MAX_SHORTLISTS_PER_GROUP)
+    is_cut_early = k <= int(spark.conf.get(_EARLY_LIMIT_SETTING))
+    part = F.pmod(F.spark_partition_id() if is_cut_early else F.expr("hash(*)"), F.lit(n_parts))
     number = F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*order))
     numbered = frame.withColumn("_part", part).withColumn("_number", number)
     return numbered.where(F.col("_number") <= k).drop("_part", "_number")

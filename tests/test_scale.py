@@ -17,7 +17,7 @@ from lapsewatch.plans.end_to_end import run_all_stages
 from lapsewatch.queries import inputs
 from lapsewatch.scratch import ScratchScope, materialize, scratch_folder
 from lapsewatch.sources.zones import Zones, is_delivered_on
-from tests.support import plan_of
+from tests.support import bag, plan_of
 
 
 def shuffles(plan):
@@ -119,6 +119,22 @@ def test_group_starts_are_broadcast_only_while_they_are_few(spark, monkeypatch,
     assert {row.id: row.position for row in numbered} == {n: n // 10 + 1 for n in range(40)}
 
 
+def test_a_task_sends_on_only_its_own_first_rows_of_a_group(spark):
+    rows = spark.range(2000, numPartitions=2).selectExpr("id", "id % 3 AS group")
+    assert ordering._shortlists(rows, [F.asc("id")], 5, ["group"]).count() == 2 * 3 * 5
+
+
+def test_a_short_list_keeps_null_groups_and_repeated_rows(spark):
+    rows = spark.range(90, numPartitions=20).selectExpr("id", "nullif(id % 2, 0) AS group")
+    listed = ordering.top_k(rows.union(rows), [F.asc("id")], 3, by=["group"])
+    assert bag(listed) == {
+        (first + step, group, position): 1
+        for first, group in ((0, None), (1, 1))
+        for position, step in enumerate((0, 0, 2), 1)
+    }
+    assert ordering.top_k(rows.limit(0), [F.asc("id")], 3, by=["group"]).isEmpty()
+
+
 @pytest.mark.parametrize("k", [ordering.MAX_HEAP_ROWS, ordering.MAX_HEAP_ROWS + 1])
 def test_a_null_group_has_its_list_at_any_length(spark, k):
     rows = spark.range(9).selectExpr("id", "nullif(id % 3, 0) AS group")
